@@ -9,8 +9,11 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 from cabledger.schema import quoted
 
 BROADCAST_LIMIT_SETTING = "spark.cabledger.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-FIELD_BYTES = 16
+DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+
+# What a row takes in a join's hash table, apart from the content of its texts.
+ROW_BYTES = 48
+FIELD_BYTES = 8
 
 
 def _bytes_sql(field: StructField) -> str:
@@ -25,7 +28,7 @@ def _bytes_sql(field: StructField) -> str:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` against the broadcast limit. This runs them, so pass stored rows."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = " + ".join(_bytes_sql(field) for field in rows.schema)
+    row_bytes = " + ".join([str(ROW_BYTES), *map(_bytes_sql, rows.schema)])
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
 
@@ -37,16 +40,21 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def rows_missing_from(candidates: DataFrame, held: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``candidates`` that equal no row of ``held``, with null equal to null and NaN to NaN.
+def rows_not_held(offered: DataFrame, held: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct ``offered`` rows that equal no ``held`` row; null equals null, and NaN NaN.
 
-    When the candidates are few, their hashes sift ``held`` before the shuffle, so that a large
-    table is only scanned. Its copies are folded on the map side, because an anti join cannot
-    split a hot key of its right side. ``candidates`` is read more than once.
+    One aggregation takes the place of an anti join, because it folds copies on the map side of both
+    inputs. When few rows are offered, their hashes also sift ``held`` before the shuffle, so that a
+    large table is only scanned. ``offered`` is read more than once.
     """
-    held = held.select(*columns)
-    hashes = candidates.select(F.xxhash64(*columns).alias("row_hash"))
+    hashes = offered.select(F.xxhash64(*columns).alias("row_hash"))
     if fits_broadcast(hashes):
         held = held.join(F.broadcast(hashes), F.xxhash64(*columns) == F.col("row_hash"), "semi")
-    equal = " AND ".join(f"new.{name} <=> held.{name}" for name in map(quoted, columns))
-    return candidates.alias("new").join(held.distinct().alias("held"), F.expr(equal), "anti")
+    return (
+        held.select(*columns, F.lit(True).alias("is_held"))
+        .unionByName(offered.select(*columns, F.lit(False).alias("is_held")))
+        .groupBy(*columns)
+        .agg(F.bool_or("is_held").alias("is_held"))
+        .where("NOT is_held")
+        .drop("is_held")
+    )

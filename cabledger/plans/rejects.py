@@ -10,7 +10,7 @@ from cabledger.functions.clock import month_start
 from cabledger.functions.money import money_sum_or_zero
 from cabledger.months import Month
 from cabledger.operators.cleaning import rejected_trips, stray_trips, with_measures
-from cabledger.operators.joins import rows_missing_from
+from cabledger.operators.joins import rows_not_held
 from cabledger.schema import TRIP_VALUES
 from cabledger.sources.scratch import checkpointed
 from cabledger.sources.tables import in_partitions, with_partitions
@@ -37,7 +37,7 @@ def merge_strays(warehouse: Warehouse, landed: DataFrame, months: Sequence[Month
     strays = checkpointed(
         strays.where(in_partitions(months)).groupBy(*TRIP_VALUES).agg(F.count("*").alias("copies"))
     )
-    missing = checkpointed(rows_missing_from(strays, table.read(months), list(TRIP_VALUES)))
+    missing = checkpointed(rows_not_held(strays, table.read(months), list(TRIP_VALUES)))
     log.info("%d late trips inserted", table.append(with_measures(missing)))
 
     trip_month = month_start("pickup_datetime").alias("trip_month")

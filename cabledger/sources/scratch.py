@@ -2,6 +2,8 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,3 +39,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Store ``rows`` in the shared folder, to read them several times or to cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of a block. Unlike a checkpoint, this leaves no files behind."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

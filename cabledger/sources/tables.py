@@ -120,6 +120,11 @@ class MonthlyTable:
         """The rows of some or all months."""
         return self.read_partitions(months).drop(*PARTITIONS)
 
+    def months_of(self, rows: DataFrame) -> set[Month | None]:
+        """The months of this table that ``rows`` belong in."""
+        partitions = with_partitions(rows, self.month_column).select(*PARTITIONS).distinct()
+        return {partition_month(*partition) for partition in partitions.collect()}
+
     def append(self, rows: DataFrame) -> int:
         """Add rows, whether or not the table holds equal ones, and return their number."""
         self.finish_rewrite()
