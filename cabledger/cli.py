@@ -1,0 +1,197 @@
+"""The command line: ``python -m cabledger COMMAND``. It ends with status 1 if a data check fails."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cabledger.months import Month
+from cabledger.plans.compaction import compact
+from cabledger.plans.ingest import backfill, run_month, unload_month
+from cabledger.plans.load import load_months
+from cabledger.plans.publish import build_marts, check_marts
+from cabledger.plans.rejects import merge_strays, quarantine_files
+from cabledger.plans.stock import marts_stock
+from cabledger.plans.transform import transform_file
+from cabledger.plans.zones import seed_zones
+from cabledger.reports import overview
+from cabledger.session import session_builder
+from cabledger.sources.files import Location
+from cabledger.sources.landing import LandedFile, read_landed_files
+from cabledger.sources.warehouse import Warehouse
+from cabledger.streaming.arrivals import watch_landing
+from cabledger.streaming.runner import drain
+
+REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
+    "stock": marts_stock,
+    "trips_per_month": lambda warehouse: overview.trips_per_month(warehouse.trips.read()),
+    "revenue_by_payment": lambda warehouse: overview.revenue_by_payment(warehouse.summary.read()),
+    "vendor_tips": lambda warehouse: overview.vendor_tips(warehouse.summary.read()),
+    "borough_fares": lambda warehouse: overview.borough_fares(warehouse.facts.read()),
+    "busiest_pickup_zones": lambda warehouse: overview.busiest_pickup_zones(warehouse.facts.read()),
+    "top_zone_pairs": lambda warehouse: overview.top_zone_pairs(warehouse.facts.read()),
+}
+
+OPTIONS = {
+    "--input": {"required": True, "help": "landing folder with the monthly files"},
+    "--output": {"required": True, "help": "folder for the cleaned year=YYYY/month=M folders"},
+    "--warehouse": {"required": True, "help": "folder that holds the tables"},
+    "--database": {"default": "taxi", "help": "catalog database of the tables"},
+    "--cleaned": {"help": "folder of cleaned months (default: WAREHOUSE/cleaned)"},
+    "--year-month": {"required": True, "type": Month.parse, "metavar": "YYYY-MM"},
+    "--first": {"required": True, "type": Month.parse, "metavar": "YYYY-MM"},
+    "--last": {"required": True, "type": Month.parse, "metavar": "YYYY-MM"},
+    "--months": {"nargs": "+", "type": Month.parse, "metavar": "YYYY-MM", "help": "default: all"},
+    "--date": {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    "--csv": {"required": True, "help": "zone lookup CSV file"},
+    "--zones": {"help": "zone lookup CSV file to load first"},
+    "--append": {"action": "store_true", "help": "add to the month instead of replacing it"},
+    "--incremental": {"action": "store_true", "help": "rebuild only this month of the marts"},
+    "--every": {"metavar": "INTERVAL", "help": "keep watching, for example '10 minutes'"},
+    "--save": {"help": "write the whole result to this new Parquet folder instead of showing it"},
+    "--show": {"type": int, "default": 50, "help": "number of rows to show"},
+    "column": {},
+    "type": {"help": "a Spark SQL type, such as double"},
+    "statement": {},
+    "report": {"choices": list(REPORTS)},
+}
+WAREHOUSE = ("--warehouse", "--database")
+RESULT = ("--save", "--show")
+
+
+class Commands:
+    """One method for each command. A method returns False to end with a failure."""
+
+    OPTIONS_BY_COMMAND = {
+        "transform": ("--input", "--output", "--year-month"),
+        "load": (*WAREHOUSE, "--year-month", "--cleaned", "--append"),
+        "seed": (*WAREHOUSE, "--csv"),
+        "build": (*WAREHOUSE, "--months"),
+        "check": WAREHOUSE,
+        "refresh": (*WAREHOUSE, "--input", "--date", "--zones", "--incremental"),
+        "backfill": (*WAREHOUSE, "--input", "--first", "--last"),
+        "watch": (*WAREHOUSE, "--input", "--every"),
+        "quarantine": (*WAREHOUSE, "--input", "--months"),
+        "merge_late": (*WAREHOUSE, "--input", *RESULT),
+        "delete": (*WAREHOUSE, "--year-month"),
+        "add_column": (*WAREHOUSE, "column", "type"),
+        "compact": WAREHOUSE,
+        "report": (*WAREHOUSE, "report", *RESULT),
+        "sql": (*WAREHOUSE, "statement", *RESULT),
+    }
+
+    def __init__(self, spark: SparkSession, args: argparse.Namespace):
+        self.spark = spark
+        self.args = args
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        return Warehouse(Location(self.spark, self.args.warehouse), self.args.database)
+
+    @cached_property
+    def landing(self) -> Location:
+        return Location(self.spark, self.args.input)
+
+    def _deliver(self, result: DataFrame) -> None:
+        if self.args.save:
+            result.write.parquet(self.args.save)
+        else:
+            result.show(self.args.show, truncate=False)
+
+    def transform(self) -> None:
+        """Clean one landed file into its month's folder."""
+        cleaned = Location(self.spark, self.args.output)
+        transform_file(self.landing, cleaned, LandedFile(self.args.year_month))
+
+    def load(self) -> None:
+        """Replace one month of the trips table with its cleaned folder."""
+        cleaned = Location(self.spark, self.args.cleaned or str(self.warehouse.cleaned))
+        load_months(self.warehouse.trips, cleaned, [self.args.year_month], self.args.append)
+
+    def seed(self) -> None:
+        """Replace the zone lookup with a CSV file."""
+        seed_zones(self.warehouse, Location(self.spark, self.args.csv))
+
+    def build(self) -> None:
+        """Rebuild the staging view, the facts and the summary."""
+        build_marts(self.warehouse, self.args.months)
+
+    def check(self) -> bool:
+        """Run the ten data checks."""
+        return check_marts(self.warehouse).passed
+
+    def refresh(self) -> bool:
+        """Do the whole monthly run for a date: transform, load, build and check."""
+        if self.args.zones:
+            seed_zones(self.warehouse, Location(self.spark, self.args.zones))
+        rebuild_all = bool(self.args.zones) or not self.args.incremental
+        return run_month(self.warehouse, self.landing, self.args.date, rebuild_all).passed
+
+    def backfill(self) -> bool:
+        """Load a range of months, skipping those that are finished; then build and check."""
+        return backfill(self.warehouse, self.landing, self.args.first, self.args.last).passed
+
+    def watch(self) -> bool:
+        """Refresh the month of each file that has arrived since the last run."""
+        job = watch_landing(self.warehouse, self.landing)
+        if self.args.every:
+            job.trigger(processingTime=self.args.every).start().awaitTermination()
+        else:
+            drain(job)
+        return self.warehouse.check_results.read().where("NOT passed").isEmpty()
+
+    def quarantine(self) -> None:
+        """Store the rows that the loaded files lose on the way to the marts, with the reason."""
+        loaded = self.warehouse.ledger.loaded()
+        files = [file for file in loaded if not self.args.months or file.month in self.args.months]
+        landed = read_landed_files(self.landing, files)
+        quarantine_files(self.warehouse, landed, [file.month for file in files])
+
+    def merge_late(self) -> None:
+        """Add the valid trips that the loaded files hold for another loaded month."""
+        files = self.warehouse.ledger.loaded()
+        landed = read_landed_files(self.landing, files)
+        self._deliver(merge_strays(self.warehouse, landed, [file.month for file in files]))
+
+    def delete(self) -> None:
+        """Remove one pickup month from the trips table."""
+        unload_month(self.warehouse, self.args.year_month)
+
+    def add_column(self) -> None:
+        """Add a column to the trips table, so that later loads keep it."""
+        self.warehouse.trips.add_column(self.args.column, self.args.type)
+
+    def compact(self) -> None:
+        """Merge the small files of the trips table."""
+        compact(self.warehouse.trips)
+
+    def report(self) -> None:
+        """Give one of the everyday reports."""
+        self._deliver(REPORTS[self.args.report](self.warehouse))
+
+    def sql(self) -> None:
+        """Answer a Spark SQL statement over the tables and the staging view."""
+        self._deliver(self.warehouse.sql(self.args.statement))
+
+
+def parse(argv: Sequence[str] | None) -> argparse.Namespace:
+    parser = argparse.ArgumentParser(prog="cabledger", description="Monthly trip files on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, options in Commands.OPTIONS_BY_COMMAND.items():
+        run = getattr(Commands, name)
+        command = commands.add_parser(name.replace("_", "-"), help=run.__doc__)
+        command.set_defaults(run=run)
+        for option in options:
+            command.add_argument(option, **OPTIONS[option])
+    return parser.parse_args(argv)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = parse(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("cabledger").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
+    return 1 if args.run(Commands(spark, args)) is False else 0

@@ -1,0 +1,58 @@
+"""An additive model over categories, built from group means with shrinkage."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cabledger.operators.joins import broadcast_if_small
+from cabledger.sources.scratch import checkpointed
+
+
+class Layer(NamedTuple):
+    """A grouping, and the number of rows at which a group's own mean is believed by half."""
+
+    keys: tuple[str, ...]
+    prior_rows: float
+
+
+@dataclass(frozen=True)
+class LayeredMeans:
+    """The overall mean, plus one effect per layer for what the layers before it leave unexplained.
+
+    A group with few rows gets little effect and an unseen one none, so predictions fall back on the
+    coarser layers. Null is a category like any other. Without training rows, predictions are null.
+    """
+
+    overall: float | None
+    effects: tuple[tuple[Layer, DataFrame], ...] = ()
+
+    @classmethod
+    def fit(cls, rows: DataFrame, target: Column, layers: Sequence[Layer]) -> LayeredMeans:
+        keys = dict.fromkeys(key for layer in layers for key in layer.keys)
+        cells = checkpointed(
+            rows.groupBy(*keys).agg(F.count(target).alias("rows"), F.sum(target).alias("total"))
+        )
+        model = cls(cells.selectExpr("try_divide(sum(total), sum(rows))").first()[0])
+        for layer in layers:
+            effect = f"sum(total - rows * prediction) / (sum(rows) + {layer.prior_rows})"
+            groups = model.predict(cells).groupBy(F.struct(*layer.keys).alias("group"))
+            effects = broadcast_if_small(checkpointed(groups.agg(F.expr(effect).alias("effect"))))
+            model = cls(model.overall, (*model.effects, (layer, effects)))
+        return model
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``prediction``."""
+        rows = rows.withColumn("prediction", F.lit(self.overall).cast("double"))
+        for layer, effects in self.effects:
+            rows = (
+                rows.withColumn("group", F.struct(*layer.keys))
+                .join(effects, "group", "left")
+                .withColumn("prediction", F.expr("prediction + coalesce(effect, 0)"))
+                .drop("group", "effect")
+            )
+        return rows

@@ -65,25 +65,19 @@ def ingest_new_editions(
 
 
 def run_month(
-    warehouse: Warehouse,
-    landing: Location,
-    day: date,
-    zones: DataFrame | None = None,
-    rebuild_all: bool = True,
+    warehouse: Warehouse, landing: Location, day: date, rebuild_all: bool = True
 ) -> RunReport:
     """The monthly run: load the newest file of ``day``'s month, rebuild the marts and check them.
 
-    The file is loaded even if it was before, which picks up one that was corrected in place.
-    ``zones`` replaces the lookup. With a long history and no new lookup, turn ``rebuild_all`` off
-    to rebuild only this month of the marts.
+    The file is loaded even if it was before, which picks up one that was corrected in place. With
+    a long history and an unchanged zone lookup, turn ``rebuild_all`` off to rebuild only this month
+    of the marts.
     """
     month = Month.of(day)
     editions = [file for file in landed_files(landing) if file.month == month]
     newest = max(editions, key=lambda file: file.recency, default=LandedFile(month))
     ingested = ingest_files(warehouse, landing, [newest])
-    if zones is not None:
-        warehouse.zones.overwrite(zones)
-    build_marts(warehouse, None if rebuild_all or zones is not None else [month])
+    build_marts(warehouse, None if rebuild_all else [month])
     return RunReport(ingested, check_marts(warehouse))
 
 

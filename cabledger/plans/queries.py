@@ -152,10 +152,10 @@ def rebuild_and_check_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_month(spark: SparkSession, data_dir: str, day: str = "2024-06-01") -> DataFrame:
     """Do the whole monthly run for one date, and return the rebuilt summary's counts."""
     archive, run_date = Archive(spark, data_dir), date.fromisoformat(day)
-    warehouse = scratch_warehouse(archive.table("loaded_trips"))
+    warehouse = scratch_warehouse(archive.table("loaded_trips"), archive.zones())
     with scratch_folder(spark) as landing:
         archive.unpack_month(Month.of(run_date), landing)
-        run_month(warehouse, landing, run_date, archive.zones())
+        run_month(warehouse, landing, run_date)
     return warehouse.summary.read().select(*SUMMARY_KEYS, "trip_count", "total_revenue")
 
 

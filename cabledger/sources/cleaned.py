@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabledger.months import Month
-from cabledger.operators.conform import conform_by_name
+from cabledger.operators.conform import conform_by_name, no_rows
 from cabledger.schema import Schema
 from cabledger.session import side_by_side
 from cabledger.sources.files import Location
-from cabledger.sources.tables import PARTITIONS, no_rows, with_partitions
+from cabledger.sources.tables import PARTITIONS, with_partitions
 
 DATA_FILES = "*.parquet"
 

@@ -9,14 +9,18 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampNTZType
 
 from cabledger.months import Month
-from cabledger.operators.conform import standardize_columns
-from cabledger.schema import LANDED_NAMES, REQUIRED_COLUMNS, REQUIRED_TIMES
+from cabledger.operators.conform import conform_by_name, no_rows, standardize_columns
+from cabledger.schema import LANDED_NAMES, REQUIRED_COLUMNS, REQUIRED_TIMES, TRIP_VALUES
+from cabledger.session import side_by_side
 from cabledger.sources.files import Location, WorkFolder
 
 FILE_NAME = r"yellow_tripdata_([0-9]{4}-(?:0[1-9]|1[0-2]))(?:_rev(0|-?[1-9][0-9]*))?\.parquet"
@@ -68,6 +72,18 @@ def read_landed_file(landing: Location, file: LandedFile) -> DataFrame:
     return rows
 
 
+def read_landed_files(landing: Location, files: Iterable[LandedFile]) -> DataFrame:
+    """All rows of some files in the known layout, each with its ``file_month``, as audits take them."""
+    schema = {"file_month": "string", **TRIP_VALUES}
+
+    def read(file: LandedFile) -> DataFrame:
+        rows = read_landed_file(landing, file).withColumn("file_month", F.lit(str(file.month)))
+        return conform_by_name(rows, schema)
+
+    spark = landing.spark
+    return reduce(DataFrame.unionByName, side_by_side(spark, read, files), no_rows(spark, schema))
+
+
 def land_files(rows: DataFrame, landing: Location) -> list[LandedFile]:
     """Unpack archived rows into the files that their ``file_month`` and ``revision`` name.
 

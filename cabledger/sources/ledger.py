@@ -31,6 +31,14 @@ class LoadLedger:
 
         return [file for _, file in sorted(newest.items()) if is_due(file)]
 
+    def loaded(self) -> list[LandedFile]:
+        """The editions whose load has finished."""
+        return [
+            LandedFile(Month.parse(month), entry["revision"])
+            for month, entry in sorted(self._note.read_note().items())
+            if entry["finished"]
+        ]
+
     def editions(self) -> DataFrame:
         """The entries as rows of ``file_month``, ``revision`` and ``finished``."""
         entries = F.from_json(

@@ -7,12 +7,12 @@ during a write may see some months before it and others after it.
 from collections.abc import Callable, Collection, Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import calendar_date
 from cabledger.months import Month
-from cabledger.operators.conform import conform_by_name
+from cabledger.operators.conform import conform_by_name, no_rows
 from cabledger.schema import Schema, ddl
 from cabledger.sources.files import Location, WorkFolder
 
@@ -26,10 +26,6 @@ Months = Collection[Month | None]
 """Partitions of a table. None stands for the rows that belong to no month."""
 
 
-def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
-    return conform_by_name(spark.range(0).limit(0), schema)
-
-
 def with_partitions(rows: DataFrame, month_column: str) -> DataFrame:
     day = calendar_date(month_column)
     return rows.withColumns({"year": F.year(day), "month": F.month(day)})
