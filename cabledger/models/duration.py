@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import is_weekend
-from cabledger.models.layered_means import Layer, LayeredMeans
+from cabledger.models.layers import Layer, LayeredModel
 
 # From coarse to fine. The last layer pools a route's two directions, which are about equally long.
 LAYERS = (
@@ -28,20 +28,19 @@ def _with_features(trips: DataFrame) -> DataFrame:
     )
 
 
-def fit_duration(training: DataFrame) -> LayeredMeans:
+def fit_duration(training: DataFrame) -> LayeredModel:
     """Learn the logarithm of the minutes from trips with zone names at both ends.
 
     On that scale traffic stretches all routes alike, and the mean lies near the median, which is
     what keeps absolute errors low. Meters stopped at once or left running count as 1 or 180 minutes.
     """
     log_minutes = F.expr("ln(least(greatest(trip_duration_minutes, 1), 180))")
-    return LayeredMeans.fit(_with_features(training), log_minutes, LAYERS)
+    return LayeredModel.fit(_with_features(training), log_minutes, LAYERS)
 
 
-def predict_duration(model: LayeredMeans, trips: DataFrame) -> DataFrame:
-    """Each trip's actual and predicted minutes; no rows if the model had nothing to learn from."""
-    predicted = model.predict(_with_features(trips)).where("prediction IS NOT NULL")
-    return predicted.selectExpr(
+def predict_duration(model: LayeredModel, trips: DataFrame) -> DataFrame:
+    """Each trip's actual and predicted minutes."""
+    return model.predict(_with_features(trips)).selectExpr(
         "pickup_datetime",
         "pu_location_id",
         "do_location_id",

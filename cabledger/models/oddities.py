@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.functions.measures import total_gap_cents
@@ -17,57 +17,68 @@ SUSPECT_SCORE = 3
 # Values are compared on a logarithmic scale, in steps of about two percent.
 STEPS_PER_LOG = 50
 
-USUAL_RANGE = {"low": "(n + 19) DIV 20", "median": "(n + 1) DIV 2", "high": "(19 * n + 19) DIV 20"}
+USUAL_RANGE = {"low": "(n + 19) DIV 20", "middle": "(n + 1) DIV 2", "high": "(19 * n + 19) DIV 20"}
 
 
-class Signal(NamedTuple):
-    """A value, the ways to find its peers from closest to widest, and the least spread assumed."""
+class Comparison(NamedTuple):
+    """A value, what its peers have in common, and the least spread in steps assumed among them."""
 
-    name: str
+    signal: str
     value: str
-    peers: tuple[tuple[str, ...], ...]
-    min_spread_steps: int
-
+    peers: tuple[str, ...]
+    min_spread: int
+
+
+# A signal uses the first of its comparisons in which the trip has enough peers.
+COMPARISONS = (
+    Comparison("fare", "fare_amount", ("ratecode_id", "miles_band", "minutes_band"), 8),
+    Comparison("fare", "fare_amount", ("ratecode_id", "miles_band"), 8),
+    Comparison("distance", "trip_distance", ROUTE, 12),
+    Comparison("distance", "trip_distance", ("pu_borough", "do_borough"), 12),
+    Comparison("duration", "trip_duration_minutes", ("miles_band",), 12),
+    Comparison("tip", "tip_amount", ("payment_type", "fare_band"), 20),
+    Comparison("total", "total_gap", ("vendor_id",), 25),
+)
 
-SIGNALS = (
-    Signal("fare", "fare_amount", (("ratecode_id", "miles_band", "minutes_band"), ("miles_band",)), 8),
-    Signal("distance", "trip_distance", (ROUTE, ("pu_borough", "do_borough")), 12),
-    Signal("duration", "trip_duration_minutes", (("miles_band",),), 12),
-    Signal("tip", "tip_amount", (("payment_type", "fare_band"),), 20),
-    Signal("total", "total_gap", (("vendor_id",),), 25),
+SHOWN = (
+    "pickup_datetime",
+    "vendor_id",
+    *ROUTE,
+    "trip_distance",
+    "trip_duration_minutes",
+    "fare_amount",
+    "tip_amount",
+    "total_amount",
 )
 
 
-def _with_signals(trips: DataFrame) -> DataFrame:
+def _readings(trips: DataFrame) -> DataFrame:
+    """Add two arrays with an entry per comparison: a number for the ``peers``, and the ``steps``."""
     bands = {"miles": "trip_distance", "minutes": "trip_duration_minutes", "fare": "fare_amount"}
     trips = trips.withColumn("total_gap", total_gap_cents() / 100).withColumns(
         {f"{name}_band": F.expr(f"floor(3 * log2(1 + {column}))") for name, column in bands.items()}
     )
-    steps = "try_cast(rint(sign({0}) * log1p(abs({0})) * {1}) AS INT)"
-    return trips.withColumns(
-        {f"{name}_steps": F.expr(steps.format(value, STEPS_PER_LOG)) for name, value, *_ in SIGNALS}
+    # The hash skips nulls, so the comparison's number goes before each key to hold its place.
+    peers = ", ".join(
+        f"xxhash64({', '.join(f'{number}, {key}' for key in comparison.peers)})"
+        for number, comparison in enumerate(COMPARISONS)
+    )
+    values = ", ".join(comparison.value for comparison in COMPARISONS)
+    steps = f"try_cast(rint(sign(v) * log1p(abs(v)) * {STEPS_PER_LOG}) AS INT)"
+    return trips.selectExpr(
+        *SHOWN, f"array({peers}) AS peers", f"transform(array({values}), v -> {steps}) AS steps"
     )
-
-
-def _peer_group(signal: Signal, keys: tuple[str, ...]) -> Column:
-    """One number for a signal's group of peers. The names keep a null from shifting the other keys."""
-    named_keys = ", ".join(f"'{key}', {key}" for key in keys)
-    return F.expr(f"xxhash64('{signal.name}', {named_keys})")
 
 
 def fit_norms(trips: DataFrame) -> DataFrame:
-    """The median and the middle nine tenths of each signal, in every group with enough peers.
+    """The median and the middle nine tenths of each value, in every group with enough peers.
 
     Percentiles are not pulled by the faults that they are meant to find.
     """
-    readings = [
-        F.struct(_peer_group(signal, keys).alias("peers"), F.col(f"{signal.name}_steps").alias("steps"))
-        for signal in SIGNALS
-        for keys in signal.peers
-    ]
-    values = _with_signals(trips).select(F.inline(F.array(*readings))).where("steps IS NOT NULL")
-    norms = values_at_ranks(values, ["peers"], "steps", USUAL_RANGE)
-    return checkpointed(norms.where(F.col("n") >= MIN_PEERS).drop("n"))
+    readings = _readings(trips).selectExpr("inline(arrays_zip(peers, steps))")
+    norms = values_at_ranks(readings.where("steps IS NOT NULL"), ["peers"], "steps", USUAL_RANGE)
+    usable = norms.where(F.col("n") >= MIN_PEERS)
+    return checkpointed(usable.selectExpr("peers AS peer_group", *USUAL_RANGE))
 
 
 def score_trips(norms: DataFrame, trips: DataFrame) -> DataFrame:
@@ -77,33 +88,21 @@ def score_trips(norms: DataFrame, trips: DataFrame) -> DataFrame:
     trip takes its highest score, or 0 if it has no peers at all.
     """
     norms = broadcast_if_small(norms)
-    scored = _with_signals(trips)
-    for signal in SIGNALS:
-        score = f"{signal.name}_score"
-        scored = scored.withColumn(score, F.lit(None).cast("double"))
-        distance = f"{signal.name}_steps - median"
-        spread = f"greatest(IF({distance} > 0, high - median, median - low), {signal.min_spread_steps})"
-        for keys in signal.peers:
-            scored = (
-                scored.withColumn("peers", _peer_group(signal, keys))
-                .join(norms, "peers", "left")
-                .withColumn(score, F.expr(f"coalesce({score}, abs({distance}) / {spread})"))
-                .drop("peers", *USUAL_RANGE)
-            )
-    names = [signal.name for signal in SIGNALS]
-    highest = " ".join(f"WHEN {name}_score THEN '{name}'" for name in names)
-    return scored.withColumn(
-        "anomaly_score", F.greatest(F.lit(0.0), *(f"{name}_score" for name in names))
-    ).selectExpr(
-        "pickup_datetime",
-        "vendor_id",
-        *ROUTE,
-        "trip_distance",
-        "trip_duration_minutes",
-        "fare_amount",
-        "tip_amount",
-        "total_amount",
-        "anomaly_score",
+    scored, by_signal = _readings(trips), {}
+    for number, comparison in enumerate(COMPARISONS):
+        offset = f"steps[{number}] - middle"
+        spread = f"greatest(IF({offset} > 0, high - middle, middle - low), {comparison.min_spread})"
+        scored = (
+            scored.join(norms, F.expr(f"peers[{number}] = peer_group"), "left")
+            .withColumn(f"score_{number}", F.expr(f"abs({offset}) / {spread}"))
+            .drop("peer_group", *USUAL_RANGE)
+        )
+        by_signal.setdefault(comparison.signal, []).append(f"score_{number}")
+    scores = {signal: f"coalesce({', '.join(names)})" for signal, names in by_signal.items()}
+    highest = " ".join(f"WHEN {score} THEN '{signal}'" for signal, score in scores.items())
+    return scored.selectExpr(
+        *SHOWN,
+        f"greatest(0, {', '.join(scores.values())}) AS anomaly_score",
         f"CASE nullif(anomaly_score, 0) {highest} END AS main_signal",
         f"anomaly_score >= {SUSPECT_SCORE} AS is_suspect",
     )

@@ -1,61 +1,41 @@
-"""The chance that a card trip is tipped generously, by logistic regression."""
+"""The chance that a card trip is tipped generously."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.functions.measures import has_recorded_tip
+from cabledger.models.layers import CHANCE, Layer, LayeredModel
 from cabledger.schema import ROUTE
-from cabledger.sources.scratch import checkpointed
 
 GENEROUS_SHARE = 0.2
 
-# All are categories, so that trips with equal features can be trained on as one weighted row.
-FEATURES = {
-    "vendor": "vendor_id",
-    "borough": "pu_borough",
-    "zone": "pu_location_id",
-    "hour": "hour(pickup_datetime)",
-    "fare_band": "floor(2 * log2(fare_amount))",
-    "is_group": "passenger_count > 2",
-}
-
-# The ridge penalty in trips: it holds back rare categories, and fades as the data grows.
-PRIOR_TRIPS = 5
+LAYERS = (
+    Layer(("pu_borough",), 10),
+    Layer(("pickup_hour",), 20),
+    Layer(("vendor_id", "is_group"), 20),
+    Layer(("fare_band",), 20),
+    Layer(("pu_location_id",), 40),
+)
 
 
 def _examples(trips: DataFrame) -> DataFrame:
-    columns = {**FEATURES, "generous": f"tip_amount / fare_amount >= {GENEROUS_SHARE}D"}
-    tipped = trips.where(has_recorded_tip())
-    return tipped.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+    return trips.where(has_recorded_tip()).withColumns(
+        {
+            "pickup_hour": F.hour("pickup_datetime"),
+            "is_group": F.expr("passenger_count > 2"),
+            "fare_band": F.expr("floor(2 * log2(fare_amount))"),
+            "generous": F.expr("tip_amount / fare_amount") >= GENEROUS_SHARE,
+        }
+    )
 
 
-def fit_generosity(training: DataFrame) -> PipelineModel | None:
-    """Learn from trips with pickup zone names. There is no model without any card trips."""
-    cells = checkpointed(
-        _examples(training).groupBy(*FEATURES, F.expr("CAST(generous AS DOUBLE) AS label")).count()
-    )
-    trips = cells.agg(F.sum("count")).first()[0]
-    if not trips:
-        return None
-    names = list(FEATURES)
-    hasher = FeatureHasher(
-        numFeatures=2**15, inputCols=names, categoricalCols=names, outputCol="features"
-    )
-    regression = LogisticRegression(
-        weightCol="count", regParam=PRIOR_TRIPS / trips, standardization=False, tol=1e-5
-    )
-    return PipelineModel([hasher, regression.fit(hasher.transform(cells))])
+def fit_generosity(training: DataFrame) -> LayeredModel:
+    """Learn from trips with pickup zone names. Neither tip nor total is among the features."""
+    return LayeredModel.fit(_examples(training), F.col("generous").cast("double"), LAYERS, CHANCE)
 
 
-def predict_generosity(model: PipelineModel | None, trips: DataFrame) -> DataFrame:
-    """Each card trip with whether it was ``generous`` and its ``probability``; none without a model."""
-    examples = _examples(trips)
-    if model is None:
-        scored = examples.limit(0).withColumn("probability", F.lit(None).cast("double"))
-    else:
-        scored = model.transform(examples).withColumn("probability", vector_to_array("probability")[1])
-    return scored.select("pickup_datetime", *ROUTE, "fare_amount", "generous", "probability")
+def predict_generosity(model: LayeredModel, trips: DataFrame) -> DataFrame:
+    """Each card trip with whether it was ``generous``, and the model's ``probability`` of that."""
+    return model.predict(_examples(trips)).selectExpr(
+        "pickup_datetime", *ROUTE, "fare_amount", "generous", "prediction AS probability"
+    )
