@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.functions.money import money_mean
-from cabledger.operators.joins import broadcast_if_small
+from cabledger.operators.saved import save
 from cabledger.schema import FACTS
-from cabledger.sources.scratch import checkpointed
 from cabledger.sources.tables import Table
 from cabledger.sources.warehouse import Warehouse
 
@@ -25,14 +24,14 @@ def stratified_sample(
     Every trip gets a draw of its own, also among equal rows, and stands for ``weight`` trips. The
     draw is made before the join, so that a task that is run again makes the same one.
     """
-    boroughs = checkpointed(
+    boroughs = save(
         facts.groupBy(F.col("pu_borough").alias("stratum"))
         .agg(F.count("*").alias("borough_trips"))
         .withColumn("weight", F.expr(f"greatest(1, least({one_in}, borough_trips / {at_least}))"))
     )
     return (
         facts.withColumn("draw", F.rand(seed))
-        .join(broadcast_if_small(boroughs), F.expr("pu_borough <=> stratum"))
+        .join(boroughs.as_lookup(), F.expr("pu_borough <=> stratum"))
         .where("draw * weight < 1")
         .drop("draw", "stratum")
     )

@@ -2,7 +2,8 @@
 
 Meters record local time without a zone. ``date_trunc`` and ``timestampdiff`` pass such values
 through the session's time zone, which moves those in an hour that daylight saving skips. The
-expressions here never do.
+expressions here never do. They get dates and hours by dividing the seconds since 1970, which also
+costs a scan much less than Spark's calendar conversions.
 """
 
 from datetime import datetime
@@ -14,6 +15,11 @@ from cabledger.months import Month
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
+HOURS_PER_WEEK = 168
+FIRST_WEEKEND_HOUR = 120
+
+# 1970 began on a Thursday.
+EPOCH_HOUR_OF_WEEK = 72
 
 
 def wall_clock_sql(instant: datetime) -> str:
@@ -27,11 +33,23 @@ def wall_clock(instant: datetime) -> Column:
 EPOCH_SQL = wall_clock_sql(datetime(1970, 1, 1))
 
 
-def epoch_seconds(column: str) -> Column:
-    """The time cut to whole seconds, counted from 1970."""
+def _epoch_seconds_sql(column: str) -> str:
     # unix_timestamp cuts towards 1970, which is upwards for earlier times.
     cut_upwards = f"{column} < {EPOCH_SQL} AND extract(SECOND FROM {column}) > second({column})"
-    return F.expr(f"unix_timestamp({column}) - IF({cut_upwards}, 1, 0)")
+    return f"(unix_timestamp({column}) - IF({cut_upwards}, 1, 0))"
+
+
+def _time_slot_sql(column: str, seconds: int) -> str:
+    return f"floor({_epoch_seconds_sql(column)} / {seconds})"
+
+
+def _date_sql(column: str) -> str:
+    return f"date_from_unix_date(CAST({_time_slot_sql(column, SECONDS_PER_DAY)} AS INT))"
+
+
+def epoch_seconds(column: str) -> Column:
+    """The time cut to whole seconds, counted from 1970."""
+    return F.expr(_epoch_seconds_sql(column))
 
 
 def from_epoch_seconds(seconds: Column | str) -> Column:
@@ -40,35 +58,48 @@ def from_epoch_seconds(seconds: Column | str) -> Column:
 
 def time_slot(column: str, seconds: int) -> Column:
     """The number of the slot that holds the time, when time is cut into slots of equal length."""
-    return F.floor(epoch_seconds(column) / seconds)
+    return F.expr(_time_slot_sql(column, seconds))
 
 
 def calendar_date(column: str) -> Column:
-    """The date of a time, or the first day of a month given as ``YYYY-MM``."""
-    return F.expr(f"CAST({column} AS DATE)")
+    return F.expr(_date_sql(column))
 
 
-def is_weekend(column: str) -> Column:
-    return F.expr(f"weekday({column}) >= 5")
+def hour_of_day(column: str) -> Column:
+    return F.expr(f"CAST(pmod({_time_slot_sql(column, SECONDS_PER_HOUR)}, 24) AS INT)")
 
 
 def hour_of_week(column: str) -> Column:
     """0 for Monday's first hour up to 167 for Sunday's last."""
-    return F.expr(f"weekday({column}) * 24 + hour({column})")
+    hours = f"{_time_slot_sql(column, SECONDS_PER_HOUR)} + {EPOCH_HOUR_OF_WEEK}"
+    return F.expr(f"CAST(pmod({hours}, {HOURS_PER_WEEK}) AS INT)")
+
+
+def is_weekend(column: str) -> Column:
+    return hour_of_week(column) >= FIRST_WEEKEND_HOUR
+
+
+def first_of_month_sql(column: str) -> str:
+    return f"trunc({_date_sql(column)}, 'MONTH')"
 
 
 def month_start_sql(column: str) -> str:
-    return f"CAST(trunc(CAST({column} AS DATE), 'MONTH') AS TIMESTAMP_NTZ)"
+    return f"CAST({first_of_month_sql(column)} AS TIMESTAMP_NTZ)"
 
 
 def month_start(column: str) -> Column:
-    """The first instant of the month of a time, or of a month given as ``YYYY-MM``."""
+    """The first instant of a time's month."""
     return F.expr(month_start_sql(column))
 
 
-def month_number(column: str) -> Column:
-    """Months since the year 0, so that neighbouring months differ by one."""
-    return F.expr(f"year(CAST({column} AS DATE)) * 12 + month(CAST({column} AS DATE)) - 1")
+def named_month(column: str) -> Column:
+    """The first day of a month that is given as ``YYYY-MM``."""
+    return F.expr(f"CAST({column} AS DATE)")
+
+
+def month_number(day: Column) -> Column:
+    """A date's months since the year 0, so that neighbouring months differ by one."""
+    return F.year(day) * 12 + F.month(day) - 1
 
 
 def month_text(number: str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cabledger.functions.clock import epoch_seconds
+from cabledger.functions.clock import calendar_date, epoch_seconds, month_number, named_month
 from cabledger.functions.labels import CARD_PAYMENT
 from cabledger.functions.money import round_2, whole_cents
 from cabledger.schema import CHARGES
@@ -36,6 +36,11 @@ def total_gap_cents() -> Column:
     return total - sum(charges)
 
 
+def months_late(pickup: str = "pickup_datetime") -> Column:
+    """Calendar months from the pickup to the row's ``file_month``; negative for an early row."""
+    return month_number(named_month("file_month")) - month_number(calendar_date(pickup))
+
+
 def has_recorded_tip() -> Column:
     """Whether the tip can be set against the fare. Meters record tips for card payments only."""
     return F.expr(

@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 # A value within this many hundredths of a half counts as the half: 1.005 is stored a shade lower.
 HALF_TOLERANCE = 1e-7
 
+# Sums are taken in this binary fraction of a cent. It is coarse enough to absorb the error with
+# which a double holds an amount in cents, and fine enough to leave any other amount as it is.
+UNITS_PER_DOLLAR = 100.0 * 2**24
+
 
 def _hundredths(value: Column) -> Column:
     return F.rint(value * 100 + F.signum(value) * HALF_TOLERANCE)
@@ -27,17 +31,17 @@ def without_nan(column: str) -> Column:
     return F.expr(f"nanvl({column}, NULL)")
 
 
-def _in_cents(amount: Column | str) -> Column:
-    return (F.col(amount) if isinstance(amount, str) else amount) * 100
+def _in_units(amount: Column | str) -> Column:
+    return F.rint((F.col(amount) if isinstance(amount, str) else amount) * UNITS_PER_DOLLAR)
 
 
 def money_sum(amount: Column | str) -> Column:
     """The sum of an amount, null without values.
 
-    Doubles add whole numbers without error, so a sum taken in cents does not drift with the
-    number of rows or with their order, as one taken in dollars does.
+    Doubles add whole cents without error, so this sum does not drift with the number of rows or
+    with their order, as one taken in dollars does.
     """
-    return F.sum(_in_cents(amount)) / 100
+    return F.sum(_in_units(amount)) / UNITS_PER_DOLLAR
 
 
 def money_sum_or_zero(amount: Column | str) -> Column:
@@ -46,4 +50,4 @@ def money_sum_or_zero(amount: Column | str) -> Column:
 
 def money_mean(amount: Column | str) -> Column:
     """The mean of an amount, added up as in :func:`money_sum`."""
-    return F.avg(_in_cents(amount)) / 100
+    return F.avg(_in_units(amount)) / UNITS_PER_DOLLAR

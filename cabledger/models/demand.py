@@ -1,26 +1,29 @@
 """Forecasting each zone's hourly pickups from the rhythm of its week."""
 
-from datetime import timedelta
+from collections import Counter
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import (
+    FIRST_WEEKEND_HOUR,
+    HOURS_PER_WEEK,
     SECONDS_PER_HOUR,
     from_epoch_seconds,
     hour_of_week,
-    month_start,
     time_slot,
     wall_clock,
 )
 from cabledger.months import Month
 from cabledger.operators.grid import fill_steps
-from cabledger.sources.scratch import checkpointed
+from cabledger.operators.saved import save
+from cabledger.sources.tables import rows_by_month
 
 # A zone departs from the city's rhythm first by hour on working days and at weekends, and then by
 # single hours of the week. Each step is believed by half once this many trips are expected in it.
 REFINEMENTS = (
-    (("hour_of_week % 24", "hour_of_week >= 120"), 3),
+    (("hour_of_week % 24", f"hour_of_week >= {FIRST_WEEKEND_HOUR}"), 3),
     (("hour_of_week",), 100),
 )
 
@@ -31,16 +34,12 @@ def weekly_rates(history: DataFrame) -> DataFrame:
     The zone's total is spread like the city's, and then bent towards its own pattern as far as its
     counts can be trusted. Months without any trips count as missing, not as quiet.
     """
-    days = [0] * 7
-    for (start,) in history.select(month_start("hour_start")).distinct().collect():
-        for day in range((Month.of(start).end - start).days):
-            days[(start.weekday() + day) % 7] += 1
     slots = history.groupBy("location_id", hour_of_week("hour_start").alias("hour_of_week"))
     week = fill_steps(
         slots.agg(F.sum("trips").alias("trips")),
         ["location_id"],
         "hour_of_week",
-        F.expr("sequence(0, 167)"),
+        F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1)),
     )
     zone = Window.partitionBy("location_id")
     week = week.withColumn("city", F.sum("trips").over(Window.partitionBy("hour_of_week")) + 1)
@@ -51,8 +50,14 @@ def weekly_rates(history: DataFrame) -> DataFrame:
         alike = Window.partitionBy("location_id", *map(F.expr, keys))
         seen, expected = (F.sum(name).over(alike) + prior_trips for name in ("trips", "expected"))
         week = week.withColumn("expected", F.col("expected") * seen / expected)
-    such_days = F.lit(days)[F.expr("hour_of_week DIV 24")]
-    return week.select("location_id", "hour_of_week", F.try_divide("expected", such_days).alias("rate"))
+    days = _days_per_weekday(rows_by_month(history, "hour_start"))
+    rate = F.try_divide("expected", F.lit(days)[F.expr("hour_of_week DIV 24")])
+    return week.select("location_id", "hour_of_week", rate.alias("rate"))
+
+
+def _days_per_weekday(months: Iterable[Month]) -> list[int]:
+    days = Counter(day.weekday() for month in months for day in month.days)
+    return [days[weekday] for weekday in range(7)]
 
 
 def forecast_month(trips: DataFrame, zones: DataFrame, month: Month) -> DataFrame:
@@ -60,17 +65,17 @@ def forecast_month(trips: DataFrame, zones: DataFrame, month: Month) -> DataFram
 
     Only pickups before the month shape the forecast.
     """
-    hourly = checkpointed(
+    hourly = save(
         trips.where(F.col("pickup_datetime") < wall_clock(month.end))
         .groupBy("pu_location_id", time_slot("pickup_datetime", SECONDS_PER_HOUR).alias("hour"))
         .count()
         .select("pu_location_id", from_epoch_seconds(F.col("hour") * SECONDS_PER_HOUR), "count")
         .toDF("location_id", "hour_start", "trips")
-    )
+    ).rows
     is_history = F.col("hour_start") < wall_clock(month.start)
-    hours = (month.end - month.start) // timedelta(hours=1)
+    hours = F.sequence(F.lit(0), F.lit(24 * len(month.days) - 1))
     return (
-        zones.select("location_id", F.explode(F.expr(f"sequence(0, {hours - 1})")).alias("hour"))
+        zones.select("location_id", F.explode(hours).alias("hour"))
         .withColumn("hour_start", F.timestamp_add("HOUR", "hour", wall_clock(month.start)))
         .withColumn("hour_of_week", hour_of_week("hour_start"))
         .join(weekly_rates(hourly.where(is_history)), ["location_id", "hour_of_week"], "left")

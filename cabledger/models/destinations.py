@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cabledger.operators.joins import broadcast_if_small
 from cabledger.operators.marts import PICKUP, with_zones
+from cabledger.operators.saved import save
 from cabledger.schema import ROUTE
-from cabledger.sources.scratch import checkpointed
 
 GUESSES = 3
 
@@ -24,26 +24,38 @@ class DestinationModel(NamedTuple):
 
 
 def fit_destinations(training: DataFrame, zones: DataFrame) -> DestinationModel:
-    routes = training.where("do_location_id IS NOT NULL").groupBy(*ROUTE).count()
+    """Rank each zone's destinations by its own trips, and by its borough's where those are few."""
+    counts = training.where("do_location_id IS NOT NULL").groupBy(*ROUTE).count()
     # In a struct, the null borough joins like any other.
-    routes = checkpointed(with_zones(routes, zones, [PICKUP]).withColumn("area", F.struct("pu_borough")))
+    area = F.struct("pu_borough").alias("area")
+    routes = save(with_zones(counts, zones, [PICKUP]).select(*ROUTE, area, "count")).rows
+    listed = zones.toDF("pu_location_id", "pu_borough", "pu_zone").select("pu_location_id", area)
+    in_order = "sort_array(collect_list(struct(place, do_location_id))).do_location_id"
+    by_pickup = (
+        _leaders(_route_scores(routes, listed), "pu_location_id")
+        .groupBy("pu_location_id")
+        .agg(F.expr(in_order).alias("guesses"))
+    )
     city = routes.groupBy("do_location_id").agg(F.sum("count").alias("trips"))
-    citywide = [row[0] for row in city.orderBy(F.desc("trips"), "do_location_id").take(GUESSES)]
+    citywide = city.orderBy(F.desc("trips"), "do_location_id").take(GUESSES)
+    return DestinationModel(save(by_pickup).rows, [row.do_location_id for row in citywide])
+
 
+def _route_scores(routes: DataFrame, listed: DataFrame) -> DataFrame:
+    """A destination never seen from a zone can only lead there if it leads in the borough."""
     borough_trips = F.sum(F.sum("count")).over(Window.partitionBy("area"))
     priors = routes.groupBy("area", "do_location_id").agg(
         (BOROUGH_PRIOR_TRIPS * F.sum("count") / borough_trips).alias("score")
     )
-    seen = routes.join(priors, ["area", "do_location_id"]).withColumn("score", F.expr("score + count"))
-    # A destination never seen from a zone can only lead there if it leads in the zone's borough.
-    listed = zones.selectExpr("location_id AS pu_location_id", "struct(borough AS pu_borough) AS area")
     pickups = listed.unionByName(routes.select(listed.columns)).distinct()
     unseen = pickups.join(_leaders(priors, "area"), "area").select(*ROUTE, "score")
-    scores = seen.select(unseen.columns).union(unseen).groupBy(*ROUTE).agg(F.expr("max(score) AS score"))
-    by_pickup = _leaders(scores, "pu_location_id").groupBy("pu_location_id").agg(
-        F.expr("sort_array(collect_list(struct(place, do_location_id))).do_location_id AS guesses")
+    seen = routes.join(priors, ["area", "do_location_id"])
+    return (
+        seen.selectExpr(*ROUTE, "score + count AS score")
+        .unionByName(unseen)
+        .groupBy(*ROUTE)
+        .agg(F.max("score").alias("score"))
     )
-    return DestinationModel(checkpointed(by_pickup), citywide)
 
 
 def _leaders(scores: DataFrame, key: str) -> DataFrame:

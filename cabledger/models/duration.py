@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.functions.clock import is_weekend
+from cabledger.functions.clock import hour_of_day, is_weekend
 from cabledger.models.layers import Layer, LayeredModel
 
 # From coarse to fine. The last layer pools a route's two directions, which are about equally long.
@@ -14,13 +14,14 @@ LAYERS = (
     Layer(("pu_borough", "do_location_id"), 3),
     Layer(("lower_id", "higher_id", "stays_in_zone"), 1),
 )
+MODEL = LayeredModel(LAYERS)
 
 
 def _with_features(trips: DataFrame) -> DataFrame:
     return trips.withColumns(
         {
             "is_weekend": is_weekend("pickup_datetime"),
-            "pickup_hour": F.hour("pickup_datetime"),
+            "pickup_hour": hour_of_day("pickup_datetime"),
             "stays_in_zone": F.expr("pu_location_id = do_location_id"),
             "lower_id": F.least("pu_location_id", "do_location_id"),
             "higher_id": F.greatest("pu_location_id", "do_location_id"),
@@ -28,19 +29,19 @@ def _with_features(trips: DataFrame) -> DataFrame:
     )
 
 
-def fit_duration(training: DataFrame) -> LayeredModel:
-    """Learn the logarithm of the minutes from trips with zone names at both ends.
+def fit_duration(training: DataFrame) -> DataFrame:
+    """Learn the effects on the logarithm of the minutes, from trips with both ends' zone names.
 
-    On that scale traffic stretches all routes alike, and the mean lies near the median, which is
-    what keeps absolute errors low. Meters stopped at once or left running count as 1 or 180 minutes.
+    On that scale traffic stretches all routes alike, and the mean lies near the median, which
+    keeps absolute errors low. Meters stopped at once or left running count as 1 or 180 minutes.
     """
     log_minutes = F.expr("ln(least(greatest(trip_duration_minutes, 1), 180))")
-    return LayeredModel.fit(_with_features(training), log_minutes, LAYERS)
+    return MODEL.fit(_with_features(training), log_minutes)
 
 
-def predict_duration(model: LayeredModel, trips: DataFrame) -> DataFrame:
+def predict_duration(effects: DataFrame, trips: DataFrame) -> DataFrame:
     """Each trip's actual and predicted minutes."""
-    return model.predict(_with_features(trips)).selectExpr(
+    return MODEL.predict(effects, _with_features(trips)).selectExpr(
         "pickup_datetime",
         "pu_location_id",
         "do_location_id",

@@ -1,82 +1,99 @@
 """An additive model over categories, fitted one grouping at a time with shrinkage."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabledger.functions.keys import group_key
 from cabledger.operators.joins import broadcast_if_small
-from cabledger.sources.scratch import checkpointed
+from cabledger.operators.saved import save
 
 
 class Layer(NamedTuple):
     """A grouping, and the number of rows at which a group's own evidence is believed by half."""
 
-    keys: tuple[str, ...]
+    columns: tuple[str, ...]
     prior_rows: float
 
 
 class Scale(NamedTuple):
-    """The scale on which effects add up, as SQL: from a mean to a score, back, and a row's weight."""
+    """The scale on which effects add up, as SQL: from totals to it, back, and a row's weight."""
 
     score: str
     prediction: str
     row_weight: str
 
 
-AMOUNT = Scale("total / rows", "score", "1")
+AMOUNT = Scale("sum(total) / sum(rows)", "score", "1")
 
 # Log odds in units of four, so that a row with an even chance weighs 1.
 CHANCE = Scale(
-    "ln((total + 0.5) / (rows - total + 0.5)) / 4",
+    "ln((sum(total) + 0.5) / (sum(rows - total) + 0.5)) / 4",
     "1 / (1 + exp(-4 * score))",
     "4 * prediction * (1 - prediction)",
 )
 
+# The group to which all rows belong. Its effect is the overall score.
+EVERYONE = 0
+
 
 @dataclass(frozen=True)
 class LayeredModel:
     """An overall score, plus one effect per layer for what the layers before it leave unexplained.
 
     A group with few rows gets little effect and an unseen one none, so predictions fall back on the
-    coarser layers. Null is a category like any other.
+    coarser layers. All that is learnt is one table of ``group`` and ``effect``, which can be stored
+    like any other and applied to later months.
     """
 
-    scale: Scale
-    overall: float | None
-    effects: tuple[tuple[Layer, DataFrame], ...] = ()
-
-    @classmethod
-    def fit(
-        cls, rows: DataFrame, target: Column, layers: Sequence[Layer], scale: Scale = AMOUNT
-    ) -> LayeredModel:
-        """Each effect is one damped Newton step; for amounts, that is a shrunken mean residual."""
-        keys = dict.fromkeys(key for layer in layers for key in layer.keys)
-        cells = checkpointed(
-            rows.groupBy(*keys).agg(F.count("*").alias("rows"), F.sum(target).alias("total"))
+    layers: Sequence[Layer]
+    scale: Scale = AMOUNT
+
+    def _groups(self) -> dict[str, Column]:
+        return {f"group_{n}": group_key(n, layer.columns) for n, layer in enumerate(self.layers)}
+
+    def fit(self, rows: DataFrame, target: Column) -> DataFrame:
+        """Learn the effects. Each is a damped Newton step: for amounts, a shrunken mean residual."""
+        groups = self._groups()
+        cells = save(
+            rows.groupBy(*(key.alias(name) for name, key in groups.items())).agg(
+                F.count("*").alias("rows"), F.sum(target).alias("total")
+            ),
+            overall=F.expr(self.scale.score),
+        )
+        overall = F.lit(cells.figures["overall"]).cast("double")
+        effects = rows.sparkSession.range(min(cells.count, 1), numPartitions=1).select(
+            F.lit(EVERYONE).cast("bigint").alias("group"), overall.alias("effect")
         )
-        all_cells = cells.selectExpr("sum(rows) AS rows", "sum(total) AS total")
-        model = cls(scale, all_cells.selectExpr(scale.score).first()[0])
-        for layer in layers:
-            evidence = f"sum(rows * {scale.row_weight}) + {layer.prior_rows}"
-            effect = F.expr(f"sum(total - rows * prediction) / ({evidence})")
-            groups = model.predict(cells).groupBy(F.struct(*layer.keys).alias("group"))
-            effects = broadcast_if_small(checkpointed(groups.agg(effect.alias("effect"))))
-            model = replace(model, effects=(*model.effects, (layer, effects)))
-        return model
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``prediction``. A model that had nothing to learn from gives no rows."""
-        rows = rows.withColumn("score", F.lit(self.overall).cast("double")).where("score IS NOT NULL")
-        for layer, effects in self.effects:
-            rows = (
-                rows.withColumn("group", F.struct(*layer.keys))
-                .join(effects, "group", "left")
-                .withColumn("score", F.expr("score + coalesce(effect, 0)"))
-                .drop("group", "effect")
+        scored = cells.rows.withColumn("score", overall)
+        for layer, group in zip(self.layers, groups):
+            evidence = f"sum(rows * {self.scale.row_weight}) + {layer.prior_rows}"
+            learnt = save(
+                scored.withColumn("prediction", F.expr(self.scale.prediction))
+                .groupBy(F.col(group).alias("group"))
+                .agg(F.expr(f"sum(total - rows * prediction) / ({evidence}) AS effect"))
             )
-        return rows.withColumn("prediction", F.expr(self.scale.prediction)).drop("score")
+            scored = _add_effect(scored, learnt.as_lookup(), F.col(group))
+            effects = effects.unionByName(learnt.rows)
+        return effects
+
+    def predict(self, effects: DataFrame, rows: DataFrame) -> DataFrame:
+        """Add the column ``prediction``. Effects that were learnt from nothing give no rows."""
+        overall = effects.where(F.col("group") == EVERYONE).select("effect").first()
+        scored = rows.withColumn("score", F.lit(overall and overall.effect).cast("double"))
+        lookup = broadcast_if_small(effects)
+        for key in self._groups().values():
+            scored = _add_effect(scored, lookup, key)
+        predicted = scored.withColumn("prediction", F.expr(self.scale.prediction)).drop("score")
+        return predicted.where(F.lit(overall is not None))
+
+
+def _add_effect(scored: DataFrame, effects: DataFrame, group: Column) -> DataFrame:
+    return (
+        scored.join(effects, group == F.col("group"), "left")
+        .withColumn("score", F.expr("score + coalesce(effect, 0)"))
+        .drop("group", "effect")
+    )

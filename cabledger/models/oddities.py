@@ -1,43 +1,56 @@
 """Scoring trips for meter faults and fraud, by how far each lies from trips like it."""
 
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.functions.measures import total_gap_cents
+from cabledger.functions.keys import group_key
 from cabledger.operators.joins import broadcast_if_small
 from cabledger.operators.order_statistics import values_at_ranks
-from cabledger.schema import ROUTE
-from cabledger.sources.scratch import checkpointed
+from cabledger.operators.saved import save
+from cabledger.schema import CHARGES, ROUTE
 
 MIN_PEERS = 20
 SUSPECT_SCORE = 3
 
 # Values are compared on a logarithmic scale, in steps of about two percent.
 STEPS_PER_LOG = 50
+STEPS_PER_BAND = 12
 
 USUAL_RANGE = {"low": "(n + 19) DIV 20", "middle": "(n + 1) DIV 2", "high": "(19 * n + 19) DIV 20"}
 
+# What can be wrong with a trip, and the value that shows it.
+SIGNALS = {
+    "fare": "fare_amount",
+    "distance": "trip_distance",
+    "duration": "trip_duration_minutes",
+    "tip": "tip_amount",
+    "total": "total_gap",
+}
+FARE_BAND, DISTANCE_BAND, DURATION_BAND = (
+    f"{signal}_steps DIV {STEPS_PER_BAND}" for signal in ("fare", "distance", "duration")
+)
+
 
 class Comparison(NamedTuple):
-    """A value, what its peers have in common, and the least spread in steps assumed among them."""
+    """A signal, what a trip's peers have in common, and the least spread in steps among them."""
 
     signal: str
-    value: str
     peers: tuple[str, ...]
     min_spread: int
 
 
 # A signal uses the first of its comparisons in which the trip has enough peers.
 COMPARISONS = (
-    Comparison("fare", "fare_amount", ("ratecode_id", "miles_band", "minutes_band"), 8),
-    Comparison("fare", "fare_amount", ("ratecode_id", "miles_band"), 8),
-    Comparison("distance", "trip_distance", ROUTE, 12),
-    Comparison("distance", "trip_distance", ("pu_borough", "do_borough"), 12),
-    Comparison("duration", "trip_duration_minutes", ("miles_band",), 12),
-    Comparison("tip", "tip_amount", ("payment_type", "fare_band"), 20),
-    Comparison("total", "total_gap", ("vendor_id",), 25),
+    Comparison("fare", ("ratecode_id", DISTANCE_BAND, DURATION_BAND), 8),
+    Comparison("fare", ("ratecode_id", DISTANCE_BAND), 8),
+    Comparison("distance", ROUTE, 12),
+    Comparison("distance", ("pu_borough", "do_borough"), 12),
+    Comparison("duration", (DISTANCE_BAND,), 12),
+    Comparison("tip", ("payment_type", FARE_BAND), 20),
+    Comparison("total", ("vendor_id",), 25),
 )
 
 SHOWN = (
@@ -53,20 +66,17 @@ SHOWN = (
 
 
 def _readings(trips: DataFrame) -> DataFrame:
-    """Add two arrays with an entry per comparison: a number for the ``peers``, and the ``steps``."""
-    bands = {"miles": "trip_distance", "minutes": "trip_duration_minutes", "fare": "fare_amount"}
-    trips = trips.withColumn("total_gap", total_gap_cents() / 100).withColumns(
-        {f"{name}_band": F.expr(f"floor(3 * log2(1 + {column}))") for name, column in bands.items()}
-    )
-    # The hash skips nulls, so the comparison's number goes before each key to hold its place.
-    peers = ", ".join(
-        f"xxhash64({', '.join(f'{number}, {key}' for key in comparison.peers)})"
-        for number, comparison in enumerate(COMPARISONS)
-    )
-    values = ", ".join(comparison.value for comparison in COMPARISONS)
-    steps = f"try_cast(rint(sign(v) * log1p(abs(v)) * {STEPS_PER_LOG}) AS INT)"
-    return trips.selectExpr(
-        *SHOWN, f"array({peers}) AS peers", f"transform(array({values}), v -> {steps}) AS steps"
+    """Each signal's value as ``<signal>_steps``, and each comparison's group as ``peers_<n>``."""
+    charges = " + ".join(f"nanvl(nvl({charge}, 0D), 0D)" for charge in CHARGES)
+    steps = {
+        f"{signal}_steps": F.rint(F.sign(value) * F.log1p(F.abs(value)) * STEPS_PER_LOG)
+        for signal, value in SIGNALS.items()
+    }
+    peers = (group_key(n, each.peers).alias(f"peers_{n}") for n, each in enumerate(COMPARISONS))
+    return (
+        trips.withColumn("total_gap", F.expr(f"total_amount - ({charges})"))
+        .withColumns({name: step.try_cast("int") for name, step in steps.items()})
+        .select(*SHOWN, *steps, *peers)
     )
 
 
@@ -75,10 +85,10 @@ def fit_norms(trips: DataFrame) -> DataFrame:
 
     Percentiles are not pulled by the faults that they are meant to find.
     """
-    readings = _readings(trips).selectExpr("inline(arrays_zip(peers, steps))")
+    pairs = ", ".join(f"peers_{n}, {each.signal}_steps" for n, each in enumerate(COMPARISONS))
+    readings = _readings(trips).selectExpr(f"stack({len(COMPARISONS)}, {pairs}) AS (peers, steps)")
     norms = values_at_ranks(readings.where("steps IS NOT NULL"), ["peers"], "steps", USUAL_RANGE)
-    usable = norms.where(F.col("n") >= MIN_PEERS)
-    return checkpointed(usable.selectExpr("peers AS peer_group", *USUAL_RANGE))
+    return save(norms.where(F.col("n") >= MIN_PEERS).drop("n")).rows
 
 
 def score_trips(norms: DataFrame, trips: DataFrame) -> DataFrame:
@@ -88,16 +98,19 @@ def score_trips(norms: DataFrame, trips: DataFrame) -> DataFrame:
     trip takes its highest score, or 0 if it has no peers at all.
     """
     norms = broadcast_if_small(norms)
-    scored, by_signal = _readings(trips), {}
-    for number, comparison in enumerate(COMPARISONS):
-        offset = f"steps[{number}] - middle"
+    # Spark would fuse scan, readings and joins into one method, too long for the JVM to compile.
+    # An observation parts the generated code without a shuffle.
+    scored = _readings(trips).observe(f"scored_trips_{uuid4().hex}", F.count("*"))
+    by_signal = {signal: [] for signal in SIGNALS}
+    for n, comparison in enumerate(COMPARISONS):
+        offset = f"{comparison.signal}_steps - middle"
         spread = f"greatest(IF({offset} > 0, high - middle, middle - low), {comparison.min_spread})"
         scored = (
-            scored.join(norms, F.expr(f"peers[{number}] = peer_group"), "left")
-            .withColumn(f"score_{number}", F.expr(f"abs({offset}) / {spread}"))
-            .drop("peer_group", *USUAL_RANGE)
+            scored.join(norms, F.expr(f"peers_{n} = peers"), "left")
+            .withColumn(f"score_{n}", F.expr(f"abs({offset}) / {spread}"))
+            .drop("peers", *USUAL_RANGE)
         )
-        by_signal.setdefault(comparison.signal, []).append(f"score_{number}")
+        by_signal[comparison.signal].append(f"score_{n}")
     scores = {signal: f"coalesce({', '.join(names)})" for signal, names in by_signal.items()}
     highest = " ".join(f"WHEN {score} THEN '{signal}'" for signal, score in scores.items())
     return scored.selectExpr(

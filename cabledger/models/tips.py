@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabledger.functions.clock import hour_of_day
 from cabledger.functions.measures import has_recorded_tip
 from cabledger.models.layers import CHANCE, Layer, LayeredModel
 from cabledger.schema import ROUTE
@@ -16,12 +17,13 @@ LAYERS = (
     Layer(("fare_band",), 20),
     Layer(("pu_location_id",), 40),
 )
+MODEL = LayeredModel(LAYERS, CHANCE)
 
 
 def _examples(trips: DataFrame) -> DataFrame:
     return trips.where(has_recorded_tip()).withColumns(
         {
-            "pickup_hour": F.hour("pickup_datetime"),
+            "pickup_hour": hour_of_day("pickup_datetime"),
             "is_group": F.expr("passenger_count > 2"),
             "fare_band": F.expr("floor(2 * log2(fare_amount))"),
             "generous": F.expr("tip_amount / fare_amount") >= GENEROUS_SHARE,
@@ -29,13 +31,13 @@ def _examples(trips: DataFrame) -> DataFrame:
     )
 
 
-def fit_generosity(training: DataFrame) -> LayeredModel:
-    """Learn from trips with pickup zone names. Neither tip nor total is among the features."""
-    return LayeredModel.fit(_examples(training), F.col("generous").cast("double"), LAYERS, CHANCE)
+def fit_generosity(training: DataFrame) -> DataFrame:
+    """Learn the effects from trips with pickup zone names. Neither tip nor total is a feature."""
+    return MODEL.fit(_examples(training), F.col("generous").cast("double"))
 
 
-def predict_generosity(model: LayeredModel, trips: DataFrame) -> DataFrame:
+def predict_generosity(effects: DataFrame, trips: DataFrame) -> DataFrame:
     """Each card trip with whether it was ``generous``, and the model's ``probability`` of that."""
-    return model.predict(_examples(trips)).selectExpr(
+    return MODEL.predict(effects, _examples(trips)).selectExpr(
         "pickup_datetime", *ROUTE, "fare_amount", "generous", "prediction AS probability"
     )

@@ -5,8 +5,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabledger.functions.clock import hour_of_day
+from cabledger.operators.saved import save
 from cabledger.session import side_by_side
-from cabledger.sources.scratch import checkpointed
 
 SEEDS = range(4)
 
@@ -15,7 +16,8 @@ def day_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
     """Each pickup id's ``shares`` of trips by hour of day, and the earliest of its busiest hours."""
     return (
         trips.where("pu_location_id IS NOT NULL")
-        .groupBy(F.col("pu_location_id").alias("location_id"), F.hour("pickup_datetime").alias("hour"))
+        .withColumn("hour", hour_of_day("pickup_datetime"))
+        .groupBy(F.col("pu_location_id").alias("location_id"), "hour")
         .count()
         .groupBy("location_id")
         .agg(
@@ -24,7 +26,7 @@ def day_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
         )
         .where(F.col("trips") >= min_trips)
         .withColumn("shares", F.expr("transform(sequence(0, 23), h -> nvl(by_hour[h], 0) / trips)"))
-        .withColumn("peak_hour", F.expr("CAST(array_position(shares, array_max(shares)) - 1 AS INT)"))
+        .withColumn("peak_hour", F.expr("int(array_position(shares, array_max(shares)) - 1)"))
         .drop("by_hour")
     )
 
@@ -32,18 +34,20 @@ def day_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
 def cluster_zones(trips: DataFrame, kinds: int = 4, min_trips: int = 50) -> DataFrame:
     """k-means on the zones' day profiles, run until it settles. A cluster takes its smallest id.
 
-    One start can end in a poor grouping, so the tightest of several is kept.
+    One start can end in a poor grouping, so the tightest of several is kept. With no more distinct
+    profiles than ``kinds``, which Spark's k-means cannot handle, each is a cluster of its own.
     """
-    profiles = checkpointed(day_profiles(trips, min_trips))
-    if profiles.isEmpty():
-        clustered = profiles.withColumn("prediction", F.col("location_id"))
+    profiles = save(day_profiles(trips, min_trips)).rows
+    if profiles.select("shares").distinct().count() <= kinds:
+        clustered = profiles.withColumn("prediction", F.col("shares"))
     else:
         points = profiles.withColumn("features", array_to_vector("shares"))
 
         def fit(seed: int) -> KMeansModel:
             return KMeans(k=kinds, seed=seed, initSteps=3, tol=1e-12, maxIter=500).fit(points)
 
-        clustered = min(side_by_side(trips.sparkSession, fit, SEEDS), key=_badness).transform(points)
+        tightest = min(side_by_side(trips.sparkSession, fit, SEEDS), key=_badness)
+        clustered = tightest.transform(points)
     cluster_id = F.min("location_id").over(Window.partitionBy("prediction"))
     return clustered.select("location_id", "trips", "peak_hour", cluster_id.alias("cluster_id"))
 

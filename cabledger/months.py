@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 
 @dataclass(frozen=True, order=True)
@@ -40,6 +40,10 @@ class Month:
         """The first instant after the month."""
         return self.plus(1).start
 
+    @property
+    def days(self) -> list[date]:
+        return [self.start.date() + timedelta(day) for day in range((self.end - self.start).days)]
+
     @property
     def folder(self) -> str:
         """Where the month lies below the root of a partitioned data set."""

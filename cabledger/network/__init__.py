@@ -1,5 +1,6 @@
 """The city as a network, with zones as nodes and trips as weighted links.
 
-Trips are read once and folded into one row per route. The iterations then run as Spark jobs on
-those rows, from a checkpoint, so their cost does not grow with the number of trips.
+Trips are read once and folded into one row per route. The iterations are then joins and
+aggregations over those rows, so their cost does not grow with the number of trips. Each pass saves
+its state as a table, and the loop sees only the few totals that tell it whether to go on.
 """

@@ -2,75 +2,85 @@
 
 from datetime import datetime
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import wall_clock
-from cabledger.network.fixed_point import fixed_point
-from cabledger.network.links import ZoneMatrix, vector_sql
+from cabledger.network.fixed_point import Step, fixed_point
+from cabledger.network.links import between_listed_zones
+from cabledger.operators.saved import Saved, save
 from cabledger.schema import ROUTE
 
+STEPS_PER_PASS = 6
 TOLERANCE = 1e-10
 
+# The matrix is laid out in this many tiles each way, which spreads its cells evenly over tasks.
+TILES = 32
+
 
 def balance_routes(
     trips: DataFrame, zones: DataFrame, later_from: datetime, smoothing: float = 0.1
 ) -> DataFrame:
     """Scale the earlier trips' matrix until it has each zone's later pickups and drop-offs.
 
-    A pair's prior is its share of the earlier trips, plus ``smoothing`` times the product of its
+    A cell's prior is its share of the earlier trips, plus ``smoothing`` times the product of its
     zones' later shares, so that routes which nobody rode before can still receive trips. The result
-    is the whole matrix of the zones that have later trips, and so is bounded by the lookup.
+    has a cell for every pickup zone and drop-off zone with later trips: its size is set by the
+    lookup, however many trips there are.
     """
     is_later = F.col("pickup_datetime") >= wall_clock(later_from)
     routes = trips.groupBy(*ROUTE).agg(
         F.count_if(~is_later).alias("base_trips"), F.count_if(is_later).alias("later_trips")
     )
-    matrix = ZoneMatrix(routes, zones)
-    base_total = max(matrix.outgoing("base_trips").sum(), 1)
-    pickups, dropoffs = matrix.outgoing("later_trips"), matrix.incoming("later_trips")
-    later_total = max(pickups.sum(), 1)
-    pickup_shares, dropoff_shares = pickups / later_total, dropoffs / later_total
-    reached = dropoffs > 0
+    matrix = _prior_matrix(between_listed_zones(routes, zones), smoothing)
+    fit_pickups = _fitting(matrix, "pickups", "pu_location_id", given="do_location_id")
+    fit_dropoffs = _fitting(matrix, "dropoffs", "do_location_id", given="pu_location_id")
+    dropoff_logs = fixed_point(
+        matrix.rows.selectExpr("do_location_id AS zone", "0D AS value").distinct(),
+        lambda logs: fit_dropoffs(fit_pickups(logs)),
+        STEPS_PER_PASS,
+        TOLERANCE,
+    )
+    pickup_logs = fit_pickups(dropoff_logs)
+    return (
+        matrix.rows.join(pickup_logs.toDF("pu_location_id", "pickup_log"), "pu_location_id")
+        .join(dropoff_logs.toDF("do_location_id", "dropoff_log"), "do_location_id")
+        .withColumn("projected_trips", F.expr("prior * exp(pickup_log + dropoff_log)"))
+        .select(*ROUTE, "base_trips", "later_trips", "projected_trips")
+    )
 
-    # The smoothing term is an outer product, so only the observed routes take part in the jobs.
-    def fit_origins(destination_factors: np.ndarray) -> np.ndarray:
-        observed = matrix.outgoing("base_trips", destination_factors) / base_total
-        spread = smoothing * pickup_shares * (dropoff_shares @ destination_factors)
-        return _ratios(pickup_shares, observed + spread)
 
-    def fit_destinations(origin_factors: np.ndarray) -> np.ndarray:
-        observed = matrix.incoming("base_trips", origin_factors) / base_total
-        spread = smoothing * dropoff_shares * (pickup_shares @ origin_factors)
-        return _ratios(dropoff_shares, observed + spread)
+def _prior_matrix(routes: DataFrame, smoothing: float) -> Saved:
+    """Every cell with its trips, its ``prior``, and the ``pickups`` and ``dropoffs`` to be met."""
+    ridden = save(routes, base=F.sum("base_trips"), later=F.sum("later_trips"))
+    base_total, later_total = (float(ridden.figures[part] or 1) for part in ("base", "later"))
 
-    # Working on logarithms keeps every accelerated guess positive.
-    def step(logs: np.ndarray) -> np.ndarray:
-        factors = fit_destinations(fit_origins(np.exp(logs) * reached))
-        return np.log(np.where(reached, factors, 1))
+    def margin(end: str, total: str, along: str, across: str) -> DataFrame:
+        return (
+            ridden.rows.where("later_trips > 0")
+            .groupBy(end)
+            .agg(F.sum("later_trips").alias(total))
+            .withColumn(along, F.pmod(F.hash(end), TILES))
+            .withColumn(across, F.expr(f"explode(sequence(0, {TILES - 1}))"))
+        )
 
-    destination_factors = np.exp(fixed_point(step, np.zeros(matrix.size), TOLERANCE)) * reached
-    origins = matrix.per_zone(share=pickup_shares, factor=fit_origins(destination_factors))
-    cells = origins.where("share > 0").selectExpr(
-        "location_id AS pu_location_id",
-        "factor",
-        "share",
-        f"posexplode({vector_sql(matrix.ids)}) AS (zone, do_location_id)",
-    ).selectExpr(
-        *ROUTE,
-        f"factor * {vector_sql(destination_factors)}[zone] AS factor",
-        f"share * {vector_sql(dropoff_shares)}[zone] AS share",
-    )
-    prior = F.col("base_trips") / float(base_total) + smoothing * F.col("share")
-    return (
-        cells.where("share > 0")
-        .join(matrix.links, list(ROUTE), "left")
+    origins = margin("pu_location_id", "pickups", "tile_row", "tile_column")
+    destinations = margin("do_location_id", "dropoffs", "tile_column", "tile_row")
+    by_chance = F.col("pickups") / later_total * F.col("dropoffs") / later_total
+    return save(
+        origins.join(destinations, ["tile_row", "tile_column"])
+        .drop("tile_row", "tile_column")
+        .join(ridden.as_lookup(), list(ROUTE), "left")
         .fillna(0, ["base_trips", "later_trips"])
-        .withColumn("projected_trips", prior * F.col("factor") * float(later_total))
-        .select(*ROUTE, "base_trips", "later_trips", "projected_trips")
+        .withColumn("prior", F.col("base_trips") / base_total + smoothing * by_chance)
     )
 
 
-def _ratios(wanted: np.ndarray, present: np.ndarray) -> np.ndarray:
-    return np.divide(wanted, present, out=np.zeros_like(wanted), where=wanted > 0)
+def _fitting(matrix: Saved, total: str, end: str, given: str) -> Step:
+    """The step from the factors at the ``given`` end to those at ``end`` that meet its ``total``.
+
+    Factors go by their logarithms, which keeps every accelerated guess positive.
+    """
+    cells = matrix.as_lookup().selectExpr(f"{given} AS zone", end, f"prior / {total} AS part")
+    factor = F.expr("-ln(sum(part * exp(value))) AS value")
+    return lambda logs: logs.join(cells, "zone").groupBy(F.expr(f"{end} AS zone")).agg(factor)

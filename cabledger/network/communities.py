@@ -1,115 +1,149 @@
 """Travel districts: groups of zones that keep their trips inside, found by raising modularity.
 
-This is the Louvain method (Blondel et al., 2008) in parallel passes. In each, Spark works out the
-best move for every zone, or for every whole community, and those that cannot spoil each other are
-made together. Modularity therefore rises with every pass.
+This is the Louvain method (Blondel et al., 2008) in parallel passes. In turn, every single zone and
+every whole community moves to the linked community that attracts it most. Moves made at the same
+time can spoil each other, so a pass is kept only if modularity has risen, and is otherwise tried
+again with only its better moves. The best move alone never fails.
+
+A partition has a row for each ``zone`` with its ``strength``, which is its trips in both
+directions, and its ``community``.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame, Row, Window
+import math
+from itertools import cycle
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabledger.network.links import ZoneMatrix, trips_between_zones, vector_sql
+from cabledger.network.links import LINKS_PER_TASK, zone_links
+from cabledger.operators.saved import Saved, save
+
+MIN_GAIN = 1e-10
+
+# The attempts at a pass, each as the share of the best gain that another move needs to be made too.
+CAUTION = (0, 0.25, math.inf)
+
+
+class Unit(NamedTuple):
+    """What moves as one: the columns that name it and that weigh it."""
 
-MIN_GAIN = 1e-9
+    name: str
+    weight: str
+
+
+ZONE = Unit("zone", "strength")
+COMMUNITY = Unit("community", "community_strength")
 
 
 def travel_districts(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each linked zone with its trips in both directions and its community's smallest id."""
-    matrix = ZoneMatrix(trips_between_zones(trips), zones)
-    search = _Search(matrix)
-    found = search.climb(np.arange(matrix.size))
-    boroughs = _borough_partition(matrix, zones)
-    if search.modularity(found) <= search.modularity(boroughs):
-        overlaps = np.unique(found * matrix.size + boroughs, return_inverse=True)[1]
-        found = max(search.climb(boroughs), search.climb(overlaps), key=search.modularity)
-    _, first_member, community = np.unique(found, return_index=True, return_inverse=True)
-    return matrix.per_zone(
-        link_trips=search.strength.astype(np.int64), community_id=matrix.ids[first_member[community]]
-    ).where("link_trips > 0")
-
-
-def _borough_partition(matrix: ZoneMatrix, zones: DataFrame) -> np.ndarray:
-    first_id = F.min("location_id").over(Window.partitionBy("borough"))
-    first_ids = dict(zones.select("location_id", first_id).dropDuplicates(["location_id"]).collect())
-    return np.searchsorted(matrix.ids, [first_ids[zone] for zone in matrix.ids])
+    """Each linked zone with its trips in both directions and its community's smallest id.
 
+    The search starts with every zone alone. Should that end no better than the boroughs, it starts
+    again from the boroughs, and from the pieces into which the first result cuts them.
+    """
+    search = _Search(zone_links(trips, zones))
+    found = search.climb(search.singles.rows)
+    boroughs = zones.groupBy(F.expr("location_id AS zone")).agg(F.min("borough").alias("borough"))
+    by_borough, by_both = (
+        found.rows.join(boroughs, "zone").withColumn("community", _smallest_zone_by(*keys))
+        for keys in (["borough"], ["borough", "community"])
+    )
+    if _modularity(found) < _modularity(search.assess(by_borough, ZONE)) + MIN_GAIN:
+        found = max(search.climb(by_borough), search.climb(by_both), key=_modularity)
+    return found.rows.select(
+        F.col("zone").alias("location_id"),
+        F.col("strength").alias("link_trips"),
+        _smallest_zone_by("community").alias("community_id"),
+    )
 
-class _Search:
-    """A partition is a vector that gives each zone the number of its community."""
 
-    def __init__(self, matrix: ZoneMatrix):
-        self.size = matrix.size
-        self.strength = matrix.outgoing("trips") + matrix.incoming("trips")
-        self.trip_ends = max(self.strength.sum(), 1.0)
-        self.both_ways = matrix.links.selectExpr(
-            "stack(2, origin, destination, destination, origin) AS (zone, neighbour)", "trips"
-        )
+def _smallest_zone_by(*keys: str) -> Column:
+    return F.min("zone").over(Window.partitionBy(*keys))
+
 
-    def modularity(self, partition: np.ndarray) -> float:
-        community = vector_sql(partition)
-        inside = self.both_ways.where(f"{community}[zone] = {community}[neighbour]")
-        kept = inside.agg(F.zeroifnull(F.sum("trips"))).first()[0]
-        return kept / self.trip_ends - np.sum((self._totals(partition) / self.trip_ends) ** 2)
+def _modularity(assessed: Saved) -> float:
+    return assessed.figures["modularity"] or 0.0
 
-    def climb(self, start: np.ndarray) -> np.ndarray:
-        """Move single zones and merge communities, in turn, until neither gains anything."""
-        partition = start.copy()
+
+class _Search:
+    def __init__(self, links: DataFrame):
+        both_ways = links.selectExpr(
+            "stack(2, origin, destination, destination, origin) AS (zone, neighbour)", "trips"
+        )
+        saved = save(both_ways, trip_ends=F.sum("trips"))
+        self.links = saved.in_tasks_of(LINKS_PER_TASK)
+        self.trip_ends = float(saved.figures["trip_ends"] or 1)
+        strengths = self.links.groupBy("zone").agg(F.sum("trips").alias("strength"))
+        self.singles = save(strengths.withColumn("community", F.col("zone")))
+
+    def climb(self, partition: DataFrame) -> Saved:
+        """Move single zones and whole communities, in turn, until neither gains anything."""
+        units = cycle((ZONE, COMMUNITY))
+        current, was_stuck = self.assess(partition, next(units)), False
         while True:
-            while self._move(np.arange(self.size), partition):
-                pass
-            if not self._move(partition.copy(), partition):
-                return partition
-
-    def _totals(self, partition: np.ndarray) -> np.ndarray:
-        return np.bincount(partition, self.strength, self.size)
-
-    def _move(self, units: np.ndarray, partition: np.ndarray) -> bool:
-        """One pass, in which the zones of a unit move together. Tells whether any moved.
-
-        A move's gain is overrated once another unit has left its target or joined its home, so it
-        then waits for the next pass. Any other concurrent move is accounted for or only helps.
-        """
-        weights, totals = self._totals(units), self._totals(partition)
-
-        def gain(offer: Row) -> float:
-            weight = weights[offer.unit]
-            crowding = weight * (totals[offer.target] - totals[offer.home] + weight) / self.trip_ends
-            return 2 * (offer.extra_trips - crowding) / self.trip_ends
-
-        left, joined = set(), set()
-        offers = self._best_offers(units, partition)
-        for offer in sorted(offers, key=lambda offer: (-gain(offer), offer.unit)):
-            if gain(offer) > MIN_GAIN and offer.target not in left and offer.home not in joined:
-                partition[units == offer.unit] = offer.target
-                totals[offer.home] -= weights[offer.unit]
-                totals[offer.target] += weights[offer.unit]
-                left.add(offer.home)
-                joined.add(offer.target)
-        return bool(left)
-
-    def _best_offers(self, units: np.ndarray, partition: np.ndarray) -> list[Row]:
-        """Each unit's most attractive other community, and its extra trips there over its home."""
-        community = vector_sql(partition)
-        unit_shares = self._totals(units)[units] / self.trip_ends
-        community_totals = self._totals(partition)[partition]
-        pulls = (
-            self.both_ways.selectExpr(
-                f"{vector_sql(units)}[zone] AS unit",
-                f"{community}[zone] AS home",
-                f"{community}[neighbour] AS target",
-                f"{vector_sql(unit_shares)}[zone] * {vector_sql(community_totals)}[neighbour]"
-                " AS by_chance",
-                "trips",
-            )
-            .groupBy("unit", "home", "target", "by_chance")
-            .agg(F.sum("trips").alias("trips"))
+            is_stuck = (current.figures["best_gain"] or 0) < MIN_GAIN
+            if is_stuck and was_stuck:
+                return current
+            unit, was_stuck = next(units), is_stuck
+            current = self.assess(current.rows, unit) if is_stuck else self._move(current, unit)
+
+    def _move(self, current: Saved, next_unit: Unit) -> Saved:
+        is_best = F.col("unit") == current.figures["best_unit"]
+        for share in CAUTION:
+            moves = is_best | (F.col("gain") >= max(MIN_GAIN, share * current.figures["best_gain"]))
+            community = F.when(moves, F.col("target")).otherwise(F.col("community"))
+            attempt = self.assess(current.rows.withColumn("community", community), next_unit)
+            if _modularity(attempt) > _modularity(current) + MIN_GAIN / 2:
+                break
+        return attempt
+
+    def assess(self, partition: DataFrame, unit: Unit) -> Saved:
+        """Measure a partition's modularity, and add the best ``target`` and ``gain`` of each unit."""
+        community_strength = F.sum("strength").over(Window.partitionBy("community"))
+        members = partition.select(
+            "zone", "strength", "community", community_strength.alias("community_strength")
+        ).selectExpr("*", f"{unit.name} AS unit", f"{unit.weight} AS weight")
+        if self.singles.fits_broadcast:
+            members = F.broadcast(members)
+        assessed = self._best_moves(members).join(members, ["unit", "weight", "community_strength"])
+        kept_beyond_chance = f"home_trips / weight - community_strength / {self.trip_ends}D"
+        return save(
+            assessed,
+            modularity=F.expr(f"sum(strength * ({kept_beyond_chance})) / {self.trip_ends}D"),
+            best_gain=F.max("gain"),
+            best_unit=F.expr("max_by(unit, struct(gain, unit))"),
         )
-        best = "max(IF(target <> home, struct(trips - by_chance, target, trips), NULL)) AS best"
+
+    def _best_moves(self, members: DataFrame) -> DataFrame:
+        """A community attracts a unit by the trips between them, less those expected by chance."""
+        neighbours = members.selectExpr(
+            "zone AS neighbour", "community AS target", "community_strength AS target_strength"
+        )
+        unit = ("unit", "weight", "community_strength")
+        chance = f"weight / {self.trip_ends}D"
+        # A unit that is all of its community only joins a stronger one, or two could swap forever.
+        is_open = (
+            "target <> community AND (weight < community_strength"
+            " OR array(target_strength, target) > array(community_strength, community))"
+        )
+        offer = f"struct(trips - {chance} * target_strength AS attraction, target)"
+        stay = f"home_trips - {chance} * (community_strength - weight)"
         return (
-            pulls.groupBy("unit", "home")
-            .agg(F.expr(best), F.expr("sum(IF(target = home, trips, 0)) AS home_trips"))
-            .where("best IS NOT NULL")
-            .selectExpr("unit", "home", "best.target", "best.trips - home_trips AS extra_trips")
-            .collect()
+            self.links.join(members, "zone")
+            .join(neighbours, "neighbour")
+            .groupBy(*unit, "community", "target", "target_strength")
+            .agg(F.sum("trips").alias("trips"))
+            .groupBy(*unit)
+            .agg(
+                F.expr(f"max({offer}) FILTER (WHERE {is_open}) AS best"),
+                F.expr("sum(IF(target = community, trips, 0)) AS home_trips"),
+            )
+            .selectExpr(
+                *unit,
+                "home_trips",
+                "best.target",
+                f"(best.attraction - IF(weight < community_strength, {stay}, 0))"
+                f" * 2 / {self.trip_ends}D AS gain",
+            )
         )

@@ -1,35 +1,84 @@
-"""Finding a fixed point in few steps, for iterations in which every step is a Spark job."""
+"""Repeating a step on a value per zone until the values settle, in few Spark jobs.
 
-from collections.abc import Callable
+Plain repetition can take hundreds of steps. Anderson acceleration (Walker and Ni, 2011) starts each
+pass from the blend of the recent results whose errors cancel best, and takes tens. Every zone's row
+carries its own recent ``results`` and ``errors``, newest first. The blend is found from the errors'
+dot products, a handful of sums that Spark takes while it saves the pass.
+"""
+
+from collections.abc import Callable, Sequence
+from itertools import product
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cabledger.network.links import ZONES_PER_TASK
+from cabledger.operators.saved import Saved, save
+
+REMEMBERED_PASSES = 6
+MAX_PASSES = 500
 
-REMEMBERED_STEPS = 40
-MAX_STEPS = 2_000
+# Keeps the blend defined when the errors are linearly dependent.
+RIDGE = 1e-13
 
+Step = Callable[[DataFrame], DataFrame]
+"""Takes and returns one row of ``zone`` and ``value`` for each zone."""
 
-def fixed_point(
-    step: Callable[[np.ndarray], np.ndarray], start: np.ndarray, tolerance: float
-) -> np.ndarray:
-    """A vector of which ``step`` moves no entry by more than ``tolerance``.
 
-    Uses Anderson acceleration (Walker and Ni, 2011): the next guess is the blend of recent results
-    whose errors cancel best. That takes tens of steps where plain repetition takes hundreds. A
-    blend that does clearly worse is given up for the plain step, which always converges here.
+def fixed_point(start: DataFrame, step: Step, steps_per_pass: int, tolerance: float) -> DataFrame:
+    """The ``value`` of each ``zone`` once a whole pass moves none by more than ``tolerance``.
+
+    Repeating ``step`` must converge by itself: a blend that does harm is given up for a plain pass.
     """
-    results, errors, guess = [], [], start
-    for _ in range(MAX_STEPS):
-        result = step(guess)
-        error = result - guess
-        if np.all(np.abs(error) <= tolerance):
-            return result
-        if len(errors) > 1 and not np.linalg.norm(error) <= 2 * np.linalg.norm(errors[-1]):
-            results, errors, guess = [], [], results[-1]
-            continue
-        results = [*results[-REMEMBERED_STEPS:], result]
-        errors = [*errors[-REMEMBERED_STEPS:], error]
-        guess = result
-        if len(errors) > 1:
-            blend = np.linalg.lstsq(np.diff(errors, axis=0).T, error, rcond=None)[0]
-            guess = result - blend @ np.diff(results, axis=0)
-    raise RuntimeError(f"no fixed point within {MAX_STEPS} steps")
+    history = ("array(value) AS results", "array()::ARRAY<DOUBLE> AS errors")
+    state, trusted = save(start.selectExpr("zone", *history)), 0
+    for _ in range(MAX_PASSES):
+        weights = _best_blend(state.figures["products"], trusted) if trusted > 1 else [1.0]
+        attempt = _run_pass(state, weights, [step] * steps_per_pass)
+        if attempt.figures["largest_error"] <= tolerance:
+            return attempt.rows.selectExpr("zone", "results[0] AS value")
+        if len(weights) == 1 or _squared_error(attempt) <= _squared_error(state):
+            state, trusted = attempt, trusted + 1
+        else:
+            trusted = 1
+    raise RuntimeError(f"the values did not settle within {MAX_PASSES} passes")
+
+
+def _run_pass(state: Saved, weights: Sequence[float], steps: Sequence[Step]) -> Saved:
+    weighted = F.zip_with(F.slice("results", 1, len(weights)), F.lit(weights), lambda a, b: a * b)
+    guess = F.aggregate(weighted, F.lit(0.0), lambda total, term: total + term)
+    values = state.in_tasks_of(ZONES_PER_TASK).select("zone", guess.alias("value"))
+    for step in steps:
+        values = step(values)
+    # A wild guess can leave a value undefined. As NaN it spoils the totals, and so is noticed.
+    advanced = (
+        values.join(state.as_lookup().withColumn("guess", guess), "zone")
+        .selectExpr(
+            "zone",
+            f"slice(array_prepend(results, value), 1, {REMEMBERED_PASSES}) AS results",
+            "coalesce(value - guess, double('NaN')) AS error",
+            f"slice(array_prepend(errors, error), 1, {REMEMBERED_PASSES}) AS errors",
+        )
+        .drop("error")
+    )
+    pairs = product(range(REMEMBERED_PASSES), repeat=2)
+    products = ", ".join(f"sum(get(errors, {one}) * get(errors, {other}))" for one, other in pairs)
+    return save(
+        advanced,
+        largest_error=F.expr("coalesce(max(abs(errors[0])), 0)"),
+        products=F.expr(f"array({products})"),
+    )
+
+
+def _squared_error(state: Saved) -> float:
+    return state.figures["products"][0]
+
+
+def _best_blend(products: Sequence[float | None], passes: int) -> list[float]:
+    """Weights for the latest ``passes`` that add up to 1 and leave the least squared error."""
+    gram = np.array(products, dtype=float).reshape(REMEMBERED_PASSES, -1)[:passes, :passes]
+    scales = 1 / np.sqrt(gram.diagonal())
+    cosines = gram * np.outer(scales, scales) + RIDGE * np.eye(len(gram))
+    weights = scales * np.linalg.solve(cosines, scales)
+    return (weights / weights.sum()).tolist()

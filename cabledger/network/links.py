@@ -1,75 +1,31 @@
-"""Links between the zones of the lookup, as rows and as a distributed sparse matrix."""
+"""Links between the zones of the lookup."""
 
-import json
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.schema import ROUTE
-from cabledger.sources.scratch import checkpointed
 
-# Vectors with one number per zone travel with each job. This keeps them under a megabyte.
-MAX_ZONES = 100_000
+# A pass is spread over only as many tasks as it has work for, since it runs many times over.
+ZONES_PER_TASK = 2_000
 LINKS_PER_TASK = 1_000_000
 
 
 def between_listed_zones(routes: DataFrame, zones: DataFrame) -> DataFrame:
+    """The ``routes`` whose two ids are both in the lookup."""
     for end in ROUTE:
         routes = routes.join(zones.select(F.col("location_id").alias(end)), end, "semi")
     return routes
 
 
-def trips_between_zones(trips: DataFrame) -> DataFrame:
-    """The number of ``trips`` on each route from one id to a different one."""
-    moves = trips.where("pu_location_id <> do_location_id")
-    return moves.groupBy(*ROUTE).agg(F.count("*").alias("trips"))
-
-
-def vector_sql(values: np.ndarray) -> str:
-    """A vector as a constant SQL array."""
-    kind = "bigint" if np.issubdtype(values.dtype, np.integer) else "double"
-    return f"from_json('{json.dumps(values.tolist())}', 'array<{kind}>')"
-
-
-class ZoneMatrix:
-    """Figures per route as a zone-by-zone matrix that stays on the cluster.
-
-    Zones are numbered by ascending id. ``links`` has the given routes between listed zones, with
-    those numbers as ``origin`` and ``destination``. As with the coefficients of a Spark ML model,
-    only vectors of one number per zone are held locally.
-    """
-
-    def __init__(self, routes: DataFrame, zones: DataFrame):
-        self.spark = routes.sparkSession
-        listed = zones.select("location_id").distinct().take(MAX_ZONES + 1)
-        if len(listed) > MAX_ZONES:
-            raise ValueError(f"the zone lookup has more than {MAX_ZONES} ids")
-        self.ids = np.array(sorted(row.location_id for row in listed), dtype=np.int64)
-        self.size = len(self.ids)
-        numbers = self.per_zone(number=np.arange(self.size, dtype=np.int32))
-        for end, name in zip(ROUTE, ("origin", "destination")):
-            routes = routes.join(numbers.toDF(end, name), end)
-        links = checkpointed(routes)
-        self.links = links.coalesce(max(1, math.ceil(links.count() / LINKS_PER_TASK)))
-
-    def per_zone(self, **vectors: np.ndarray) -> DataFrame:
-        """Vectors as columns next to ``location_id``."""
-        return self.spark.createDataFrame(pa.table({"location_id": self.ids, **vectors}))
-
-    def outgoing(self, weight: str, factors: np.ndarray | None = None) -> np.ndarray:
-        """Each zone's summed outgoing ``weight``, every link times its destination's factor."""
-        return self._sums("origin", weight, "destination", factors)
+def zone_links(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The number of ``trips`` from each listed ``origin`` to each other listed ``destination``."""
+    routes = trips.where("pu_location_id <> do_location_id").groupBy(*ROUTE).count()
+    return between_listed_zones(routes, zones).selectExpr(
+        "pu_location_id AS origin", "do_location_id AS destination", "count AS trips"
+    )
 
-    def incoming(self, weight: str, factors: np.ndarray | None = None) -> np.ndarray:
-        """Each zone's summed incoming ``weight``, every link times its origin's factor."""
-        return self._sums("destination", weight, "origin", factors)
 
-    def _sums(self, end: str, weight: str, other: str, factors: np.ndarray | None) -> np.ndarray:
-        term = weight if factors is None else f"{weight} * {vector_sql(factors)}[{other}]"
-        sums = np.zeros(self.size)
-        for zone, total in self.links.groupBy(end).agg(F.expr(f"sum({term})")).collect():
-            sums[zone] = total
-        return sums
+def with_stays(links: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add a link without trips from each zone to itself, so that none drops out of a join."""
+    stays = zones.selectExpr("location_id AS origin", "location_id AS destination", "0L AS trips")
+    return links.unionByName(stays)

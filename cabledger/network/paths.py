@@ -7,58 +7,62 @@ from pyspark.sql import functions as F
 
 from cabledger.functions.measures import trip_seconds
 from cabledger.network.links import between_listed_zones
-from cabledger.operators.joins import broadcast_if_small
 from cabledger.operators.order_statistics import values_at_ranks
+from cabledger.operators.saved import save
 from cabledger.schema import ROUTE
-from cabledger.sources.scratch import checkpointed
 
-LEGS_PER_CHECKPOINT = 4
-SOURCES_PER_TASK = 32
+LEGS_PER_PASS = 4
+SOURCES_PER_TASK = 40
 
 
 def fastest_paths(trips: DataFrame, zones: DataFrame, min_trips: int = 3) -> DataFrame:
-    """For each pair of zones that a chain of links joins, the least time and the fewest legs for it.
+    """For each pair of zones that a chain of links joins, the least time and its fewest legs.
 
     A link is a route with at least ``min_trips`` trips, and takes their lower median time. Runs
     Bellman-Ford from all zones at once, until a further leg improves no path.
     """
     moves = trips.where("pu_location_id <> do_location_id").withColumn("seconds", trip_seconds())
-    medians = values_at_ranks(moves, ROUTE, "seconds", {"direct_seconds": "(n + 1) DIV 2"})
-    links = checkpointed(
-        between_listed_zones(medians.where(F.col("n") >= min_trips), zones).selectExpr(
-            "pu_location_id AS source", "do_location_id AS target", "direct_seconds"
-        )
+    medians = values_at_ranks(moves, ROUTE, "seconds", {"median": "(n + 1) DIV 2"})
+    links = between_listed_zones(medians.where(F.col("n") >= min_trips), zones).selectExpr(
+        "pu_location_id AS target", "true AS improved", "do_location_id AS next", "median"
+    )
+    # Only a path that has just improved goes on along the links. Any path may stay where it is.
+    stays = zones.selectExpr(
+        "location_id AS target", "explode(array(true, false)) AS improved", "location_id AS next"
+    )
+    steps = save(
+        links.unionByName(stays, allowMissingColumns=True), zones=F.count_if(~F.col("improved"))
     )
     # A cost is seconds * unit + legs. No best path has as many legs as there are zones, so a plain
     # minimum picks the least time first and the fewest legs second.
-    unit = zones.count() + 1
-    costs = links.selectExpr("source", "target", f"direct_seconds * {unit} + 1 AS cost")
-    stays = zones.selectExpr("location_id AS source", "location_id AS target", "0L AS cost")
-    legs = broadcast_if_small(costs.unionByName(stays).toDF("target", "next_target", "leg_cost"))
-    paths = costs.withColumn("improved", F.lit(True))
-    while not paths.where("improved").isEmpty():
+    unit = steps.figures["zones"] + 1
+    leg_cost = F.zeroifnull(F.col("median") * unit + 1)
+    legs = steps.as_lookup().withColumn("leg_cost", leg_cost).drop("median")
+    direct = steps.rows.where("median IS NOT NULL").selectExpr(
+        "target AS source", "next AS target", "improved", "median"
+    )
+    paths, improving = direct.withColumn("cost", leg_cost).drop("median"), True
+    while improving:
         # With all paths from one source in one task, the legs need no shuffle between them.
         paths = paths.repartition(math.ceil(unit / SOURCES_PER_TASK), "source")
-        for _ in range(LEGS_PER_CHECKPOINT):
+        for _ in range(LEGS_PER_PASS):
             paths = _add_leg(paths, legs)
-        paths = checkpointed(paths)
-    return paths.join(links, ["source", "target"], "left").selectExpr(
+        saved = save(paths, improving=F.count_if("improved"))
+        paths, improving = saved.rows, saved.figures["improving"]
+    return paths.join(direct, ["source", "target"], "left").selectExpr(
         "source AS from_location_id",
         "target AS to_location_id",
         f"cost DIV {unit} AS path_seconds",
         f"CAST(cost % {unit} AS INT) AS legs",
-        "direct_seconds",
+        "median AS direct_seconds",
     )
 
 
 def _add_leg(paths: DataFrame, legs: DataFrame) -> DataFrame:
-    """Extend the paths that have just improved. The free leg of staying put keeps all the others."""
+    best, before = "min(cost + leg_cost)", "min(IF(leg_cost = 0, cost, NULL))"
     return (
-        paths.join(legs, "target")
-        .where("(improved OR leg_cost = 0) AND source <> next_target")
-        .groupBy("source", F.col("next_target").alias("target"))
-        .agg(
-            F.expr("min(cost + leg_cost)").alias("cost"),
-            F.expr("NOT min(cost + leg_cost) <=> min(IF(leg_cost = 0, cost, NULL))").alias("improved"),
-        )
+        paths.join(legs, ["target", "improved"])
+        .where("source <> next")
+        .groupBy("source", F.col("next").alias("target"))
+        .agg(F.expr(f"{best} AS cost"), F.expr(f"NOT {best} <=> {before} AS improved"))
     )

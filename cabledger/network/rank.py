@@ -1,10 +1,13 @@
 """Weighted PageRank of the zones: where a cab that follows the trips spends its time."""
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from cabledger.network.fixed_point import fixed_point
-from cabledger.network.links import ZoneMatrix, trips_between_zones
+from cabledger.network.links import with_stays, zone_links
+from cabledger.operators.saved import save
+
+STEPS_PER_PASS = 12
 
 
 def flow_rank(
@@ -14,17 +17,28 @@ def flow_rank(
 
     Solves ``visits = 1 + damping * visits handed on along the links``. What zones without outgoing
     trips spread evenly only scales that solution, so it is settled by the final division. The
-    error of a step also bounds the relative error of every zone's visits.
+    error of a pass also bounds the relative error of every zone's visits.
     """
-    matrix = ZoneMatrix(trips_between_zones(trips), zones)
-    trips_in, trips_out = matrix.incoming("trips"), matrix.outgoing("trips")
-    visits = fixed_point(
-        lambda visits: 1 + damping * matrix.incoming("trips", visits / np.maximum(trips_out, 1)),
-        np.ones(matrix.size),
-        tolerance,
+    share = F.try_divide("trips", F.sum("trips").over(Window.partitionBy("origin")))
+    links = save(with_stays(zone_links(trips, zones), zones).withColumn("share", share))
+    onward = links.as_lookup().selectExpr("origin AS zone", "destination", "nvl(share, 0) AS share")
+    received = F.expr(f"1 + {damping} * sum(share * value) AS value")
+
+    def hand_on(visits: DataFrame) -> DataFrame:
+        return visits.join(onward, "zone").groupBy(F.expr("destination AS zone")).agg(received)
+
+    start = zones.selectExpr("location_id AS zone", "1D AS value").distinct()
+    visits = fixed_point(start, hand_on, STEPS_PER_PASS, tolerance)
+    traffic = (
+        links.rows.selectExpr(
+            "stack(2, destination, trips, 0L, origin, 0L, trips) AS (zone, arriving, leaving)"
+        )
+        .groupBy("zone")
+        .agg(F.sum("arriving").alias("trips_in"), F.sum("leaving").alias("trips_out"))
     )
-    return matrix.per_zone(
-        trips_in=trips_in.astype(np.int64),
-        trips_out=trips_out.astype(np.int64),
-        score=visits / visits.sum(),
+    return traffic.join(visits, "zone").select(
+        F.col("zone").alias("location_id"),
+        "trips_in",
+        "trips_out",
+        (F.col("value") / visits.agg(F.sum("value")).scalar()).alias("score"),
     )

@@ -3,41 +3,40 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabledger.network.links import between_listed_zones, trips_between_zones
-from cabledger.sources.scratch import checkpointed
+from cabledger.network.links import zone_links
+from cabledger.operators.saved import Saved, save
+
+GROWTH_PER_PASS = 8
 
 
 def catchment_regions(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Every listed zone with its main destination and its region, named for its smallest id.
 
     A zone has one tie at most, so all walks along the ties of a region end in the same cycle. Each
-    pass doubles the length of every zone's walk, until that exceeds the number of zones.
+    pass multiplies the length of every zone's walk, until that reaches the number of zones.
     """
-    most_trips = Window.partitionBy("pu_location_id").orderBy(F.desc("trips"), "do_location_id")
+    most_trips = Window.partitionBy("origin").orderBy(F.desc("trips"), "destination")
     ties = (
-        between_listed_zones(trips_between_zones(trips), zones)
+        zone_links(trips, zones)
         .withColumn("place", F.row_number().over(most_trips))
         .where("place = 1")
-        .selectExpr("pu_location_id AS location_id", "do_location_id AS main_destination")
+        .selectExpr("origin AS location_id", "destination AS main_destination")
     )
-    walks = checkpointed(
+    walks = save(
         zones.select("location_id")
         .distinct()
         .join(ties, "location_id", "left")
-        .selectExpr("*", "coalesce(main_destination, location_id) AS end", "location_id AS least_seen")
+        .selectExpr("*", "nvl(main_destination, location_id) AS end", "location_id AS least_seen")
     )
-    for _ in range(walks.count().bit_length()):
-        walks = checkpointed(
-            _with_walk_from_end(walks).selectExpr(
-                "location_id",
-                "main_destination",
-                "further_end AS end",
-                "least(least_seen, least_further) AS least_seen",
-            )
-        )
-    # A walk's end lies on the cycle, and the walk from there sees all of the cycle and nothing else.
-    region = Window.partitionBy("least_further")
-    return _with_walk_from_end(walks).select(
+    length = 1
+    while length < walks.count:
+        longer = walks.rows
+        for _ in range(GROWTH_PER_PASS - 1):
+            longer = _walk_on(longer, walks)
+        walks, length = save(longer), length * GROWTH_PER_PASS
+    # A walk ends on the cycle, and the walk from there sees all of the cycle and nothing else.
+    region = Window.partitionBy("least_seen")
+    return _walk_on(walks.rows.withColumn("least_seen", F.col("end")), walks).select(
         "location_id",
         "main_destination",
         F.min("location_id").over(region).alias("region_id"),
@@ -45,6 +44,12 @@ def catchment_regions(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _with_walk_from_end(walks: DataFrame) -> DataFrame:
-    further = walks.select("location_id", "end", "least_seen")
-    return walks.join(further.toDF("end", "further_end", "least_further"), "end")
+def _walk_on(walked: DataFrame, walks: Saved) -> DataFrame:
+    """Extend each walk by the saved one that starts at its end."""
+    further = walks.as_lookup().select("location_id", "end", "least_seen")
+    return walked.join(further.toDF("end", "further_end", "least_further"), "end").selectExpr(
+        "location_id",
+        "main_destination",
+        "further_end AS end",
+        "least(least_seen, least_further) AS least_seen",
+    )

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -36,7 +37,11 @@ Check = NotNull | AcceptedValues
 
 
 def check_table(rows: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFrame:
-    """One result per check, all from a single scan of ``rows``."""
+    """One result per check, all from a single scan of ``rows``.
+
+    Only offending rows are asked for. They are picked before any join inside a view, and Parquet's
+    null counts let the not-null checks pass over a sound row group without reading it.
+    """
     results = [
         F.struct(
             F.lit(table_name).alias("table_name"),
@@ -47,7 +52,8 @@ def check_table(rows: DataFrame, table_name: str, checks: Sequence[Check]) -> Da
         for check in checks
     ]
     return (
-        rows.agg(F.array(*results).alias("results"))
+        rows.where(reduce(or_, (check.offends() for check in checks)))
+        .agg(F.array(*results).alias("results"))
         .select(F.inline("results"))
         .withColumn("passed", F.col("failures") == 0)
     )

@@ -12,14 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.functions.clock import within_month_sql
+from cabledger.functions.clock import first_of_month_sql, within_month_sql
 from cabledger.functions.measures import cost_per_mile, trip_duration_minutes
 from cabledger.months import Month
 from cabledger.schema import REQUIRED_COLUMNS, REQUIRED_MEASURES
 
 Conditions = Mapping[str, str]
 
-IN_FILE_MONTH = "trunc(CAST(pickup_datetime AS DATE), 'MONTH') = try_cast(file_month AS DATE)"
+IN_FILE_MONTH = f"{first_of_month_sql('pickup_datetime')} = try_cast(file_month AS DATE)"
 
 
 @dataclass(frozen=True)

@@ -5,11 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabledger.operators.saved import save
 
-def date_span(rows: DataFrame, first: str, last: str | None = None) -> tuple[Column, Column]:
-    """The earliest ``first`` date and the latest ``last`` one, as literals; null without rows."""
-    bounds = rows.agg(F.min(first), F.max(last or first)).first()
-    return F.lit(bounds[0]).cast("date"), F.lit(bounds[1]).cast("date")
+
+def with_calendar(
+    totals: DataFrame, first: str, last: str | None = None, every: str = "DAY"
+) -> tuple[DataFrame, Column]:
+    """Save ``totals``, and list the dates from the earliest ``first`` to the latest ``last``."""
+    saved = save(totals, first=F.unix_date(F.min(first)), last=F.unix_date(F.max(last or first)))
+    ends = (F.date_from_unix_date(F.lit(saved.figures[end])) for end in ("first", "last"))
+    return saved.rows, F.sequence(*ends, F.expr(f"INTERVAL 1 {every}"))
 
 
 def fill_steps(totals: DataFrame, keys: Sequence[str], step: str, steps: Column) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -16,6 +16,10 @@ ROW_BYTES = 48
 FIELD_BYTES = 8
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def _bytes_sql(field: StructField) -> str:
     column = quoted(field.name)
     if isinstance(field.dataType, (StringType, BinaryType)):
@@ -25,11 +29,15 @@ def _bytes_sql(field: StructField) -> str:
     return f"{FIELD_BYTES} + coalesce(octet_length(to_json({column})), 0)"
 
 
+def hash_table_bytes(rows: DataFrame) -> Column:
+    """An aggregate that measures what ``rows`` would take in memory as the small side of a join."""
+    row_bytes = " + ".join([str(ROW_BYTES), *map(_bytes_sql, rows.schema)])
+    return F.expr(f"coalesce(sum({row_bytes}), 0)")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` against the broadcast limit. This runs them, so pass stored rows."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = " + ".join([str(ROW_BYTES), *map(_bytes_sql, rows.schema)])
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+    return rows.agg(hash_table_bytes(rows)).first()[0] <= broadcast_limit(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -44,12 +52,8 @@ def rows_not_held(offered: DataFrame, held: DataFrame, columns: Sequence[str]) -
     """The distinct ``offered`` rows that equal no ``held`` row; null equals null, and NaN NaN.
 
     One aggregation takes the place of an anti join, because it folds copies on the map side of both
-    inputs. When few rows are offered, their hashes also sift ``held`` before the shuffle, so that a
-    large table is only scanned. ``offered`` is read more than once.
+    inputs. Pass a large ``held`` through :func:`sifted` first.
     """
-    hashes = offered.select(F.xxhash64(*columns).alias("row_hash"))
-    if fits_broadcast(hashes):
-        held = held.join(F.broadcast(hashes), F.xxhash64(*columns) == F.col("row_hash"), "semi")
     return (
         held.select(*columns, F.lit(True).alias("is_held"))
         .unionByName(offered.select(*columns, F.lit(False).alias("is_held")))
@@ -58,3 +62,14 @@ def rows_not_held(offered: DataFrame, held: DataFrame, columns: Sequence[str]) -
         .where("NOT is_held")
         .drop("is_held")
     )
+
+
+def sifted(rows: DataFrame, sought: DataFrame, count: int, columns: Sequence[str]) -> DataFrame:
+    """Spare a shuffle those ``rows`` that cannot equal any of the ``count`` rows ``sought``.
+
+    Only the hashes of the sought rows are broadcast. If even those are too many, all rows stay.
+    """
+    if count * (ROW_BYTES + FIELD_BYTES) > broadcast_limit(rows.sparkSession):
+        return rows
+    hashes = F.broadcast(sought.select(F.xxhash64(*columns).alias("sought_hash")))
+    return rows.join(hashes, F.xxhash64(*columns) == F.col("sought_hash"), "semi")

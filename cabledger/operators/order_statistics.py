@@ -12,8 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabledger.operators.joins import broadcast_if_small
-from cabledger.sources.scratch import checkpointed
+from cabledger.operators.saved import Saved, save
 
 BANDS_PER_DOUBLING = 4
 BANDS_PER_RANGE = 1024
@@ -28,8 +27,11 @@ def values_at_ranks(
     Meant for values on a bounded grid, such as cents or seconds, which bounds the work per group.
     """
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
-    picks = (f"min(IF(last_rank >= {rank}, {value}, NULL)) AS {name}" for name, rank in ranks.items())
-    return _ranked(counts, keys, value).groupBy(*keys).agg(F.max("n").alias("n"), *map(F.expr, picks))
+    picks = (
+        F.expr(f"min(IF(last_rank >= {rank}, {value}, NULL))").alias(name)
+        for name, rank in ranks.items()
+    )
+    return _ranked(counts, keys, value).groupBy(*keys).agg(F.max("n").alias("n"), *picks)
 
 
 def interpolated_percentiles(
@@ -55,30 +57,32 @@ def continuous_value_at_rank(
     and one more for each further thousandfold of rows.
     """
     rows = rows.select(*keys, value)
-    found = _band_at_rank(rows, keys, value, F.floor(F.log2(value) * BANDS_PER_DOUBLING), rank)
+    bands = _band_at_rank(rows, keys, value, F.floor(F.log2(value) * BANDS_PER_DOUBLING), rank)
     finer_band = F.expr(
         f"IF(copies <= {max_sorted}, {value},"
         f" floor(({value} - low) / (high - low) * {BANDS_PER_RANGE}))"
     )
-    while not (unsettled := found.where("low < high")).isEmpty():
-        inside = rows.join(broadcast_if_small(unsettled), list(keys))
+    found = bands.rows
+    while bands.figures["unsettled"]:
+        inside = rows.join(bands.as_lookup().where("low < high"), list(keys))
         inside = inside.where(F.col(value).between(F.col("low"), F.col("high")))
-        narrowed = _band_at_rank(inside, [*keys, "rank_in_band"], value, finer_band, "rank_in_band")
-        found = found.where("low = high").unionByName(narrowed)
-    return found.select(*keys, F.col("low").alias(value))
+        bands = _band_at_rank(inside, [*keys, "rank_in_band"], value, finer_band, "rank_in_band")
+        found = found.unionByName(bands.rows)
+    return found.where("low = high").select(*keys, F.col("low").alias(value))
 
 
 def _band_at_rank(
     rows: DataFrame, keys: Sequence[str], value: str, band: Column, rank: str
-) -> DataFrame:
+) -> Saved:
     bands = rows.groupBy(*keys, band.alias("band")).agg(
         F.count("*").alias("copies"), F.min(value).alias("low"), F.max(value).alias("high")
     )
-    return checkpointed(
+    return save(
         _ranked(bands, keys, "band")
         .withColumn("rank_in_band", F.expr(f"{rank} - (last_rank - copies)"))
         .where("rank_in_band BETWEEN 1 AND copies")
-        .drop("band", "last_rank", "n")
+        .drop("band", "last_rank", "n"),
+        unsettled=F.expr("count_if(low < high)"),
     )
 
 

@@ -5,8 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabledger.operators.joins import broadcast_if_small
-from cabledger.sources.scratch import checkpointed
+from cabledger.operators.saved import save
 
 
 def running_totals(
@@ -17,11 +16,11 @@ def running_totals(
     Rows are taken by ascending ``block`` and, within it, by ``order``. Blocks are summed in
     parallel, and only one row for each block passes through a single task to give their offsets.
     """
-    rows = checkpointed(rows.withColumn("block", block))
+    rows = save(rows.withColumn("block", block)).rows
     all_blocks = Window.orderBy("block")
     before = all_blocks.rowsBetween(Window.unboundedPreceding, -1)
     whole = all_blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
+    offsets = save(
         rows.groupBy("block")
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(
@@ -31,9 +30,8 @@ def running_totals(
         )
     )
     so_far = Window.partitionBy("block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.join(broadcast_if_small(offsets), "block").withColumns(
-        {
-            f"running_{name}": F.zeroifnull(f"running_{name}") + F.sum(amount).over(so_far)
-            for name, amount in amounts.items()
-        }
-    ).drop("block")
+    running = {
+        f"running_{name}": F.zeroifnull(f"running_{name}") + F.sum(amount).over(so_far)
+        for name, amount in amounts.items()
+    }
+    return rows.join(offsets.as_lookup(), "block").withColumns(running).drop("block")

@@ -10,9 +10,9 @@ from cabledger.functions.clock import month_start
 from cabledger.functions.money import money_sum_or_zero
 from cabledger.months import Month
 from cabledger.operators.cleaning import rejected_trips, stray_trips, with_measures
-from cabledger.operators.joins import rows_not_held
+from cabledger.operators.joins import rows_not_held, sifted
+from cabledger.operators.saved import save
 from cabledger.schema import TRIP_VALUES
-from cabledger.sources.scratch import checkpointed
 from cabledger.sources.tables import in_partitions, with_partitions
 from cabledger.sources.warehouse import Warehouse
 
@@ -34,15 +34,16 @@ def merge_strays(warehouse: Warehouse, landed: DataFrame, months: Sequence[Month
     """
     table = warehouse.trips
     strays = with_partitions(stray_trips(landed, warehouse.rules), "pickup_datetime")
-    strays = checkpointed(
+    strays = save(
         strays.where(in_partitions(months)).groupBy(*TRIP_VALUES).agg(F.count("*").alias("copies"))
     )
-    missing = checkpointed(rows_not_held(strays, table.read(months), list(TRIP_VALUES)))
+    held = sifted(table.read(months), strays.rows, strays.count, list(TRIP_VALUES))
+    missing = save(rows_not_held(strays.rows, held, list(TRIP_VALUES))).rows
     log.info("%d late trips inserted", table.append(with_measures(missing)))
 
     trip_month = month_start("pickup_datetime").alias("trip_month")
     stored = table.read().groupBy(trip_month).agg(F.count("*").alias("rows_after"))
-    offered = strays.groupBy(trip_month).agg(F.sum("copies").alias("stray_rows"))
+    offered = strays.rows.groupBy(trip_month).agg(F.sum("copies").alias("stray_rows"))
     inserted = missing.groupBy(trip_month).agg(
         F.count("*").alias("inserted_rows"),
         money_sum_or_zero("total_amount").alias("inserted_revenue"),

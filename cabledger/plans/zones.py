@@ -10,9 +10,9 @@ from cabledger.functions.clock import month_start
 from cabledger.functions.money import money_sum, money_sum_or_zero
 from cabledger.operators.cleaning import plausible_trips
 from cabledger.operators.marts import PICKUP, with_zones
+from cabledger.operators.saved import save
 from cabledger.plans.publish import build_marts
 from cabledger.sources.files import Location
-from cabledger.sources.scratch import checkpointed
 from cabledger.sources.warehouse import Warehouse
 from cabledger.sources.zone_csv import read_zone_csv
 
@@ -54,16 +54,16 @@ def restate_zones(warehouse: Warehouse, csv: Location) -> DataFrame:
     The figures count a trip once for each entry of its pickup id. They are not taken from the
     facts, in which a repeated drop-off id multiplies trips as well.
     """
-    old_zones = checkpointed(warehouse.zones.read())
+    old_zones = save(warehouse.zones.read()).rows
     seed_zones(warehouse, csv)
     build_marts(warehouse)
-    pickups = checkpointed(
+    pickups = save(
         plausible_trips(warehouse.trips.read(), warehouse.rules)
         .groupBy(month_start("pickup_datetime").alias("trip_month"), "pu_location_id")
         .agg(F.count("*").alias("trips"), money_sum("total_amount").alias("revenue"))
     )
     before, after = (
-        with_zones(pickups, zones, [PICKUP]).withColumnsRenamed(
+        with_zones(pickups.rows, zones, [PICKUP]).withColumnsRenamed(
             {"trips": f"trips_{side}", "revenue": f"revenue_{side}"}
         )
         for side, zones in (("before", old_zones), ("after", warehouse.zones.read()))

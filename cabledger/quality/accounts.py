@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabledger.functions.clock import calendar_date, month_number, month_text
+from cabledger.functions.clock import calendar_date, month_number, month_text, named_month
 from cabledger.functions.measures import total_gap_cents
 from cabledger.functions.money import money_sum_or_zero, whole_cents
-from cabledger.schema import ROUTE, TRIP_VALUES
+from cabledger.schema import SAME_TRIP, TRIP_VALUES
 
 
 def repeated_trips(clean: DataFrame) -> DataFrame:
@@ -32,11 +32,11 @@ def fare_reversals(landed: DataFrame) -> DataFrame:
     A reversal repeats a trip with a negated total. Both kinds are counted in one aggregation, so
     that copies on the two sides never multiply as they would in a join.
     """
-    same_trip = ("vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE)
     return (
-        landed.withColumns({"cents": whole_cents("total_amount"), "file": month_number("file_month")})
+        landed.withColumn("cents", whole_cents("total_amount"))
+        .withColumn("file", month_number(named_month("file_month")))
         .where("pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL AND cents <> 0")
-        .groupBy(*same_trip, F.abs("cents").alias("amount_cents"))
+        .groupBy(*SAME_TRIP, F.abs("cents").alias("amount_cents"))
         .agg(
             F.expr("count_if(cents < 0) AS reversals"),
             F.expr("count_if(cents > 0) AS charges"),

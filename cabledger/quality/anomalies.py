@@ -12,11 +12,10 @@ from cabledger.functions.clock import (
 )
 from cabledger.functions.measures import has_route
 from cabledger.functions.money import whole_cents
-from cabledger.operators.grid import date_span, fill_steps
-from cabledger.operators.joins import broadcast_if_small
+from cabledger.operators.grid import fill_steps, with_calendar
 from cabledger.operators.order_statistics import values_at_ranks
+from cabledger.operators.saved import save
 from cabledger.schema import ROUTE
-from cabledger.sources.scratch import checkpointed
 
 # The measures watched for drift, each with its column and the width of its bins.
 DRIFT_MEASURES = {
@@ -46,7 +45,7 @@ def distribution_drift(trips: DataFrame) -> DataFrame:
             F.sum("count").alias("trips"),
             F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("bins"),
         )
-        .withColumn("month_number", month_number("trip_month"))
+        .withColumn("month_number", month_number(calendar_date("trip_month")))
     )
     month_before = Window.partitionBy("measure").orderBy("month_number").rangeBetween(-1, -1)
 
@@ -71,37 +70,36 @@ def distribution_drift(trips: DataFrame) -> DataFrame:
 def reporting_gaps(clean: DataFrame, top: int = 10) -> DataFrame:
     """Each vendor's longest stretches without a pickup, in whole seconds.
 
-    A vendor may hold most of all trips, so its days are searched in parallel, and the gaps between
-    days are then found from each day's first and last pickup alone.
+    A vendor may hold most of all trips, so its days are searched in parallel. Each day passes on
+    only its own longest gaps, and its first and last pickup for the gaps between days.
     """
-    seconds = (
+    day = Window.partitionBy("vendor_id", "day")
+    longest_first = (F.desc("gap_seconds"), "until")
+    candidates = (
         clean.where("vendor_id IS NOT NULL")
-        .select("vendor_id", epoch_seconds("pickup_datetime").alias("second"))
+        .select("vendor_id", epoch_seconds("pickup_datetime").alias("until"))
         .distinct()
-        .withColumn("day", F.floor(F.col("second") / SECONDS_PER_DAY))
-    )
-    in_day = Window.partitionBy("vendor_id", "day").orderBy("second")
-    within_days = seconds.select(
-        "vendor_id", F.lag("second").over(in_day).alias("since"), F.col("second").alias("until")
-    )
-    day_by_day = Window.partitionBy("vendor_id").orderBy("day")
-    between_days = (
-        seconds.groupBy("vendor_id", "day")
-        .agg(F.min("second").alias("until"), F.max("second").alias("last"))
-        .select("vendor_id", F.lag("last").over(day_by_day).alias("since"), "until")
+        .withColumn("day", F.floor(F.col("until") / SECONDS_PER_DAY))
+        .withColumns(
+            {
+                "gap_seconds": F.col("until") - F.lag("until").over(day.orderBy("until")),
+                "ends_day": F.lead("until").over(day.orderBy("until")).isNull(),
+            }
+        )
+        .withColumn("place", F.row_number().over(day.orderBy(*longest_first)))
+        .where(f"place <= {top} OR gap_seconds IS NULL OR ends_day")
     )
-    # Spark cuts each partition down to its own longest gaps before this window's shuffle.
-    longest_first = Window.partitionBy("vendor_id").orderBy(F.desc("gap_seconds"), "since")
+    vendor = Window.partitionBy("vendor_id")
+    overnight = F.col("until") - F.lag("until").over(vendor.orderBy("until"))
     return (
-        within_days.unionByName(between_days)
-        .where("since IS NOT NULL")
-        .withColumn("gap_seconds", F.expr("until - since"))
-        .withColumn("gap_rank", F.row_number().over(longest_first))
+        candidates.withColumn("gap_seconds", F.coalesce("gap_seconds", overnight))
+        .where("gap_seconds IS NOT NULL")
+        .withColumn("gap_rank", F.row_number().over(vendor.orderBy(*longest_first)))
         .where(F.col("gap_rank") <= top)
         .select(
             "vendor_id",
             "gap_rank",
-            from_epoch_seconds("since").alias("gap_start"),
+            from_epoch_seconds(F.expr("until - gap_seconds")).alias("gap_start"),
             from_epoch_seconds("until").alias("gap_end"),
             "gap_seconds",
         )
@@ -118,12 +116,12 @@ def fare_outliers(trips: DataFrame, min_route_trips: int = 10, fence: int = 3) -
         whole_cents("fare_amount").alias("fare_cents"),
     )
     ranks = {"q1_cents": "(n + 3) DIV 4", "q3_cents": "(3 * n + 3) DIV 4"}
-    quartiles = checkpointed(
+    quartiles = save(
         values_at_ranks(fares, ROUTE, "fare_cents", ranks)
         .where(F.col("n") >= min_route_trips)
         .select(*ROUTE, *ranks, F.col("n").alias("route_trips"))
     )
-    return fares.join(broadcast_if_small(quartiles), list(ROUTE)).where(
+    return fares.join(quartiles.as_lookup(), list(ROUTE)).where(
         f"fare_cents > q3_cents + {fence} * (q3_cents - q1_cents)"
     )
 
@@ -134,12 +132,8 @@ def demand_anomalies(trips: DataFrame) -> DataFrame:
     The difference must exceed both half that baseline and three times its counting noise, so that
     neither large boroughs nor tiny ones raise constant alarms.
     """
-    days = checkpointed(
-        trips.groupBy("pu_borough", calendar_date("pickup_datetime").alias("pickup_date")).agg(
-            F.count("*").alias("trips")
-        )
-    )
-    calendar = F.sequence(*date_span(days, "pickup_date"))
+    days = trips.groupBy("pu_borough", calendar_date("pickup_datetime").alias("pickup_date"))
+    days, calendar = with_calendar(days.agg(F.count("*").alias("trips")), "pickup_date")
     history = Window.partitionBy("pu_borough").orderBy("pickup_date")
     weeks = [F.lag("trips", days_back).over(history) for days_back in (7, 14, 21, 28)]
     return (

@@ -10,8 +10,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.functions.clock import month_number, month_start
+from cabledger.functions.clock import month_start
 from cabledger.functions.labels import CODE_LISTS, CodeList
+from cabledger.functions.measures import months_late
 from cabledger.functions.money import money_sum_or_zero, without_nan
 from cabledger.operators.checks import AcceptedValues, NotNull
 from cabledger.operators.cleaning import DEFAULT_RULES, IN_FILE_MONTH, Rules, all_met, with_measures
@@ -131,9 +132,9 @@ def out_of_month_rows(landed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return (
         landed.where(f"NOT ({IN_FILE_MONTH})")
         .withColumn("pickup_month", month_start("pickup_datetime"))
-        .withColumn("months_late", month_number("file_month") - month_number("pickup_month"))
-        .groupBy("file_month", "pickup_month", "months_late")
+        .groupBy("file_month", "pickup_month")
         .agg(
+            months_late("pickup_month").alias("months_late"),
             F.count("*").alias("stray_rows"),
             F.count_if(otherwise_clean).alias("otherwise_clean"),
             money_sum_or_zero(F.when(otherwise_clean, F.col("total_amount"))).alias("lost_revenue"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import (
+    HOURS_PER_WEEK,
     SECONDS_PER_HOUR,
     calendar_date,
     from_epoch_seconds,
@@ -12,29 +13,27 @@ from cabledger.functions.clock import (
 )
 from cabledger.functions.measures import has_route
 from cabledger.functions.money import money_sum
-from cabledger.operators.grid import date_span, fill_steps
+from cabledger.operators.grid import fill_steps, with_calendar
 from cabledger.operators.marts import DROPOFF, with_zones
 from cabledger.schema import ROUTE
-from cabledger.sources.scratch import checkpointed
 
 
 def weekly_demand_profile(trips: DataFrame) -> DataFrame:
     """All 168 hours of each borough's week, averaged over the days that the trips span."""
     day = calendar_date("pickup_datetime")
-    hours = checkpointed(
-        trips.groupBy("pu_borough", hour_of_week("pickup_datetime").alias("hour_of_week")).agg(
-            F.count("*").alias("trips"),
-            F.sum("passenger_count").alias("passengers"),
-            money_sum("fare_amount").alias("fares"),
-            F.min(day).alias("first_day"),
-            F.max(day).alias("last_day"),
-        )
+    hours = trips.groupBy("pu_borough", hour_of_week("pickup_datetime").alias("hour_of_week")).agg(
+        F.count("*").alias("trips"),
+        F.sum("passenger_count").alias("passengers"),
+        money_sum("fare_amount").alias("fares"),
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
     )
-    days = F.sequence(*date_span(hours, "first_day", "last_day"))
+    hours, days = with_calendar(hours, "first_day", "last_day")
     weekday = F.expr("CAST(hour_of_week DIV 24 AS INT)")
     such_days = F.size(F.filter(days, lambda each: F.weekday(each) == weekday))
     totals = hours.drop("first_day", "last_day")
-    return fill_steps(totals, ["pu_borough"], "hour_of_week", F.expr("sequence(0, 167)")).select(
+    week = F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))
+    return fill_steps(totals, ["pu_borough"], "hour_of_week", week).select(
         "pu_borough",
         (weekday + 1).alias("pickup_weekday"),
         F.expr("hour_of_week % 24").alias("pickup_hour"),

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from cabledger.functions.clock import calendar_date
 from cabledger.functions.measures import has_route
 from cabledger.functions.money import money_sum, money_sum_or_zero, whole_cents, without_nan
-from cabledger.operators.grid import date_span, fill_steps
+from cabledger.operators.grid import fill_steps, with_calendar
 from cabledger.operators.running import running_totals
 from cabledger.schema import CHARGES, ROUTE, SUMMARY_KEYS
-from cabledger.sources.scratch import checkpointed
 
 ROLLING_DAYS = (7, 28)
 REVENUE_BLOCKS_PER_DOUBLING = 16
@@ -40,12 +39,12 @@ def summary_subtotals(trips: DataFrame) -> DataFrame:
 
 def borough_monthly_growth(trips: DataFrame) -> DataFrame:
     """Each borough's months against the month before. A month without trips counts as zero."""
-    months = checkpointed(
-        trips.groupBy("pu_borough", calendar_date("trip_month").alias("month")).agg(
-            F.count("*").alias("trips"), money_sum("total_amount").alias("revenue")
-        )
+    months = trips.groupBy("pu_borough", "trip_month").agg(
+        calendar_date("trip_month").alias("month"),
+        F.count("*").alias("trips"),
+        money_sum("total_amount").alias("revenue"),
     )
-    calendar = F.sequence(*date_span(months, "month"), F.expr("INTERVAL 1 MONTH"))
+    months, calendar = with_calendar(months.drop("trip_month"), "month", every="MONTH")
     history = Window.partitionBy("pu_borough").orderBy("month")
     year_so_far = Window.partitionBy("pu_borough", F.year("month")).orderBy("month")
     return fill_steps(months, ["pu_borough"], "month", calendar).select(
@@ -61,7 +60,8 @@ def borough_monthly_growth(trips: DataFrame) -> DataFrame:
 
 def zone_rolling_revenue(trips: DataFrame) -> DataFrame:
     """Daily figures of each pickup id, with totals over the trailing calendar days."""
-    days = trips.groupBy("pu_location_id", calendar_date("pickup_datetime").alias("pickup_date")).agg(
+    pickup_date = calendar_date("pickup_datetime").alias("pickup_date")
+    days = trips.groupBy("pu_location_id", pickup_date).agg(
         F.count("*").alias("trips"), money_sum("total_amount").alias("revenue")
     )
     history = Window.partitionBy("pu_location_id").orderBy("day_number")

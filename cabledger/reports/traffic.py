@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.functions.clock import is_weekend
+from cabledger.functions.clock import hour_of_day, is_weekend
 from cabledger.functions.measures import has_route
 from cabledger.operators.marts import PICKUP, with_zones
 from cabledger.operators.order_statistics import continuous_value_at_rank, interpolated_percentiles
@@ -28,7 +28,7 @@ def hourly_congestion_index(trips: DataFrame, zones: DataFrame) -> DataFrame:
     routed = trips.where(has_route())
     paces = routed.withColumn("pace", F.expr("trip_duration_minutes / trip_distance"))
     free_paces = continuous_value_at_rank(paces, ROUTE, "pace", FREE_PACE_RANK)
-    route_hours = routed.groupBy(*ROUTE, F.hour("pickup_datetime").alias("pickup_hour")).agg(
+    route_hours = routed.groupBy(*ROUTE, hour_of_day("pickup_datetime").alias("pickup_hour")).agg(
         F.count("*").alias("trips"),
         F.sum("trip_distance").alias("miles"),
         F.sum("trip_duration_minutes").alias("minutes"),

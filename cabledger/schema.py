@@ -38,6 +38,8 @@ FILE_LAYOUT = (
 
 LANDED_NAMES = {column.name: column.landed_name for column in FILE_LAYOUT}
 
+LANDED_VALUES: Schema = {column.landed_name: column.type for column in FILE_LAYOUT}
+
 TRIP_VALUES: Schema = {column.name: column.type for column in FILE_LAYOUT}
 
 # A row without one of these cannot be used as a trip.
@@ -59,6 +61,9 @@ CHARGES = (
 
 ROUTE = ("pu_location_id", "do_location_id")
 
+# Trips have no key. Rows that agree in these are taken to be about the same ride.
+SAME_TRIP = ("vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE)
+
 TRIPS: Schema = {**TRIP_VALUES, "trip_duration_minutes": "double", "cost_per_mile": "double"}
 
 QUARANTINE: Schema = {"file_month": "string", "reason": "string", **TRIP_VALUES}

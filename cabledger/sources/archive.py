@@ -10,10 +10,19 @@ from cabledger.months import Month
 from cabledger.operators.cleaning import clean_trips, plausible_trips
 from cabledger.operators.conform import standardize_columns
 from cabledger.operators.marts import with_labels, with_tip_pct, with_zones
-from cabledger.schema import ZONES
+from cabledger.schema import LANDED_VALUES, TRIPS, ZONES, ddl
 from cabledger.sources.files import Location
 from cabledger.sources.landing import LandedFile
 
+# The tables whose layout is fixed. Any other is read with the schema that it carries.
+LAYOUTS = {
+    "raw_trips": {"file_month": "string", **LANDED_VALUES},
+    "reissued_trips": {"file_month": "string", "revision": "int", **LANDED_VALUES},
+    "loaded_trips": TRIPS,
+    "taxi_zones": {"LocationID": "bigint", "Borough": "string", "Zone": "string"},
+    "zone_csv_lines": {"line_no": "bigint", "line_text": "string"},
+}
+
 
 def file_months(rows: DataFrame) -> list[Month]:
     """The months of the files that ``rows`` came in."""
@@ -27,7 +36,8 @@ class Archive:
 
     def table(self, name: str) -> DataFrame:
         """One of the archive's tables, exactly as it is stored."""
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        reader = self.spark.read.schema(ddl(LAYOUTS[name])) if name in LAYOUTS else self.spark.read
+        return reader.parquet(f"{self.folder}/{name}.parquet")
 
     def landed(self, name: str = "raw_trips") -> DataFrame:
         """Every delivered row under the names once loaded, with its ``file_month``."""
@@ -47,7 +57,8 @@ class Archive:
         return with_zones(trips, self.zones(), named_ends) if named_ends else trips
 
     def zones(self) -> DataFrame:
-        return self.table("taxi_zones").select("LocationID", "Borough", "Zone").toDF(*ZONES)
+        """The zone lookup in use, under the names of the lookup table."""
+        return self.table("taxi_zones").toDF(*ZONES)
 
     def unpack_month(self, month: Month, landing: Location) -> None:
         """Write one month's first delivery as the file that it came in."""

@@ -1,11 +1,8 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
-import re
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from cabledger.sources.files import Location, WorkFolder
 
@@ -15,17 +12,16 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a session on a single machine may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="cabledger-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="cabledger-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> WorkFolder:
@@ -33,19 +29,3 @@ def scratch_folder(spark: SparkSession) -> WorkFolder:
     folder = WorkFolder(Location(spark, shared_folder(spark)), "cabledger")
     folder.remove_at_exit()
     return folder
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Store ``rows`` in the shared folder, to read them several times or to cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Unlike a checkpoint, this leaves no files behind."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

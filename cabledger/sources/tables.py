@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cabledger.functions.clock import calendar_date
+from cabledger.functions.clock import calendar_date, named_month
 from cabledger.months import Month
 from cabledger.operators.conform import conform_by_name, no_rows
 from cabledger.schema import Schema, ddl
@@ -27,7 +27,9 @@ Months = Collection[Month | None]
 
 
 def with_partitions(rows: DataFrame, month_column: str) -> DataFrame:
-    day = calendar_date(month_column)
+    """Add the ``year`` and ``month`` of a time, or of a month that is given as ``YYYY-MM``."""
+    is_text = (month_column, "string") in rows.dtypes
+    day = named_month(month_column) if is_text else calendar_date(month_column)
     return rows.withColumns({"year": F.year(day), "month": F.month(day)})
 
 
@@ -35,6 +37,18 @@ def partition_month(year: int | None, month: int | None) -> Month | None:
     return None if year is None else Month(year, month)
 
 
+def _folder_month(folder: str) -> Month | None:
+    if folder == NO_MONTH_FOLDER:
+        return None
+    return Month(*(int(part.split("=")[1]) for part in folder.split("/")))
+
+
+def rows_by_month(rows: DataFrame, month_column: str) -> dict[Month | None, int]:
+    """The months that ``rows`` fall in, each with its number of rows."""
+    counts = with_partitions(rows, month_column).groupBy(*PARTITIONS).count()
+    return {partition_month(year, month): count for year, month, count in counts.collect()}
+
+
 def partition_start() -> Column:
     """The first instant of the month that the partition columns name."""
     return F.expr("make_timestamp_ntz(year, month, 1, 0, 0, 0)")
@@ -116,10 +130,10 @@ class MonthlyTable:
         """The rows of some or all months."""
         return self.read_partitions(months).drop(*PARTITIONS)
 
-    def months_of(self, rows: DataFrame) -> set[Month | None]:
-        """The months of this table that ``rows`` belong in."""
-        partitions = with_partitions(rows, self.month_column).select(*PARTITIONS).distinct()
-        return {partition_month(*partition) for partition in partitions.collect()}
+    def stored_months(self) -> set[Month | None]:
+        """The months that have a partition, even an emptied one. No rows are read."""
+        folders = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {_folder_month(folder) for (folder,) in folders}
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, whether or not the table holds equal ones, and return their number."""
@@ -138,7 +152,7 @@ class MonthlyTable:
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole content of the table, and return their number."""
-        return self._replace(self._partitioned(rows), self._stored_months())
+        return self._replace(self._partitioned(rows), self.stored_months())
 
     def delete_months(self, months: Months) -> None:
         """Empty some months by overwriting them with no rows. Other months are not touched."""
@@ -217,11 +231,3 @@ class MonthlyTable:
         figures = written.get
         months = {Month(*divmod(number, 100)) if number else None for number in figures["months"]}
         return figures["rows"], months
-
-    def _stored_months(self) -> set[Month | None]:
-        def month_in(folder: str) -> Month | None:
-            if folder == NO_MONTH_FOLDER:
-                return None
-            return Month(*(int(part.split("=")[1]) for part in folder.split("/")))
-
-        return {month_in(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from cabledger.functions.clock import month_start, time_slot
 from cabledger.functions.money import money_sum
 from cabledger.operators.cleaning import clean_trips, plausible_trips
+from cabledger.operators.saved import cached
 from cabledger.operators.spans import merge_spans
-from cabledger.sources.scratch import cached
-from cabledger.sources.tables import MonthlyTable
+from cabledger.sources.tables import MonthlyTable, rows_by_month
 from cabledger.sources.warehouse import Warehouse
 from cabledger.streaming.runner import for_each_batch
 
@@ -43,7 +43,7 @@ def windows_table(warehouse: Warehouse) -> MonthlyTable:
 
 
 def track_windows(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
-    """Keep each zone's pickups, passengers and revenue in hour-long windows, half an hour apart."""
+    """Keep each zone's pickups, passengers and revenue in one-hour windows, 30 minutes apart."""
 
     def add_up(parts: DataFrame) -> DataFrame:
         return parts.groupBy("window_start", "pu_location_id").agg(
@@ -86,7 +86,7 @@ def track_spells(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
         )
 
     def merge(pieces: DataFrame) -> DataFrame:
-        return _join_pieces(pieces.withColumn("piece_month", month_start("first_pickup")), "piece_month")
+        return _join_pieces(pieces.withColumn("within", month_start("first_pickup")), "within")
 
     return _merge_batches(warehouse, feed, "spells", spell_pieces_table(warehouse), fold, merge)
 
@@ -105,13 +105,13 @@ def _join_pieces(pieces: DataFrame, *within: str) -> DataFrame:
 def _merge_batches(
     warehouse: Warehouse, feed: DataFrame, job: str, table: MonthlyTable, fold: Step, merge: Step
 ) -> DataStreamWriter:
-    """``fold`` each batch's trips into rows of the table, and ``merge`` them with their months."""
+    """``fold`` each batch's trips into rows of the table and ``merge`` them with their months."""
 
     def merge_batch(trips: DataFrame, batch: int) -> None:
         table.finish_rewrite()
         with cached(fold(trips)) as news:
-            merged = merge(table.read(table.months_of(news)).unionByName(news))
-            table.rewrite_months(merged, change_id=f"batch {batch}")
+            stored = table.read(rows_by_month(news, table.month_column))
+            table.rewrite_months(merge(stored.unionByName(news)), change_id=f"batch {batch}")
 
     trips = plausible_trips(clean_trips(feed, rules=warehouse.rules), warehouse.rules)
     needed = trips.select("pu_location_id", "pickup_datetime", "passenger_count", "total_amount")

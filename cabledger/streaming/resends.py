@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from cabledger.functions.clock import month_number
-from cabledger.operators.joins import rows_not_held
+from cabledger.functions.measures import months_late
+from cabledger.operators.joins import rows_not_held, sifted
 from cabledger.schema import TRIP_VALUES
-from cabledger.sources.tables import MonthlyTable
+from cabledger.sources.tables import MonthlyTable, in_partitions, rows_by_month, with_partitions
 from cabledger.sources.warehouse import Warehouse
 from cabledger.streaming.runner import for_each_batch
 
@@ -15,17 +15,21 @@ def distinct_trips_table(warehouse: Warehouse) -> MonthlyTable:
     return warehouse.monthly_table("distinct_trips", TRIP_VALUES, "pickup_datetime")
 
 
-def drop_resent(warehouse: Warehouse, feed: DataFrame, months_late: int = 1) -> DataStreamWriter:
-    """Append each new row whose pickup lies in its file's month or up to ``months_late`` before.
+def drop_resent(warehouse: Warehouse, feed: DataFrame, max_late: int = 1) -> DataStreamWriter:
+    """Append each new row whose pickup lies in its file's month or up to ``max_late`` before.
 
     The table itself is the memory of what was seen, as months of trips would not fit a state store.
-    That also makes a repeated batch harmless: it appends only what its first attempt did not.
+    That also makes a repeated batch harmless: it appends only what its first attempt did not. The
+    few late rows of a new file sift the stored month, which is then scanned but not shuffled.
     """
-    table = distinct_trips_table(warehouse)
+    table, columns = distinct_trips_table(warehouse), list(TRIP_VALUES)
 
     def append_new(rows: DataFrame, _batch: int) -> None:
-        table.append(rows_not_held(rows, table.read(table.months_of(rows)), list(TRIP_VALUES)))
+        offered = rows_by_month(rows, "pickup_datetime")
+        known = table.stored_months().intersection(offered)
+        suspects = with_partitions(rows, "pickup_datetime").where(in_partitions(known))
+        held = sifted(table.read(known), suspects, sum(offered[month] for month in known), columns)
+        table.append(rows_not_held(rows, held, columns))
 
-    lateness = month_number("file_month") - month_number("pickup_datetime")
-    accepted = feed.where(lateness.between(0, months_late)).select(*TRIP_VALUES)
+    accepted = feed.where(months_late().between(0, max_late)).select(columns)
     return for_each_batch(accepted, warehouse, "resends", append_new)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from cabledger.operators.conform import standardize_columns
-from cabledger.schema import FILE_LAYOUT, ddl
+from cabledger.schema import LANDED_VALUES, ddl
 from cabledger.sources.files import Location
 from cabledger.sources.warehouse import Warehouse
 
-FEED_SCHEMA = {**{column.landed_name: column.type for column in FILE_LAYOUT}, "file_month": "string"}
+FEED_SCHEMA = {**LANDED_VALUES, "file_month": "string"}
 
 
 def read_feed(inbox: Location, max_batch_bytes: int = 256 * 1024**3) -> DataFrame:
@@ -18,8 +18,8 @@ def read_feed(inbox: Location, max_batch_bytes: int = 256 * 1024**3) -> DataFram
 
     ``file_month`` may be a column of the files or a ``file_month=YYYY-MM`` folder around them.
     """
-    reader = inbox.spark.readStream.schema(ddl(FEED_SCHEMA))
-    return standardize_columns(reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(str(inbox)))
+    reader = inbox.spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
+    return standardize_columns(reader.schema(ddl(FEED_SCHEMA)).parquet(str(inbox)))
 
 
 def for_each_batch(

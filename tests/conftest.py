@@ -103,9 +103,9 @@ def settings(spark):
 def plan_of(capsys):
     """Gives a DataFrame's physical plan as text."""
 
-    def plan(rows):
+    def plan(rows, mode="formatted"):
         capsys.readouterr()
-        rows.explain("formatted")
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return plan

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from cabledger.operators.cleaning import plausible_trips, with_measures
 from cabledger.operators.marts import with_labels, with_tip_pct, with_zones
-from cabledger.schema import LANDED_NAMES, TRIP_VALUES, ZONES
+from cabledger.schema import LANDED_NAMES, TRIP_VALUES, ZONES, ddl
 
 ARROW_TYPES = {
     "int": pa.int32(),
@@ -64,7 +64,7 @@ def as_published(table):
 
 
 def frame(spark, rows, schema=LANDED):
-    return spark.createDataFrame(arrow_table(rows, schema))
+    return spark.createDataFrame(arrow_table(rows, schema), ddl(schema))
 
 
 def zones_frame(spark, zones=TWO_ZONES):

@@ -82,7 +82,8 @@ def test_vendors_average_the_summary_but_boroughs_average_trips(facts):
 
 def test_rule_impact_tells_what_loosening_a_rule_would_let_through(landed):
     impact = {row.rule: row for row in rule_impact(landed).collect()}
-    assert (impact["distance"].rows_broken, impact["distance"].rows_only) == (2, 1)
+    # The null, the negative and the overlong distance; only the last has a cost per mile.
+    assert (impact["distance"].rows_broken, impact["distance"].rows_only) == (3, 1)
     loose = Rules(max_distance=600)
     assert plausible_trips(clean_trips(landed, rules=loose), loose).count() == len(KEPT) + 1
 

@@ -2,7 +2,8 @@ import pytest
 
 from cabledger.operators.conform import conform_by_name, standardize_columns
 from cabledger.quality.editions import layout_drift
-from tests.rows import LANDED, arrow_table, as_published, at, frame, trip, values
+from cabledger.schema import LANDED_NAMES
+from tests.rows import at, frame, trip, values
 
 
 def test_known_columns_are_renamed_in_any_case_and_others_pass(spark):
@@ -40,7 +41,7 @@ def test_two_spellings_of_one_column_are_refused(spark):
 
 
 def test_layout_drift_names_each_difference_and_what_it_loses(spark):
-    known = spark.createDataFrame(as_published(arrow_table([trip(), trip(vendor_id=2)], LANDED)))
+    known = frame(spark, [trip(), trip(vendor_id=2)]).withColumnsRenamed(LANDED_NAMES)
     assert layout_drift(known).collect() == []
     drifted = (
         known.drop("mta_tax", "tolls_amount")

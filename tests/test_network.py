@@ -6,13 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cabledger.network import fixed_point as iteration
 from cabledger.network import queries
 from cabledger.network.balance import balance_routes
 from cabledger.network.communities import travel_districts
-from cabledger.network.fixed_point import fixed_point
 from cabledger.network.paths import fastest_paths
 from cabledger.network.rank import flow_rank
 from cabledger.network.regions import catchment_regions
+from cabledger.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.archives import expected_trips, listed_zones
 from tests.rows import ride, staged, values, zones_frame
 
@@ -137,12 +138,26 @@ def test_zones_rank_equally_without_trips(spark):
     assert values(flow_rank(*city(spark, [], 4)), "score") == [0.25] * 4
 
 
-def test_acceleration_saves_most_steps():
-    rates, steps = np.linspace(0, 0.99, 12), []
+def test_acceleration_saves_most_steps(spark):
+    """Plain repetition would need over two thousand steps for the slowest of these values."""
+    steps = []
 
-    def step(guess):
-        steps.append(guess)
-        return 1 + rates * guess
+    def step(guesses):
+        steps.append(guesses)
+        return guesses.selectExpr("zone", "1 + zone * 0.09D * value AS value")
 
-    np.testing.assert_allclose(fixed_point(step, np.zeros(12), 1e-10), 1 / (1 - rates), rtol=1e-9)
-    assert len(steps) < 30
+    start = spark.range(12).selectExpr("id AS zone", "0D AS value")
+    found = values(iteration.fixed_point(start, step, 12, 1e-10), "value")
+    np.testing.assert_allclose(found, 1 / (1 - np.linspace(0, 0.99, 12)), rtol=1e-9)
+    assert len(steps) <= 12 * 12
+
+
+def test_a_network_too_large_to_broadcast_gets_the_same_results(spark, settings, monkeypatch):
+    rides = [ride(0, 1), ride(1, 2), ride(2, 0), ride(3, 4), ride(4, 3)] * 3 + [ride(2, 3)]
+    analyses = (travel_districts, catchment_regions, fastest_paths)
+    small_ways = [values(analysis(*city(spark, rides, 6)), "*") for analysis in analyses]
+    ranks = values(flow_rank(*city(spark, rides, 6), damping=0.1), "score")
+    settings({BROADCAST_LIMIT_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(iteration, "ZONES_PER_TASK", 2)
+    assert [values(analysis(*city(spark, rides, 6)), "*") for analysis in analyses] == small_ways
+    assert values(flow_rank(*city(spark, rides, 6), damping=0.1), "score") == pytest.approx(ranks)

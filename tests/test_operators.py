@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cabledger.operators import order_statistics
 from cabledger.operators.checks import AcceptedValues, NotNull, run_checks
-from cabledger.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, rows_not_held
+from cabledger.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, rows_not_held, sifted
 from cabledger.operators.running import running_totals
 from tests.rows import assert_same_rows, frame, values
 
@@ -68,11 +68,13 @@ def test_the_broadcast_check_weighs_texts(spark, settings):
     assert not fits_broadcast(spark.range(1000))
 
 
-@pytest.mark.parametrize("limit", [0, 1_000_000])
-def test_new_rows_are_found_with_and_without_sifting(spark, settings, limit):
+@pytest.mark.parametrize(("limit", "compared"), [(0, 5), (1_000_000, 4)])
+def test_new_rows_are_found_with_and_without_sifting(spark, settings, limit, compared):
     settings({BROADCAST_LIMIT_SETTING: limit})
     held = frame(spark, [(1, math.nan), (None, 0.0), (2, None), (2, None), (9, 9.0)], KEYED)
     offered = [(1, math.nan), (None, -0.0), (2, None), (2, 0.0), (2, 0.0), (None, None)]
+    held = sifted(held, frame(spark, offered, KEYED), len(offered), list(KEYED))
+    assert held.count() == compared
     new = rows_not_held(frame(spark, offered, KEYED), held, list(KEYED))
     assert values(new, "*") == [(2, 0.0), (None, None)]
 

@@ -6,16 +6,22 @@ from types import SimpleNamespace
 import pytest
 
 from cabledger import duckdb_sql
+from cabledger.models import queries as models
 from cabledger.months import Month
-from cabledger.operators.cleaning import clean_trips
+from cabledger.operators.checks import check_table
+from cabledger.operators.cleaning import clean_trips, rejected_trips
 from cabledger.operators.joins import BROADCAST_LIMIT_SETTING
 from cabledger.operators.marts import fact_trips, stage_trips
+from cabledger.plans.publish import MART_CHECKS
 from cabledger.quality import queries as audits
 from cabledger.reports import queries as reports
 from cabledger.sources.archive import Archive
 from cabledger.sources.scratch import shared_folder
+from cabledger.sources.warehouse import FACTS_TABLE
 from tests.archives import assert_matches_sql
 
+JIT_METHOD_BYTES = 8000
+
 
 def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
@@ -41,9 +47,35 @@ def test_one_month_is_found_through_statistics_or_folders(spark, sample_archive,
     assert re.search(r"PartitionFilters: \[.*202406", plan_of(warehouse.trips.read([june])))
 
 
-def test_long_gaps_are_picked_before_the_shuffle_by_vendor(spark, sample_archive, plan_of):
+def test_gaps_are_searched_day_by_day_in_one_scan(spark, sample_archive, plan_of):
     plan = plan_of(audits.vendor_reporting_gaps(spark, sample_archive))
-    assert re.search(r"row_number\(\), 10, Partial", plan)
+    assert operators(plan).count("Scan") == 1
+    by_day, cut, by_vendor = (
+        re.search(step, plan).start()
+        for step in (r"partitioning\(vendor_id#\d+, day", r"place#\d+ <= 10", r"\(vendor_id#\d+, 8")
+    )
+    assert by_day < cut < by_vendor
+
+
+def test_not_null_checks_reach_the_parquet_statistics(warehouse, plan_of):
+    plan = plan_of(check_table(warehouse.facts.read(), FACTS_TABLE, MART_CHECKS[FACTS_TABLE]))
+    assert re.search(r"PushedFilters: \[Or\(.*IsNull\(total_amount\)", plan)
+
+
+@pytest.mark.parametrize(
+    "per_trip",
+    [
+        lambda archive: fact_trips(stage_trips(archive.clean(), archive.zones())),
+        lambda archive: rejected_trips(archive.landed()),
+        lambda archive: models.score_trip_anomalies(archive.spark, archive.folder),
+    ],
+)
+def test_the_widest_scans_stay_short_enough_for_the_jvm_to_compile(
+    spark, awkward_archive, settings, plan_of, per_trip
+):
+    settings({"spark.sql.adaptive.enabled": False})
+    code = plan_of(per_trip(Archive(spark, awkward_archive)), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= JIT_METHOD_BYTES
 
 
 @pytest.mark.parametrize(
@@ -58,7 +90,7 @@ def test_sides_too_large_to_broadcast_are_shuffled(spark, awkward_archive, setti
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str)
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
