@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabledger.functions.clock import calendar_date, month_number, month_text, named_month
+from cabledger.functions.clock import (
+    calendar_date,
+    month_number,
+    month_start,
+    month_text,
+    named_month,
+)
 from cabledger.functions.measures import total_gap_cents
 from cabledger.functions.money import money_sum_or_zero, whole_cents
+from cabledger.operators.cleaning import DEFAULT_RULES, Rules, all_met, with_measures
 from cabledger.schema import SAME_TRIP, TRIP_VALUES
 
 
@@ -50,6 +57,42 @@ def fare_reversals(landed: DataFrame) -> DataFrame:
     )
 
 
+def net_revenue(landed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each month's way from the trips and revenue in the marts to what was really earned.
+
+    The marts count every copy of a repeated row, and keep a charge whose reversal cleaning drops.
+    The surplus copies are taken off first. Then each distinct reversal, whatever file it came in,
+    cancels one of the remaining charges of the same trip and amount.
+    """
+    is_reversal = F.col("total_amount") < 0
+    rides = (
+        with_measures(landed)
+        .where(all_met(rules.in_order()) | is_reversal)
+        .groupBy(*TRIP_VALUES)
+        .count()
+        .groupBy(*SAME_TRIP, F.abs(whole_cents("total_amount")).alias("cents"))
+        .agg(
+            F.sum(F.when(~is_reversal, F.col("count"))).alias("copies"),
+            F.count_if(~is_reversal).alias("charges"),
+            F.count_if(is_reversal).alias("reversals"),
+        )
+        .where("charges > 0")
+    )
+    parts = {
+        "mart": "copies",
+        "repeated": "copies - charges",
+        "reversed": "least(charges, reversals)",
+        "net": "greatest(charges - reversals, 0)",
+    }
+    return rides.groupBy(month_start("pickup_datetime").alias("trip_month")).agg(
+        *(
+            F.expr(f"sum(({trips}) * {each})").alias(f"{part}_{unit}")
+            for part, trips in parts.items()
+            for unit, each in (("trips", 1), ("cents", "cents"))
+        )
+    )
+
+
 def total_mismatches(clean: DataFrame) -> DataFrame:
     """By file and vendor, each amount by which totals miss the sum of their charges."""
     vendor_trips = F.sum("trips").over(Window.partitionBy("file_month", "vendor_id"))

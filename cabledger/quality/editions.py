@@ -1,10 +1,47 @@
 """What the publisher has changed: rows between editions of a month, and the layout of files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabledger.functions.clock import calendar_date, named_month
+from cabledger.functions.money import whole_cents
+from cabledger.operators.cleaning import DEFAULT_RULES, Rules, all_met
 from cabledger.operators.conform import conversion_sql
-from cabledger.schema import FILE_LAYOUT, TRIP_VALUES, quoted
+from cabledger.schema import FILE_LAYOUT, SAME_TRIP, TRIP_VALUES, quoted
+
+
+def screen_editions(
+    editions: DataFrame,
+    min_clean_share: float = 0.5,
+    min_size_ratio: float = 0.9,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Each delivered file with a ``warning`` if it should be looked at before it is loaded.
+
+    A load replaces the whole month, so a file that is misnamed or cut short wipes out good trips.
+    Such a file is ``mostly_rejected`` by cleaning, has ``days_missing``, or has ``shrunk`` against
+    the edition before it. ``editions`` has a ``revision``, which is null for first deliveries.
+    """
+    clean_day = F.when(all_met(rules.cleaning()), calendar_date("pickup_datetime"))
+    month_days = F.dayofmonth(F.last_day(named_month("file_month")))
+    by_age = Window.partitionBy("file_month").orderBy(F.asc_nulls_first("revision"))
+    warning = f"""CASE
+        WHEN clean_rows < rows_read * {min_clean_share} THEN 'mostly_rejected'
+        WHEN empty_days > 0 THEN 'days_missing'
+        WHEN clean_rows < previous_clean_rows * {min_size_ratio} THEN 'shrunk'
+    END"""
+    return (
+        editions.groupBy("file_month", "revision", clean_day.alias("day"))
+        .count()
+        .groupBy("file_month", "revision")
+        .agg(
+            F.sum("count").alias("rows_read"),
+            F.expr("sum(IF(day IS NULL, 0, count))").alias("clean_rows"),
+            (month_days - F.count("day")).cast("int").alias("empty_days"),
+        )
+        .withColumn("previous_clean_rows", F.lag("clean_rows").over(by_age))
+        .withColumn("warning", F.expr(warning))
+    )
 
 
 def edition_changes(first: DataFrame, reissued: DataFrame) -> DataFrame:
@@ -28,6 +65,37 @@ def edition_changes(first: DataFrame, reissued: DataFrame) -> DataFrame:
     )
 
 
+def amendments(changes: DataFrame) -> DataFrame:
+    """Sum :func:`edition_changes` up by what happened to each trip, and what it does to revenue.
+
+    A trip that both loses and gains a row was ``amended``, in the columns in which those rows
+    differ. Any other was ``withdrawn`` or ``added``, if only in one of its copies.
+    """
+    differing = (
+        F.expr(f"IF(min({name}) < max({name}) OR count({name}) % count(*) > 0, '{name}', NULL)")
+        for name in TRIP_VALUES
+        if name not in SAME_TRIP
+    )
+    change = "IF(max(gained) < 0, 'withdrawn', IF(min(gained) > 0, 'added', 'amended'))"
+    return (
+        changes.withColumn("gained", F.expr("copies_after - copies_before"))
+        .groupBy("file_month", *SAME_TRIP)
+        .agg(
+            F.expr(change).alias("change"),
+            F.concat_ws(",", *differing).alias("differing"),
+            F.sum("gained").alias("rows"),
+            F.sum(F.col("gained") * whole_cents("total_amount")).alias("cents"),
+        )
+        .withColumn("amended_columns", F.expr("IF(change = 'amended', differing, NULL)"))
+        .groupBy("file_month", "change", "amended_columns")
+        .agg(
+            F.count("*").alias("trips"),
+            F.sum("rows").alias("rows_gained"),
+            F.zeroifnull(F.sum("cents")).alias("cents_gained"),
+        )
+    )
+
+
 def layout_drift(delivered: DataFrame) -> DataFrame:
     """How each file departs from the known layout, and how many values a load would lose by it.
 
@@ -39,7 +107,7 @@ def layout_drift(delivered: DataFrame) -> DataFrame:
     findings = []
 
     def note(name: str, drift: str, expected: str | None, kind: str | None, lost: str) -> None:
-        fields = {"column_name": name, "drift": drift, "expected_type": expected, "found_type": kind}
+        fields = dict(column_name=name, drift=drift, expected_type=expected, found_type=kind)
         described = (F.lit(text).cast("string").alias(field) for field, text in fields.items())
         findings.append(F.struct(*described, F.expr(lost).alias("values_lost")))
 

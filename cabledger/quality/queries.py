@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabledger.operators.marts import PICKUP
-from cabledger.quality import accounts, anomalies, editions, landed_files
+from cabledger.quality import accounts, anomalies, editions, landed_files, lookup
 from cabledger.sources.archive import Archive
 
 
@@ -53,6 +53,11 @@ def match_fare_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.fare_reversals(Archive(spark, data_dir).landed())
 
 
+def net_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take repeated rows and reversed charges off each month's revenue in the marts."""
+    return accounts.net_revenue(Archive(spark, data_dir).landed())
+
+
 def total_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the amounts by which totals differ from the sum of their charges."""
     return accounts.total_mismatches(Archive(spark, data_dir).clean())
@@ -70,6 +75,24 @@ def diff_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return editions.edition_changes(archive.landed(), archive.landed("reissued_trips"))
 
 
+def reissue_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the trips that each reissue withdraws, adds or amends, by the columns it amends."""
+    return editions.amendments(diff_reissued_files(spark, data_dir))
+
+
+def screen_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warn of files that are misnamed, incomplete or shrunken, before they replace a month."""
+    archive = Archive(spark, data_dir)
+    first, reissued = archive.landed(), archive.landed("reissued_trips")
+    return editions.screen_editions(first.unionByName(reissued, allowMissingColumns=True))
+
+
+def zone_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ids that the lookup's next edition changes, with the trips and revenue at stake."""
+    archive = Archive(spark, data_dir)
+    return lookup.revision_impact(archive.trips(), archive.zones(), archive.revised_zones())
+
+
 def layout_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns by which files depart from the known layout, and the values at stake."""
     return editions.layout_drift(Archive(spark, data_dir).table("drifted_trips"))

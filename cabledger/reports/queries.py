@@ -47,6 +47,11 @@ def borough_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.borough_monthly_growth(Archive(spark, data_dir).trips(PICKUP))
 
 
+def revenue_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each borough's monthly change in revenue into volume, price and mix of routes."""
+    return revenue.revenue_change_causes(Archive(spark, data_dir).trips(PICKUP))
+
+
 def zone_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each zone's daily trips and revenue with their 7-day and 28-day totals."""
     return revenue.zone_rolling_revenue(Archive(spark, data_dir).trips())

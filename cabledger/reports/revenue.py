@@ -58,6 +58,45 @@ def borough_monthly_growth(trips: DataFrame) -> DataFrame:
     )
 
 
+def revenue_change_causes(trips: DataFrame) -> DataFrame:
+    """Why a borough's revenue differs from the month before, where it has trips in both.
+
+    The ``volume_effect`` is the change in trips at the earlier mean total. The ``price_effect`` is
+    the change in each route's mean total, times its trips now. The ``mix_effect`` is the rest:
+    riders shifting between cheaper and dearer routes.
+    """
+    routes = trips.groupBy("trip_month", "pu_borough", *ROUTE).agg(
+        F.count("*").alias("trips"), money_sum("total_amount").alias("revenue")
+    )
+    # Each route's month appears a second time, as the past of the month after.
+    both_months = """stack(2,
+        trip_month, trips, revenue, NULL, NULL,
+        trip_month + INTERVAL 1 MONTH, NULL, NULL, trips, revenue
+    ) AS (trip_month, trips, revenue, previous_trips, previous_revenue)"""
+    totals = [
+        *(F.sum(name).alias(name) for name in ("trips", "previous_trips")),
+        *(money_sum(name).alias(name) for name in ("revenue", "previous_revenue")),
+    ]
+    at_earlier_price = "trips * previous_revenue / previous_trips"
+    return (
+        routes.selectExpr("pu_borough", *ROUTE, both_months)
+        .groupBy("trip_month", "pu_borough", *ROUTE)
+        .agg(*totals)
+        .groupBy("trip_month", "pu_borough")
+        .agg(*totals, F.expr(f"coalesce(sum(revenue - {at_earlier_price}), 0) AS price_effect"))
+        .where("trips IS NOT NULL AND previous_trips IS NOT NULL")
+        .selectExpr(
+            "trip_month",
+            "pu_borough",
+            "previous_revenue",
+            "revenue",
+            f"{at_earlier_price} - previous_revenue AS volume_effect",
+            "price_effect",
+            f"revenue - {at_earlier_price} - price_effect AS mix_effect",
+        )
+    )
+
+
 def zone_rolling_revenue(trips: DataFrame) -> DataFrame:
     """Daily figures of each pickup id, with totals over the trailing calendar days."""
     pickup_date = calendar_date("pickup_datetime").alias("pickup_date")
@@ -120,6 +159,7 @@ def revenue_by_charge(trips: DataFrame) -> DataFrame:
 
 
 def rate_code_report(trips: DataFrame) -> DataFrame:
+    """Each month's rides by rate code. Fare per mile is a ratio of sums, not a mean of ratios."""
     month_trips = F.sum(F.count("*")).over(Window.partitionBy("trip_month"))
     return trips.groupBy("trip_month", "ratecode_desc").agg(
         F.count("*").alias("trips"),

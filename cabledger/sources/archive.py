@@ -13,6 +13,7 @@ from cabledger.operators.marts import with_labels, with_tip_pct, with_zones
 from cabledger.schema import LANDED_VALUES, TRIPS, ZONES, ddl
 from cabledger.sources.files import Location
 from cabledger.sources.landing import LandedFile
+from cabledger.sources.zone_csv import parse_zone_lines, valid_zones
 
 # The tables whose layout is fixed. Any other is read with the schema that it carries.
 LAYOUTS = {
@@ -60,6 +61,10 @@ class Archive:
         """The zone lookup in use, under the names of the lookup table."""
         return self.table("taxi_zones").toDF(*ZONES)
 
+    def revised_zones(self) -> DataFrame:
+        """The next edition of the zone lookup."""
+        return valid_zones(parse_zone_lines(self.table("zone_csv_lines").select("line_text")))
+
     def unpack_month(self, month: Month, landing: Location) -> None:
         """Write one month's first delivery as the file that it came in."""
         rows = self.table("raw_trips").where(f"file_month = '{month}'").drop("file_month")

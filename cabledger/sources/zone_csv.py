@@ -14,18 +14,21 @@ VALID_LINE = rf'\A(?:{_ID}|"{_ID}"),{_TEXT},{_TEXT}\z'
 CSV_OPTIONS = {"quote": '"', "escape": '"'}
 
 
-def read_zone_csv(csv: Location) -> DataFrame:
-    """One row for each line of the file: its typed fields, and whether it ``is_valid``.
+def parse_zone_lines(lines: DataFrame) -> DataFrame:
+    """One row for each line of text: its typed fields, and whether it ``is_valid``.
 
     A valid line has exactly three fields, the first of them digits; headers and blank lines are
-    not valid. Empty fields are null, and all other text is kept as it stands. The file is read by
-    lines because Spark's CSV source would drop blank ones uncounted and accept ids such as ``+7``.
+    not valid. Empty fields are null, and all other text is kept as it stands.
     """
-    return (
-        csv.spark.read.text(str(csv))
-        .select(
-            F.from_csv("value", ddl(ZONES), CSV_OPTIONS).alias("fields"),
-            F.col("value").rlike(VALID_LINE).alias("is_valid"),
-        )
-        .select("fields.*", "is_valid")
-    )
+    fields = F.from_csv("line", ddl(ZONES), CSV_OPTIONS)
+    parsed = lines.toDF("line").withColumn("fields", fields)
+    return parsed.select("fields.*", F.col("line").rlike(VALID_LINE).alias("is_valid"))
+
+
+def read_zone_csv(csv: Location) -> DataFrame:
+    """Parse a file line by line. Spark's CSV source would drop blank lines and accept ``+7``."""
+    return parse_zone_lines(csv.spark.read.text(str(csv)))
+
+
+def valid_zones(parsed: DataFrame) -> DataFrame:
+    return parsed.where("is_valid").select(*ZONES)
