@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabledger.estimates import sample, sketches
-from cabledger.operators.marts import DROPOFF, PICKUP
+from cabledger.operators.labelling import DROPOFF, PICKUP
 from cabledger.sources.archive import Archive
 from cabledger.sources.warehouse import Warehouse
 
@@ -20,13 +20,11 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_route_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the routes and route-hours served per month and to date, from stored sketches."""
-    table = sketches.coverage_table(Warehouse.scratch(spark))
-    table.overwrite(sketches.coverage_sketches(Archive(spark, data_dir).trips()))
-    return sketches.route_coverage(table.read())
+    trips = Archive(spark, data_dir).trips()
+    return sketches.update_coverage(Warehouse.scratch(spark), trips, months=None)
 
 
 def approx_borough_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each borough's average fare from a stored sample."""
-    table = sample.sample_table(Warehouse.scratch(spark))
-    table.overwrite(sample.stratified_sample(Archive(spark, data_dir).trips(PICKUP, DROPOFF)))
-    return sample.sampled_borough_fares(table.read())
+    facts = Archive(spark, data_dir).trips(PICKUP, DROPOFF)
+    return sample.resample_borough_fares(Warehouse.scratch(spark), facts)

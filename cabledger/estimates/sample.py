@@ -9,6 +9,9 @@ from cabledger.schema import FACTS
 from cabledger.sources.tables import Table
 from cabledger.sources.warehouse import Warehouse
 
+ONE_IN = 100
+AT_LEAST = 1000
+
 SAMPLE = {**FACTS, "borough_trips": "bigint", "weight": "double"}
 
 
@@ -17,7 +20,7 @@ def sample_table(warehouse: Warehouse) -> Table:
 
 
 def stratified_sample(
-    facts: DataFrame, one_in: int = 100, at_least: int = 1000, seed: int = 2024
+    facts: DataFrame, one_in: int = ONE_IN, at_least: int = AT_LEAST, seed: int = 2024
 ) -> DataFrame:
     """Draw about one trip in ``one_in`` from each pickup borough, but about ``at_least`` or all.
 
@@ -44,3 +47,12 @@ def sampled_borough_fares(sample: DataFrame) -> DataFrame:
         F.count("*").alias("sampled_trips"),
         money_mean("fare_amount").alias("avg_fare"),
     )
+
+
+def resample_borough_fares(
+    warehouse: Warehouse, facts: DataFrame, one_in: int = ONE_IN, at_least: int = AT_LEAST
+) -> DataFrame:
+    """Store a new sample of the trips, and estimate each borough's average fare from it."""
+    table = sample_table(warehouse)
+    table.overwrite(stratified_sample(facts, one_in, at_least))
+    return sampled_borough_fares(table.read())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cabledger.functions.clock import hour_of_week
 from cabledger.functions.measures import has_route
 from cabledger.schema import ROUTE
-from cabledger.sources.tables import MonthlyTable
+from cabledger.sources.tables import MonthlyTable, Months
 from cabledger.sources.warehouse import Warehouse
 
 QUANTILE_MEASURES = {
@@ -107,3 +107,14 @@ def route_coverage(sketches: DataFrame) -> DataFrame:
             for kind in kinds
         ),
     )
+
+
+def update_coverage(warehouse: Warehouse, trips: DataFrame, months: Months | None) -> DataFrame:
+    """Estimate the routes and weekly route-hours served, per month and to date.
+
+    The sketches of ``months``, or of all, are made anew from ``trips``. Those of other months are
+    taken as stored, so their trips are not read again.
+    """
+    table = coverage_table(warehouse)
+    table.replace_months(coverage_sketches(trips), months)
+    return route_coverage(table.read())

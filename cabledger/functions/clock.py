@@ -83,6 +83,11 @@ def first_of_month_sql(column: str) -> str:
     return f"trunc({_date_sql(column)}, 'MONTH')"
 
 
+def first_of_month(column: str) -> Column:
+    """The first day of a time's month. It is cheaper to group by than :func:`month_start`."""
+    return F.expr(first_of_month_sql(column))
+
+
 def month_start_sql(column: str) -> str:
     return f"CAST({first_of_month_sql(column)} AS TIMESTAMP_NTZ)"
 

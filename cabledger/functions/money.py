@@ -21,6 +21,11 @@ def round_2(value: Column) -> Column:
     return _hundredths(value) / 100 + 0.0
 
 
+def rounded(*columns: str) -> dict[str, Column]:
+    """:func:`round_2` of some columns under their own names, to be passed to ``withColumns``."""
+    return {name: round_2(F.col(name)) for name in columns}
+
+
 def whole_cents(column: str) -> Column:
     """The nearest whole cent as a bigint; null for null, NaN and infinities."""
     return _hundredths(F.col(column)).try_cast("bigint")

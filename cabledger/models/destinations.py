@@ -1,12 +1,10 @@
 """Suggesting the likeliest drop-off zones at the moment of pickup."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.operators.joins import broadcast_if_small
-from cabledger.operators.marts import PICKUP, with_zones
+from cabledger.operators.labelling import PICKUP, join_zones, zone_columns_sql
 from cabledger.operators.saved import save
 from cabledger.schema import ROUTE
 
@@ -16,29 +14,26 @@ GUESSES = 3
 BOROUGH_PRIOR_TRIPS = 30
 
 
-class DestinationModel(NamedTuple):
-    """The guesses for each pickup id that is listed or was seen, and those for any other."""
-
-    by_pickup: DataFrame
-    citywide: list[int]
+def fit_destinations(training: DataFrame, zones: DataFrame) -> DataFrame:
+    """Rank each zone's destinations by its own trips, and by its borough's where those are few.
 
-
-def fit_destinations(training: DataFrame, zones: DataFrame) -> DestinationModel:
-    """Rank each zone's destinations by its own trips, and by its borough's where those are few."""
+    The model has the ``guesses`` for each pickup id that is listed or was seen, and one row that
+    ``is_citywide`` with those for any other.
+    """
     counts = training.where("do_location_id IS NOT NULL").groupBy(*ROUTE).count()
     # In a struct, the null borough joins like any other.
     area = F.struct("pu_borough").alias("area")
-    routes = save(with_zones(counts, zones, [PICKUP]).select(*ROUTE, area, "count")).rows
-    listed = zones.toDF("pu_location_id", "pu_borough", "pu_zone").select("pu_location_id", area)
-    in_order = "sort_array(collect_list(struct(place, do_location_id))).do_location_id"
-    by_pickup = (
-        _leaders(_route_scores(routes, listed), "pu_location_id")
-        .groupBy("pu_location_id")
-        .agg(F.expr(in_order).alias("guesses"))
+    routes = save(join_zones(counts, zones, [PICKUP]).select(*ROUTE, area, "count")).rows
+    listed = zones.selectExpr(zone_columns_sql(PICKUP)).select("pu_location_id", area)
+    city = routes.groupBy("do_location_id").agg(F.sum("count").alias("score"))
+    scores = (
+        _route_scores(routes, listed)
+        .withColumn("is_citywide", F.lit(False))
+        .unionByName(city.withColumn("is_citywide", F.lit(True)), allowMissingColumns=True)
     )
-    city = routes.groupBy("do_location_id").agg(F.sum("count").alias("trips"))
-    citywide = city.orderBy(F.desc("trips"), "do_location_id").take(GUESSES)
-    return DestinationModel(save(by_pickup).rows, [row.do_location_id for row in citywide])
+    origin = ("is_citywide", "pu_location_id")
+    guesses = F.expr("sort_array(collect_list(struct(place, do_location_id))).do_location_id")
+    return save(_leaders(scores, *origin).groupBy(*origin).agg(guesses.alias("guesses"))).rows
 
 
 def _route_scores(routes: DataFrame, listed: DataFrame) -> DataFrame:
@@ -58,15 +53,18 @@ def _route_scores(routes: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def _leaders(scores: DataFrame, key: str) -> DataFrame:
-    best_first = Window.partitionBy(key).orderBy(F.desc("score"), "do_location_id")
+def _leaders(scores: DataFrame, *keys: str) -> DataFrame:
+    best_first = Window.partitionBy(*keys).orderBy(F.desc("score"), "do_location_id")
     return scores.withColumn("place", F.row_number().over(best_first)).where(f"place <= {GUESSES}")
 
 
-def predict_destinations(model: DestinationModel, trips: DataFrame) -> DataFrame:
-    """Each trip that has a drop-off id, with three different guesses at it, the likeliest first."""
-    citywide = F.lit(model.citywide).cast("array<bigint>")
-    completed = model.by_pickup.withColumn("guesses", F.array_union("guesses", citywide))
+def predict_destinations(model: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each trip with a drop-off id, and three different guesses at it, the likeliest first."""
+    city = model.where("is_citywide").first()
+    citywide = F.lit(city.guesses if city else []).cast("array<bigint>")
+    completed = model.where("NOT is_citywide").select(
+        "pu_location_id", F.array_union("guesses", citywide).alias("guesses")
+    )
     guesses = F.coalesce("guesses", citywide)
     return (
         trips.where("do_location_id IS NOT NULL")

@@ -56,7 +56,7 @@ class LayeredModel:
         return {f"group_{n}": group_key(n, layer.columns) for n, layer in enumerate(self.layers)}
 
     def fit(self, rows: DataFrame, target: Column) -> DataFrame:
-        """Learn the effects. Each is a damped Newton step: for amounts, a shrunken mean residual."""
+        """Learn the effects, each a damped Newton step: for amounts, a shrunken mean residual."""
         groups = self._groups()
         cells = save(
             rows.groupBy(*(key.alias(name) for name, key in groups.items())).agg(

@@ -10,9 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import wall_clock
-from cabledger.models import demand, destinations, duration, oddities, tariff, tips, zone_kinds
+from cabledger.models import (
+    boroughs,
+    demand,
+    destinations,
+    duration,
+    oddities,
+    tariff,
+    tips,
+    zone_kinds,
+)
 from cabledger.months import Month
-from cabledger.operators.marts import DROPOFF, PICKUP
+from cabledger.operators.labelling import DROPOFF, PICKUP
 from cabledger.sources.archive import Archive
 
 HELD_OUT_FROM = datetime(2024, 11, 1)
@@ -54,6 +63,12 @@ def predict_dropoff_zones(
     return destinations.predict_destinations(model, held_out)
 
 
+def infer_dropoff_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer the borough in which each trip ended whose drop-off id tells nothing."""
+    trips = Archive(spark, data_dir).trips(PICKUP, DROPOFF)
+    return boroughs.infer_boroughs(boroughs.fit_boroughs(trips), trips)
+
+
 def forecast_zone_demand(spark: SparkSession, data_dir: str, month: str = "2024-12") -> DataFrame:
     """Forecast every zone's hourly pickups for one month from the months before it."""
     archive = Archive(spark, data_dir)

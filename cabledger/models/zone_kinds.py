@@ -13,7 +13,7 @@ SEEDS = range(4)
 
 
 def day_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
-    """Each pickup id's ``shares`` of trips by hour of day, and the earliest of its busiest hours."""
+    """Each pickup id's ``shares`` of trips by hour of day, and the first of its busiest hours."""
     return (
         trips.where("pu_location_id IS NOT NULL")
         .withColumn("hour", hour_of_day("pickup_datetime"))

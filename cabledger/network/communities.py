@@ -99,7 +99,7 @@ class _Search:
         return attempt
 
     def assess(self, partition: DataFrame, unit: Unit) -> Saved:
-        """Measure a partition's modularity, and add the best ``target`` and ``gain`` of each unit."""
+        """Measure a partition's modularity, and add each unit's best ``target`` and ``gain``."""
         community_strength = F.sum("strength").over(Window.partitionBy("community"))
         members = partition.select(
             "zone", "strength", "community", community_strength.alias("community_strength")

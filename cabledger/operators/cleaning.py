@@ -6,13 +6,14 @@ good row meets, filed under the reason given for a row that does not. A conditio
 null is not met.
 """
 
+import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.functions.clock import first_of_month_sql, within_month_sql
+from cabledger.functions.clock import SECONDS_PER_DAY, first_of_month_sql, within_month_sql
 from cabledger.functions.measures import cost_per_mile, trip_duration_minutes
 from cabledger.months import Month
 from cabledger.schema import REQUIRED_COLUMNS, REQUIRED_MEASURES
@@ -24,10 +25,19 @@ IN_FILE_MONTH = f"{first_of_month_sql('pickup_datetime')} = try_cast(file_month
 
 @dataclass(frozen=True)
 class Rules:
+    """The limits in miles, minutes and dollars. Only the distance may equal its limit."""
+
     max_distance: float = 500
     max_minutes: float = 480
     max_cost_per_mile: float = 100
 
+    def __post_init__(self) -> None:
+        if not all(0 < limit < math.inf for limit in astuple(self)):
+            raise ValueError(f"every limit must be a positive number: {self}")
+        # The fleet reports rely on no plausible trip crossing two midnights.
+        if self.max_minutes * 60 > SECONDS_PER_DAY:
+            raise ValueError("a plausible trip cannot last longer than a day")
+
     def values(self) -> Conditions:
         """The cleaning rules that do not depend on the file in which a row came."""
         present = [f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS]

@@ -20,8 +20,8 @@ def with_calendar(
 def fill_steps(totals: DataFrame, keys: Sequence[str], step: str, steps: Column) -> DataFrame:
     """One row for each group of ``keys`` and each value of the array ``steps``.
 
-    ``totals`` has at most one row for each, and is read twice. Its other columns must be numbers,
-    and are 0 in the rows that are added.
+    ``totals`` is read twice. Its other columns must be numbers: they are summed where it has
+    several rows for a group and step, and are 0 where it has none.
     """
     amounts = [name for name in totals.columns if name not in (*keys, step)]
     grid = totals.select(*keys).distinct().withColumn(step, F.explode(steps))

@@ -1,53 +1,33 @@
 """From clean trips to the staging rows, the facts and the monthly summary."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.functions.clock import month_start_sql
-from cabledger.functions.labels import CODE_LISTS
 from cabledger.functions.measures import tip_pct
-from cabledger.functions.money import money_mean, money_sum, round_2
+from cabledger.functions.money import money_sum, rounded
 from cabledger.operators.cleaning import DEFAULT_RULES, Rules, all_met_sql, plausible_trips
-from cabledger.operators.joins import broadcast_if_small
-from cabledger.schema import FACTS, STAGING_COLUMNS, SUMMARY_KEYS
-
-# The two ends of a trip, as the prefixes of their columns.
-PICKUP = "pu"
-DROPOFF = "do"
-BOTH_ENDS = (PICKUP, DROPOFF)
-
-LABELS_SQL = {
-    **{codes.label_column: codes.label_sql() for codes in CODE_LISTS},
-    "trip_month": month_start_sql("pickup_datetime"),
+from cabledger.operators.labelling import (
+    BOTH_ENDS,
+    LABELS_SQL,
+    Mean,
+    totals_by,
+    with_labels,
+    with_zones,
+    zone_columns_sql,
+)
+from cabledger.schema import FACTS, STAGING_COLUMNS, SUMMARY, SUMMARY_KEYS
+
+SUMMARY_MEANS = {
+    "avg_trip_distance_miles": Mean("trip_distance"),
+    "avg_trip_duration_minutes": Mean("trip_duration_minutes"),
+    "avg_fare": Mean("fare_amount"),
+    "avg_tip": Mean("tip_amount"),
+    "avg_tip_pct": Mean("tip_pct"),
+    "avg_total_amount": Mean("total_amount"),
+    "avg_cost_per_mile": Mean("cost_per_mile"),
 }
 
 
-def _zone_columns_sql(end: str) -> list[str]:
-    return [
-        f"location_id AS {end}_location_id",
-        f"borough AS {end}_borough",
-        f"zone_name AS {end}_zone",
-    ]
-
-
-def with_labels(trips: DataFrame) -> DataFrame:
-    """Add the labels of the four coded fields and the pickup's ``trip_month``."""
-    return trips.withColumns({name: F.expr(sql) for name, sql in LABELS_SQL.items()})
-
-
-def with_zones(rows: DataFrame, zones: DataFrame, ends: Sequence[str] = BOTH_ENDS) -> DataFrame:
-    """Add the borough and zone name at the given ends.
-
-    An id that the lookup lacks gives null names; an id that it lists twice gives two rows.
-    """
-    zones = broadcast_if_small(zones)
-    for end in ends:
-        rows = rows.join(zones.selectExpr(_zone_columns_sql(end)), f"{end}_location_id", "left")
-    return rows
-
-
 def stage_trips(trips: DataFrame, zones: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The plausible trips with their labels and zone names."""
     return with_zones(with_labels(plausible_trips(trips, rules)), zones).select(*STAGING_COLUMNS)
@@ -60,7 +40,7 @@ def stage_trips_sql(trips_table: str, zones_table: str, rules: Rules = DEFAULT_R
     """
     columns = ", ".join(f"{LABELS_SQL.get(name, name)} AS {name}" for name in STAGING_COLUMNS)
     joins = " ".join(
-        f"LEFT JOIN (SELECT {', '.join(_zone_columns_sql(end))} FROM {zones_table})"
+        f"LEFT JOIN (SELECT {', '.join(zone_columns_sql(end))} FROM {zones_table})"
         f" USING ({end}_location_id)"
         for end in BOTH_ENDS
     )
@@ -76,17 +56,18 @@ def fact_trips(staged: DataFrame) -> DataFrame:
     return with_tip_pct(staged).select(*FACTS)
 
 
-def monthly_summary(facts: DataFrame) -> DataFrame:
-    """Ten measures by month, vendor, payment type and pickup borough. Means skip nulls."""
-    return facts.groupBy(*SUMMARY_KEYS).agg(
-        F.count("*").alias("trip_count"),
-        F.sum("passenger_count").alias("total_passengers"),
-        round_2(F.avg("trip_distance")).alias("avg_trip_distance_miles"),
-        round_2(F.avg("trip_duration_minutes")).alias("avg_trip_duration_minutes"),
-        round_2(money_mean("fare_amount")).alias("avg_fare"),
-        round_2(money_mean("tip_amount")).alias("avg_tip"),
-        round_2(F.avg("tip_pct")).alias("avg_tip_pct"),
-        round_2(money_mean("total_amount")).alias("avg_total_amount"),
-        round_2(money_sum("total_amount")).alias("total_revenue"),
-        round_2(F.avg("cost_per_mile")).alias("avg_cost_per_mile"),
+def monthly_summary(trips: DataFrame, zones: DataFrame | None = None) -> DataFrame:
+    """Ten measures by month, vendor, payment type and pickup borough. Means skip nulls.
+
+    ``zones`` is needed only for trips that do not yet have their borough.
+    """
+    totals = totals_by(
+        trips,
+        zones,
+        SUMMARY_KEYS,
+        trip_count=F.count("*"),
+        total_passengers=F.sum("passenger_count"),
+        total_revenue=money_sum("total_amount"),
+        **SUMMARY_MEANS,
     )
+    return totals.withColumns(rounded("total_revenue", *SUMMARY_MEANS)).select(*SUMMARY)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cabledger.operators.joins import broadcast_limit, hash_table_bytes
+from cabledger.sources.files import parquet_writer
 from cabledger.sources.scratch import scratch_folder
 
 
@@ -41,7 +42,7 @@ def save(rows: DataFrame, **aggregates: Column) -> Saved:
     folder = str(scratch_folder(spark))
     aggregates.update(saved_rows=F.count("*"), saved_bytes=hash_table_bytes(rows))
     observed = rows.observe(measured, *(column.alias(name) for name, column in aggregates.items()))
-    observed.write.parquet(folder, mode="append")
+    parquet_writer(observed).mode("append").save(folder)
     figures = measured.get
     return Saved(
         rows=spark.read.schema(rows.schema).parquet(folder),

@@ -32,8 +32,10 @@ class MonthFiles(NamedTuple):
 
 
 def count_files(table: MonthlyTable, target_bytes: int) -> dict[Month | None, MonthFiles]:
-    files = table.read_partitions().select(*PARTITIONS, "_metadata.file_name", "_metadata.file_size")
-    months = files.distinct().groupBy(*PARTITIONS).agg(
+    """Each month's files, and how many it would need at ``target_bytes`` each."""
+    rows = table.read_partitions()
+    files = rows.select(*PARTITIONS, "_metadata.file_name", "_metadata.file_size").distinct()
+    months = files.groupBy(*PARTITIONS).agg(
         F.count("*").alias("files"),
         F.count_if(F.col("file_size") < target_bytes / 4).alias("small_files"),
         F.sum("file_size").alias("bytes"),

@@ -1,17 +1,23 @@
-"""Whole runs, from landed files to checked marts. Each is safe to start again after a stop."""
+"""From landed files into the trips table, with the ledger kept in step.
+
+The ledger shows a month as unfinished for as long as the table may hold only part of it, so that a
+restart knows what to load again.
+"""
 
 import logging
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from cabledger.months import Month
-from cabledger.plans.load import LoadReport, load_months
-from cabledger.plans.publish import CheckReport, build_marts, check_marts
-from cabledger.plans.transform import TransformReport, transform_files
+from cabledger.operators.cleaning import Rules
+from cabledger.operators.conform import conform_by_name
+from cabledger.plans.load import load_months
+from cabledger.plans.transform import Cleaning, TransformReport, one_per_month, transform_file
+from cabledger.quality.editions import screen_editions
+from cabledger.session import side_by_side
 from cabledger.sources.files import Location
 from cabledger.sources.landing import LandedFile, landed_files
 from cabledger.sources.warehouse import Warehouse
@@ -20,42 +26,46 @@ log = logging.getLogger(__name__)
 
 
 class IngestReport(NamedTuple):
+    """What became of one file."""
+
     file: LandedFile
     transform: TransformReport
-    load: LoadReport
+    rows_loaded: int
 
 
-@dataclass(frozen=True)
-class RunReport:
-    ingested: Sequence[IngestReport]
-    checks: CheckReport
-
-    @property
-    def passed(self) -> bool:
-        return self.checks.passed
+def transform_and_load(warehouse: Warehouse, landing: Location, file: LandedFile) -> IngestReport:
+    """Clean a file into its month's cleaned folder, and let that folder replace the month."""
+    transform = transform_file(landing, warehouse.cleaned, file, warehouse.rules)
+    with warehouse.ledger.loading([file]):
+        (load,) = load_months(warehouse.trips, warehouse.cleaned, [file.month])
+    return IngestReport(file, transform, load.rows_loaded)
 
 
 def ingest_files(
     warehouse: Warehouse, landing: Location, files: Sequence[LandedFile]
 ) -> list[IngestReport]:
-    """Clean the files and let each replace its month of the trips table.
+    """Clean the files straight into their months of the trips table, all in one write.
 
-    The ledger shows the months as unfinished for as long as the table may hold only part of them.
+    No cleaned folders are kept, so each row is read and written once rather than twice. That makes
+    this the way to load many months.
     """
     if not files:
         return []
-    files = sorted(files, key=lambda file: file.month)
-    transforms = transform_files(landing, warehouse.cleaned, files, warehouse.rules)
-    warehouse.ledger.record(files, finished=False)
-    loads = load_months(warehouse.trips, warehouse.cleaned, [file.month for file in files])
-    warehouse.ledger.record(files, finished=True)
-    return [IngestReport(*reports) for reports in zip(files, transforms, loads, strict=True)]
+    table = warehouse.trips
+    cleanings = side_by_side(
+        warehouse.spark, lambda file: Cleaning(landing, file, warehouse.rules), one_per_month(files)
+    )
+    conformed = [conform_by_name(cleaning.rows, table.schema) for cleaning in cleanings]
+    with warehouse.ledger.loading(files):
+        table.replace_months(reduce(DataFrame.union, conformed), [file.month for file in files])
+    reports = [cleaning.report() for cleaning in cleanings]
+    return [IngestReport(file, report, report.rows_kept) for file, report in zip(files, reports)]
 
 
 def ingest_new_editions(
     warehouse: Warehouse, landing: Location, offered: Iterable[LandedFile] | None = None
 ) -> list[Month]:
-    """Load each month's newest edition unless the table has it, and return the months that changed.
+    """Load each month's newest edition unless the table has it, and return the changed months.
 
     Looks at the whole landing folder unless given the ``offered`` files. Editions are never mixed,
     and one that is older than the month's current edition is ignored.
@@ -64,41 +74,19 @@ def ingest_new_editions(
     return [report.file.month for report in ingest_files(warehouse, landing, due)]
 
 
-def run_month(
-    warehouse: Warehouse, landing: Location, day: date, rebuild_all: bool = True
-) -> RunReport:
-    """The monthly run: load the newest file of ``day``'s month, rebuild the marts and check them.
-
-    The file is loaded even if it was before, which picks up one that was corrected in place. With
-    a long history and an unchanged zone lookup, turn ``rebuild_all`` off to rebuild only this month
-    of the marts.
-    """
-    month = Month.of(day)
-    editions = [file for file in landed_files(landing) if file.month == month]
-    newest = max(editions, key=lambda file: file.recency, default=LandedFile(month))
-    ingested = ingest_files(warehouse, landing, [newest])
-    build_marts(warehouse, None if rebuild_all else [month])
-    return RunReport(ingested, check_marts(warehouse))
-
-
-def backfill(
-    warehouse: Warehouse, landing: Location, first: Month, last: Month, months_per_step: int = 6
-) -> RunReport:
-    """Load every landed month from ``first`` to ``last``, then rebuild and check the marts.
+def sound_editions(editions: DataFrame, rules: Rules) -> set[LandedFile]:
+    """The files among the rows of ``editions`` that screening has no warning about.
 
-    Progress is recorded after each step. A restart skips the finished months and loads again those
-    of the step that was under way. Months that have not landed are left as they are.
+    Loading only these keeps a misnamed or truncated file from wiping out a good month.
     """
-    wanted = set(first.through(last))
-    landed = [file for file in landed_files(landing) if file.month in wanted]
-    for month in sorted(wanted - {file.month for file in landed}):
-        log.warning("%s has not landed", month)
-    due = warehouse.ledger.due(landed)
-    ingested = []
-    for start in range(0, len(due), months_per_step):
-        ingested += ingest_files(warehouse, landing, due[start : start + months_per_step])
-    build_marts(warehouse)
-    return RunReport(ingested, check_marts(warehouse))
+    sound = set()
+    for verdict in screen_editions(editions, rules).collect():
+        file = LandedFile(Month.parse(verdict.file_month), verdict.revision)
+        if verdict.warning:
+            log.warning("%s is held back: %s", file.name, verdict.warning)
+        else:
+            sound.add(file)
+    return sound
 
 
 def unload_month(warehouse: Warehouse, month: Month) -> None:

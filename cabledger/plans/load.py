@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabledger.functions.clock import first_of_month_sql
 from cabledger.months import Month
 from cabledger.sources.cleaned import read_cleaned_months
 from cabledger.sources.files import Location
@@ -14,11 +15,13 @@ from cabledger.sources.tables import MonthlyTable
 
 log = logging.getLogger(__name__)
 
-IN_FOLDER_MONTH = "year(pickup_datetime) <=> year AND month(pickup_datetime) <=> month"
+IN_FOLDER_MONTH = f"{first_of_month_sql('pickup_datetime')} <=> make_date(year, month, 1)"
 
 
 @dataclass(frozen=True)
 class LoadReport:
+    """The rows of a month's folder, and the number of its files that hold any."""
+
     month: Month
     rows_loaded: int
     files_loaded: int
@@ -30,7 +33,14 @@ class LoadReport:
 def audit_folders(cleaned: Location, months: Sequence[Month]) -> DataFrame:
     """The rows, and the files with rows, that each month's folder offers; zeros if it has none."""
     offered = read_cleaned_months(cleaned, months, {"pickup_datetime": "timestamp_ntz"})
-    return _folder_counts(offered, months).drop("rows_outside")
+    starts = F.lit([str(month) for month in months]).cast("array<date>")
+    return (
+        cleaned.spark.range(1, numPartitions=1)
+        .select(F.explode(starts).alias("start"))
+        .selectExpr("year(start) AS year", "month(start) AS month")
+        .join(_folder_counts(offered).drop("rows_outside"), ["year", "month"], "left")
+        .fillna(0)
+    )
 
 
 def load_months(
@@ -43,40 +53,26 @@ def load_months(
     ``append`` nothing is removed, and folders that were loaded before are added again.
     """
     offered = read_cleaned_months(cleaned, months, table.schema)
-    reports = []
-    for folder in _folder_counts(offered, months).collect():
+    reports = {month: LoadReport(month, 0, 0) for month in sorted(months)}
+    for folder in _folder_counts(offered).collect():
         month = Month(folder.year, folder.month)
         if folder.rows_outside:
             raise ValueError(
                 f"{cleaned / month.folder} holds {folder.rows_outside} pickups outside {month}"
             )
-        reports.append(LoadReport(month, folder.rows_loaded, folder.files_loaded))
+        reports[month] = LoadReport(month, folder.rows_loaded, folder.files_loaded)
     if append:
         table.append(offered)
     else:
         table.replace_months(offered, months)
-    reports.sort(key=lambda report: report.month)
-    for report in reports:
+    for report in reports.values():
         log.info("%s", report)
-    return reports
+    return list(reports.values())
 
 
-def _folder_counts(offered: DataFrame, months: Sequence[Month]) -> DataFrame:
-    files = offered.groupBy("year", "month", "source_file").agg(
-        F.count("*").alias("rows"), F.expr(f"count_if(NOT ({IN_FOLDER_MONTH})) AS outside")
-    )
-    starts = F.lit([str(month) for month in months]).cast("array<date>")
-    asked = (
-        offered.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(starts).alias("start"))
-        .selectExpr("year(start) AS year", "month(start) AS month", "0L AS rows", "0L AS outside")
-    )
-    return (
-        files.unionByName(asked, allowMissingColumns=True)
-        .groupBy("year", "month")
-        .agg(
-            F.sum("rows").alias("rows_loaded"),
-            F.count("source_file").alias("files_loaded"),
-            F.sum("outside").alias("rows_outside"),
-        )
+def _folder_counts(offered: DataFrame) -> DataFrame:
+    return offered.groupBy("year", "month").agg(
+        F.count("*").alias("rows_loaded"),
+        F.count_if("opens_file").alias("files_loaded"),
+        F.expr(f"count_if(NOT ({IN_FOLDER_MONTH}))").alias("rows_outside"),
     )

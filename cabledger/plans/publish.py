@@ -29,45 +29,43 @@ MART_CHECKS = {
 
 @dataclass(frozen=True)
 class CheckReport:
+    """The rows of the ``check_results`` table: one for each check."""
+
     results: tuple[Row, ...]
 
     @property
-    def failed(self) -> list[Row]:
-        return [result for result in self.results if not result.passed]
+    def problems(self) -> list[str]:
+        """A line for each check that failed."""
+        return [
+            f"{row.check_name} on {row.table_name}.{row.column_name} ({row.failures} rows)"
+            for row in self.results
+            if not row.passed
+        ]
 
     @property
     def passed(self) -> bool:
-        return not self.failed
+        return not self.problems
 
     def __str__(self) -> str:
         if self.passed:
             return f"run passed all {len(self.results)} checks"
-        details = "; ".join(
-            f"{row.check_name} on {row.table_name}.{row.column_name} ({row.failures} rows)"
-            for row in self.failed
-        )
-        return f"run failed {len(self.failed)} of {len(self.results)} checks: {details}"
+        details = "; ".join(self.problems)
+        return f"run failed {len(self.problems)} of {len(self.results)} checks: {details}"
 
 
 def build_facts(warehouse: Warehouse, months: Months | None = None) -> None:
     """Publish the staging view and rebuild the fact table, in full or only for ``months``."""
-    staging = warehouse.publish_staging()
-    if months is None:
-        rows = warehouse.facts.overwrite(fact_trips(staging))
-    else:
+    staged = warehouse.publish_staging()
+    if months is not None:
         # The view hides the partition columns, so some months are staged from the table itself.
         staged = stage_trips(warehouse.trips.read(months), warehouse.zones.read(), warehouse.rules)
-        rows = warehouse.facts.replace_months(fact_trips(staged), months)
+    rows = warehouse.facts.replace_months(fact_trips(staged), months)
     log.info("%s: %d rows written", FACTS_TABLE, rows)
 
 
 def build_summary(warehouse: Warehouse, months: Months | None = None) -> None:
     """Rebuild the monthly summary from the fact table, in full or only for ``months``."""
-    summary = monthly_summary(warehouse.facts.read(months))
-    if months is None:
-        rows = warehouse.summary.overwrite(summary)
-    else:
-        rows = warehouse.summary.replace_months(summary, months)
+    rows = warehouse.summary.replace_months(monthly_summary(warehouse.facts.read(months)), months)
     log.info("%s: %d rows written", SUMMARY_TABLE, rows)
 
 
@@ -82,12 +80,9 @@ def build_marts(warehouse: Warehouse, months: Months | None = None) -> None:
 
 
 def check_marts(warehouse: Warehouse) -> CheckReport:
-    """Run the ten checks on what is published, and store their results as ``check_results``.
-
-    A failed check fails the run but leaves every table in place, so that the rows can be examined.
-    """
+    """Run the ten checks on what is published, and store their results as ``check_results``."""
     published = {
-        STAGING_VIEW: warehouse.publish_staging(),
+        STAGING_VIEW: warehouse.staging(),
         FACTS_TABLE: warehouse.facts.read(),
         SUMMARY_TABLE: warehouse.summary.read(),
     }

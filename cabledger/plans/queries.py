@@ -1,30 +1,36 @@
 """The batch jobs as ready-made queries.
 
-Each runs its job on an archive, in a scratch warehouse, and returns what the job has stored.
+Each sets up a scratch warehouse from an archive, runs its job there, and returns what the job has
+stored. So any job can be tried on the whole history without touching a standing warehouse.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.months import Month
 from cabledger.operators.cleaning import clean_trips
-from cabledger.operators.marts import PICKUP, fact_trips, monthly_summary, stage_trips
+from cabledger.operators.marts import fact_trips, monthly_summary, stage_trips
 from cabledger.plans import stock
-from cabledger.plans.ingest import ingest_new_editions, run_month, unload_month
+from cabledger.plans.ingest import ingest_new_editions, sound_editions, unload_month
 from cabledger.plans.load import load_months
-from cabledger.plans.publish import build_marts, check_marts
+from cabledger.plans.publish import build_marts
 from cabledger.plans.rejects import merge_strays, quarantine_files
+from cabledger.plans.runs import rebuild, run_month
+from cabledger.plans.staleness import build_stale_months
 from cabledger.plans.transform import transform_files
 from cabledger.plans.zones import restate_zones, seed_zones
 from cabledger.schema import SUMMARY_KEYS, ddl
+from cabledger.session import together
 from cabledger.sources.archive import Archive, file_months
 from cabledger.sources.cleaned import write_cleaned_history
-from cabledger.sources.landing import land_files
+from cabledger.sources.files import Location
+from cabledger.sources.landing import LandedFile, land_files
 from cabledger.sources.scratch import scratch_folder
-from cabledger.sources.tables import PARTITIONS, in_partitions
+from cabledger.sources.tables import PARTITIONS, in_partitions, with_partitions
 from cabledger.sources.warehouse import Warehouse
 
 # Uses all five relations: how many loaded rows of each borough reach each later layer.
@@ -48,24 +54,50 @@ ROWS_PER_LAYER_SQL = """
 def scratch_warehouse(trips: DataFrame, zones: DataFrame | None = None) -> Warehouse:
     """A scratch warehouse whose trips table and zone lookup start with the given rows."""
     warehouse = Warehouse.scratch(trips.sparkSession)
-    warehouse.trips.append(trips)
+    steps = [lambda: warehouse.trips.append(trips)]
     if zones is not None:
-        warehouse.zones.overwrite(zones)
+        steps.append(lambda: warehouse.zones.overwrite(zones))
+    together(warehouse.spark, *steps)
     return warehouse
 
 
+def warehouse_and_landing(
+    trips: DataFrame, delivered: DataFrame, zones: DataFrame | None = None
+) -> tuple[Warehouse, Location]:
+    """A :func:`scratch_warehouse`, and a landing folder in which the ``delivered`` files wait."""
+    landing = scratch_folder(trips.sparkSession)
+    warehouse, _ = together(
+        trips.sparkSession,
+        partial(scratch_warehouse, trips, zones),
+        partial(land_files, delivered, landing),
+    )
+    return warehouse, landing
+
+
+def _transform_archived(delivered: DataFrame, cleaned: Location) -> list[Month]:
+    with scratch_folder(cleaned.spark) as landing:
+        reports = transform_files(landing, cleaned, land_files(delivered, landing))
+    return [report.month for report in reports]
+
+
 def _transformed(archive: Archive, table: str) -> DataFrame:
     cleaned = scratch_folder(archive.spark)
-    with scratch_folder(archive.spark) as landing:
-        transform_files(landing, cleaned, land_files(archive.table(table), landing))
+    _transform_archived(archive.table(table), cleaned)
     # Naming the layout lets an archive without files give an empty result.
     layout = dict(clean_trips(archive.landed(table)).drop("file_month").dtypes)
     return archive.spark.read.schema(ddl({**layout, **PARTITIONS})).parquet(str(cleaned))
 
 
-def _ingest_archived(warehouse: Warehouse, files: DataFrame) -> list[Month]:
-    with scratch_folder(warehouse.spark) as landing:
-        return ingest_new_editions(warehouse, landing, land_files(files, landing))
+def _ready_to_load(archive: Archive) -> tuple[Warehouse, list[Month]]:
+    """A warehouse as earlier runs left it, and the months whose cleaned folders wait in it."""
+    warehouse = Warehouse.scratch(archive.spark)
+    *_, months = together(
+        archive.spark,
+        lambda: write_cleaned_history(archive.clean().drop("file_month"), warehouse.cleaned),
+        lambda: warehouse.trips.append(archive.table("loaded_trips")),
+        lambda: file_months(archive.table("raw_trips")),
+    )
+    return warehouse, months
 
 
 def transform_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,29 +112,26 @@ def transform_drifted_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let each cleaned month replace that month of the trips table that earlier runs left."""
-    archive = Archive(spark, data_dir)
-    warehouse = scratch_warehouse(archive.table("loaded_trips"))
-    write_cleaned_history(archive.clean().drop("file_month"), warehouse.cleaned)
-    load_months(warehouse.trips, warehouse.cleaned, file_months(archive.landed()))
+    warehouse, months = _ready_to_load(Archive(spark, data_dir))
+    load_months(warehouse.trips, warehouse.cleaned, months)
     return warehouse.trips.read()
 
 
 def append_months(
     spark: SparkSession, data_dir: str, again: Sequence[str] = ("2024-01",)
 ) -> DataFrame:
-    """Append every cleaned month to the trips table, then some ``again``, deleting nothing."""
-    archive = Archive(spark, data_dir)
-    warehouse = scratch_warehouse(archive.table("loaded_trips"))
-    write_cleaned_history(archive.clean().drop("file_month"), warehouse.cleaned)
-    for months in (file_months(archive.landed()), [Month.parse(month) for month in again]):
-        load_months(warehouse.trips, warehouse.cleaned, months, append=True)
+    """Append every cleaned month to the trips table, then some a second time, deleting nothing."""
+    warehouse, months = _ready_to_load(Archive(spark, data_dir))
+    for appended in (months, [Month.parse(month) for month in again]):
+        load_months(warehouse.trips, warehouse.cleaned, appended, append=True)
     return stock.trips_stock(warehouse)
 
 
 def conform_drifted_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load files of a drifted layout into an empty trips table, matching columns by name."""
-    warehouse = Warehouse.scratch(spark)
-    _ingest_archived(warehouse, Archive(spark, data_dir).table("drifted_trips"))
+    """Load cleaned files of a drifted layout into an empty trips table, by column name."""
+    archive, warehouse = Archive(spark, data_dir), Warehouse.scratch(spark)
+    months = _transform_archived(archive.table("drifted_trips"), warehouse.cleaned)
+    load_months(warehouse.trips, warehouse.cleaned, months)
     return warehouse.trips.read()
 
 
@@ -135,27 +164,29 @@ def build_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the summary table: ten measures by month, vendor, payment type and borough."""
-    table = Warehouse.scratch(spark).summary
-    table.overwrite(monthly_summary(Archive(spark, data_dir).trips(PICKUP)))
+    archive, table = Archive(spark, data_dir), Warehouse.scratch(spark).summary
+    table.overwrite(monthly_summary(archive.trips(), archive.zones()))
     return table.read().orderBy(*map(F.asc_nulls_last, SUMMARY_KEYS))
 
 
 def rebuild_and_check_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the marts from the trips table as earlier runs left it, and run the ten checks."""
     archive = Archive(spark, data_dir)
-    warehouse = scratch_warehouse(archive.table("loaded_trips"), archive.zones())
-    build_marts(warehouse)
-    check_marts(warehouse)
+    warehouse = scratch_warehouse(archive.table("loaded_trips"))
+    rebuild(warehouse, archive.zones())
     return warehouse.check_results.read()
 
 
 def refresh_month(spark: SparkSession, data_dir: str, day: str = "2024-06-01") -> DataFrame:
     """Do the whole monthly run for one date, and return the rebuilt summary's counts."""
     archive, run_date = Archive(spark, data_dir), date.fromisoformat(day)
-    warehouse = scratch_warehouse(archive.table("loaded_trips"), archive.zones())
     with scratch_folder(spark) as landing:
-        archive.unpack_month(Month.of(run_date), landing)
-        run_month(warehouse, landing, run_date)
+        warehouse, _ = together(
+            spark,
+            partial(scratch_warehouse, archive.table("loaded_trips")),
+            partial(archive.unpack_month, Month.of(run_date), landing),
+        )
+        run_month(warehouse, landing, run_date, archive.zones())
     return warehouse.summary.read().select(*SUMMARY_KEYS, "trip_count", "total_revenue")
 
 
@@ -185,35 +216,60 @@ def merge_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let each reissued month's newest edition replace that month of the trips table."""
     archive = Archive(spark, data_dir)
-    warehouse = scratch_warehouse(archive.clean())
-    _ingest_archived(warehouse, archive.table("reissued_trips"))
+    warehouse, landing = warehouse_and_landing(archive.clean(), archive.table("reissued_trips"))
+    ingest_new_editions(warehouse, landing)
     return warehouse.trips.read()
 
 
+def apply_sound_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply only the reissues that pass screening, so that a bad file cannot wipe out a month."""
+    archive = Archive(spark, data_dir)
+    warehouse, landing = warehouse_and_landing(archive.clean(), archive.table("reissued_trips"))
+    warehouse.ledger.record(map(LandedFile, file_months(archive.landed())), finished=True)
+    ingest_new_editions(warehouse, landing, sound_editions(archive.editions(), warehouse.rules))
+    return stock.editions_stock(warehouse)
+
+
 def refresh_changed_summary_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """After reissued files, rebuild only their months of the fact and summary tables."""
     archive = Archive(spark, data_dir)
-    warehouse = scratch_warehouse(archive.clean(), archive.zones())
+    reissued = archive.table("reissued_trips")
+    warehouse, landing = warehouse_and_landing(archive.clean(), reissued, archive.zones())
     build_marts(warehouse)
-    changed = _ingest_archived(warehouse, archive.table("reissued_trips"))
+    changed = ingest_new_editions(warehouse, landing)
     build_marts(warehouse, changed)
     return warehouse.summary.read_partitions().select(
         *SUMMARY_KEYS, "trip_count", "total_revenue", in_partitions(changed).alias("rebuilt")
     )
 
 
+def rebuild_stale_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a load that skipped the build, find the stale months by checksum and rebuild those."""
+    archive = Archive(spark, data_dir)
+    warehouse = scratch_warehouse(archive.table("loaded_trips"), archive.zones())
+    build_marts(warehouse)
+    warehouse.trips.replace_months(archive.clean(), file_months(archive.landed()))
+    rebuilt = in_partitions(build_stale_months(warehouse))
+    months = with_partitions(stock.marts_stock(warehouse), "trip_month")
+    return months.withColumn("rebuilt", rebuilt).drop(*PARTITIONS)
+
+
 def restate_for_zone_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the marts with the lookup's next edition and show how borough figures move."""
     archive = Archive(spark, data_dir)
-    warehouse = scratch_warehouse(archive.clean(), archive.zones())
-    return restate_zones(warehouse, archive.unpack_zone_csv(warehouse.root))
+    warehouse, csv = together(
+        spark,
+        partial(scratch_warehouse, archive.clean(), archive.zones()),
+        partial(archive.unpack_zone_csv, scratch_folder(spark)),
+    )
+    return restate_zones(warehouse, csv)
 
 
 def evolve_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the district fee to the trips table, load the drifted files and report all months."""
     archive = Archive(spark, data_dir)
-    warehouse = scratch_warehouse(archive.clean())
+    warehouse, landing = warehouse_and_landing(archive.clean(), archive.table("drifted_trips"))
     warehouse.trips.add_column("district_fee", "double")
-    _ingest_archived(warehouse, archive.table("drifted_trips"))
+    ingest_new_editions(warehouse, landing)
     totals = {"congestion_total": "congestion_surcharge", "district_total": "district_fee"}
     return stock.charges_stock(warehouse, totals)

@@ -6,39 +6,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.functions.money import money_sum, money_sum_or_zero, round_2, without_nan
-from cabledger.sources.tables import PARTITIONS, MonthlyTable, partition_start
+from cabledger.sources.tables import PARTITIONS, Months, partition_start
 from cabledger.sources.warehouse import Warehouse
 
 
-def _per_month(table: MonthlyTable, rows_name: str, *figures: Column) -> DataFrame:
+def _per_month(partitioned: DataFrame, rows_name: str, *figures: Column) -> DataFrame:
     return (
-        table.read_partitions()
-        .groupBy(*PARTITIONS)
+        partitioned.groupBy(*PARTITIONS)
         .agg(partition_start().alias("trip_month"), F.count("*").alias(rows_name), *figures)
         .drop(*PARTITIONS)
     )
 
 
-def trips_stock(warehouse: Warehouse) -> DataFrame:
+def trips_stock(warehouse: Warehouse, months: Months | None = None) -> DataFrame:
     """Rows and revenue of each month of the trips table."""
     revenue = money_sum_or_zero("total_amount").alias("total_revenue")
-    return _per_month(warehouse.trips, "table_rows", revenue)
+    return _per_month(warehouse.trips.read_partitions(months), "table_rows", revenue)
 
 
 def charges_stock(warehouse: Warehouse, totals: Mapping[str, str]) -> DataFrame:
     """Rows, passengers and the named totals of some charges. A charge not levied is null, not 0."""
     return _per_month(
-        warehouse.trips,
+        warehouse.trips.read_partitions(),
         "table_rows",
         F.sum("passenger_count").alias("total_passengers"),
         *(money_sum(without_nan(charge)).alias(name) for name, charge in totals.items()),
     )
 
 
-def marts_stock(warehouse: Warehouse) -> DataFrame:
+def marts_stock(warehouse: Warehouse, months: Months | None = None) -> DataFrame:
     """Each month's rows in the trips table, next to its facts and their revenue."""
-    trips = _per_month(warehouse.trips, "table_rows")
-    facts = _per_month(warehouse.facts, "fact_rows", money_sum("total_amount").alias("revenue"))
+    revenue = money_sum("total_amount").alias("revenue")
+    trips = _per_month(warehouse.trips.read_partitions(months), "table_rows")
+    facts = _per_month(warehouse.facts.read_partitions(months), "fact_rows", revenue)
     return (
         trips.unionByName(facts, allowMissingColumns=True)
         .groupBy("trip_month")
@@ -50,11 +50,14 @@ def marts_stock(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def editions_stock(warehouse: Warehouse) -> DataFrame:
+def editions_stock(warehouse: Warehouse, months: Months | None = None) -> DataFrame:
     """Each loaded month's current edition with its rows and revenue; zeros if it brought none."""
+    editions = warehouse.ledger.editions()
+    if months is not None:
+        editions = editions.where(F.col("file_month").isin([str(month) for month in months]))
     return (
-        warehouse.ledger.editions()
-        .join(trips_stock(warehouse), F.expr("trip_month = to_timestamp_ntz(file_month)"), "left")
+        editions.withColumn("trip_month", F.to_timestamp_ntz("file_month"))
+        .join(trips_stock(warehouse, months), "trip_month", "left")
         .fillna(0, ["table_rows", "total_revenue"])
         .select("file_month", "revision", "table_rows", "total_revenue")
     )

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TransformReport:
+    """How many of a file's rows cleaning kept."""
+
     month: Month
     rows_read: int
     rows_kept: int
@@ -34,27 +37,43 @@ class TransformReport:
         )
 
 
+class Cleaning:
+    """A file's clean ``rows``. They are counted while they are written, at no further scan."""
+
+    def __init__(self, landing: Location, file: LandedFile, rules: Rules):
+        self._month = file.month
+        self._read, self._kept = Observation(), Observation()
+        row_count = F.count("*").alias("rows")
+        landed = read_landed_file(landing, file).observe(self._read, row_count)
+        self.rows = clean_trips(landed, file.month, rules).observe(self._kept, row_count)
+
+    def report(self) -> TransformReport:
+        """Log and return the counts. Call this only after the rows have been written."""
+        report = TransformReport(self._month, self._read.get["rows"], self._kept.get["rows"])
+        log.info("%s", report)
+        return report
+
+
 def transform_file(
     landing: Location, cleaned: Location, file: LandedFile, rules: Rules = DEFAULT_RULES
 ) -> TransformReport:
-    """Clean one file into its month's folder: one scan, no shuffle, counted while it is written."""
-    read, kept = Observation(), Observation()
-    row_count = F.count("*").alias("rows")
-    landed = read_landed_file(landing, file).observe(read, row_count)
-    clean = clean_trips(landed, file.month, rules).observe(kept, row_count)
-    write_cleaned_month(clean, cleaned, file.month)
-    report = TransformReport(file.month, read.get["rows"], kept.get["rows"])
-    log.info("%s", report)
-    return report
+    """Clean one file into its month's folder, in one scan and without a shuffle."""
+    cleaning = Cleaning(landing, file, rules)
+    write_cleaned_month(cleaning.rows, cleaned, file.month)
+    return cleaning.report()
 
 
 def transform_files(
     landing: Location, cleaned: Location, files: Iterable[LandedFile], rules: Rules = DEFAULT_RULES
 ) -> list[TransformReport]:
     """Clean the files of several months at once, each with the schema that it carries."""
+    transform = partial(transform_file, landing, cleaned, rules=rules)
+    return side_by_side(landing.spark, transform, one_per_month(files))
+
+
+def one_per_month(files: Iterable[LandedFile]) -> list[LandedFile]:
+    """The files as a list, refused if two of them would be written to the same month."""
     files = list(files)
     if len({file.month for file in files}) < len(files):
-        raise ValueError("two editions of one month would be written to the same folder")
-    return side_by_side(
-        landing.spark, lambda file: transform_file(landing, cleaned, file, rules), files
-    )
+        raise ValueError("two editions of one month cannot be written together")
+    return files

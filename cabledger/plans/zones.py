@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cabledger.functions.clock import month_start
 from cabledger.functions.money import money_sum, money_sum_or_zero
 from cabledger.operators.cleaning import plausible_trips
-from cabledger.operators.marts import PICKUP, with_zones
+from cabledger.operators.labelling import PICKUP, join_zones
 from cabledger.operators.saved import save
 from cabledger.plans.publish import build_marts
 from cabledger.sources.files import Location
@@ -63,7 +63,7 @@ def restate_zones(warehouse: Warehouse, csv: Location) -> DataFrame:
         .agg(F.count("*").alias("trips"), money_sum("total_amount").alias("revenue"))
     )
     before, after = (
-        with_zones(pickups.rows, zones, [PICKUP]).withColumnsRenamed(
+        join_zones(pickups.rows, zones, [PICKUP]).withColumnsRenamed(
             {"trips": f"trips_{side}", "revenue": f"revenue_{side}"}
         )
         for side, zones in (("before", old_zones), ("after", warehouse.zones.read()))

@@ -1,18 +1,13 @@
-"""Signs of trouble in rows that pass every rule: drift, silences, overcharges and odd days."""
+"""Signs of trouble in rows that pass every rule: drift, overcharges and odd days."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabledger.functions.clock import (
-    SECONDS_PER_DAY,
-    calendar_date,
-    epoch_seconds,
-    from_epoch_seconds,
-    month_number,
-)
+from cabledger.functions.clock import calendar_date, month_number
 from cabledger.functions.measures import has_route
 from cabledger.functions.money import whole_cents
 from cabledger.operators.grid import fill_steps, with_calendar
+from cabledger.operators.labelling import totals_by
 from cabledger.operators.order_statistics import values_at_ranks
 from cabledger.operators.saved import save
 from cabledger.schema import ROUTE
@@ -67,47 +62,11 @@ def distribution_drift(trips: DataFrame) -> DataFrame:
     )
 
 
-def reporting_gaps(clean: DataFrame, top: int = 10) -> DataFrame:
-    """Each vendor's longest stretches without a pickup, in whole seconds.
+def fare_outliers(trips: DataFrame, min_route_trips: int = 10, fence: int = 3) -> DataFrame:
+    """The trips whose fare is far above the usual one on their route.
 
-    A vendor may hold most of all trips, so its days are searched in parallel. Each day passes on
-    only its own longest gaps, and its first and last pickup for the gaps between days.
+    That is more than ``fence`` interquartile ranges above the route's upper quartile.
     """
-    day = Window.partitionBy("vendor_id", "day")
-    longest_first = (F.desc("gap_seconds"), "until")
-    candidates = (
-        clean.where("vendor_id IS NOT NULL")
-        .select("vendor_id", epoch_seconds("pickup_datetime").alias("until"))
-        .distinct()
-        .withColumn("day", F.floor(F.col("until") / SECONDS_PER_DAY))
-        .withColumns(
-            {
-                "gap_seconds": F.col("until") - F.lag("until").over(day.orderBy("until")),
-                "ends_day": F.lead("until").over(day.orderBy("until")).isNull(),
-            }
-        )
-        .withColumn("place", F.row_number().over(day.orderBy(*longest_first)))
-        .where(f"place <= {top} OR gap_seconds IS NULL OR ends_day")
-    )
-    vendor = Window.partitionBy("vendor_id")
-    overnight = F.col("until") - F.lag("until").over(vendor.orderBy("until"))
-    return (
-        candidates.withColumn("gap_seconds", F.coalesce("gap_seconds", overnight))
-        .where("gap_seconds IS NOT NULL")
-        .withColumn("gap_rank", F.row_number().over(vendor.orderBy(*longest_first)))
-        .where(F.col("gap_rank") <= top)
-        .select(
-            "vendor_id",
-            "gap_rank",
-            from_epoch_seconds(F.expr("until - gap_seconds")).alias("gap_start"),
-            from_epoch_seconds("until").alias("gap_end"),
-            "gap_seconds",
-        )
-    )
-
-
-def fare_outliers(trips: DataFrame, min_route_trips: int = 10, fence: int = 3) -> DataFrame:
-    """Trips whose fare lies over ``fence`` interquartile ranges above their route's upper quartile."""
     fares = trips.where(has_route()).select(
         *ROUTE,
         "pickup_datetime",
@@ -126,14 +85,15 @@ def fare_outliers(trips: DataFrame, min_route_trips: int = 10, fence: int = 3) -
     )
 
 
-def demand_anomalies(trips: DataFrame) -> DataFrame:
+def demand_anomalies(trips: DataFrame, zones: DataFrame | None = None) -> DataFrame:
     """Days on which a borough's pickups leave the median of that weekday in the four weeks before.
 
     The difference must exceed both half that baseline and three times its counting noise, so that
     neither large boroughs nor tiny ones raise constant alarms.
     """
-    days = trips.groupBy("pu_borough", calendar_date("pickup_datetime").alias("pickup_date"))
-    days, calendar = with_calendar(days.agg(F.count("*").alias("trips")), "pickup_date")
+    dated = trips.withColumn("pickup_date", calendar_date("pickup_datetime"))
+    days = totals_by(dated, zones, ["pu_borough", "pickup_date"], trips=F.count("*"))
+    days, calendar = with_calendar(days, "pickup_date")
     history = Window.partitionBy("pu_borough").orderBy("pickup_date")
     weeks = [F.lag("trips", days_back).over(history) for days_back in (7, 14, 21, 28)]
     return (

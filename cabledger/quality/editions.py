@@ -1,6 +1,9 @@
 """What the publisher has changed: rows between editions of a month, and the layout of files."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import calendar_date, named_month
@@ -12,9 +15,9 @@ from cabledger.schema import FILE_LAYOUT, SAME_TRIP, TRIP_VALUES, quoted
 
 def screen_editions(
     editions: DataFrame,
+    rules: Rules = DEFAULT_RULES,
     min_clean_share: float = 0.5,
     min_size_ratio: float = 0.9,
-    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Each delivered file with a ``warning`` if it should be looked at before it is loaded.
 
@@ -65,8 +68,8 @@ def edition_changes(first: DataFrame, reissued: DataFrame) -> DataFrame:
     )
 
 
-def amendments(changes: DataFrame) -> DataFrame:
-    """Sum :func:`edition_changes` up by what happened to each trip, and what it does to revenue.
+def amendments(first: DataFrame, reissued: DataFrame) -> DataFrame:
+    """How many trips each month's newest edition changes, in what way, and by how much revenue.
 
     A trip that both loses and gains a row was ``amended``, in the columns in which those rows
     differ. Any other was ``withdrawn`` or ``added``, if only in one of its copies.
@@ -78,7 +81,8 @@ def amendments(changes: DataFrame) -> DataFrame:
     )
     change = "IF(max(gained) < 0, 'withdrawn', IF(min(gained) > 0, 'added', 'amended'))"
     return (
-        changes.withColumn("gained", F.expr("copies_after - copies_before"))
+        edition_changes(first, reissued)
+        .withColumn("gained", F.expr("copies_after - copies_before"))
         .groupBy("file_month", *SAME_TRIP)
         .agg(
             F.expr(change).alias("change"),
@@ -96,35 +100,45 @@ def amendments(changes: DataFrame) -> DataFrame:
     )
 
 
-def layout_drift(delivered: DataFrame) -> DataFrame:
+def layout_drift(delivered: Sequence[DataFrame]) -> DataFrame:
     """How each file departs from the known layout, and how many values a load would lose by it.
 
-    ``delivered`` has a ``file_month`` and otherwise the publisher's own names. A column is
-    ``missing``, ``unknown`` (all its values are lost), ``retyped`` (those that do not convert are
-    lost) or only ``respelled`` in another case. Columns that are as expected give no row.
+    A column is ``missing``, ``unknown`` (all its values are lost), ``retyped`` (those that do not
+    convert are lost) or only ``respelled`` in another case. Columns that are as expected give no
+    row. Each of the ``delivered`` has a ``file_month`` and otherwise the publisher's own names.
     """
-    found = {name.lower(): (name, kind) for name, kind in delivered.drop("file_month").dtypes}
-    findings = []
+    reports = (
+        rows.groupBy("file_month")
+        .agg(F.array(*_layout_findings(rows.drop("file_month").dtypes)).alias("findings"))
+        .select("file_month", F.inline("findings"))
+        for rows in delivered
+    )
+    return reduce(DataFrame.union, reports).where("drift <> 'none'")
 
-    def note(name: str, drift: str, expected: str | None, kind: str | None, lost: str) -> None:
-        fields = dict(column_name=name, drift=drift, expected_type=expected, found_type=kind)
-        described = (F.lit(text).cast("string").alias(field) for field, text in fields.items())
-        findings.append(F.struct(*described, F.expr(lost).alias("values_lost")))
 
-    for column in FILE_LAYOUT:
-        name, kind = found.pop(column.landed_name.lower(), (column.landed_name, None))
+def _layout_findings(columns: Sequence[tuple[str, str]]) -> list[Column]:
+    found = {name.lower(): (name, kind) for name, kind in columns}
+    findings = []
+    for known in FILE_LAYOUT:
+        name, kind = found.pop(known.landed_name.lower(), (known.landed_name, None))
         if kind is None:
-            note(name, "missing", column.type, None, "0L")
-        elif kind != column.type:
-            lost = f"count({quoted(name)}) - count({conversion_sql(name, kind, column.type)})"
-            note(name, "retyped", column.type, kind, lost)
+            drift, lost = "missing", "0L"
+        elif kind != known.type:
+            converted = conversion_sql(name, kind, known.type)
+            drift, lost = "retyped", f"count({quoted(name)}) - count({converted})"
         else:
-            note(name, "none" if name == column.landed_name else "respelled", kind, kind, "0L")
+            drift, lost = "none" if name == known.landed_name else "respelled", "0L"
+        findings.append(_finding(name, drift, known.type, kind, lost))
     for name, kind in found.values():
-        note(name, "unknown", None, kind, f"count({quoted(name)})")
-    return (
-        delivered.groupBy("file_month")
-        .agg(F.array(*findings).alias("findings"))
-        .select("file_month", F.inline("findings"))
-        .where("drift <> 'none'")
+        findings.append(_finding(name, "unknown", None, kind, f"count({quoted(name)})"))
+    return findings
+
+
+def _finding(name: str, drift: str, expected: str | None, found: str | None, lost: str) -> Column:
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.lit(drift).alias("drift"),
+        F.lit(expected).cast("string").alias("expected_type"),
+        F.lit(found).cast("string").alias("found_type"),
+        F.expr(lost).alias("values_lost"),
     )

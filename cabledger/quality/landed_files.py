@@ -4,6 +4,7 @@ All take every delivered row, under the names once loaded and with its ``file_mo
 column names as the publisher does, since that is whom they are reported to.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -21,11 +22,17 @@ from cabledger.schema import CHARGES, FILE_LAYOUT, LANDED_NAMES, REQUIRED_COLUMN
 PROFILED_MEASURES = ("passenger_count", "trip_distance", *CHARGES, "total_amount")
 
 
-def cleaning_counts(landed: DataFrame, *keys: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Rows read, kept and removed by file and by any further ``keys``. Also works on a stream."""
+def cleaning_counts(landed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rows of each file that cleaning reads, keeps and removes."""
+    return cleaning_counts_by(landed, ["file_month"], rules)
+
+
+def cleaning_counts_by(landed: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
+    """Rows read, kept and removed by any ``keys``. Also works on a stream."""
+    is_clean = all_met(rules.cleaning())
     return (
-        landed.groupBy("file_month", *keys)
-        .agg(F.count("*").alias("rows_read"), F.count_if(all_met(rules.cleaning())).alias("rows_kept"))
+        landed.groupBy(*keys)
+        .agg(F.count("*").alias("rows_read"), F.count_if(is_clean).alias("rows_kept"))
         .withColumn("rows_removed", F.expr("rows_read - rows_kept"))
     )
 
@@ -145,8 +152,9 @@ def out_of_month_rows(landed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 def profile_measures(landed: DataFrame) -> DataFrame:
     """Count, exact distinct count, range, mean and spread of each measure's finite values."""
     names = F.lit([LANDED_NAMES[name] for name in PROFILED_MEASURES])
+    measures = F.posexplode(F.array(*PROFILED_MEASURES)).alias("slot", "value")
     return (
-        landed.select("file_month", F.posexplode(F.array(*PROFILED_MEASURES)).alias("slot", "value"))
+        landed.select("file_month", measures)
         .withColumn("value", F.when(F.abs("value") < float("inf"), F.col("value") + 0.0))
         .groupBy("file_month", "slot")
         .agg(

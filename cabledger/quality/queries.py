@@ -2,8 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabledger.operators.marts import PICKUP
-from cabledger.quality import accounts, anomalies, editions, landed_files, lookup
+from cabledger.operators.labelling import BOTH_ENDS
+from cabledger.quality import (
+    accounts,
+    anomalies,
+    editions,
+    landed_files,
+    lookup,
+    outages,
+    surcharges,
+)
 from cabledger.sources.archive import Archive
 
 
@@ -77,14 +85,13 @@ def diff_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reissue_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the trips that each reissue withdraws, adds or amends, by the columns it amends."""
-    return editions.amendments(diff_reissued_files(spark, data_dir))
+    archive = Archive(spark, data_dir)
+    return editions.amendments(archive.landed(), archive.landed("reissued_trips"))
 
 
 def screen_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn of files that are misnamed, incomplete or shrunken, before they replace a month."""
-    archive = Archive(spark, data_dir)
-    first, reissued = archive.landed(), archive.landed("reissued_trips")
-    return editions.screen_editions(first.unionByName(reissued, allowMissingColumns=True))
+    return editions.screen_editions(Archive(spark, data_dir).editions())
 
 
 def zone_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +102,7 @@ def zone_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layout_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns by which files depart from the known layout, and the values at stake."""
-    return editions.layout_drift(Archive(spark, data_dir).table("drifted_trips"))
+    return editions.layout_drift([Archive(spark, data_dir).table("drifted_trips")])
 
 
 def monthly_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +112,17 @@ def monthly_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each vendor's ten longest silences, as signs of outages in its feed."""
-    return anomalies.reporting_gaps(Archive(spark, data_dir).clean())
+    return outages.reporting_gaps(Archive(spark, data_dir).clean())
+
+
+def vendor_outage_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the trips and revenue that are missing on the days when a vendor's feed failed."""
+    return outages.outage_losses(Archive(spark, data_dir).clean())
+
+
+def surcharge_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the vendors whose meters add more or less of a flat charge than is usual."""
+    return surcharges.surcharge_deviations(Archive(spark, data_dir).trips(*BOTH_ENDS))
 
 
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,4 +132,5 @@ def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days on which a borough's demand spikes or drops."""
-    return anomalies.demand_anomalies(Archive(spark, data_dir).trips(PICKUP))
+    archive = Archive(spark, data_dir)
+    return anomalies.demand_anomalies(archive.trips(), archive.zones())

@@ -1,6 +1,8 @@
 """Reports on revenue, demand, traffic and the fleet.
 
-Each takes plausible trips with the columns of the staging view or the fact table, and begins with
-an aggregation that combines on the map side. What is shuffled and sorted afterwards is keyed by
-zones and by the calendar, so a hot zone or a mass of equal rows does not make a hot task.
+Each takes plausible ``trips``: rows of the staging view or the fact table or, together with the
+``zones`` lookup, rows that have no zone names yet.
+
+Each begins with an aggregation that combines on the map side. What is shuffled and sorted after it
+is keyed by zones and the calendar, so a hot zone or a mass of equal rows does not make a hot task.
 """

@@ -14,19 +14,22 @@ from cabledger.functions.clock import (
 from cabledger.functions.measures import has_route
 from cabledger.functions.money import money_sum
 from cabledger.operators.grid import fill_steps, with_calendar
-from cabledger.operators.marts import DROPOFF, with_zones
+from cabledger.operators.labelling import DROPOFF, join_zones, partial_totals, totals_by
 from cabledger.schema import ROUTE
 
 
-def weekly_demand_profile(trips: DataFrame) -> DataFrame:
+def weekly_demand_profile(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """All 168 hours of each borough's week, averaged over the days that the trips span."""
     day = calendar_date("pickup_datetime")
-    hours = trips.groupBy("pu_borough", hour_of_week("pickup_datetime").alias("hour_of_week")).agg(
-        F.count("*").alias("trips"),
-        F.sum("passenger_count").alias("passengers"),
-        money_sum("fare_amount").alias("fares"),
-        F.min(day).alias("first_day"),
-        F.max(day).alias("last_day"),
+    hours = partial_totals(
+        trips.withColumn("hour_of_week", hour_of_week("pickup_datetime")),
+        zones,
+        ["pu_borough", "hour_of_week"],
+        trips=F.count("*"),
+        passengers=F.sum("passenger_count"),
+        fares=money_sum("fare_amount"),
+        first_day=F.min(day),
+        last_day=F.max(day),
     )
     hours, days = with_calendar(hours, "first_day", "last_day")
     weekday = F.expr("CAST(hour_of_week DIV 24 AS INT)")
@@ -58,7 +61,7 @@ def top_destinations(trips: DataFrame, zones: DataFrame, top: int = 3) -> DataFr
         )
         .where(F.col("destination_rank") <= top)
     )
-    return with_zones(favourites, zones, [DROPOFF]).select(
+    return join_zones(favourites, zones, [DROPOFF]).select(
         "trip_month",
         "pu_location_id",
         "destination_rank",
@@ -69,12 +72,15 @@ def top_destinations(trips: DataFrame, zones: DataFrame, top: int = 3) -> DataFr
     )
 
 
-def borough_flow_matrix(trips: DataFrame) -> DataFrame:
+def borough_flow_matrix(trips: DataFrame, zones: DataFrame | None = None) -> DataFrame:
     """Monthly flows between boroughs, each with the size of the flow in the other direction."""
-    flows = trips.groupBy("trip_month", "pu_borough", "do_borough").agg(
-        F.count("*").alias("trips"),
-        F.sum("passenger_count").alias("passengers"),
-        money_sum("total_amount").alias("revenue"),
+    flows = totals_by(
+        trips,
+        zones,
+        ["trip_month", "pu_borough", "do_borough"],
+        trips=F.count("*"),
+        passengers=F.sum("passenger_count"),
+        revenue=money_sum("total_amount"),
     )
     origin = Window.partitionBy("trip_month", "pu_borough")
     pair = Window.partitionBy("trip_month", F.sort_array(F.array("pu_borough", "do_borough")))
@@ -107,7 +113,10 @@ def zone_hourly_net_flow(trips: DataFrame) -> DataFrame:
         trips.select(F.inline(ends))
         .where("location_id IS NOT NULL")
         .groupBy("location_id", "hour")
-        .agg(F.expr("count_if(NOT is_dropoff) AS pickups"), F.expr("count_if(is_dropoff) AS dropoffs"))
+        .agg(
+            F.count_if(~F.col("is_dropoff")).alias("pickups"),
+            F.count_if("is_dropoff").alias("dropoffs"),
+        )
         .withColumn("net_flow", F.expr("dropoffs - pickups"))
         .select(
             "location_id",

@@ -4,7 +4,7 @@ Each question is about trips that are close in time. None is answered by pairing
 counted per instant, and then swept in order within short blocks of time, all blocks in parallel.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import (
@@ -16,42 +16,67 @@ from cabledger.functions.clock import (
     time_slot,
 )
 from cabledger.functions.measures import has_route
+from cabledger.operators.saved import save
 from cabledger.schema import ROUTE
 
 # Divides a day, so that no block holds instants of two dates.
-SWEEP_BLOCK_SECONDS = 60
+SWEEP_BLOCK_SECONDS = 120
 
 
 def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     """Each date's most trips under way at once, and the first instant with that many.
 
+    A first scan only counts starts and ends per block of time, which rules out most of each day.
+    The second scan shuffles and sweeps just the instants of the blocks that can hold the peak.
+    """
+    changes = _level_changes(trips)
+    contenders = save(_blocks_that_can_peak(changes))
+    in_block = _so_far(Window.partitionBy("block").orderBy("instant"))
+    highest_and_earliest = F.struct(-F.col("level"), "instant")
+    return (
+        changes.join(contenders.as_lookup(), "block")
+        .groupBy("block", "opening_level", "instant")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("level", F.col("opening_level") + F.sum("change").over(in_block))
+        .where("change > 0")
+        .groupBy(calendar_date("instant").alias("service_date"))
+        .agg(
+            F.max("level").alias("peak_trips"),
+            F.min_by("instant", highest_and_earliest).alias("peak_at"),
+        )
+    )
+
+
+def _level_changes(trips: DataFrame) -> DataFrame:
+    """The ``change`` that each trip makes to the number under way, at each ``instant``.
+
     A trip is under way up to, but not at, its drop-off. One that crosses midnight starts again
     there, so that each date stands alone; plausible trips are too short to cross two.
     """
-    changes = (
-        trips.selectExpr(
-            """stack(3,
-                pickup_datetime, 1,
-                dropoff_datetime, -1,
-                CASE WHEN CAST(dropoff_datetime AS DATE) > CAST(pickup_datetime AS DATE)
-                     THEN CAST(CAST(dropoff_datetime AS DATE) AS TIMESTAMP_NTZ) END, 1
-            ) AS (instant, change)"""
+    start_date, end_date = calendar_date("pickup_datetime"), calendar_date("dropoff_datetime")
+    return (
+        trips.withColumn("midnight", F.when(end_date > start_date, end_date.cast("timestamp_ntz")))
+        .selectExpr(
+            "stack(3, pickup_datetime, 1, midnight, 1, dropoff_datetime, -1) AS (instant, change)"
         )
         .where("instant IS NOT NULL")
-        .groupBy("instant")
-        .agg(F.sum("change").alias("change"))
         .withColumn("block", time_slot("instant", SWEEP_BLOCK_SECONDS))
     )
-    in_block = Window.partitionBy("block").orderBy("instant")
-    blocks = _highest(
-        changes.withColumn("level", F.sum("change").over(_so_far(in_block))),
-        "block",
-        F.sum("change").alias("change"),
-    ).withColumn("service_date", calendar_date("instant"))
-    in_day = Window.partitionBy("service_date").orderBy("block")
-    opening = F.sum("change").over(_so_far(in_day)) - F.col("change")
-    peaks = _highest(blocks.withColumn("level", F.col("level") + opening), "service_date")
-    return peaks.where("level > 0").toDF("service_date", "peak_trips", "peak_at")
+
+
+def _blocks_that_can_peak(changes: DataFrame) -> DataFrame:
+    """The blocks whose starts could lift their ``opening_level`` to the day's highest closing."""
+    day = Window.partitionBy("day")
+    return (
+        changes.groupBy("block")
+        .agg(F.sum("change").alias("change"), F.expr("count_if(change > 0)").alias("starts"))
+        .withColumn("day", F.floor(F.col("block") * SWEEP_BLOCK_SECONDS / SECONDS_PER_DAY))
+        .withColumn("closing_level", F.sum("change").over(_so_far(day.orderBy("block"))))
+        .withColumn("highest_closing", F.max("closing_level").over(day))
+        .withColumn("opening_level", F.col("closing_level") - F.col("change"))
+        .where("starts > 0 AND opening_level + starts >= highest_closing")
+        .select("block", "opening_level")
+    )
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -62,19 +87,6 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _highest(levels: DataFrame, key: str, *totals: Column) -> DataFrame:
-    """Each key's highest ``level``, and the earliest ``instant`` at which it is reached."""
-    return (
-        levels.withColumn("top", F.max("level").over(Window.partitionBy(key)))
-        .groupBy(key)
-        .agg(
-            F.max("top").alias("level"),
-            F.expr("min(IF(level = top, instant, NULL))").alias("instant"),
-            *totals,
-        )
-    )
-
-
 def wait_to_next_pickup(trips: DataFrame, max_wait_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
     """By id and hour of day, how soon after a drop-off the next pickup comes in the same zone.
 
@@ -82,16 +94,18 @@ def wait_to_next_pickup(trips: DataFrame, max_wait_seconds: int = SECONDS_PER_HO
     of the next day's first ``max_wait_seconds`` through copies.
     """
     seconds = (
-        trips.withColumns(
-            {"pickup": epoch_seconds("pickup_datetime"), "dropoff": epoch_seconds("dropoff_datetime")}
-        )
+        trips.withColumn("pickup", epoch_seconds("pickup_datetime"))
+        .withColumn("dropoff", epoch_seconds("dropoff_datetime"))
         .selectExpr(
             "stack(2, pu_location_id, pickup, true, do_location_id, dropoff, false)"
             " AS (location_id, second, is_pickup)"
         )
         .where("location_id IS NOT NULL")
         .groupBy("location_id", "second")
-        .agg(F.expr("bool_or(is_pickup) AS has_pickup"), F.expr("count_if(NOT is_pickup) AS dropoffs"))
+        .agg(
+            F.bool_or("is_pickup").alias("has_pickup"),
+            F.count_if(~F.col("is_pickup")).alias("dropoffs"),
+        )
     )
     own_day = f"floor(second / {SECONDS_PER_DAY})"
     first_day = f"floor((second - IF(has_pickup, {max_wait_seconds}, 0)) / {SECONDS_PER_DAY})"

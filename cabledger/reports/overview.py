@@ -2,31 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.functions.clock import month_start
-from cabledger.functions.money import money_mean, money_sum, round_2
+from cabledger.functions.clock import first_of_month
+from cabledger.functions.money import money_sum, round_2, rounded
+from cabledger.operators.labelling import Mean, totals_by
 
 
 def trips_per_month(trips_table: DataFrame) -> DataFrame:
-    """Counts the table's rows, including those that staging finds implausible."""
+    """The trips table's rows per pickup month, including those that staging finds implausible."""
     return (
-        trips_table.groupBy(month_start("pickup_datetime").alias("month"))
+        trips_table.groupBy(first_of_month("pickup_datetime").alias("month"))
         .agg(F.count("*").alias("trips"))
+        .withColumn("month", F.col("month").cast("timestamp_ntz"))
         .orderBy(F.asc_nulls_last("month"))
     )
 
 
 def revenue_by_payment(summary: DataFrame) -> DataFrame:
-    """The summary's rows as they are: a month and payment type recur per vendor and borough."""
+    """Revenue, fare and tip percentage by month and payment type.
+
+    The summary's rows are not regrouped: a month and payment type recur per vendor and borough.
+    """
     return summary.select(
         "trip_month", "payment_type_desc", "total_revenue", "avg_fare", "avg_tip_pct"
     ).orderBy(F.asc_nulls_last("trip_month"), "payment_type_desc")
 
 
 def vendor_tips(summary: DataFrame) -> DataFrame:
-    """Ranks by the mean of the summary's means, in which small and large groups weigh the same."""
+    """The vendors by tip percentage, with their revenue.
+
+    The percentage is a mean of the summary's means, in which small and large groups weigh the same.
+    """
     return (
         summary.groupBy("vendor_name")
         .agg(
@@ -37,30 +45,31 @@ def vendor_tips(summary: DataFrame) -> DataFrame:
     )
 
 
-def borough_fares(facts: DataFrame) -> DataFrame:
-    return _most_trips_first(
-        facts,
-        ["pu_borough"],
-        round_2(money_mean("fare_amount")).alias("avg_fare"),
-        round_2(F.avg("tip_pct")).alias("avg_tip_pct"),
-    )
+def borough_fares(trips: DataFrame, zones: DataFrame | None = None) -> DataFrame:
+    """Each pickup borough's trips, with their mean fare and mean tip percentage."""
+    means = {"avg_fare": Mean("fare_amount"), "avg_tip_pct": Mean("tip_pct")}
+    return _most_trips_first(trips, zones, ["pu_borough"], **means)
 
 
-def busiest_pickup_zones(facts: DataFrame, top: int = 20) -> DataFrame:
-    """Goes by names, so zones that share both borough and name count as one."""
-    avg_fare = round_2(money_mean("fare_amount")).alias("avg_fare")
-    return _most_trips_first(facts, ["pu_borough", "pu_zone"], avg_fare).limit(top)
+def busiest_pickup_zones(
+    trips: DataFrame, zones: DataFrame | None = None, top: int = 20
+) -> DataFrame:
+    """The zones with the most pickups. Zones that share both borough and name count as one."""
+    keys = ["pu_borough", "pu_zone"]
+    return _most_trips_first(trips, zones, keys, avg_fare=Mean("fare_amount")).limit(top)
 
 
-def top_zone_pairs(facts: DataFrame, top: int = 20) -> DataFrame:
-    """Goes by zone names alone, and counts the two directions of a pair apart."""
-    avg_total = round_2(money_mean("total_amount")).alias("avg_total")
-    return _most_trips_first(facts, ["pu_zone", "do_zone"], avg_total).limit(top)
+def top_zone_pairs(trips: DataFrame, zones: DataFrame | None = None, top: int = 20) -> DataFrame:
+    """The most travelled pairs of zone names. The two directions of a pair count apart."""
+    keys = ["pu_zone", "do_zone"]
+    return _most_trips_first(trips, zones, keys, avg_total=Mean("total_amount")).limit(top)
 
 
-def _most_trips_first(facts: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+def _most_trips_first(
+    trips: DataFrame, zones: DataFrame | None, keys: Sequence[str], **means: Mean
+) -> DataFrame:
     return (
-        facts.groupBy(*keys)
-        .agg(F.count("*").alias("trips"), *measures)
+        totals_by(trips, zones, keys, trips=F.count("*"), **means)
+        .withColumns(rounded(*means))
         .orderBy(F.desc("trips"), *map(F.asc_nulls_last, keys))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cabledger.functions.labels import PAYMENT_TYPES
 from cabledger.functions.measures import has_recorded_tip
+from cabledger.operators.labelling import totals_by
 
 TIP_BAND_WIDTH = 5
 LOWEST_TIP_BAND = -5
@@ -30,14 +31,16 @@ def payment_mix_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def tip_percent_histogram(facts: DataFrame) -> DataFrame:
+def tip_percent_histogram(trips: DataFrame, zones: DataFrame | None = None) -> DataFrame:
     """Card trips by borough and band of tip percentage. The two outer bands are open-ended."""
     clamped = f"greatest(least(tip_pct, {HIGHEST_TIP_BAND}), {LOWEST_TIP_BAND})"
     band = F.expr(f"CAST(floor({clamped} / {TIP_BAND_WIDTH}) * {TIP_BAND_WIDTH} AS INT)")
-    borough_trips = F.sum("trips").over(Window.partitionBy("pu_borough"))
-    return (
-        facts.where(has_recorded_tip())
-        .groupBy("pu_borough", band.alias("band"))
-        .agg(F.count("*").alias("trips"), F.count_if(F.col("tip_amount") == 0).alias("untipped"))
-        .withColumn("trip_share", F.col("trips") / borough_trips)
+    bands = totals_by(
+        trips.where(has_recorded_tip()).withColumn("band", band),
+        zones,
+        ["pu_borough", "band"],
+        trips=F.count("*"),
+        untipped=F.count_if(F.col("tip_amount") == 0),
     )
+    borough_trips = F.sum("trips").over(Window.partitionBy("pu_borough"))
+    return bands.withColumn("trip_share", F.col("trips") / borough_trips)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabledger.operators.marts import DROPOFF, PICKUP, monthly_summary
-from cabledger.reports import demand, fleet, overview, payments, revenue, traffic
+from cabledger.operators.marts import monthly_summary
+from cabledger.reports import demand, fleet, overview, payments, release, revenue, traffic
 from cabledger.sources.archive import Archive
 
 
@@ -14,42 +14,50 @@ def trips_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the summary's revenue, fare and tip percentage by month and payment type."""
-    return overview.revenue_by_payment(monthly_summary(Archive(spark, data_dir).trips(PICKUP)))
+    archive = Archive(spark, data_dir)
+    return overview.revenue_by_payment(monthly_summary(archive.trips(), archive.zones()))
 
 
 def vendor_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the vendors by tip percentage, with their revenue."""
-    return overview.vendor_tips(monthly_summary(Archive(spark, data_dir).trips(PICKUP)))
+    archive = Archive(spark, data_dir)
+    return overview.vendor_tips(monthly_summary(archive.trips(), archive.zones()))
 
 
 def borough_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each pickup borough's trips, average fare and average tip percentage."""
-    return overview.borough_fares(Archive(spark, data_dir).trips(PICKUP))
+    archive = Archive(spark, data_dir)
+    return overview.borough_fares(archive.trips(), archive.zones())
 
 
 def busiest_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 20 zones with the most pickups, with their average fare."""
-    return overview.busiest_pickup_zones(Archive(spark, data_dir).trips(PICKUP))
+    archive = Archive(spark, data_dir)
+    return overview.busiest_pickup_zones(archive.trips(), archive.zones())
 
 
 def top_zone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 20 most travelled pairs of zones, with their average total."""
-    return overview.top_zone_pairs(Archive(spark, data_dir).trips(PICKUP, DROPOFF))
+    archive = Archive(spark, data_dir)
+    return overview.top_zone_pairs(archive.trips(), archive.zones())
 
 
 def monthly_summary_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the summary's groups up to payment types, vendors, months and a grand total."""
-    return revenue.summary_subtotals(Archive(spark, data_dir).trips(PICKUP))
+    archive = Archive(spark, data_dir)
+    return revenue.summary_subtotals(archive.trips(), archive.zones())
 
 
 def borough_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each borough's growth from month to month, and its revenue for the year so far."""
-    return revenue.borough_monthly_growth(Archive(spark, data_dir).trips(PICKUP))
+    archive = Archive(spark, data_dir)
+    return revenue.borough_monthly_growth(archive.trips(), archive.zones())
 
 
 def revenue_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each borough's monthly change in revenue into volume, price and mix of routes."""
-    return revenue.revenue_change_causes(Archive(spark, data_dir).trips(PICKUP))
+    archive = Archive(spark, data_dir)
+    return revenue.revenue_change_causes(archive.trips(), archive.zones())
 
 
 def zone_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +72,8 @@ def route_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame
 
 def revenue_by_charge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each borough's monthly revenue into its eight charges."""
-    return revenue.revenue_by_charge(Archive(spark, data_dir).trips(PICKUP))
+    archive = Archive(spark, data_dir)
+    return revenue.revenue_by_charge(archive.trips(), archive.zones())
 
 
 def rate_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +89,14 @@ def payment_mix_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tip_percent_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the tip percentages of card trips are spread in each borough."""
-    return payments.tip_percent_histogram(Archive(spark, data_dir).trips(PICKUP))
+    archive = Archive(spark, data_dir)
+    return payments.tip_percent_histogram(archive.trips(), archive.zones())
 
 
 def weekly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each borough's usual demand in every hour of the week."""
-    return demand.weekly_demand_profile(Archive(spark, data_dir).trips(PICKUP))
+    archive = Archive(spark, data_dir)
+    return demand.weekly_demand_profile(archive.trips(), archive.zones())
 
 
 def top_destinations_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +107,14 @@ def top_destinations_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each monthly flow between two boroughs next to its return flow."""
-    return demand.borough_flow_matrix(Archive(spark, data_dir).trips(PICKUP, DROPOFF))
+    archive = Archive(spark, data_dir)
+    return demand.borough_flow_matrix(archive.trips(), archive.zones())
+
+
+def publishable_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count trips between places as finely as can be published without singling anyone out."""
+    archive = Archive(spark, data_dir)
+    return release.publishable_flows(archive.trips(), archive.zones())
 
 
 def zone_hourly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Where revenue comes from and how it moves over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import calendar_date
 from cabledger.functions.measures import has_route
 from cabledger.functions.money import money_sum, money_sum_or_zero, whole_cents, without_nan
 from cabledger.operators.grid import fill_steps, with_calendar
+from cabledger.operators.labelling import totals_by
 from cabledger.operators.running import running_totals
 from cabledger.schema import CHARGES, ROUTE, SUMMARY_KEYS
 
@@ -14,17 +15,17 @@ ROLLING_DAYS = (7, 28)
 REVENUE_BLOCKS_PER_DOUBLING = 16
 
 
-def summary_subtotals(trips: DataFrame) -> DataFrame:
+def _takings() -> dict[str, Column]:
+    return {"trips": F.count("*"), "revenue": money_sum("total_amount")}
+
+
+def summary_subtotals(trips: DataFrame, zones: DataFrame | None = None) -> DataFrame:
     """The monthly summary's groups with a subtotal for each shorter run of its keys.
 
     ``depth`` is the number of keys in use, which tells a subtotal from a null borough. The rollup
     copies each of its rows five times, so it runs on the finest groups and not on the trips.
     """
-    finest = trips.groupBy(*SUMMARY_KEYS).agg(
-        F.count("*").alias("trips"),
-        money_sum("total_amount").alias("revenue"),
-        money_sum("fare_amount").alias("fares"),
-    )
+    finest = totals_by(trips, zones, SUMMARY_KEYS, **_takings(), fares=money_sum("fare_amount"))
     return (
         finest.rollup(*SUMMARY_KEYS)
         .agg(
@@ -37,14 +38,11 @@ def summary_subtotals(trips: DataFrame) -> DataFrame:
     )
 
 
-def borough_monthly_growth(trips: DataFrame) -> DataFrame:
+def borough_monthly_growth(trips: DataFrame, zones: DataFrame | None = None) -> DataFrame:
     """Each borough's months against the month before. A month without trips counts as zero."""
-    months = trips.groupBy("pu_borough", "trip_month").agg(
-        calendar_date("trip_month").alias("month"),
-        F.count("*").alias("trips"),
-        money_sum("total_amount").alias("revenue"),
-    )
-    months, calendar = with_calendar(months.drop("trip_month"), "month", every="MONTH")
+    months = totals_by(trips, zones, ["pu_borough", "trip_month"], **_takings())
+    months = months.withColumn("month", calendar_date("trip_month")).drop("trip_month")
+    months, calendar = with_calendar(months, "month", every="MONTH")
     history = Window.partitionBy("pu_borough").orderBy("month")
     year_so_far = Window.partitionBy("pu_borough", F.year("month")).orderBy("month")
     return fill_steps(months, ["pu_borough"], "month", calendar).select(
@@ -58,16 +56,14 @@ def borough_monthly_growth(trips: DataFrame) -> DataFrame:
     )
 
 
-def revenue_change_causes(trips: DataFrame) -> DataFrame:
+def revenue_change_causes(trips: DataFrame, zones: DataFrame | None = None) -> DataFrame:
     """Why a borough's revenue differs from the month before, where it has trips in both.
 
     The ``volume_effect`` is the change in trips at the earlier mean total. The ``price_effect`` is
     the change in each route's mean total, times its trips now. The ``mix_effect`` is the rest:
     riders shifting between cheaper and dearer routes.
     """
-    routes = trips.groupBy("trip_month", "pu_borough", *ROUTE).agg(
-        F.count("*").alias("trips"), money_sum("total_amount").alias("revenue")
-    )
+    routes = totals_by(trips, zones, ["trip_month", "pu_borough", *ROUTE], **_takings())
     # Each route's month appears a second time, as the past of the month after.
     both_months = """stack(2,
         trip_month, trips, revenue, NULL, NULL,
@@ -138,21 +134,25 @@ def route_revenue_concentration(trips: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_charge(trips: DataFrame) -> DataFrame:
+def revenue_by_charge(trips: DataFrame, zones: DataFrame | None = None) -> DataFrame:
     """Each charge's part in a borough's monthly revenue. Totals need not match their charges."""
-    charges = [
-        F.struct(
-            F.lit(charge).alias("charge"),
-            money_sum_or_zero(amount).alias("amount"),
-            F.count_if(amount > 0).alias("charged_trips"),
-            F.count_if(amount.isNull()).alias("missing_trips"),
-        )
-        for charge, amount in zip(CHARGES, map(without_nan, CHARGES))
-    ]
+    figures = _takings()
+    for charge in CHARGES:
+        amount = without_nan(charge)
+        figures[f"{charge}_sum"] = money_sum_or_zero(amount)
+        figures[f"{charge}_charged"] = F.count_if(amount > 0)
+        figures[f"{charge}_known"] = F.count(amount)
+    by_charge = ", ".join(
+        f"'{charge}', {charge}_sum, {charge}_charged, trips - {charge}_known" for charge in CHARGES
+    )
+    keys = ["trip_month", "pu_borough"]
     return (
-        trips.groupBy("trip_month", "pu_borough")
-        .agg(F.array(*charges).alias("charges"), money_sum("total_amount").alias("revenue"))
-        .select("trip_month", "pu_borough", F.inline("charges"), "revenue")
+        totals_by(trips, zones, keys, **figures)
+        .selectExpr(
+            *keys,
+            f"stack({len(CHARGES)}, {by_charge}) AS (charge, amount, charged_trips, missing_trips)",
+            "revenue",
+        )
         .withColumn("revenue_share", F.try_divide("amount", "revenue"))
         .drop("revenue")
     )

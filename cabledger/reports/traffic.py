@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cabledger.functions.clock import hour_of_day, is_weekend
 from cabledger.functions.measures import has_route
-from cabledger.operators.marts import PICKUP, with_zones
+from cabledger.operators.labelling import PICKUP, join_zones
 from cabledger.operators.order_statistics import continuous_value_at_rank, interpolated_percentiles
 from cabledger.schema import ROUTE
 
@@ -34,7 +34,7 @@ def hourly_congestion_index(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.sum("trip_duration_minutes").alias("minutes"),
     )
     return (
-        with_zones(route_hours.join(free_paces, list(ROUTE)), zones, [PICKUP])
+        join_zones(route_hours.join(free_paces, list(ROUTE)), zones, [PICKUP])
         .groupBy("pu_borough", "pickup_hour")
         .agg(
             F.sum("trips").alias("trips"),

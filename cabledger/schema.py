@@ -58,6 +58,7 @@ CHARGES = (
     "congestion_surcharge",
     "airport_fee",
 )
+AMOUNTS = (*CHARGES, "total_amount")
 
 ROUTE = ("pu_location_id", "do_location_id")
 

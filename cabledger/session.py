@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -14,8 +14,13 @@ CONCURRENT_JOBS = 12
 
 # These only buy speed. Results depend on none of them, nor on the session's time zone.
 TUNING = {
+    # Split the hot keys of a join whose small side was too large to broadcast.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task sees few months, so it can write them side by side instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Spread even a single monthly file over all cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Do not record the Python call site of every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -32,3 +37,8 @@ def side_by_side(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [run.result() for run in runs]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps that do not depend on each other at the same time, and return their results."""
+    return side_by_side(spark, lambda step: step(), steps)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cabledger.months import Month
 from cabledger.operators.cleaning import clean_trips, plausible_trips
 from cabledger.operators.conform import standardize_columns
-from cabledger.operators.marts import with_labels, with_tip_pct, with_zones
+from cabledger.operators.labelling import with_labels, with_zones
+from cabledger.operators.marts import with_tip_pct
 from cabledger.schema import LANDED_VALUES, TRIPS, ZONES, ddl
-from cabledger.sources.files import Location
+from cabledger.sources.files import Location, parquet_writer
 from cabledger.sources.landing import LandedFile
 from cabledger.sources.zone_csv import parse_zone_lines, valid_zones
 
@@ -31,6 +32,8 @@ def file_months(rows: DataFrame) -> list[Month]:
 
 
 class Archive:
+    """Reads the archive in ``folder``, as it is stored or at any stage on the way to the marts."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -44,6 +47,10 @@ class Archive:
         """Every delivered row under the names once loaded, with its ``file_month``."""
         return standardize_columns(self.table(name))
 
+    def editions(self) -> DataFrame:
+        """The rows of all first deliveries, whose ``revision`` is null, and of all reissues."""
+        return self.landed().unionByName(self.landed("reissued_trips"), allowMissingColumns=True)
+
     def clean(self) -> DataFrame:
         """The rows that belong in the trips table."""
         return clean_trips(self.landed())
@@ -51,8 +58,7 @@ class Archive:
     def trips(self, *named_ends: str) -> DataFrame:
         """The plausible trips with all that the marts add, but zone names only at ``named_ends``.
 
-        Spark runs an outer join even if nothing reads its columns, so reports ask for what they
-        use.
+        Spark runs an outer join even if nothing reads its columns, so ask only for what is used.
         """
         trips = with_tip_pct(with_labels(plausible_trips(self.clean())))
         return with_zones(trips, self.zones(), named_ends) if named_ends else trips
@@ -68,7 +74,7 @@ class Archive:
     def unpack_month(self, month: Month, landing: Location) -> None:
         """Write one month's first delivery as the file that it came in."""
         rows = self.table("raw_trips").where(f"file_month = '{month}'").drop("file_month")
-        rows.write.parquet(str(landing / LandedFile(month).name))
+        parquet_writer(rows).save(str(landing / LandedFile(month).name))
 
     def unpack_zone_csv(self, folder: Location) -> Location:
         """Write the next edition of the zone lookup as the CSV file that it came in."""

@@ -12,7 +12,7 @@ from cabledger.months import Month
 from cabledger.operators.conform import conform_by_name, no_rows
 from cabledger.schema import Schema
 from cabledger.session import side_by_side
-from cabledger.sources.files import Location
+from cabledger.sources.files import Location, parquet_writer
 from cabledger.sources.tables import PARTITIONS, with_partitions
 
 DATA_FILES = "*.parquet"
@@ -20,23 +20,22 @@ DATA_FILES = "*.parquet"
 
 def write_cleaned_month(rows: DataFrame, cleaned: Location, month: Month) -> None:
     """Overwrite the month's folder and no other, even with no rows."""
-    rows.write.parquet(str(cleaned / month.folder), mode="overwrite", compression="snappy")
+    parquet_writer(rows).mode("overwrite").save(str(cleaned / month.folder))
 
 
 def write_cleaned_history(rows: DataFrame, cleaned: Location) -> None:
     """Start a new set of cleaned folders from the clean rows of many months, in one pass."""
-    with_partitions(rows, "pickup_datetime").write.parquet(
-        str(cleaned), mode="errorifexists", partitionBy=list(PARTITIONS), compression="snappy"
-    )
+    writer = parquet_writer(with_partitions(rows, "pickup_datetime"))
+    writer.mode("errorifexists").partitionBy(*PARTITIONS).save(str(cleaned))
 
 
 def read_cleaned_months(cleaned: Location, months: Sequence[Month], schema: Schema) -> DataFrame:
     """The months' Parquet files conformed to ``schema``; a missing or empty folder has no rows.
 
-    Each row also carries its ``source_file`` and its folder's ``year`` and ``month``. Spark cannot
-    read files of conflicting types together, so there is one scan for each layout.
+    Each row also carries its folder's ``year`` and ``month``, and whether it ``opens_file``. Spark
+    cannot read files of conflicting types together, so there is one scan for each layout.
     """
-    schema = {**schema, **PARTITIONS, "source_file": "string"}
+    schema = {**schema, **PARTITIONS, "opens_file": "boolean"}
     folders = [cleaned / month.folder for month in sorted(set(months))]
     by_layout = defaultdict(list)
     for folder, layout in zip(folders, side_by_side(cleaned.spark, _layout, folders)):
@@ -45,9 +44,11 @@ def read_cleaned_months(cleaned: Location, months: Sequence[Month], schema: Sche
 
     def scan(layout: StructType) -> DataFrame:
         rows = _reader(cleaned).schema(layout).parquet(*by_layout[layout])
-        return conform_by_name(rows.withColumn("source_file", F.col("_metadata.file_name")), schema)
+        marked = rows.withColumn("opens_file", F.expr("_metadata.row_index = 0"))
+        return conform_by_name(marked, schema)
 
-    return reduce(DataFrame.unionByName, map(scan, by_layout), no_rows(cleaned.spark, schema))
+    scans = [scan(layout) for layout in by_layout] or [no_rows(cleaned.spark, schema)]
+    return reduce(DataFrame.union, scans)
 
 
 def _reader(root: Location) -> DataFrameReader:

@@ -1,32 +1,51 @@
-"""Listing folders and keeping small notes on any file system that Spark can read."""
+"""Listing folders, keeping small notes and writing Parquet on any file system that Spark reads.
+
+PySpark has no calls for the first two, so they go to Hadoop's ``FileSystem`` in the session's JVM.
+"""
 
 from __future__ import annotations
 
 import json
+from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# Parquet's size statistics cost time for every value that is written, and Spark never reads them.
+PARQUET_OPTIONS = {"compression": "snappy", "parquet.size.statistics.enabled": "false"}
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.format("parquet").options(**PARQUET_OPTIONS)
 
 
 class Location:
-    """A file or folder, given as a local path or as a Hadoop URI such as ``s3a://bucket/trips``."""
+    """A file or folder, given as a path or as a Hadoop URI such as ``s3a://bucket/trips``."""
 
-    def __init__(self, spark: SparkSession, uri: str):
+    def __init__(self, spark: SparkSession, uri: str, parent: Location | None = None):
+        """With a ``parent``, ``uri`` is a path below it, and its file system is used again."""
         self.spark = spark
-        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        path = self._java("org.apache.hadoop.fs.Path")(str(uri))
-        self._files = path.getFileSystem(self._configuration)
-        self._path = self._files.makeQualified(path)
+        if parent:
+            self._files = parent._files
+            self._uri = f"{parent._uri.rstrip('/')}/{uri}"
+        else:
+            path = self._java("org.apache.hadoop.fs.Path")(str(uri))
+            self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+            self._uri = self._files.makeQualified(path).toString()
 
     def _java(self, name: str) -> Any:
         return getattr(self.spark._jvm, name)
 
+    @cached_property
+    def _path(self) -> Any:
+        return self._java("org.apache.hadoop.fs.Path")(self._uri)
+
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._uri
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self}/{name}")
+        return Location(self.spark, name, parent=self)
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -74,8 +93,9 @@ class Location:
         rename = self._java("org.apache.hadoop.fs.Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        context = self._java("org.apache.hadoop.fs.FileContext")
-        context.getFileContext(draft.toUri(), self._configuration).rename(draft, self._path, options)
+        contexts = self._java("org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(draft.toUri(), self._files.getConf())
+        context.rename(draft, self._path, options)
 
 
 class WorkFolder(Location):
@@ -86,7 +106,7 @@ class WorkFolder(Location):
 
     def __init__(self, parent: Location, prefix: str):
         self.name = f"{prefix}_{uuid4().hex}"
-        super().__init__(parent.spark, f"{parent}/{self.name}")
+        super().__init__(parent.spark, self.name, parent)
         self.make_folder()
 
     def __enter__(self) -> WorkFolder:

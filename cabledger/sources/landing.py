@@ -21,7 +21,7 @@ from cabledger.months import Month
 from cabledger.operators.conform import conform_by_name, no_rows, standardize_columns
 from cabledger.schema import LANDED_NAMES, REQUIRED_COLUMNS, REQUIRED_TIMES, TRIP_VALUES
 from cabledger.session import side_by_side
-from cabledger.sources.files import Location, WorkFolder
+from cabledger.sources.files import Location, WorkFolder, parquet_writer
 
 FILE_NAME = r"yellow_tripdata_([0-9]{4}-(?:0[1-9]|1[0-2]))(?:_rev(0|-?[1-9][0-9]*))?\.parquet"
 
@@ -53,9 +53,15 @@ class LandedFile:
 
 
 def landed_files(landing: Location) -> list[LandedFile]:
+    """Every edition that the folder holds. Files with other names are ignored."""
     return [file for file in map(LandedFile.named, landing.names()) if file]
 
 
+def newest_editions(files: Iterable[LandedFile]) -> dict[Month, LandedFile]:
+    """Each month's newest file, in the order of the months."""
+    return {file.month: file for file in sorted(files, key=lambda file: (file.month, file.recency))}
+
+
 def read_landed_file(landing: Location, file: LandedFile) -> DataFrame:
     """A file with the schema that it carries, its known columns under their names once loaded."""
     source = landing / file.name
@@ -73,15 +79,15 @@ def read_landed_file(landing: Location, file: LandedFile) -> DataFrame:
 
 
 def read_landed_files(landing: Location, files: Iterable[LandedFile]) -> DataFrame:
-    """All rows of some files in the known layout, each with its ``file_month``, as audits take them."""
-    schema = {"file_month": "string", **TRIP_VALUES}
+    """All rows of some files in the known layout, each with its ``file_month`` and ``revision``."""
+    schema = {"file_month": "string", "revision": "int", **TRIP_VALUES}
 
     def read(file: LandedFile) -> DataFrame:
-        rows = read_landed_file(landing, file).withColumn("file_month", F.lit(str(file.month)))
-        return conform_by_name(rows, schema)
+        edition = {"file_month": F.lit(str(file.month)), "revision": F.lit(file.revision)}
+        return conform_by_name(read_landed_file(landing, file).withColumns(edition), schema)
 
     spark = landing.spark
-    return reduce(DataFrame.unionByName, side_by_side(spark, read, files), no_rows(spark, schema))
+    return reduce(DataFrame.union, side_by_side(spark, read, files), no_rows(spark, schema))
 
 
 def land_files(rows: DataFrame, landing: Location) -> list[LandedFile]:
@@ -92,7 +98,7 @@ def land_files(rows: DataFrame, landing: Location) -> list[LandedFile]:
     revised = "revision" in rows.columns
     keys = ["file_month", "revision"] if revised else ["file_month"]
     with WorkFolder(landing, "_unpacking") as unpacked:
-        rows.write.mode("append").partitionBy(*keys).parquet(str(unpacked))
+        parquet_writer(rows).mode("append").partitionBy(*keys).save(str(unpacked))
         folders = {}
         for month, month_folder in _partitions(unpacked, "file_month").items():
             editions = _partitions(month_folder, "revision") if revised else {None: month_folder}

@@ -1,14 +1,15 @@
 """Which edition of each month the trips table holds, remembered from run to run."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.months import Month
 from cabledger.sources.files import Location
-from cabledger.sources.landing import LandedFile
+from cabledger.sources.landing import LandedFile, newest_editions
 
 
 class LoadLedger:
@@ -20,7 +21,6 @@ class LoadLedger:
     def due(self, offered: Iterable[LandedFile]) -> list[LandedFile]:
         """The newest offered edition of each month, unless it or a newer one is in the table."""
         entries = self._note.read_note()
-        newest = {file.month: file for file in sorted(offered, key=lambda file: file.recency)}
 
         def is_due(file: LandedFile) -> bool:
             entry = entries.get(str(file.month))
@@ -29,7 +29,7 @@ class LoadLedger:
             held = LandedFile(file.month, entry["revision"])
             return file.recency > held.recency or (file == held and not entry["finished"])
 
-        return [file for _, file in sorted(newest.items()) if is_due(file)]
+        return [file for file in newest_editions(offered).values() if is_due(file)]
 
     def loaded(self) -> list[LandedFile]:
         """The editions whose load has finished."""
@@ -51,13 +51,22 @@ class LoadLedger:
             .select("file_month", "entry.*")
         )
 
+    @contextmanager
+    def loading(self, files: Sequence[LandedFile]) -> Iterator[None]:
+        """Show ``files`` as unfinished during the block, and as finished if it reaches its end."""
+        self.record(files, finished=False)
+        yield
+        self.record(files, finished=True)
+
     def record(self, files: Iterable[LandedFile], finished: bool) -> None:
+        """Make ``files`` the current editions of their months."""
         entries = self._note.read_note()
         for file in files:
             entries[str(file.month)] = {"revision": file.revision, "finished": finished}
         self._note.write_note(entries)
 
     def forget(self, month: Month) -> None:
+        """Drop a month's entry, so that any edition of it is due again."""
         entries = self._note.read_note()
         if entries.pop(str(month), None):
             self._note.write_note(entries)

@@ -10,11 +10,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cabledger.dictionary import described_ddl
 from cabledger.functions.clock import calendar_date, named_month
 from cabledger.months import Month
 from cabledger.operators.conform import conform_by_name, no_rows
 from cabledger.schema import Schema, ddl
-from cabledger.sources.files import Location, WorkFolder
+from cabledger.sources.files import PARQUET_OPTIONS, Location, WorkFolder, parquet_writer
 
 PARTITIONS: Schema = {"year": "int", "month": "int"}
 PARTITION_KEY = "coalesce(year * 100 + month, 0)"
@@ -69,6 +70,18 @@ def by_partition(numbers: Mapping[Month | None, int]) -> Column:
     return F.expr(f"CAST(map({pairs}) AS MAP<INT, BIGINT>)[{PARTITION_KEY}]")
 
 
+def _create_table(name: str, location: Location, schema: Schema, partitioning: str = "") -> None:
+    """Enter a table in the catalog. Any files that earlier sessions have stored stay in place."""
+    options = {**PARQUET_OPTIONS, "partitionOverwriteMode": "dynamic"}
+    options_sql = ", ".join(f"'{option}' = '{value}'" for option, value in options.items())
+    location.make_folder()
+    location.spark.sql(
+        f"CREATE TABLE {name} ({described_ddl(schema)}) USING parquet"
+        f" OPTIONS ({options_sql}) {partitioning} LOCATION :folder",
+        args={"folder": str(location)},
+    )
+
+
 class Table:
     """A small table that is always replaced as a whole."""
 
@@ -78,14 +91,7 @@ class Table:
         self.location = location
         self.schema = dict(schema)
         if not self.spark.catalog.tableExists(name):
-            location.make_folder()
-            self._declare()
-
-    def _declare(self) -> None:
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({ddl(self.schema)}) USING parquet LOCATION :folder",
-            args={"folder": str(self.location)},
-        )
+            _create_table(name, location, self.schema)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
@@ -107,19 +113,10 @@ class MonthlyTable:
         self._last_rewrite = location / "_last_rewrite.json"
         self.schema = {**schema, **self._added_columns.read_note()}
         if not self.spark.catalog.tableExists(name):
-            self._declare()
-
-    def _declare(self) -> None:
-        """Enter the table in the catalog, with any months that earlier sessions have stored."""
-        self.location.make_folder()
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({ddl({**self.schema, **PARTITIONS})}) USING parquet"
-            " OPTIONS (partitionOverwriteMode 'dynamic', compression 'snappy')"
-            " PARTITIONED BY (year, month) LOCATION :folder",
-            args={"folder": str(self.location)},
-        )
-        if self.location.holds("year=*"):
-            self.spark.catalog.recoverPartitions(self.name)
+            columns = {**self.schema, **PARTITIONS}
+            _create_table(name, location, columns, "PARTITIONED BY (year, month)")
+            if location.holds("year=*"):
+                self.spark.catalog.recoverPartitions(name)
 
     def read_partitions(self, months: Months | None = None) -> DataFrame:
         """The rows of some or all months, with the partition columns."""
@@ -140,12 +137,14 @@ class MonthlyTable:
         self.finish_rewrite()
         return self._insert(self._partitioned(rows), overwrite=False)[0]
 
-    def replace_months(self, rows: DataFrame, months: Months) -> int:
-        """Make ``rows`` the whole content of ``months``, and return their number.
+    def replace_months(self, rows: DataFrame, months: Months | None) -> int:
+        """Make ``rows`` the whole content of some or all months, and return their number.
 
         A month without rows ends up empty. A row of any other month fails the write before it
         has changed the table.
         """
+        if months is None:
+            return self.overwrite(rows)
         refusal = F.raise_error(F.lit(f"a row lies outside the months to replace in {self.name}"))
         year = F.when(in_partitions(months), F.col("year")).otherwise(refusal)
         return self._replace(self._partitioned(rows).withColumn("year", year), months)
@@ -190,7 +189,7 @@ class MonthlyTable:
         if change_id and change_id == self._last_rewrite.read_note().get("change_id"):
             return
         saved = WorkFolder(self.location, "_rewrite")
-        self._partitioned(rows).write.parquet(str(saved / "rows"))
+        parquet_writer(self._partitioned(rows)).save(str(saved / "rows"))
         rewrite = {"change_id": change_id, "unfinished": saved.name}
         self._last_rewrite.write_note(rewrite)
         self._swap_in(arrange(self._saved_rows(rewrite)), rewrite)

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import asdict, replace
 from functools import cached_property
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cabledger import schema
-from cabledger.operators.cleaning import DEFAULT_RULES, Rules
+from cabledger.operators.cleaning import Rules
 from cabledger.operators.marts import stage_trips_sql
 from cabledger.sources.files import Location
 from cabledger.sources.ledger import LoadLedger
+from cabledger.sources.run_log import RunLog
 from cabledger.sources.scratch import scratch_folder
 from cabledger.sources.tables import MonthlyTable, Table
 
@@ -24,18 +27,36 @@ SUMMARY_TABLE = "agg_trips_monthly"
 
 
 class Warehouse:
-    """Declares each table when it is first used, so that no metastore is needed."""
+    """The tables below ``root``, known to Spark's catalog under the name ``database``.
 
-    def __init__(self, root: Location, database: str = "taxi", rules: Rules = DEFAULT_RULES):
+    All state lies in the folder, and each table is declared when it is first used. So a warehouse
+    works the same with a metastore and without one.
+    """
+
+    def __init__(self, root: Location, database: str = "taxi"):
         self.spark = root.spark
         self.root = root
         self.database = schema.quoted(database)
-        self.rules = rules
         self.cleaned = root / "cleaned"
         self.ledger = LoadLedger(root / "loaded_months.json")
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :root", args={"root": str(root)}
-        )
+        self.run_log = RunLog(f"{self.database}.run_log", root / "run_log")
+        self._rules_note = root / "rules.json"
+        self.rules = Rules(**self._rules_note.read_note())
+        self._staging_view = f"{self.database}.{STAGING_VIEW}"
+        self._open_database()
+
+    def _open_database(self) -> None:
+        if not self.spark.catalog.databaseExists(self.database):
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :root",
+                args={"root": str(self.root)},
+            )
+            return
+        # Otherwise this warehouse's jobs would write to the other one's tables.
+        known_uri = self.spark.catalog.getDatabase(self.database).locationUri
+        known_root = Location(self.spark, unquote(known_uri))
+        if str(known_root) != str(self.root):
+            raise ValueError(f"the database {self.database} already stands for {known_root}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -45,44 +66,63 @@ class Warehouse:
 
     @cached_property
     def trips(self) -> MonthlyTable:
+        """The clean rows of every loaded month."""
         return self.monthly_table(TRIPS_TABLE, schema.TRIPS, "pickup_datetime")
 
     @cached_property
     def zones(self) -> Table:
+        """The lookup from location ids to boroughs and zone names."""
         return self.table(ZONES_TABLE, schema.ZONES)
 
     @cached_property
     def facts(self) -> MonthlyTable:
+        """One row for each plausible trip, with its labels, zone names and tip percentage."""
         return self.monthly_table(FACTS_TABLE, schema.FACTS, "pickup_datetime")
 
     @cached_property
     def summary(self) -> MonthlyTable:
+        """Ten measures by month, vendor, payment type and pickup borough."""
         return self.monthly_table(SUMMARY_TABLE, schema.SUMMARY, "trip_month")
 
     @cached_property
     def quarantine(self) -> MonthlyTable:
+        """The landed rows that never reach the marts, partitioned by the month of their file."""
         return self.monthly_table("quarantined_trips", schema.QUARANTINE, "file_month")
 
     @cached_property
     def check_results(self) -> Table:
+        """The outcome of the latest checks."""
         return self.table("check_results", schema.CHECK_RESULTS)
 
     def table(self, name: str, columns: schema.Schema) -> Table:
+        """Any small table of this warehouse, declared now if the catalog lacks it."""
         return Table(f"{self.database}.{name}", self.root / name, columns)
 
     def monthly_table(self, name: str, columns: schema.Schema, month_column: str) -> MonthlyTable:
+        """Any table of this warehouse that is partitioned by the month of ``month_column``."""
         return MonthlyTable(f"{self.database}.{name}", self.root / name, columns, month_column)
 
     def publish_staging(self) -> DataFrame:
         """Publish the staging view, which stores no rows of its own, and read it by name."""
-        view = f"{self.database}.{STAGING_VIEW}"
         query = stage_trips_sql(self.trips.name, self.zones.name, self.rules)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
-        return self.spark.table(view)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._staging_view} AS {query}")
+        return self.spark.table(self._staging_view)
+
+    def staging(self) -> DataFrame:
+        """The staging view as it is published; a catalog that lacks it gets it first."""
+        if self.spark.catalog.tableExists(self._staging_view):
+            return self.spark.table(self._staging_view)
+        return self.publish_staging()
+
+    def change_rules(self, **limits: float) -> None:
+        """Change some limits for all later loads and builds. Stored rows stay as they are."""
+        self.rules = replace(self.rules, **limits)
+        self._rules_note.write_note(asdict(self.rules))
 
     def sql(self, statement: str, args: Mapping[str, Any] | None = None) -> DataFrame:
         """Run a user's own Spark SQL, in which the tables and the view go by their bare names."""
-        self.publish_staging()
+        self.staging()
+        self.run_log.read()
         for table in (self.facts, self.summary, self.quarantine, self.check_results):
             self.spark.catalog.refreshTable(table.name)
         previous = self.spark.catalog.currentDatabase()

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cabledger.plans.ingest import ingest_new_editions
-from cabledger.plans.publish import build_marts, check_marts
+from cabledger.plans.runs import run_arrivals
 from cabledger.sources.files import Location
 from cabledger.sources.landing import FILE_NAME, LandedFile
 from cabledger.sources.warehouse import Warehouse
-from cabledger.streaming.runner import for_each_batch
+from cabledger.streaming.runner import ANY_FILE_AGE, for_each_batch
 
 FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -22,9 +22,7 @@ def arriving_names(landing: Location) -> DataFrame:
     return (
         landing.spark.readStream.format("binaryFile")
         .schema(FILE_LISTING)
-        .options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        # By default Spark ignores a file that was written a week before the newest one it has seen.
-        .option("maxFileAge", "36500d")
+        .options(recursiveFileLookup=True, pathGlobFilter="*.parquet", **ANY_FILE_AGE)
         .load(str(landing))
         .select(F.regexp_extract("path", f"/({FILE_NAME})(/[^/]+)?$", 1).alias("name"))
         .where("name <> ''")
@@ -39,10 +37,9 @@ def watch_landing(warehouse: Warehouse, landing: Location, marts: bool = True) -
 
     def load(names: DataFrame, _batch: int) -> None:
         files = [LandedFile.named(row.name) for row in names.distinct().collect()]
-        ingest_new_editions(warehouse, landing, files)
-        # A repeated batch finds its files loaded, but may have stopped before their marts were built.
-        if marts and files:
-            build_marts(warehouse, {file.month for file in files})
-            check_marts(warehouse)
+        if not marts:
+            ingest_new_editions(warehouse, landing, files)
+        elif files:
+            run_arrivals(warehouse, landing, files)
 
     return for_each_batch(arriving_names(landing), warehouse, "landing", load)

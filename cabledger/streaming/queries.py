@@ -10,23 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.plans.stock import editions_stock, marts_stock
+from cabledger.session import side_by_side
 from cabledger.sources.archive import Archive
 from cabledger.sources.landing import land_files
 from cabledger.sources.scratch import scratch_folder
 from cabledger.sources.warehouse import Warehouse
-from cabledger.streaming import demand, resends, totals
 from cabledger.streaming.arrivals import watch_landing
-from cabledger.streaming.replay import FeedJob, in_order, replay_files, replay_rows
+from cabledger.streaming.feeds import FEED_JOBS
+from cabledger.streaming.replay import in_order, replay_files, replay_rows
 
 
-def _fed(spark: SparkSession, data_dir: str, job: FeedJob) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    replay_rows(warehouse, Archive(spark, data_dir).table("raw_trips"), job)
-    return warehouse
+def _replayed(archive: Archive, job: str) -> DataFrame:
+    return replay_rows(Warehouse.scratch(archive.spark), archive.table("raw_trips"), FEED_JOBS[job])
 
 
 def stream_ingest_new_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each monthly file once as it arrives, whatever its layout, and keep the marts current."""
+    """Load each monthly file once as it arrives, whatever its layout, and update the marts."""
     archive, warehouse = Archive(spark, data_dir), Warehouse.scratch(spark)
     warehouse.zones.overwrite(archive.zones())
     with scratch_folder(spark) as outbox:
@@ -41,8 +40,8 @@ def stream_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the trips table at each month's newest edition, in whatever order editions arrive."""
     archive, warehouse = Archive(spark, data_dir), Warehouse.scratch(spark)
     with scratch_folder(spark) as outbox:
-        for table in ("raw_trips", "reissued_trips"):
-            land_files(archive.table(table), outbox)
+        delivered = [archive.table("raw_trips"), archive.table("reissued_trips")]
+        side_by_side(spark, partial(land_files, landing=outbox), delivered)
         interleaved = [outbox.names()[start::3] for start in range(3)]
         replay_files(outbox, interleaved, partial(watch_landing, warehouse, marts=False))
     return editions_stock(warehouse)
@@ -52,25 +51,24 @@ def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly summary's counts, revenue and average fare current as rows arrive."""
     archive, warehouse = Archive(spark, data_dir), Warehouse.scratch(spark)
     warehouse.zones.overwrite(archive.zones())
-    replay_rows(warehouse, archive.table("raw_trips"), totals.track_summary)
-    return totals.live_summary_table(warehouse).read()
+    return replay_rows(warehouse, archive.table("raw_trips"), FEED_JOBS["monthly_summary"])
 
 
 def stream_reject_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the share of each vendor's rows that cleaning removes, and flag its bad months."""
-    return totals.reject_rates_table(_fed(spark, data_dir, totals.track_reject_rates)).read()
+    return _replayed(Archive(spark, data_dir), "reject_rate_alerts")
 
 
 def stream_zone_demand_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each zone's pickups and revenue in sliding one-hour windows."""
-    return demand.windows_table(_fed(spark, data_dir, demand.track_windows)).read()
+    return _replayed(Archive(spark, data_dir), "zone_demand_windows")
 
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each zone's spells of unbroken demand as rows arrive."""
-    return demand.busy_spells(_fed(spark, data_dir, demand.track_spells))
+    return _replayed(Archive(spark, data_dir), "zone_busy_spells")
 
 
 def stream_drop_resent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each row on once, dropping copies from the same file and from the next one."""
-    return resends.distinct_trips_table(_fed(spark, data_dir, resends.drop_resent)).read()
+    return _replayed(Archive(spark, data_dir), "drop_resent_trips")

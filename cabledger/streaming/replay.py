@@ -5,13 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from cabledger.sources.files import Location, WorkFolder
+from cabledger.schema import LANDED_NAMES
+from cabledger.sources.files import Location, WorkFolder, parquet_writer
 from cabledger.sources.scratch import scratch_folder
 from cabledger.sources.warehouse import Warehouse
+from cabledger.streaming.feeds import FeedJob
 from cabledger.streaming.runner import drain, read_feed
 
-FeedJob = Callable[[Warehouse, DataFrame], DataStreamWriter]
-
 
 def in_order(names: Sequence[str], deliveries: int) -> list[Sequence[str]]:
     """Split ``names`` into consecutive deliveries of about equal size."""
@@ -24,7 +24,7 @@ def replay_files(
     deliveries: Sequence[Sequence[str]],
     job: Callable[[Location], DataStreamWriter],
 ) -> None:
-    """Move each delivery into a new inbox, and start the job anew from its checkpoint after each."""
+    """Move each delivery into a new inbox, and restart the job from its checkpoint after each."""
     with scratch_folder(outbox.spark) as inbox:
         for names in deliveries:
             for name in names:
@@ -34,11 +34,15 @@ def replay_files(
 
 def replay_rows(
     warehouse: Warehouse, delivered: DataFrame, job: FeedJob, deliveries: int = 3
-) -> None:
-    """Feed archived rows to a job in several deliveries, in the order of their files."""
+) -> DataFrame:
+    """Feed archived rows to a job in several deliveries, in file order, and return its result."""
+    used = delivered.select("file_month", *(LANDED_NAMES[name] for name in job.columns))
+
+    def track(inbox: Location) -> DataStreamWriter:
+        return job.track(warehouse, read_feed(inbox))
+
     with scratch_folder(warehouse.spark) as outbox:
-        delivered.write.mode("append").partitionBy("file_month").parquet(str(outbox))
+        parquet_writer(used).mode("append").partitionBy("file_month").save(str(outbox))
         months = [name for name in outbox.names() if name.startswith("file_month=")]
-        replay_files(
-            outbox, in_order(months, deliveries), lambda inbox: job(warehouse, read_feed(inbox))
-        )
+        replay_files(outbox, in_order(months, deliveries), track)
+    return job.result(warehouse)

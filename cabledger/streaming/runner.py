@@ -12,13 +12,16 @@ from cabledger.sources.warehouse import Warehouse
 
 FEED_SCHEMA = {**LANDED_VALUES, "file_month": "string"}
 
+# By default Spark ignores a file that was written a week before the newest one that it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_feed(inbox: Location, max_batch_bytes: int = 256 * 1024**3) -> DataFrame:
     """Stream the trip rows of the Parquet files that appear in ``inbox``.
 
     ``file_month`` may be a column of the files or a ``file_month=YYYY-MM`` folder around them.
     """
-    reader = inbox.spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
+    reader = inbox.spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, **ANY_FILE_AGE)
     return standardize_columns(reader.schema(ddl(FEED_SCHEMA)).parquet(str(inbox)))
 
 

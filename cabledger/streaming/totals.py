@@ -1,11 +1,12 @@
-"""Running monthly figures. They are small enough to be held as state and stored whole each batch."""
+"""Running monthly figures, few enough to be held as state and stored whole after each batch."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from cabledger.operators.cleaning import clean_trips, plausible_trips
-from cabledger.operators.marts import PICKUP, monthly_summary, with_labels, with_tip_pct, with_zones
-from cabledger.quality.landed_files import cleaning_counts
+from cabledger.operators.labelling import PICKUP, with_labels, with_zones
+from cabledger.operators.marts import monthly_summary, with_tip_pct
+from cabledger.quality.landed_files import cleaning_counts_by
 from cabledger.schema import SUMMARY, SUMMARY_KEYS
 from cabledger.sources.tables import Table
 from cabledger.sources.warehouse import Warehouse
@@ -43,8 +44,8 @@ def track_summary(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
 def track_reject_rates(
     warehouse: Warehouse, feed: DataFrame, min_rows: int = 20, max_share: float = 0.2
 ) -> DataStreamWriter:
-    """Raise ``alert`` for a file's vendor once cleaning has removed too large a share of its rows."""
-    rates = cleaning_counts(feed, "vendor_id", rules=warehouse.rules).selectExpr(
+    """Raise ``alert`` for a file's vendor once cleaning has removed too many of its rows."""
+    rates = cleaning_counts_by(feed, ["file_month", "vendor_id"], warehouse.rules).selectExpr(
         "*",
         "rows_removed / rows_read AS removed_share",
         f"rows_read >= {min_rows} AND rows_removed > rows_read * {max_share} AS alert",
@@ -52,6 +53,8 @@ def track_reject_rates(
     return _store_whole(rates, warehouse, "reject_rates", reject_rates_table(warehouse))
 
 
-def _store_whole(totals: DataFrame, warehouse: Warehouse, job: str, table: Table) -> DataStreamWriter:
+def _store_whole(
+    totals: DataFrame, warehouse: Warehouse, job: str, table: Table
+) -> DataStreamWriter:
     writer = for_each_batch(totals, warehouse, job, lambda rows, _batch: table.overwrite(rows))
     return writer.outputMode("complete")

@@ -41,7 +41,7 @@ ZONES = [
     (2**40, "Dale", "Far"),
 ]
 
-# Around the ends of days, months and a year, and in the hours that daylight saving skips or repeats.
+# Around the ends of days, months and a year, and in hours that daylight saving skips or repeats.
 BUSY_MOMENTS = [
     "2023-12-31 23:50:00",
     "2024-01-31 23:45:00",
@@ -52,6 +52,8 @@ BUSY_MOMENTS = [
     "2024-11-30 23:50:00",
 ]
 
+TOLL_TEXTS = ["6.35", " -7 ", "", "6,35", "1e2", "5.", "NaN", "7\n", None]
+
 
 def write_archive(folder, **tables):
     """Store the given tables of an archive. Trip tables that are left out are empty."""
@@ -123,7 +125,7 @@ def _drifted(row, chance):
         "RatecodeID": whole(row["ratecode_id"]),
         "EXTRA": row["extra"],
         "district_fee": chance.choice([0.75, None, math.nan]),
-        "tolls_amount": chance.choice(["6.35", " -7 ", "", "6,35", "1e2", "5.", "NaN", "7\n", None]),
+        "tolls_amount": chance.choice(TOLL_TEXTS),
         "meter_note": chance.choice([None, 'a "note"\nover two lines ' * 200]),
     }
 
@@ -157,7 +159,8 @@ def awkward_tables(seed):
     stored_measures = [(15.0, 5.0)] * 9 + [(None, 5.0), (math.nan, 5.0), (480.0, 5.0), (15.0, None)]
     lines = io.StringIO()
     moved = [(1, "Dale", "Market"), (2, "", "New"), (999, "Shore", "Pier"), ("x", "Hill", "Bad")]
-    csv.writer(lines).writerows([("LocationID", "Borough", "Zone"), *ZONES[1:], (), *moved, (9, "A")])
+    header = ("LocationID", "Borough", "Zone")
+    csv.writer(lines).writerows([header, *ZONES[1:], (), *moved, (9, "A")])
     return {
         "raw_trips": raw,
         "reissued_trips": [
@@ -166,7 +169,8 @@ def awkward_tables(seed):
             for row in rows
         ],
         "drifted_trips": [
-            _drifted(row, chance) for row in some(900, "2024-12") + [trip("2025-01-05 10:00:00")] * 30
+            _drifted(row, chance)
+            for row in some(900, "2024-12") + [trip("2025-01-05 10:00:00")] * 30
         ],
         "loaded_trips": [
             {**row, **dict(zip(list(TRIPS)[-2:], chance.choice(stored_measures)))}
@@ -194,7 +198,11 @@ def listed_zones(archive):
     return run_sql(archive, "FROM taxi_zones ORDER BY LocationID").to_pandas()
 
 
+def assert_same_table(found, expected):
+    columns = found.column_names
+    assert sorted(columns) == sorted(expected.column_names)
+    assert_same_rows(tuples(found, columns), tuples(expected, columns))
+
+
 def assert_matches_sql(result, archive, statement):
-    expected = run_sql(archive, statement)
-    assert sorted(result.columns) == sorted(expected.column_names)
-    assert_same_rows(tuples(result.toArrow(), result.columns), tuples(expected, result.columns))
+    assert_same_table(result.toArrow(), run_sql(archive, statement))

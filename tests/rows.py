@@ -1,4 +1,4 @@
-"""Building small inputs, and comparing results. All trips and zones here are made up for the tests."""
+"""Building small inputs, and comparing results. All trips and zones are made up for the tests."""
 
 import math
 from datetime import datetime, timedelta
@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from cabledger.operators.cleaning import plausible_trips, with_measures
-from cabledger.operators.marts import with_labels, with_tip_pct, with_zones
+from cabledger.operators.labelling import with_labels, with_zones
+from cabledger.operators.marts import with_tip_pct
 from cabledger.schema import LANDED_NAMES, TRIP_VALUES, ZONES, ddl
 
 ARROW_TYPES = {
@@ -53,6 +54,10 @@ def ride(origin, destination, *when, **changes):
     return trip(*when, pu_location_id=origin, do_location_id=destination, **changes)
 
 
+def trips_in(month, count, **changes):
+    return [trip(f"{month}-10 08:00:00", **changes)] * count
+
+
 def arrow_table(rows, schema):
     records = [row if isinstance(row, dict) else dict(zip(schema, row)) for row in rows]
     fields = [(name, ARROW_TYPES[kind]) for name, kind in schema.items()]
@@ -87,7 +92,7 @@ def local_path(location):
 
 
 def land(landing, edition, trips, alter=lambda table: table):
-    """Put a single Parquet file into the landing folder; ``edition`` is such as ``2024-01_rev2``."""
+    """Put one Parquet file into the landing folder; ``edition`` is such as ``2024-01_rev2``."""
     table = alter(as_published(arrow_table(trips, TRIP_VALUES)))
     pq.write_table(table, local_path(landing) / f"yellow_tripdata_{edition}.parquet")
 
@@ -104,9 +109,10 @@ def values(rows, *columns):
 
 def _sort_key(row):
     """Exact values first, so that rounding noise in a double cannot reorder different rows."""
-    exact = [(value is None, value) if not isinstance(value, float) else (False, 0) for value in row]
+    exact = [(False, 0) if isinstance(value, float) else (value is None, value) for value in row]
     doubles = [value for value in row if isinstance(value, float)]
-    return exact, [math.inf if math.isnan(value) else float(f"{value:.7e}") for value in doubles]
+    doubles = [math.inf if math.isnan(value) else value for value in doubles]
+    return exact, [float(f"{value:.7e}") for value in doubles], doubles
 
 
 def _same(found, expected):

@@ -28,7 +28,7 @@ def stopped_at(owner, step, damage=lambda *args, **options: None):
 
 
 def stopped_while_swapping(partition):
-    """Stop a rewrite at its worst moment: a month's old files are gone, its new ones not yet there."""
+    """Stop a rewrite at its worst moment: a month has neither its old files nor its new ones."""
 
     def lose_files(table, *_):
         for file in data_files(table, partition):

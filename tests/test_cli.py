@@ -1,9 +1,14 @@
+"""The command line, with each command run as if in a new application."""
+
 from uuid import uuid4
 
 import pytest
 
-from cabledger.cli import main
-from tests.rows import land, local_path, table_rows, trip, values
+from cabledger.analyses import ANALYSES
+from cabledger.cli import build_parser, main
+from cabledger.models.store import MODELS
+from cabledger.ready_made import QUERIES
+from tests.rows import land, local_path, ride, table_rows, trip, values
 
 
 @pytest.fixture
@@ -33,7 +38,9 @@ def zone_csv(folder):
     return folder / "zones.csv"
 
 
-@pytest.mark.parametrize("words", ["--input a --output b", "--input a --output b --year-month 2024-6"])
+@pytest.mark.parametrize(
+    "words", ["--input a --output b", "--input a --output b --year-month 2024-6"]
+)
 def test_transform_needs_both_folders_and_a_well_formed_month(words):
     with pytest.raises(SystemExit) as refusal:
         main(["transform", *words.split()])
@@ -44,11 +51,15 @@ def test_the_steps_of_a_run_one_by_one(run, result_of, landing, folder, zone_csv
     land(landing, "2024-01", [trip(), trip(fare_amount=20.0), trip(fare_amount=-1.0)])
     month, cleaned = ["--year-month", "2024-01"], str(folder / "cleaned")
     assert main(["transform", "--input", str(landing), "--output", cleaned, *month]) == 0
-    for step in (["load", "--cleaned", cleaned, *month], ["seed", "--csv", zone_csv], ["build"], ["check"]):
-        assert run(*step) == 0
+    offered = result_of("audit-load", "--cleaned", cleaned, "--first=2024-01", "--last=2024-02")
+    assert offered == [(2024, 1, 2, 1), (2024, 2, 0, 0)]
+    assert run("load", "--cleaned", cleaned, *month) == 0
+    assert run("seed", "--csv", zone_csv) == run("build") == run("check") == 0
     assert result_of("report", "busiest_pickup_zones") == [("Hill", "A", 2, 15)]
     assert run("delete", *month) == 0
     assert result_of("report", "trips_per_month") == []
+    assert run("build", "--stale") == 0
+    assert result_of("report", "vendor_tips") == []
 
 
 def test_running_and_maintaining_a_warehouse(run, result_of, landing, zone_csv):
@@ -60,9 +71,56 @@ def test_running_and_maintaining_a_warehouse(run, result_of, landing, zone_csv):
     assert run("add-column", "district_fee", "double") == run("compact") == 0
     assert run("backfill", "--input", landing, "--first", "2024-01", "--last", "2024-02") == 0
     assert [row[1:] for row in result_of("report", "stock")] == [(3, 2, 30), (1, 1, 15)]
-    assert result_of("sql", "SELECT reason FROM quarantined_trips") == [("duration",), ("wrong_month",)]
+    reasons = result_of("sql", "SELECT reason FROM quarantined_trips")
+    assert reasons == [("duration",), ("wrong_month",)]
+    jobs = result_of("sql", "SELECT job FROM run_log WHERE status = 'passed'")
+    assert jobs == [("backfill",), ("run_arrivals",), ("run_month",)]
 
 
 def test_a_failed_check_gives_status_one(spark, run, warehouse):
     warehouse.trips.append(table_rows(spark, [trip(total_amount=None)]))
     assert (run("build"), run("check")) == (0, 1)
+
+
+def test_refused_input_gives_status_two_and_a_reason(run, landing, caplog):
+    assert run("refresh", "--input", landing, "--date", "2024-05-01") == 2
+    assert "yellow_tripdata_2024-05.parquet has not landed" in caplog.text
+    assert run("predict", "duration") == 2
+    assert "has not been trained" in caplog.text
+
+
+def test_reports_take_settings_and_follow_the_rules(spark, run, result_of, warehouse, zone_csv):
+    trips = [ride(1, 2)] * 2 + [ride(2, 1)] + [ride(2, 1, minutes=90)] * 2
+    warehouse.trips.append(table_rows(spark, trips))
+    assert run("rules", "--max-minutes", 60) == run("restate", "--csv", zone_csv) == 0
+    assert result_of("report", "top_zone_pairs", "--top", 1) == [("A", "B", 2, 15)]
+
+
+@pytest.mark.parametrize("model", MODELS)
+def test_a_stored_model_scores_a_later_month(spark, run, result_of, warehouse, zone_csv, model):
+    warehouse.trips.append(table_rows(spark, [trip()] * 25 + [ride(1, 99, "2024-02-02")]))
+    assert run("seed", "--csv", zone_csv) == run("train", model, "--months", "2024-01") == 0
+    (scored,) = result_of("predict", model, "--months", "2024-02")
+    assert 99 in scored
+
+
+def test_a_feed_is_followed_from_run_to_run(result_of, landing):
+    for month, rows_read in (("2024-01", [1]), ("2024-02", [1, 1])):
+        (landing / f"file_month={month}").make_folder()
+        land(landing / f"file_month={month}", month, [trip()])
+        rates = result_of("stream", "reject_rate_alerts", "--feed", landing)
+        assert [rate[2] for rate in rates] == rows_read
+
+
+def test_a_ready_made_query_needs_no_warehouse(spark, awkward_archive, capsys):
+    assert main(["query", "borough_fares", "--archive", awkward_archive]) == 0
+    assert "|Hill " in capsys.readouterr().out
+
+
+def test_every_report_and_query_explains_itself(capsys):
+    parser = build_parser()
+    for command, names in (("report", ANALYSES), ("query", QUERIES)):
+        for words in ([], [command], *([command, name] for name in names)):
+            with pytest.raises(SystemExit) as ending:
+                parser.parse_args([*words, "--help"])
+            assert ending.value.code == 0 and "usage:" in capsys.readouterr().out

@@ -42,13 +42,13 @@ def test_two_spellings_of_one_column_are_refused(spark):
 
 def test_layout_drift_names_each_difference_and_what_it_loses(spark):
     known = frame(spark, [trip(), trip(vendor_id=2)]).withColumnsRenamed(LANDED_NAMES)
-    assert layout_drift(known).collect() == []
+    assert layout_drift([known]).collect() == []
     drifted = (
         known.drop("mta_tax", "tolls_amount")
         .withColumnRenamed("extra", "EXTRA")
         .selectExpr("*", "IF(VendorID = 1, '6.35', 'n/a') AS tolls_amount", "0.75D AS district_fee")
     )
-    assert values(layout_drift(drifted).drop("file_month"), "*") == [
+    assert values(layout_drift([drifted]).drop("file_month"), "*") == [
         ("EXTRA", "respelled", "double", "double", 0),
         ("district_fee", "unknown", None, "double", 2),
         ("mta_tax", "missing", "double", None, 0),

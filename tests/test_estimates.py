@@ -68,7 +68,10 @@ def test_coverage_is_within_five_percent(spark, archive, routed):
     found = queries.approx_route_coverage(spark, archive).collect()
     assert len(found) == routed.trip_month.nunique()
     for row in found:
-        spans = {"": routed.trip_month == row.trip_month, "_to_date": routed.trip_month <= row.trip_month}
+        spans = {
+            "": routed.trip_month == row.trip_month,
+            "_to_date": routed.trip_month <= row.trip_month,
+        }
         assert row.trips == spans[""].sum()
         for suffix, inside in spans.items():
             for kind, keys in {"routes": [*ROUTE], "slots": [*ROUTE, "weekday", "hour"]}.items():
@@ -81,7 +84,8 @@ def test_coverage_to_date_needs_only_the_new_month(spark, warehouse):
     for month, origins in ((Month(2024, 1), [1, 2]), (Month(2024, 2), [2, 3])):
         trips = staged(spark, [ride(origin, 1, month.start) for origin in origins])
         table.replace_months(sketches.coverage_sketches(trips), [month])
-    assert values(sketches.route_coverage(table.read()), "routes", "routes_to_date") == [(2, 2), (2, 3)]
+    coverage = sketches.route_coverage(table.read())
+    assert values(coverage, "routes", "routes_to_date") == [(2, 2), (2, 3)]
 
 
 def test_sampled_fares_are_within_their_standard_errors(spark, archive, trips):
@@ -93,7 +97,8 @@ def test_sampled_fares_are_within_their_standard_errors(spark, archive, trips):
         aim = min(len(fares), max(1000, len(fares) / 100))
         assert row.trips == len(fares)
         if aim == len(fares):
-            assert row.sampled_trips == aim and row.avg_fare == pytest.approx(fares.mean(), rel=1e-9)
+            assert row.sampled_trips == aim
+            assert row.avg_fare == pytest.approx(fares.mean(), rel=1e-9)
         else:
             assert abs(row.sampled_trips - aim) <= 5 * math.sqrt(aim)
             error = fares.std(ddof=0) / math.sqrt(row.sampled_trips)

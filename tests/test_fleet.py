@@ -42,14 +42,17 @@ def test_poolable_trips(spark, crowd, seconds, seats):
         for one in crowd
         if any(can_share(one, other) for other in crowd)
     )
-    found = fleet.poolable_trips(staged(spark, crowd), seconds, seats).where("poolable > 0").collect()
+    zones = fleet.poolable_trips(staged(spark, crowd), seconds, seats)
+    found = zones.where("poolable > 0").collect()
     assert {(row.trip_month.month, row.pu_location_id): row.poolable for row in found} == expected
 
 
 def test_peak_concurrent_trips(spark, crowd):
     peaks = {}
     for instant in sorted({at("2024-02-01"), *(row["pickup_datetime"] for row in crowd)}):
-        under_way = sum(row["pickup_datetime"] <= instant < row["dropoff_datetime"] for row in crowd)
+        under_way = sum(
+            row["pickup_datetime"] <= instant < row["dropoff_datetime"] for row in crowd
+        )
         if under_way > peaks.get(instant.date(), (0,))[0]:
             peaks[instant.date()] = (under_way, instant)
     found = values(fleet.peak_concurrent_trips(staged(spark, crowd)), "*")

@@ -15,7 +15,9 @@ def evaluate(spark, kind, inputs, expression):
     return [row[0] for row in rows.select(expression).collect()]
 
 
-@pytest.mark.parametrize("text", ["2024-13", "2024-00", "2024-1", "202401", "2024-01-01", "2024-01\n"])
+@pytest.mark.parametrize(
+    "text", ["2024-13", "2024-00", "2024-1", "202401", "2024-01-01", "2024-01\n"]
+)
 def test_malformed_months_are_refused(text):
     with pytest.raises(ValueError):
         Month.parse(text)
@@ -45,7 +47,9 @@ def test_whole_cents_exist_only_for_finite_amounts(spark):
 def test_tip_percentage_agrees_with_decimal_arithmetic(spark):
     cents = [(tip, fare) for tip in range(-40, 400) for fare in (160, 800, 1005, 2240, 6400)]
     rows = frame(spark, [trip(tip_amount=tip / 100, fare_amount=fare / 100) for tip, fare in cents])
-    exact = [(Decimal(tip * 100) / fare).quantize(Decimal("0.01"), ROUND_HALF_UP) for tip, fare in cents]
+    exact = [
+        (Decimal(tip * 100) / fare).quantize(Decimal("0.01"), ROUND_HALF_UP) for tip, fare in cents
+    ]
     assert [row[0] for row in rows.select(measures.tip_pct()).collect()] == list(map(float, exact))
 
 
@@ -72,7 +76,8 @@ def test_duration_goes_by_whole_seconds_of_the_wall_clock(spark, pickup, dropoff
 
 def test_times_in_a_skipped_hour_stay_where_they_are(spark):
     times = [at("2024-03-10 02:30:00.700000"), at("2024-02-29 23:59:59.999999")]
-    cut = evaluate(spark, "timestamp_ntz", times, clock.from_epoch_seconds(clock.epoch_seconds("x")))
+    there_and_back = clock.from_epoch_seconds(clock.epoch_seconds("x"))
+    cut = evaluate(spark, "timestamp_ntz", times, there_and_back)
     assert cut == [time.replace(microsecond=0) for time in times]
     starts = evaluate(spark, "timestamp_ntz", times, clock.month_start("x"))
     assert starts == [at("2024-03-01"), at("2024-02-01")]

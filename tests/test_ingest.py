@@ -1,7 +1,5 @@
 """From landed files to checked marts."""
 
-from datetime import date
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -11,31 +9,25 @@ from cabledger.plans import ingest
 from cabledger.plans.load import LoadReport, audit_folders, load_months
 from cabledger.plans.publish import build_marts, check_marts
 from cabledger.plans.rejects import merge_strays, quarantine_files
-from cabledger.plans.stock import marts_stock
 from cabledger.plans.transform import transform_file, transform_files
 from cabledger.schema import STAGING_COLUMNS
 from cabledger.sources.cleaned import write_cleaned_month
 from cabledger.sources.landing import LandedFile
 from tests.rows import (
-    at,
     data_files,
     frame,
     land,
     local_path,
     table_rows,
     trip,
+    trips_in,
     values,
     zones_frame,
 )
-from tests.stops import stopped_at
 
 JANUARY, FEBRUARY, MARCH = Month(2024, 1).through(Month(2024, 3))
 
 
-def trips_in(month, count, **changes):
-    return [trip(f"{month}-10 08:00:00", **changes)] * count
-
-
 def rows_by_month(warehouse):
     return dict(warehouse.trips.read_partitions().groupBy("month").count().collect())
 
@@ -44,7 +36,8 @@ def test_transform_reports_its_rows_and_writes_snappy_microseconds(landing, fold
     land(landing, JANUARY, [trip(), trip(), trip(fare_amount=-1.0), *trips_in(FEBRUARY, 2)])
     report = transform_file(landing, folder / "cleaned", LandedFile(JANUARY))
     assert (report.rows_read, report.rows_kept, report.rows_removed) == (5, 2, 3)
-    (written,) = map(pq.read_metadata, local_path(folder).glob("cleaned/year=2024/month=1/*.parquet"))
+    (file,) = local_path(folder).glob("cleaned/year=2024/month=1/*.parquet")
+    written = pq.read_metadata(file)
     assert (written.num_rows, written.num_columns) == (2, 21)
     assert written.row_group(0).column(0).compression == "SNAPPY"
     assert written.schema.to_arrow_schema().field("pickup_datetime").type == pa.timestamp("us")
@@ -73,12 +66,15 @@ def test_transform_refuses_missing_files_and_unusable_columns(landing, folder):
     def without_fare(table):
         return table.drop_columns("fare_amount")
 
+    def fare_as_text(table):
+        return without_fare(table).append_column("fare_amount", [["9"]])
+
     with pytest.raises(FileNotFoundError, match="yellow_tripdata_2024-01.parquet"):
         transform()
     land(landing, JANUARY, [trip()], without_fare)
     with pytest.raises(ValueError, match="lacks the required column fare_amount"):
         transform()
-    land(landing, JANUARY, [trip()], lambda t: without_fare(t).append_column("fare_amount", [["9"]]))
+    land(landing, JANUARY, [trip()], fare_as_text)
     with pytest.raises(ValueError, match="fare_amount as string"):
         transform()
 
@@ -86,7 +82,8 @@ def test_transform_refuses_missing_files_and_unusable_columns(landing, folder):
 def test_months_of_different_layouts_load_together(landing, warehouse):
     def drift(table):
         counts = table.column("passenger_count").cast(pa.int64())
-        return table.drop_columns(["passenger_count", "extra"]).add_column(0, "PASSENGER_COUNT", counts)
+        others = table.drop_columns(["passenger_count", "extra"])
+        return others.add_column(0, "PASSENGER_COUNT", counts)
 
     land(landing, JANUARY, [trip(extra=1.0)])
     land(landing, FEBRUARY, trips_in(FEBRUARY, 1, passenger_count=2.0), drift)
@@ -94,6 +91,18 @@ def test_months_of_different_layouts_load_together(landing, warehouse):
     assert values(warehouse.trips.read(), "passenger_count", "extra") == [(1.0, 1.0), (2.0, None)]
 
 
+def test_files_that_are_ingested_in_one_write_are_counted_one_by_one(landing, warehouse):
+    land(landing, JANUARY, [trip(), trip(), trip(fare_amount=None)])
+    land(landing, FEBRUARY, [])
+    land(landing, MARCH, [trip()])
+    files = [LandedFile(month) for month in (JANUARY, FEBRUARY, MARCH)]
+    reports = ingest.ingest_files(warehouse, landing, files)
+    counts = [(report.transform.rows_read, report.rows_loaded) for report in reports]
+    assert counts == [(3, 2), (0, 0), (1, 0)] and rows_by_month(warehouse) == {1: 2}
+    with pytest.raises(ValueError, match="two editions of one month"):
+        ingest.ingest_files(warehouse, landing, [LandedFile(JANUARY), LandedFile(JANUARY, 1)])
+
+
 def test_loading_replaces_or_appends(spark, warehouse):
     write_cleaned_month(table_rows(spark, [trip()] * 4).repartition(1), warehouse.cleaned, JANUARY)
     for append, held in ((False, 4), (True, 8), (False, 4)):
@@ -110,41 +119,10 @@ def test_a_folder_with_pickups_of_another_month_is_refused(spark, warehouse):
     assert rows_by_month(warehouse) == {1: 1}
 
 
-@pytest.mark.parametrize("step", ["load_months", "build_marts", "check_marts"])
-def test_the_monthly_run_can_start_again_after_a_stop(landing, open_warehouse, step):
-    land(landing, JANUARY, [trip(), trip(), trip(minutes=0), trip(fare_amount=None)])
-    with stopped_at(ingest, step):
-        ingest.run_month(open_warehouse(), landing, date(2024, 1, 20))
-    warehouse = open_warehouse()
-    report = ingest.run_month(warehouse, landing, date(2024, 1, 20))
-    assert report.passed and report.ingested[0].load.rows_loaded == 3
-    assert values(marts_stock(warehouse), "*") == [(at("2024-01-01"), 3, 2, 30)]
-
-
-def test_a_restarted_backfill_redoes_the_broken_month_and_skips_finished_ones(
-    spark, landing, warehouse, open_warehouse
-):
-    for month in (JANUARY, FEBRUARY, MARCH):
-        land(landing, month, trips_in(month, 3))
-    ingest.backfill(warehouse, landing, JANUARY, JANUARY)
-    finished_files = data_files(warehouse.trips)
-
-    def load_a_part(table, *_):
-        table.append(table_rows(spark, trips_in(FEBRUARY, 1)))
-
-    with stopped_at(ingest, "load_months", load_a_part):
-        ingest.backfill(warehouse, landing, JANUARY, MARCH, months_per_step=1)
-    restarted = open_warehouse()
-    report = ingest.backfill(restarted, landing, Month(2023, 12), MARCH)
-    assert [done.file.month for done in report.ingested] == [FEBRUARY, MARCH]
-    assert values(marts_stock(restarted), "table_rows", "fact_rows") == [(3, 3)] * 3
-    assert data_files(restarted.trips, JANUARY.folder) == finished_files
-
-
 def test_only_a_newer_edition_replaces_a_month(landing, warehouse):
-    arrivals = [("2024-01_rev2", 2, 2), ("2024-01", 5, 2), ("2024-01_rev10", 1, 1), ("2024-01_rev3", 3, 1)]
-    for edition, sent, held in arrivals:
-        land(landing, edition, trips_in(JANUARY, sent))
+    arrivals = [("_rev2", 2, 2), ("", 5, 2), ("_rev10", 1, 1), ("_rev3", 3, 1)]
+    for revision, sent, held in arrivals:
+        land(landing, f"2024-01{revision}", trips_in(JANUARY, sent))
         ingest.ingest_new_editions(warehouse, landing)
         assert rows_by_month(warehouse) == {1: held}
     assert ingest.ingest_new_editions(warehouse, landing) == []
@@ -184,7 +162,7 @@ def test_a_failed_check_fails_the_run_but_keeps_tables_and_results(spark, wareho
     report = check_marts(warehouse)
     assert not report.passed and "not_null on fct_trips.total_amount (1 rows)" in str(report)
     assert warehouse.facts.read().count() == 2
-    failed = warehouse.sql("SELECT column_name FROM check_results WHERE passed = :ok", {"ok": False})
+    failed = warehouse.sql("SELECT * FROM check_results WHERE passed = :ok", {"ok": False})
     assert values(failed, "column_name") == ["total_amount"]
     assert spark.catalog.currentDatabase() == "default"
 

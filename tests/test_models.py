@@ -7,9 +7,19 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cabledger.models import demand, destinations, duration, oddities, queries, tariff, tips, zone_kinds
+from cabledger.models import (
+    boroughs,
+    demand,
+    destinations,
+    duration,
+    oddities,
+    queries,
+    tariff,
+    tips,
+    zone_kinds,
+)
 from cabledger.months import Month
-from cabledger.operators.marts import DROPOFF, PICKUP
+from cabledger.operators.labelling import DROPOFF, PICKUP
 from cabledger.sources.archive import Archive
 from tests.archives import expected_trips, listed_zones
 from tests.rows import at, ride, staged, trip, values, zones_frame
@@ -27,8 +37,8 @@ def in_pandas(rows):
 
 
 def test_tariffs_agree_with_least_squares(spark, archive):
-    trips = expected_trips(archive)
-    trips = trips.query("ratecode_id == 1 and trip_distance <= 100 and trip_duration_minutes <= 180")
+    trips = expected_trips(archive).query("ratecode_id == 1")
+    trips = trips.query("trip_distance <= 100 and trip_duration_minutes <= 180")
     found = queries.fit_meter_tariff(spark, archive).collect()
     assert len(found) == trips.trip_month.nunique()
     for row in found:
@@ -41,7 +51,10 @@ def test_tariffs_agree_with_least_squares(spark, archive):
 
 def test_a_tariff_needs_miles_and_minutes_that_vary_independently(spark):
     def fitted(*rides):
-        trips = [trip(minutes=m, trip_distance=d, fare_amount=3 + 2.5 * d + 0.5 * m) for d, m in rides]
+        trips = [
+            trip(minutes=minutes, trip_distance=miles, fare_amount=3 + 2.5 * miles + 0.5 * minutes)
+            for miles, minutes in rides
+        ]
         return tariff.fit_tariff(staged(spark, trips)).first()[2:]
 
     assert fitted((1.1, 5), (2.3, 20), (7.7, 21), (0.9, 9)) == pytest.approx([3, 2.5, 0.5, 0])
@@ -60,15 +73,17 @@ def test_durations_beat_the_training_median(spark, sample_archive, split):
 
 
 def test_durations_are_predicted_for_unseen_and_null_zones(spark):
-    model = duration.fit_duration(staged(spark, [ride(1, 2, minutes=40), ride(1, 1, minutes=5)] * 50))
+    training = [ride(1, 2, minutes=40), ride(1, 1, minutes=5)] * 50
+    model = duration.fit_duration(staged(spark, training))
     routes = [(1, 2), (1, 1), (77, 78), (None, None)]
     found = duration.predict_duration(model, staged(spark, [ride(*route) for route in routes]))
     minutes = {row[1:3]: row.predicted_minutes for row in found.collect()}
     typical = (40 * 5) ** 0.5
-    assert [minutes[route] for route in routes] == pytest.approx([40, 5, typical, typical], rel=0.01)
+    expected = [40, 5, typical, typical]
+    assert [minutes[route] for route in routes] == pytest.approx(expected, rel=0.01)
 
 
-def test_tip_chances_rank_and_calibrate_better_than_the_training_share(spark, sample_archive, split):
+def test_tip_chances_rank_and_calibrate_better_than_a_constant(spark, sample_archive, split):
     training, held_out = (
         trips.query("payment_type == 1 and fare_amount > 0").dropna(subset="tip_amount")
         for trips in split
@@ -80,7 +95,8 @@ def test_tip_chances_rank_and_calibrate_better_than_the_training_share(spark, sa
     wins = found.probability.rank()[found.generous].sum() - generous * (generous + 1) / 2
     assert wins / generous / (len(found) - generous) >= 0.72
     share = (training.tip_amount / training.fare_amount >= 0.2).mean()
-    assert ((found.probability - found.generous) ** 2).mean() < ((share - found.generous) ** 2).mean()
+    baseline = ((share - found.generous) ** 2).mean()
+    assert ((found.probability - found.generous) ** 2).mean() < baseline
 
 
 def test_tip_chances_ignore_the_tip_and_cope_with_one_sided_or_no_training(spark):
@@ -115,6 +131,31 @@ def test_suggestions_fall_back_on_the_borough_and_then_the_city(spark):
     ]
 
 
+def test_hidden_boroughs_are_inferred_far_better_than_by_the_most_common(spark, sample_archive):
+    trips = Archive(spark, sample_archive).trips(PICKUP, DROPOFF).where("do_borough IS NOT NULL")
+    is_training = F.month("pickup_datetime") < 11
+    # The drop-off id is no clue, and so can carry the hidden borough through the inference.
+    hidden = trips.where(~is_training).withColumns(
+        {"do_location_id": F.col("do_borough"), "do_borough": F.lit(None)}
+    )
+    model = boroughs.fit_boroughs(trips.where(is_training))
+    found = in_pandas(boroughs.infer_boroughs(model, hidden))
+    misses = (found.inferred_borough != found.do_location_id).mean()
+    assert len(found) == hidden.count()
+    assert misses <= (1 - found.do_location_id.value_counts(normalize=True).max()) / 4
+    assert found.confidence.mean() == pytest.approx(1 - misses, abs=0.03)
+
+
+def test_only_unknown_boroughs_are_inferred_with_or_without_clues(spark):
+    known = [ride(1, 1)] * 15 + [ride(1, 2, tolls_amount=7.0)] * 5
+    trips = staged(spark, [*known, ride(1, 99, tolls_amount=3.0), ride(None, None)])
+    found = boroughs.infer_boroughs(boroughs.fit_boroughs(trips), trips)
+    assert values(found, "pu_location_id", "inferred_borough", "confidence") == [
+        (1, "Dale", 1),
+        (None, "Hill", 0.75),
+    ]
+
+
 def test_the_forecast_beats_each_zones_mean(spark, large_archive):
     trips, ids = expected_trips(large_archive), listed_zones(large_archive).LocationID
     is_history = trips.pickup_datetime < at("2024-12-01")
@@ -168,14 +209,19 @@ def norms(spark, sample_archive):
 @pytest.mark.parametrize(
     ("signal", "fault"),
     [
-        ("fare", {"fare_amount": "fare_amount * 3", "total_amount": "total_amount + fare_amount * 2"}),
+        (
+            "fare",
+            {"fare_amount": "fare_amount * 3", "total_amount": "total_amount + fare_amount * 2"},
+        ),
         ("tip", {"tip_amount": "tip_amount + 300", "total_amount": "total_amount + 300"}),
         ("total", {"total_amount": "total_amount + 60"}),
         ("duration", {"trip_duration_minutes": "trip_duration_minutes + 400"}),
         ("distance", {"trip_distance": "trip_distance + 150"}),
     ],
 )
-def test_planted_faults_are_suspect_for_the_right_reason(spark, sample_archive, norms, signal, fault):
+def test_planted_faults_are_suspect_for_the_right_reason(
+    spark, sample_archive, norms, signal, fault
+):
     # The faults are made up for the test.
     trips = Archive(spark, sample_archive).trips(PICKUP, DROPOFF)
     faulty = trips.withColumns({name: F.expr(sql) for name, sql in fault.items()})

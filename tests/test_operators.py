@@ -80,8 +80,8 @@ def test_new_rows_are_found_with_and_without_sifting(spark, settings, limit, com
 
 
 def test_checks_count_offending_rows(spark):
-    columns = {"label": "string", "fare": "double"}
-    rows = frame(spark, [("Cash", math.nan), ("Voucher", 1.0), (None, None), ("cash", 2.0)], columns)
+    held = [("Cash", math.nan), ("Voucher", 1.0), (None, None), ("cash", 2.0)]
+    rows = frame(spark, held, {"label": "string", "fare": "double"})
     checks = [NotNull("fare"), AcceptedValues("label", ("Cash", "Dispute"))]
     results = run_checks({"full": rows, "empty": rows.limit(0)}, {"full": checks, "empty": checks})
     assert values(results, "*") == [

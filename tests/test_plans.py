@@ -14,6 +14,7 @@ from cabledger.operators.joins import BROADCAST_LIMIT_SETTING
 from cabledger.operators.marts import fact_trips, stage_trips
 from cabledger.plans.publish import MART_CHECKS
 from cabledger.quality import queries as audits
+from cabledger.reports import overview
 from cabledger.reports import queries as reports
 from cabledger.sources.archive import Archive
 from cabledger.sources.scratch import shared_folder
@@ -33,14 +34,26 @@ def test_facts_are_built_without_a_shuffle(spark, sample_archive, plan_of):
     assert "Exchange" not in steps and steps.count("BroadcastHashJoin") == 2
 
 
-def test_a_top_list_reads_few_columns_and_shuffles_once(spark, sample_archive, plan_of):
-    plan = plan_of(reports.busiest_pickup_zones(spark, sample_archive))
+def test_a_top_list_of_the_facts_shuffles_once(warehouse, plan_of):
+    plan = plan_of(overview.busiest_pickup_zones(warehouse.facts.read()))
     assert operators(plan).count("Exchange") == 1 and "TakeOrderedAndProject" in plan
+
+
+def test_a_top_list_reads_few_columns_and_joins_only_totals(spark, sample_archive, plan_of):
+    plan = plan_of(reports.busiest_pickup_zones(spark, sample_archive))
+    telling = ("Exchange", "HashAggregate", "BroadcastHashJoin", "TakeOrderedAndProject")
+    aggregation = ["HashAggregate", "Exchange", "HashAggregate"]
+    assert [step for step in operators(plan) if step in telling] == [
+        *aggregation,
+        "BroadcastHashJoin",
+        *aggregation,
+        "TakeOrderedAndProject",
+    ]
     assert "GreaterThan(passenger_count,0.0)" in plan
     assert "tip_amount" not in plan and "DOLocationID" not in plan
 
 
-def test_one_month_is_found_through_statistics_or_folders(spark, sample_archive, warehouse, plan_of):
+def test_one_month_is_found_by_statistics_or_folders(spark, sample_archive, warehouse, plan_of):
     june = Month(2024, 6)
     in_files = plan_of(clean_trips(Archive(spark, sample_archive).landed(), june))
     assert "LessThan(tpep_pickup_datetime,2024-07-01" in in_files
@@ -79,9 +92,18 @@ def test_the_widest_scans_stay_short_enough_for_the_jvm_to_compile(
 
 
 @pytest.mark.parametrize(
-    "query", [reports.top_zone_pairs, reports.hourly_congestion_index, audits.route_fare_outliers]
+    "query",
+    [
+        reports.top_zone_pairs,
+        reports.hourly_congestion_index,
+        reports.peak_concurrent_trips,
+        audits.route_fare_outliers,
+        audits.surcharge_deviations,
+    ],
 )
-def test_sides_too_large_to_broadcast_are_shuffled(spark, awkward_archive, settings, plan_of, query):
+def test_sides_too_large_to_broadcast_are_shuffled(
+    spark, awkward_archive, settings, plan_of, query
+):
     settings({BROADCAST_LIMIT_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
     result = query(spark, awkward_archive)
     assert_matches_sql(result, awkward_archive, duckdb_sql.statements()[query.__name__])

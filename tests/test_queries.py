@@ -1,38 +1,46 @@
 """Every ready-made query against its plain SQL statement, and on an archive without rows."""
 
-import inspect
-from importlib import import_module
-
 import pytest
 
 from cabledger import duckdb_sql
-from tests.archives import assert_matches_sql
-
-PACKAGES = ("plans", "reports", "quality", "streaming", "network", "estimates", "models")
-MODULES = [import_module(f"cabledger.{package}.queries") for package in PACKAGES]
-QUERIES = {
-    name: function
-    for module in MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
-}
+from cabledger.ready_made import QUERIES
+from tests.ahead import run_ahead
+from tests.archives import assert_same_table, run_sql
+
 STATEMENTS = duckdb_sql.statements()
 
 # Pairing all rows, or passing them through Python, has no place in any plan.
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+@pytest.fixture(scope="module")
+def both_answers(request, spark, sample_archive, awkward_archive):
+    archives = {"sample": sample_archive, "awkward": awkward_archive}
+
+    def answer(name, kind):
+        result = QUERIES[name](spark, archives[kind])
+        return result, result.toArrow(), run_sql(archives[kind], STATEMENTS[name])
+
+    yield from run_ahead(request, answer)
+
+
+@pytest.fixture(scope="module")
+def rows_from_nothing(request, spark, empty_archive):
+    yield from run_ahead(request, lambda name: QUERIES[name](spark, empty_archive).collect())
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, archive, name, plan_of):
-    result = QUERIES[name](spark, archive)
-    assert_matches_sql(result, archive, STATEMENTS[name])
+@pytest.mark.parametrize("kind", ["sample", "awkward"])
+def test_query_matches_its_statement(both_answers, plan_of, name, kind):
+    result, found, expected = both_answers(name=name, kind=kind)
+    assert_same_table(found, expected)
     plan = plan_of(result)
     assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_an_empty_archive(spark, empty_archive, name):
-    rows = QUERIES[name](spark, empty_archive).collect()
+def test_query_copes_with_an_empty_archive(rows_from_nothing, name):
+    rows = rows_from_nothing(name=name)
     if name == "rebuild_and_check_marts":
         assert [row.passed for row in rows] == [True] * 10
     else:

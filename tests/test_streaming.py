@@ -1,5 +1,6 @@
 """Late rows, shuffled arrivals, and stops at the moments when a stream is most vulnerable."""
 
+import os
 import random
 from uuid import uuid4
 
@@ -7,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from cabledger import duckdb_sql
+from cabledger.plans import runs
 from cabledger.plans.stock import editions_stock, marts_stock
 from cabledger.sources.archive import Archive
 from cabledger.sources.tables import MonthlyTable, Table
-from cabledger.streaming import arrivals, demand, resends, totals
+from cabledger.streaming import arrivals, demand, totals
+from cabledger.streaming.feeds import FEED_JOBS
 from cabledger.streaming.runner import drain, read_feed
 from tests.archives import assert_matches_sql
 from tests.rows import (
@@ -26,62 +29,40 @@ from tests.rows import (
 )
 from tests.stops import stopped_at, stopped_while_swapping
 
-
-def stored_in(table_of):
-    return lambda warehouse: table_of(warehouse).read()
-
-
-# Each job with its result, and the write with which it ends a batch.
-FEED_JOBS = {
-    "stream_monthly_summary": (
-        totals.track_summary,
-        stored_in(totals.live_summary_table),
-        (Table, "overwrite"),
-    ),
-    "stream_reject_rate_alerts": (
-        totals.track_reject_rates,
-        stored_in(totals.reject_rates_table),
-        (Table, "overwrite"),
-    ),
-    "stream_zone_demand_windows": (
-        demand.track_windows,
-        stored_in(demand.windows_table),
-        (MonthlyTable, "rewrite_months"),
-    ),
-    "stream_zone_busy_spells": (
-        demand.track_spells,
-        demand.busy_spells,
-        (MonthlyTable, "rewrite_months"),
-    ),
-    "stream_drop_resent_trips": (
-        resends.drop_resent,
-        stored_in(resends.distinct_trips_table),
-        (MonthlyTable, "append"),
-    ),
+# The write with which each job ends a batch.
+LAST_WRITES = {
+    "monthly_summary": (Table, "overwrite"),
+    "reject_rate_alerts": (Table, "overwrite"),
+    "zone_demand_windows": (MonthlyTable, "rewrite_months"),
+    "zone_busy_spells": (MonthlyTable, "rewrite_months"),
+    "drop_resent_trips": (MonthlyTable, "append"),
 }
 
 
 def send(inbox, rows):
     table = as_published(arrow_table(rows, LANDED)) if isinstance(rows, list) else rows
-    pq.write_table(table, local_path(inbox) / f"{uuid4().hex}.parquet")
+    file = local_path(inbox) / f"{uuid4().hex}.parquet"
+    pq.write_table(table, file)
+    return file
 
 
 @pytest.mark.parametrize("name", FEED_JOBS)
 def test_order_batches_and_a_repeated_batch_do_not_change_the_result(
     spark, awkward_archive, landing, open_warehouse, name
 ):
-    job, result, (owner, last_write) = FEED_JOBS[name]
+    job, (owner, last_write) = FEED_JOBS[name], LAST_WRITES[name]
     open_warehouse().zones.overwrite(Archive(spark, awkward_archive).zones())
     rows = pq.read_table(f"{awkward_archive}/raw_trips.parquet")
     shuffled = random.Random(2).sample(range(len(rows)), len(rows))
     send(landing, rows.take(shuffled[0::3]))
     with stopped_at(owner, last_write, damage=getattr(owner, last_write)):
-        drain(job(open_warehouse(), read_feed(landing)))
+        drain(job.track(open_warehouse(), read_feed(landing)))
     send(landing, rows.take(shuffled[1::3]))
     send(landing, rows.take(shuffled[2::3]))
     warehouse = open_warehouse()
-    drain(job(warehouse, read_feed(landing, max_batch_bytes=1)))
-    assert_matches_sql(result(warehouse), awkward_archive, duckdb_sql.statements()[name])
+    drain(job.track(warehouse, read_feed(landing, max_batch_bytes=1)))
+    statement = duckdb_sql.statements()[f"stream_{name}"]
+    assert_matches_sql(job.result(warehouse), awkward_archive, statement)
 
 
 def test_a_stop_in_the_middle_of_a_merge_loses_no_earlier_windows(landing, open_warehouse):
@@ -112,12 +93,20 @@ def test_a_late_trip_joins_two_spells_across_a_month_end(landing, warehouse):
 
 
 @pytest.mark.parametrize(("good", "bad", "alert"), [(16, 4, False), (15, 5, True), (0, 19, False)])
-def test_alerts_need_enough_rows_and_more_than_a_fifth_removed(landing, warehouse, good, bad, alert):
+def test_alerts_need_enough_rows_and_over_a_fifth_removed(landing, warehouse, good, bad, alert):
     send(landing, [trip()] * good + [trip(pickup_datetime=None)] * bad)
     drain(totals.track_reject_rates(warehouse, read_feed(landing)))
     assert values(totals.reject_rates_table(warehouse).read(), "alert") == [alert]
 
 
+def test_a_file_that_was_written_long_before_it_arrives_is_still_read(landing, warehouse):
+    send(landing, [trip()])
+    drain(totals.track_reject_rates(warehouse, read_feed(landing)))
+    os.utime(send(landing, [trip()]), (1, 1))
+    drain(totals.track_reject_rates(warehouse, read_feed(landing)))
+    assert values(totals.reject_rates_table(warehouse).read(), "rows_read") == [2]
+
+
 def test_each_landed_file_is_loaded_once_across_restarts(landing, open_warehouse):
     def watch():
         warehouse = open_warehouse()
@@ -127,7 +116,7 @@ def test_each_landed_file_is_loaded_once_across_restarts(landing, open_warehouse
     land(landing, "2024-01_rev1", [trip(), trip(minutes=0)])
     land(landing, "2024-13", [trip()])
     local_path(landing / "notes.txt").write_text("not trips")
-    with stopped_at(arrivals, "build_marts"):
+    with stopped_at(runs, "build_marts"):
         watch()
     january_files = data_files(open_warehouse().trips)
     land(landing, "2024-01", [trip()] * 5)

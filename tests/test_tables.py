@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from cabledger.months import Month
 from cabledger.plans.compaction import compact, compact_trips
 from cabledger.schema import TRIPS
+from cabledger.sources.warehouse import Warehouse
 from tests.rows import at, data_files, table_rows, trip, values
 from tests.stops import stopped_while_swapping
 
@@ -30,6 +31,20 @@ def test_a_new_application_finds_the_stored_months(table, open_warehouse):
     assert fares(reopened, [JANUARY, None]) == [2, 3]
 
 
+def test_a_database_stands_for_one_warehouse_only(folder):
+    for _ in range(2):
+        Warehouse(folder / "first house", "contested")
+    with pytest.raises(ValueError, match="already stands for .*first house"):
+        Warehouse(folder / "second house", "contested")
+
+
+def test_the_catalog_describes_every_column(spark, warehouse):
+    marts = (warehouse.facts, warehouse.summary)
+    for table in (warehouse.trips, warehouse.zones, warehouse.quarantine, *marts):
+        comments = {row[0]: row.comment for row in spark.sql(f"DESCRIBE {table.name}").collect()}
+        assert all(comments[name] for name in table.schema)
+
+
 def test_appending_keeps_copies(spark, table):
     assert table.append(table_rows(spark, [FIRST_OF_JANUARY] * 2)) == 2
     assert fares(table) == [1, 2, 2, 2, 3]
