@@ -37,6 +37,7 @@ class Analysis:
         return list(inspect.signature(self.compute).parameters.values())[len(self.inputs) :]
 
     def run(self, selection: Selection, **settings: Any) -> DataFrame:
+        """Compute the result for a selection; settings that are left out keep their defaults."""
         return self.compute(*selection.parts(self.inputs), **settings)
 
 

@@ -20,6 +20,7 @@ SUCCEEDED, CHECK_FAILED, REFUSED = range(3)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. It needs no Spark session, so ``--help`` is quick."""
     parser = argparse.ArgumentParser(prog="cabledger", description="Monthly trip files on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     jobs.add_commands(commands)

@@ -30,6 +30,7 @@ OPTIONS = {
     "--csv": {"required": True, "help": "zone lookup CSV file"},
     "--zones": {"help": "zone lookup CSV file that replaces the lookup in this run"},
     "--year-month": {**MONTH, "required": True},
+    "--revision": {"type": int, "help": "edition of the month (default: the first delivery)"},
     "--first": {**MONTH, "required": True},
     "--last": {**MONTH, "required": True},
     "--months": {**MONTH, "nargs": "+", "help": "only these months (default: all)"},

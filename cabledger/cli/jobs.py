@@ -7,7 +7,7 @@ from typing import Any
 from cabledger.cli.invocation import RESULT, WAREHOUSE, Invocation, add_command
 from cabledger.operators.cleaning import Rules
 from cabledger.plans import compaction, runs
-from cabledger.plans.ingest import unload_month
+from cabledger.plans.ingest import load_cleaned, unload_month
 from cabledger.plans.load import audit_folders, load_months
 from cabledger.plans.publish import build_marts, check_marts
 from cabledger.plans.rejects import merge_strays, quarantine_files
@@ -25,9 +25,10 @@ log = logging.getLogger(__name__)
 
 def add_commands(commands: Any) -> None:
     """Add this module's commands to the parser's subcommands."""
-    add_command(commands, "transform", transform, "--input", "--output", "--year-month")
+    edition = ("--year-month", "--revision")
+    add_command(commands, "transform", transform, "--input", "--output", *edition, "--max-distance")
     on_a_warehouse = {
-        load: ("--year-month", "--cleaned", "--append"),
+        load: (*edition, "--cleaned", "--append"),
         seed: ("--csv",),
         build: ("--months", "--stale"),
         check: (),
@@ -51,13 +52,17 @@ def add_commands(commands: Any) -> None:
 
 def transform(call: Invocation) -> None:
     """Clean one landed file into its month's folder."""
-    transform_file(call.landing, call.location("output"), LandedFile(call.args.year_month))
+    file = LandedFile(call.args.year_month, call.args.revision)
+    transform_file(call.landing, call.location("output"), file, Rules(**_given_limits(call)))
 
 
 def load(call: Invocation) -> None:
     """Replace one month of the trips table with its cleaned folder."""
     cleaned = call.location("cleaned") or call.warehouse.cleaned
-    load_months(call.warehouse.trips, cleaned, [call.args.year_month], call.args.append)
+    if call.args.append:
+        load_months(call.warehouse.trips, cleaned, [call.args.year_month], append=True)
+    else:
+        load_cleaned(call.warehouse, cleaned, LandedFile(call.args.year_month, call.args.revision))
 
 
 def seed(call: Invocation) -> None:
@@ -150,8 +155,11 @@ def compact(call: Invocation) -> None:
 
 def rules(call: Invocation) -> None:
     """Show the warehouse's limits on trips, after changing those that are given."""
-    limits = {limit.name: getattr(call.args, limit.name) for limit in fields(Rules)}
-    changes = {name: value for name, value in limits.items() if value is not None}
-    if changes:
+    if changes := _given_limits(call):
         call.warehouse.change_rules(**changes)
     log.info("%s", call.warehouse.rules)
+
+
+def _given_limits(call: Invocation) -> dict[str, float]:
+    limits = {limit.name: getattr(call.args, limit.name, None) for limit in fields(Rules)}
+    return {name: value for name, value in limits.items() if value is not None}

@@ -16,6 +16,7 @@ SAMPLE = {**FACTS, "borough_trips": "bigint", "weight": "double"}
 
 
 def sample_table(warehouse: Warehouse) -> Table:
+    """The sampled facts, each with its borough's trips and the number it stands for."""
     return warehouse.table("sampled_trips", SAMPLE)
 
 

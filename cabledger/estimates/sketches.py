@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from cabledger.functions.clock import hour_of_week
 from cabledger.functions.measures import has_route
 from cabledger.schema import ROUTE
-from cabledger.sources.tables import MonthlyTable, Months
+from cabledger.sources.partitions import Months
+from cabledger.sources.tables import MonthlyTable
 from cabledger.sources.warehouse import Warehouse
 
 QUANTILE_MEASURES = {
@@ -77,6 +78,7 @@ def frequent_routes(trips: DataFrame, share: float = 0.005, slack: float = 0.001
 
 
 def coverage_table(warehouse: Warehouse) -> MonthlyTable:
+    """One row of sketches for each month."""
     return warehouse.monthly_table("route_coverage_sketches", COVERAGE_SKETCHES, "trip_month")
 
 

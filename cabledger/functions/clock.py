@@ -23,10 +23,12 @@ EPOCH_HOUR_OF_WEEK = 72
 
 
 def wall_clock_sql(instant: datetime) -> str:
+    """A time as a SQL literal without a zone."""
     return f"TIMESTAMP_NTZ '{instant.isoformat(sep=' ')}'"
 
 
 def wall_clock(instant: datetime) -> Column:
+    """A time as a column without a zone, which ``lit`` would give the session's."""
     return F.expr(wall_clock_sql(instant))
 
 
@@ -53,6 +55,7 @@ def epoch_seconds(column: str) -> Column:
 
 
 def from_epoch_seconds(seconds: Column | str) -> Column:
+    """The inverse of :func:`epoch_seconds`."""
     return F.timestamp_add("SECOND", seconds, F.expr(EPOCH_SQL))
 
 
@@ -62,10 +65,12 @@ def time_slot(column: str, seconds: int) -> Column:
 
 
 def calendar_date(column: str) -> Column:
+    """The date of a time."""
     return F.expr(_date_sql(column))
 
 
 def hour_of_day(column: str) -> Column:
+    """The hour of a time, from 0 to 23."""
     return F.expr(f"CAST(pmod({_time_slot_sql(column, SECONDS_PER_HOUR)}, 24) AS INT)")
 
 
@@ -76,10 +81,12 @@ def hour_of_week(column: str) -> Column:
 
 
 def is_weekend(column: str) -> Column:
+    """Whether a time lies on a Saturday or a Sunday."""
     return hour_of_week(column) >= FIRST_WEEKEND_HOUR
 
 
 def first_of_month_sql(column: str) -> str:
+    """:func:`first_of_month` as SQL."""
     return f"trunc({_date_sql(column)}, 'MONTH')"
 
 
@@ -89,6 +96,7 @@ def first_of_month(column: str) -> Column:
 
 
 def month_start_sql(column: str) -> str:
+    """:func:`month_start` as SQL."""
     return f"CAST({first_of_month_sql(column)} AS TIMESTAMP_NTZ)"
 
 

@@ -11,6 +11,8 @@ UNKNOWN = "Unknown"
 
 @dataclass(frozen=True)
 class CodeList:
+    """A coded column, the column that holds its label, and the label of each known code."""
+
     code_column: str
     label_column: str
     labels: Mapping[int | str, str]

@@ -17,6 +17,7 @@ def trip_seconds(pickup: str = "pickup_datetime", dropoff: str = "dropoff_dateti
 def trip_duration_minutes(
     pickup: str = "pickup_datetime", dropoff: str = "dropoff_datetime"
 ) -> Column:
+    """:func:`trip_seconds` in minutes, unrounded."""
     return trip_seconds(pickup, dropoff) / 60
 
 
@@ -50,4 +51,5 @@ def has_recorded_tip() -> Column:
 
 
 def has_route() -> Column:
+    """Whether both location ids are known, listed in the lookup or not."""
     return F.expr("pu_location_id IS NOT NULL AND do_location_id IS NOT NULL")

@@ -50,6 +50,7 @@ def money_sum(amount: Column | str) -> Column:
 
 
 def money_sum_or_zero(amount: Column | str) -> Column:
+    """:func:`money_sum`, but 0 without values."""
     return F.coalesce(money_sum(amount), F.lit(0.0))
 
 

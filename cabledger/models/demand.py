@@ -18,7 +18,7 @@ from cabledger.functions.clock import (
 from cabledger.months import Month
 from cabledger.operators.grid import fill_steps
 from cabledger.operators.saved import save
-from cabledger.sources.tables import rows_by_month
+from cabledger.sources.partitions import rows_by_month
 
 # A zone departs from the city's rhythm first by hour on working days and at weekends, and then by
 # single hours of the week. Each step is believed by half once this many trips are expected in it.

@@ -9,6 +9,8 @@ from datetime import date, datetime, timedelta
 
 @dataclass(frozen=True, order=True)
 class Month:
+    """A month of a year. Months sort by time and print as ``YYYY-MM``."""
+
     year: int
     month: int
 
@@ -21,6 +23,7 @@ class Month:
 
     @classmethod
     def parse(cls, text: str) -> Month:
+        """The month that is written exactly as ``YYYY-MM``."""
         match = re.fullmatch(r"([0-9]{4})-([0-9]{2})", text)
         if not match:
             raise ValueError(f"expected a month as YYYY-MM, got {text!r}")
@@ -28,6 +31,7 @@ class Month:
 
     @classmethod
     def of(cls, day: date) -> Month:
+        """The month in which a day lies."""
         return cls(day.year, day.month)
 
     @property
@@ -50,6 +54,7 @@ class Month:
         return f"year={self.year}/month={self.month}"
 
     def plus(self, months: int) -> Month:
+        """The month that many later, or earlier if the number is negative."""
         year, month = divmod(self.year * 12 + self.month - 1 + months, 12)
         return Month(year, month + 1)
 

@@ -11,7 +11,7 @@ from cabledger.network.links import between_listed_zones
 from cabledger.operators.saved import Saved, save
 from cabledger.schema import ROUTE
 
-STEPS_PER_PASS = 6
+STEPS_PER_PASS = 3
 TOLERANCE = 1e-10
 
 # The matrix is laid out in this many tiles each way, which spreads its cells evenly over tasks.

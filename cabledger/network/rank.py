@@ -7,7 +7,7 @@ from cabledger.network.fixed_point import fixed_point
 from cabledger.network.links import with_stays, zone_links
 from cabledger.operators.saved import save
 
-STEPS_PER_PASS = 12
+STEPS_PER_PASS = 4
 
 
 def flow_rank(

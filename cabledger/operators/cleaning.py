@@ -71,10 +71,12 @@ DEFAULT_RULES = Rules()
 
 
 def all_met_sql(conditions: Conditions) -> str:
+    """:func:`all_met` as SQL."""
     return " AND ".join(f"({condition})" for condition in conditions.values())
 
 
 def all_met(conditions: Conditions) -> Column:
+    """Whether a row meets every condition; null rather than false for some that do not."""
     return F.expr(all_met_sql(conditions))
 
 
@@ -85,6 +87,7 @@ def first_broken(conditions: Conditions) -> Column:
 
 
 def with_measures(rows: DataFrame) -> DataFrame:
+    """Add each trip's duration and cost per mile."""
     return rows.withColumns(
         {"trip_duration_minutes": trip_duration_minutes(), "cost_per_mile": cost_per_mile()}
     )
@@ -98,6 +101,7 @@ def clean_trips(
 
 
 def plausible_trips(trips: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The clean trips that also meet the staging rules."""
     return trips.where(all_met(rules.staging()))
 
 

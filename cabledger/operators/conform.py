@@ -50,6 +50,7 @@ def conform_by_name(rows: DataFrame, schema: Schema) -> DataFrame:
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
     return conform_by_name(spark.range(0).limit(0), schema)
 
 

@@ -17,6 +17,7 @@ FIELD_BYTES = 8
 
 
 def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that this library broadcasts for one join."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 

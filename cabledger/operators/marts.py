@@ -48,6 +48,7 @@ def stage_trips_sql(trips_table: str, zones_table: str, rules: Rules = DEFAULT_R
 
 
 def with_tip_pct(trips: DataFrame) -> DataFrame:
+    """Add each trip's tip in percent of its fare."""
     return trips.withColumn("tip_pct", tip_pct())
 
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from cabledger.functions.money import money_sum_or_zero, without_nan
 from cabledger.months import Month
-from cabledger.sources.tables import (
+from cabledger.sources.partitions import (
+    PARTITION_KEY,
     PARTITIONS,
-    MonthlyTable,
     by_partition,
-    partition_month,
+    month_of_key,
     partition_start,
 )
+from cabledger.sources.tables import MonthlyTable
 
 log = logging.getLogger(__name__)
 
@@ -35,13 +36,13 @@ def count_files(table: MonthlyTable, target_bytes: int) -> dict[Month | None, Mo
     """Each month's files, and how many it would need at ``target_bytes`` each."""
     rows = table.read_partitions()
     files = rows.select(*PARTITIONS, "_metadata.file_name", "_metadata.file_size").distinct()
-    months = files.groupBy(*PARTITIONS).agg(
+    months = files.groupBy(F.expr(PARTITION_KEY).alias("key")).agg(
         F.count("*").alias("files"),
         F.count_if(F.col("file_size") < target_bytes / 4).alias("small_files"),
         F.sum("file_size").alias("bytes"),
     )
     return {
-        partition_month(row.year, row.month): MonthFiles(
+        month_of_key(row.key): MonthFiles(
             row.files, row.small_files, max(1, round(row.bytes / target_bytes))
         )
         for row in months.collect()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from cabledger.months import Month
 from cabledger.operators.cleaning import Rules
 from cabledger.operators.conform import conform_by_name
-from cabledger.plans.load import load_months
+from cabledger.plans.load import LoadReport, load_months
 from cabledger.plans.transform import Cleaning, TransformReport, one_per_month, transform_file
 from cabledger.quality.editions import screen_editions
 from cabledger.session import side_by_side
@@ -36,11 +36,17 @@ class IngestReport(NamedTuple):
 def transform_and_load(warehouse: Warehouse, landing: Location, file: LandedFile) -> IngestReport:
     """Clean a file into its month's cleaned folder, and let that folder replace the month."""
     transform = transform_file(landing, warehouse.cleaned, file, warehouse.rules)
-    with warehouse.ledger.loading([file]):
-        (load,) = load_months(warehouse.trips, warehouse.cleaned, [file.month])
+    load = load_cleaned(warehouse, warehouse.cleaned, file)
     return IngestReport(file, transform, load.rows_loaded)
 
 
+def load_cleaned(warehouse: Warehouse, cleaned: Location, file: LandedFile) -> LoadReport:
+    """Replace a month of the trips table with the cleaned folder that was made from ``file``."""
+    with warehouse.ledger.loading([file]):
+        (report,) = load_months(warehouse.trips, cleaned, [file.month])
+    return report
+
+
 def ingest_files(
     warehouse: Warehouse, landing: Location, files: Sequence[LandedFile]
 ) -> list[IngestReport]:

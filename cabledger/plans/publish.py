@@ -8,7 +8,7 @@ from pyspark.sql import Row
 from cabledger.functions.labels import PAYMENT_TYPES, UNKNOWN
 from cabledger.operators.checks import AcceptedValues, NotNull, run_checks
 from cabledger.operators.marts import fact_trips, monthly_summary, stage_trips
-from cabledger.sources.tables import Months
+from cabledger.sources.partitions import Months
 from cabledger.sources.warehouse import FACTS_TABLE, STAGING_VIEW, SUMMARY_TABLE, Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,6 +55,7 @@ class CheckReport:
 
 def build_facts(warehouse: Warehouse, months: Months | None = None) -> None:
     """Publish the staging view and rebuild the fact table, in full or only for ``months``."""
+    warehouse.trips.finish_rewrite()
     staged = warehouse.publish_staging()
     if months is not None:
         # The view hides the partition columns, so some months are staged from the table itself.

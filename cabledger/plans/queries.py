@@ -29,8 +29,8 @@ from cabledger.sources.archive import Archive, file_months
 from cabledger.sources.cleaned import write_cleaned_history
 from cabledger.sources.files import Location
 from cabledger.sources.landing import LandedFile, land_files
+from cabledger.sources.partitions import PARTITIONS, in_partitions, with_partitions
 from cabledger.sources.scratch import scratch_folder
-from cabledger.sources.tables import PARTITIONS, in_partitions, with_partitions
 from cabledger.sources.warehouse import Warehouse
 
 # Uses all five relations: how many loaded rows of each borough reach each later layer.

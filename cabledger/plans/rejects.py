@@ -13,7 +13,7 @@ from cabledger.operators.cleaning import rejected_trips, stray_trips, with_measu
 from cabledger.operators.joins import rows_not_held, sifted
 from cabledger.operators.saved import save
 from cabledger.schema import TRIP_VALUES
-from cabledger.sources.tables import in_partitions, with_partitions
+from cabledger.sources.partitions import in_partitions, with_partitions
 from cabledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,6 +33,7 @@ def merge_strays(warehouse: Warehouse, landed: DataFrame, months: Sequence[Month
     holds no equal row; merging again inserts nothing. Returns the figures of every stored month.
     """
     table = warehouse.trips
+    table.finish_rewrite()
     strays = with_partitions(stray_trips(landed, warehouse.rules), "pickup_datetime")
     strays = save(
         strays.where(in_partitions(months)).groupBy(*TRIP_VALUES).agg(F.count("*").alias("copies"))

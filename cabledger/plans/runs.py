@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from cabledger.months import Month
 from cabledger.plans.ingest import IngestReport, ingest_files, sound_editions, transform_and_load
 from cabledger.plans.publish import CheckReport, build_marts, check_marts
+from cabledger.plans.zones import replace_zones
 from cabledger.sources.files import Location
 from cabledger.sources.landing import LandedFile, landed_files, newest_editions, read_landed_files
 from cabledger.sources.warehouse import Warehouse
@@ -77,7 +78,7 @@ def run_month(
     newest = newest_editions(landed_files(landing)).get(month, LandedFile(month))
     ingested = transform_and_load(warehouse, landing, newest)
     if zones is not None:
-        warehouse.zones.overwrite(zones)
+        replace_zones(warehouse, zones)
     build_marts(warehouse, [month] if incremental and zones is None else None)
     return RunReport([ingested], check_marts(warehouse))
 
@@ -127,6 +128,6 @@ def run_arrivals(warehouse: Warehouse, landing: Location, files: Sequence[Landed
 def rebuild(warehouse: Warehouse, zones: DataFrame | None = None) -> RunReport:
     """Rebuild and check all marts from the trips table as it stands, with any new ``zones``."""
     if zones is not None:
-        warehouse.zones.overwrite(zones)
+        replace_zones(warehouse, zones)
     build_marts(warehouse)
     return RunReport([], check_marts(warehouse))

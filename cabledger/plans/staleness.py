@@ -15,7 +15,7 @@ from cabledger.months import Month
 from cabledger.operators.marts import fact_trips, monthly_summary
 from cabledger.plans.publish import build_marts
 from cabledger.schema import SUMMARY_KEYS
-from cabledger.sources.tables import rows_by_month
+from cabledger.sources.partitions import rows_by_month
 from cabledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

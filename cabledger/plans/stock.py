@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.functions.money import money_sum, money_sum_or_zero, round_2, without_nan
-from cabledger.sources.tables import PARTITIONS, Months, partition_start
+from cabledger.sources.partitions import PARTITIONS, Months, partition_start
 from cabledger.sources.warehouse import Warehouse
 
 

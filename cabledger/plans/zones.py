@@ -14,13 +14,15 @@ from cabledger.operators.saved import save
 from cabledger.plans.publish import build_marts
 from cabledger.sources.files import Location
 from cabledger.sources.warehouse import Warehouse
-from cabledger.sources.zone_csv import read_zone_csv
+from cabledger.sources.zone_csv import read_zone_csv, valid_zones
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class SeedReport:
+    """What became of the lines of a lookup file. Its header counts as an invalid line."""
+
     zones_loaded: int
     invalid_lines: int
     repeated_ids: tuple[int, ...]
@@ -29,22 +31,28 @@ class SeedReport:
         return f"{self.zones_loaded} zones loaded, {self.invalid_lines} invalid lines skipped"
 
 
-def seed_zones(warehouse: Warehouse, csv: Location) -> SeedReport:
-    """Replace the lookup table with the valid lines of a CSV file.
+def replace_zones(warehouse: Warehouse, zones: DataFrame) -> tuple[int, ...]:
+    """Replace the lookup table, and return the ids that it now lists more than once.
 
-    Ids that it lists more than once are kept and reported: their trips will count once per entry.
+    Those are kept but warned of, because their trips will count once for each entry.
     """
+    warehouse.zones.overwrite(zones)
+    repeated = warehouse.zones.read().groupBy("location_id").count().where("count > 1").collect()
+    repeated_ids = tuple(sorted(row.location_id for row in repeated))
+    if repeated_ids:
+        log.warning("the zone lookup lists these ids more than once: %s", list(repeated_ids))
+    return repeated_ids
+
+
+def seed_zones(warehouse: Warehouse, csv: Location) -> SeedReport:
+    """Replace the lookup table with the valid lines of a CSV file, and report the others."""
     lines = Observation()
     parsed = read_zone_csv(csv).observe(
         lines, F.expr("count_if(is_valid) AS valid"), F.expr("count_if(NOT is_valid) AS invalid")
     )
-    warehouse.zones.overwrite(parsed.where("is_valid"))
-    repeated = warehouse.zones.read().groupBy("location_id").count().where("count > 1").collect()
-    repeated_ids = tuple(sorted(row.location_id for row in repeated))
+    repeated_ids = replace_zones(warehouse, valid_zones(parsed))
     report = SeedReport(lines.get["valid"], lines.get["invalid"], repeated_ids)
     log.info("%s", report)
-    if repeated_ids:
-        log.warning("the zone lookup lists these ids more than once: %s", list(repeated_ids))
     return report
 
 

@@ -13,6 +13,8 @@ from cabledger.functions.clock import (
 from cabledger.functions.measures import total_gap_cents
 from cabledger.functions.money import money_sum_or_zero, whole_cents
 from cabledger.operators.cleaning import DEFAULT_RULES, Rules, all_met, with_measures
+from cabledger.operators.joins import sifted
+from cabledger.operators.saved import save
 from cabledger.schema import SAME_TRIP, TRIP_VALUES
 
 
@@ -37,10 +39,13 @@ def fare_reversals(landed: DataFrame) -> DataFrame:
     """Each trip and amount that has a reversal, with the charges that it cancels in any file.
 
     A reversal repeats a trip with a negated total. Both kinds are counted in one aggregation, so
-    that copies on the two sides never multiply as they would in a join.
+    that copies on the two sides never multiply as they would in a join. Trips that cannot have a
+    reversal are sifted out before that shuffle.
     """
+    reversed_trips = save(landed.where("total_amount < 0").select(*SAME_TRIP).distinct())
     return (
-        landed.withColumn("cents", whole_cents("total_amount"))
+        sifted(landed, reversed_trips.rows, reversed_trips.count, SAME_TRIP)
+        .withColumn("cents", whole_cents("total_amount"))
         .withColumn("file", month_number(named_month("file_month")))
         .where("pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL AND cents <> 0")
         .groupBy(*SAME_TRIP, F.abs("cents").alias("amount_cents"))

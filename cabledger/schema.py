@@ -8,6 +8,8 @@ Schema = Mapping[str, str]
 
 
 class TripColumn(NamedTuple):
+    """A column of the monthly files."""
+
     landed_name: str
     name: str
     type: str
@@ -158,4 +160,5 @@ def quoted(name: str) -> str:
 
 
 def ddl(schema: Schema) -> str:
+    """A schema in the form that Spark's readers and ``CREATE TABLE`` take."""
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())

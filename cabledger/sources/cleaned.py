@@ -13,7 +13,7 @@ from cabledger.operators.conform import conform_by_name, no_rows
 from cabledger.schema import Schema
 from cabledger.session import side_by_side
 from cabledger.sources.files import Location, parquet_writer
-from cabledger.sources.tables import PARTITIONS, with_partitions
+from cabledger.sources.partitions import PARTITIONS, with_partitions
 
 DATA_FILES = "*.parquet"
 

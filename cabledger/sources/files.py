@@ -17,6 +17,7 @@ PARQUET_OPTIONS = {"compression": "snappy", "parquet.size.statistics.enabled": "
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer with the options of all Parquet files that this library writes."""
     return rows.write.format("parquet").options(**PARQUET_OPTIONS)
 
 
@@ -116,7 +117,9 @@ class WorkFolder(Location):
         self.remove()
 
     def remove(self) -> None:
+        """Delete the folder with all that it holds."""
         self._files.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
+        """Have the folder deleted when the application ends."""
         self._files.deleteOnExit(self._path)

@@ -64,10 +64,12 @@ class Selection:
 
     @property
     def named_trips(self) -> DataFrame:
+        """The plausible trips with the zone names at both ends."""
         return with_zones(self.trips, self.zones)
 
     @property
     def revised_zones(self) -> DataFrame:
+        """The edition of the lookup in ``zone_csv``, which is not loaded."""
         if self.zone_csv is None:
             raise ValueError("no CSV file with a revised zone lookup was given")
         return valid_zones(read_zone_csv(self.zone_csv))
@@ -92,6 +94,7 @@ class Selection:
 
     @property
     def clean(self) -> DataFrame:
+        """The landed rows that belong in the trips table, whether or not it holds them."""
         return clean_trips(self.landed, rules=self.rules)
 
     @property

@@ -4,70 +4,30 @@ Every write matches columns by name. A table expects one writer at a time, and a
 during a write may see some months before it and others after it.
 """
 
-from collections.abc import Callable, Collection, Mapping
+import logging
+from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cabledger.dictionary import described_ddl
-from cabledger.functions.clock import calendar_date, named_month
 from cabledger.months import Month
 from cabledger.operators.conform import conform_by_name, no_rows
 from cabledger.schema import Schema, ddl
 from cabledger.sources.files import PARQUET_OPTIONS, Location, WorkFolder, parquet_writer
+from cabledger.sources.partitions import (
+    PARTITION_KEY,
+    PARTITIONS,
+    Months,
+    folder_of_month,
+    in_partitions,
+    month_of_folder,
+    month_of_key,
+    with_partitions,
+)
 
-PARTITIONS: Schema = {"year": "int", "month": "int"}
-PARTITION_KEY = "coalesce(year * 100 + month, 0)"
-
-# Where Spark puts the rows whose partition values are null.
-NO_MONTH_FOLDER = "year=__HIVE_DEFAULT_PARTITION__/month=__HIVE_DEFAULT_PARTITION__"
-
-Months = Collection[Month | None]
-"""Partitions of a table. None stands for the rows that belong to no month."""
-
-
-def with_partitions(rows: DataFrame, month_column: str) -> DataFrame:
-    """Add the ``year`` and ``month`` of a time, or of a month that is given as ``YYYY-MM``."""
-    is_text = (month_column, "string") in rows.dtypes
-    day = named_month(month_column) if is_text else calendar_date(month_column)
-    return rows.withColumns({"year": F.year(day), "month": F.month(day)})
-
-
-def partition_month(year: int | None, month: int | None) -> Month | None:
-    return None if year is None else Month(year, month)
-
-
-def _folder_month(folder: str) -> Month | None:
-    if folder == NO_MONTH_FOLDER:
-        return None
-    return Month(*(int(part.split("=")[1]) for part in folder.split("/")))
-
-
-def rows_by_month(rows: DataFrame, month_column: str) -> dict[Month | None, int]:
-    """The months that ``rows`` fall in, each with its number of rows."""
-    counts = with_partitions(rows, month_column).groupBy(*PARTITIONS).count()
-    return {partition_month(year, month): count for year, month, count in counts.collect()}
-
-
-def partition_start() -> Column:
-    """The first instant of the month that the partition columns name."""
-    return F.expr("make_timestamp_ntz(year, month, 1, 0, 0, 0)")
-
-
-def _partition_key(month: Month | None) -> int:
-    return month.year * 100 + month.month if month else 0
-
-
-def in_partitions(months: Months) -> Column:
-    """A condition on the partition columns, with which Spark skips the folders of other months."""
-    return F.expr(PARTITION_KEY).isin([_partition_key(month) for month in months])
-
-
-def by_partition(numbers: Mapping[Month | None, int]) -> Column:
-    """The number given for the month that the partition columns name."""
-    pairs = ", ".join(f"{_partition_key(month)}, {number}" for month, number in numbers.items())
-    return F.expr(f"CAST(map({pairs}) AS MAP<INT, BIGINT>)[{PARTITION_KEY}]")
+log = logging.getLogger(__name__)
 
 
 def _create_table(name: str, location: Location, schema: Schema, partitioning: str = "") -> None:
@@ -97,6 +57,7 @@ class Table:
         return self.spark.table(self.name)
 
     def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
         conform_by_name(rows, self.schema).write.insertInto(self.name, overwrite=True)
         self.spark.catalog.refreshTable(self.name)
 
@@ -130,7 +91,7 @@ class MonthlyTable:
     def stored_months(self) -> set[Month | None]:
         """The months that have a partition, even an emptied one. No rows are read."""
         folders = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {_folder_month(folder) for (folder,) in folders}
+        return {month_of_folder(folder) for (folder,) in folders}
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, whether or not the table holds equal ones, and return their number."""
@@ -157,7 +118,7 @@ class MonthlyTable:
         """Empty some months by overwriting them with no rows. Other months are not touched."""
         self.finish_rewrite()
         for month in months:
-            folder = self.location / (month.folder if month else NO_MONTH_FOLDER)
+            folder = self.location / folder_of_month(month)
             if folder.exists():
                 no_rows(self.spark, self.schema).write.parquet(str(folder), mode="overwrite")
         self.spark.catalog.refreshTable(self.name)
@@ -196,10 +157,15 @@ class MonthlyTable:
         saved.remove()
 
     def finish_rewrite(self) -> None:
-        """Complete a rewrite that was interrupted, if there is one. Every write starts so."""
+        """Complete a rewrite that was interrupted, if there is one.
+
+        Every write starts so. A job that acts on what it reads here must do so before reading.
+        """
         rewrite = self._last_rewrite.read_note()
         if rewrite.get("unfinished"):
             self._swap_in(self._partitioned(self._saved_rows(rewrite)), rewrite)
+            leftover = self.location / rewrite["unfinished"]
+            log.warning("finished an interrupted rewrite; %s is no longer needed", leftover)
 
     def _saved_rows(self, rewrite: dict[str, Any]) -> DataFrame:
         reader = self.spark.read.schema(ddl({**self.schema, **PARTITIONS}))
@@ -228,5 +194,4 @@ class MonthlyTable:
         ).write.insertInto(self.name, overwrite=overwrite)
         self.spark.catalog.refreshTable(self.name)
         figures = written.get
-        months = {Month(*divmod(number, 100)) if number else None for number in figures["months"]}
-        return figures["rows"], months
+        return figures["rows"], {month_of_key(key) for key in figures["months"]}

@@ -27,8 +27,11 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
 
 def read_zone_csv(csv: Location) -> DataFrame:
     """Parse a file line by line. Spark's CSV source would drop blank lines and accept ``+7``."""
+    if not csv.exists():
+        raise FileNotFoundError(f"{csv} does not exist")
     return parse_zone_lines(csv.spark.read.text(str(csv)))
 
 
 def valid_zones(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that are entries of the lookup."""
     return parsed.where("is_valid").select(*ZONES)

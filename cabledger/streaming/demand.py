@@ -11,7 +11,8 @@ from cabledger.functions.money import money_sum
 from cabledger.operators.cleaning import clean_trips, plausible_trips
 from cabledger.operators.saved import cached
 from cabledger.operators.spans import merge_spans
-from cabledger.sources.tables import MonthlyTable, rows_by_month
+from cabledger.sources.partitions import rows_by_month
+from cabledger.sources.tables import MonthlyTable
 from cabledger.sources.warehouse import Warehouse
 from cabledger.streaming.runner import for_each_batch
 
@@ -39,6 +40,7 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 def windows_table(warehouse: Warehouse) -> MonthlyTable:
+    """Each pickup id's figures in every window that has had a pickup so far."""
     return warehouse.monthly_table("zone_demand_windows", WINDOWS, "window_start")
 
 

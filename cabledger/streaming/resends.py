@@ -6,12 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from cabledger.functions.measures import months_late
 from cabledger.operators.joins import rows_not_held, sifted
 from cabledger.schema import TRIP_VALUES
-from cabledger.sources.tables import MonthlyTable, in_partitions, rows_by_month, with_partitions
+from cabledger.sources.partitions import in_partitions, rows_by_month, with_partitions
+from cabledger.sources.tables import MonthlyTable
 from cabledger.sources.warehouse import Warehouse
 from cabledger.streaming.runner import for_each_batch
 
 
 def distinct_trips_table(warehouse: Warehouse) -> MonthlyTable:
+    """Each different row that the feed has brought, once."""
     return warehouse.monthly_table("distinct_trips", TRIP_VALUES, "pickup_datetime")
 
 

@@ -25,11 +25,13 @@ REJECT_RATES = {
 
 
 def live_summary_table(warehouse: Warehouse) -> Table:
+    """The summary's groups with four of its measures, as of the latest batch."""
     columns = {name: SUMMARY[name] for name in (*SUMMARY_KEYS, *LIVE_MEASURES)}
     return warehouse.table("live_monthly_summary", columns)
 
 
 def reject_rates_table(warehouse: Warehouse) -> Table:
+    """Each file's and vendor's share of removed rows, as of the latest batch."""
     return warehouse.table("reject_rates", REJECT_RATES)
 
 

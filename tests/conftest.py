@@ -1,3 +1,5 @@
+"""The Spark session, the archives and the empty warehouses that the tests share."""
+
 import os
 from pathlib import Path
 from uuid import uuid4
@@ -12,10 +14,13 @@ from tests.archives import awkward_tables, write_archive
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a time zone with daylight saving, which no result may depend on."""
+    """A session that tries a failed task again, as a cluster does.
+
+    Its time zone has daylight saving, which no result may depend on.
+    """
     session = (
         session_builder("cabledger-tests")
-        .master("local[*]")
+        .master("local[*,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")

@@ -54,6 +54,7 @@ def test_the_steps_of_a_run_one_by_one(run, result_of, landing, folder, zone_csv
     offered = result_of("audit-load", "--cleaned", cleaned, "--first=2024-01", "--last=2024-02")
     assert offered == [(2024, 1, 2, 1), (2024, 2, 0, 0)]
     assert run("load", "--cleaned", cleaned, *month) == 0
+    assert result_of("report", "editions") == [("2024-01", None, 2, 30)]
     assert run("seed", "--csv", zone_csv) == run("build") == run("check") == 0
     assert result_of("report", "busiest_pickup_zones") == [("Hill", "A", 2, 15)]
     assert run("delete", *month) == 0

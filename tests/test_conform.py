@@ -1,3 +1,5 @@
+"""Bringing drifted files to the known layout."""
+
 import pytest
 
 from cabledger.operators.conform import conform_by_name, standardize_columns

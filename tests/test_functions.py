@@ -1,3 +1,5 @@
+"""Months, and the column expressions for time, money and labels."""
+
 import math
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal

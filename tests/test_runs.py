@@ -6,12 +6,13 @@ import pytest
 
 from cabledger.months import Month
 from cabledger.plans import ingest, runs
+from cabledger.plans.compaction import compact
 from cabledger.plans.publish import build_facts, build_marts
 from cabledger.plans.staleness import build_stale_months, stale_months
 from cabledger.plans.stock import editions_stock, marts_stock
 from cabledger.sources.tables import MonthlyTable
 from tests.rows import at, data_files, land, ride, table_rows, trip, trips_in, values, zones_frame
-from tests.stops import stopped_at
+from tests.stops import stopped_at, stopped_while_swapping
 
 JANUARY, FEBRUARY, MARCH = Month(2024, 1).through(Month(2024, 3))
 
@@ -57,6 +58,16 @@ def test_a_restarted_backfill_redoes_the_broken_month_and_skips_finished_ones(
     assert data_files(restarted.trips, JANUARY.folder) == finished_files
 
 
+def test_a_build_after_a_stopped_compaction_misses_no_month(spark, warehouse, open_warehouse):
+    for _ in range(2):
+        warehouse.trips.append(table_rows(spark, [trip()]))
+    with stopped_while_swapping(JANUARY.folder):
+        compact(warehouse.trips)
+    restarted = open_warehouse()
+    build_facts(restarted)
+    assert restarted.facts.read().count() == 2
+
+
 def test_a_failed_check_marks_the_run_as_failed(spark, warehouse):
     warehouse.trips.append(table_rows(spark, [trip(), trip(total_amount=None)]))
     assert not runs.rebuild(warehouse, zones_frame(spark)).passed

@@ -1,3 +1,5 @@
+"""Writing, replacing, evolving and compacting the months of a table."""
+
 import pytest
 from pyspark.sql import functions as F
 

@@ -1,3 +1,5 @@
+"""Reading the zone lookup from its CSV file."""
+
 import csv
 import io
 import random
