@@ -33,7 +33,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cabledger").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
+    builder = session_builder().config(map=dict(args.conf))
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     try:
         passed = args.command(Invocation(spark, args))
     except (ValueError, FileNotFoundError) as refusal:

@@ -19,6 +19,13 @@ from cabledger.streaming.runner import drain
 MONTH = {"type": Month.parse, "metavar": "YYYY-MM"}
 SWITCH = {"action": "store_true"}
 
+
+def spark_setting(text: str) -> tuple[str, str]:
+    """Split ``NAME=VALUE``."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
 OPTIONS = {
     "--input": {"required": True, "help": "landing folder with the monthly files"},
     "--output": {"required": True, "help": "folder for the cleaned year=YYYY/month=M folders"},
@@ -36,7 +43,7 @@ OPTIONS = {
     "--months": {**MONTH, "nargs": "+", "help": "only these months (default: all)"},
     "--date": {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "--append": {**SWITCH, "help": "add to the month instead of replacing it"},
-    "--incremental": {**SWITCH, "help": "rebuild only this month of the marts"},
+    "--incremental": {**SWITCH, "help": "rebuild and check only this month of the marts"},
     "--stale": {**SWITCH, "help": "rebuild only the months that are found to be out of date"},
     "--screen": {**SWITCH, "help": "hold back files that look misnamed or cut short"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, for example every '10 minutes'"},
@@ -45,6 +52,13 @@ OPTIONS = {
     "--max-cost-per-mile": {"type": float, "metavar": "DOLLARS"},
     "--save": {"metavar": "FOLDER", "help": "write the whole result to a new Parquet folder"},
     "--show": {"type": int, "default": 50, "metavar": "ROWS", "help": "rows to print otherwise"},
+    "--conf": {
+        "type": spark_setting,
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "a setting for the Spark session; may be repeated",
+    },
     "column": {"help": "name of the new column"},
     "type": {"help": "a Spark SQL type, such as double"},
     "statement": {"help": "a Spark SQL statement"},
@@ -102,7 +116,7 @@ def add_command(
     """Add a subcommand whose help is the docstring of ``about`` or, without it, of ``command``."""
     parser = add_described(commands, name, about or command)
     parser.set_defaults(command=command)
-    for option in options:
+    for option in (*options, "--conf"):
         parser.add_argument(option, **OPTIONS[option])
     return parser
 

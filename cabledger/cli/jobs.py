@@ -31,7 +31,7 @@ def add_commands(commands: Any) -> None:
         load: (*edition, "--cleaned", "--append"),
         seed: ("--csv",),
         build: ("--months", "--stale"),
-        check: (),
+        check: ("--months",),
         refresh: ("--input", "--date", "--zones", "--incremental"),
         backfill: ("--input", "--first", "--last", "--screen"),
         watch: ("--input", "--every"),
@@ -82,7 +82,7 @@ def build(call: Invocation) -> None:
 
 def check(call: Invocation) -> bool:
     """Run the ten data checks."""
-    return check_marts(call.warehouse).passed
+    return check_marts(call.warehouse, call.args.months).passed
 
 
 def refresh(call: Invocation) -> bool:

@@ -30,7 +30,10 @@ def fit_tariff(trips: DataFrame, max_miles: float = 100, max_minutes: float = 18
     )
     solution = {
         "determinant": "var_miles * var_minutes - miles_minutes * miles_minutes",
-        "divisor": f"IF(determinant > {NOISE} * var_miles * var_minutes, determinant, NULL)",
+        # Values that lie close together, far from 0, lose digits when their mean is taken off.
+        "scale": "sqrt(var_miles * var_minutes * (var_miles + mean_miles * mean_miles)"
+        " * (var_minutes + mean_minutes * mean_minutes))",
+        "divisor": f"IF(trips > 2 AND determinant > {NOISE} * scale, determinant, NULL)",
         "per_mile": "(miles_fare * var_minutes - minutes_fare * miles_minutes) / divisor",
         "per_minute": "(minutes_fare * var_miles - miles_fare * miles_minutes) / divisor",
         "base_fare": "mean_fare - per_mile * mean_miles - per_minute * mean_minutes",

@@ -7,7 +7,7 @@ from pyspark.sql import Row
 
 from cabledger.functions.labels import PAYMENT_TYPES, UNKNOWN
 from cabledger.operators.checks import AcceptedValues, NotNull, run_checks
-from cabledger.operators.marts import fact_trips, monthly_summary, stage_trips
+from cabledger.operators.marts import fact_trips, monthly_summary
 from cabledger.sources.partitions import Months
 from cabledger.sources.warehouse import FACTS_TABLE, STAGING_VIEW, SUMMARY_TABLE, Warehouse
 
@@ -56,11 +56,8 @@ class CheckReport:
 def build_facts(warehouse: Warehouse, months: Months | None = None) -> None:
     """Publish the staging view and rebuild the fact table, in full or only for ``months``."""
     warehouse.trips.finish_rewrite()
-    staged = warehouse.publish_staging()
-    if months is not None:
-        # The view hides the partition columns, so some months are staged from the table itself.
-        staged = stage_trips(warehouse.trips.read(months), warehouse.zones.read(), warehouse.rules)
-    rows = warehouse.facts.replace_months(fact_trips(staged), months)
+    warehouse.publish_staging()
+    rows = warehouse.facts.replace_months(fact_trips(warehouse.staging(months)), months)
     log.info("%s: %d rows written", FACTS_TABLE, rows)
 
 
@@ -80,12 +77,12 @@ def build_marts(warehouse: Warehouse, months: Months | None = None) -> None:
     build_summary(warehouse, months)
 
 
-def check_marts(warehouse: Warehouse) -> CheckReport:
-    """Run the ten checks on what is published, and store their results as ``check_results``."""
+def check_marts(warehouse: Warehouse, months: Months | None = None) -> CheckReport:
+    """Run the ten checks on some or all months, and store their results as ``check_results``."""
     published = {
-        STAGING_VIEW: warehouse.staging(),
-        FACTS_TABLE: warehouse.facts.read(),
-        SUMMARY_TABLE: warehouse.summary.read(),
+        STAGING_VIEW: warehouse.staging(months),
+        FACTS_TABLE: warehouse.facts.read(months),
+        SUMMARY_TABLE: warehouse.summary.read(months),
     }
     warehouse.check_results.overwrite(run_checks(published, MART_CHECKS))
     report = CheckReport(tuple(sorted(warehouse.check_results.read().collect())))

@@ -4,7 +4,8 @@ Each sets up a scratch warehouse from an archive, runs its job there, and return
 stored. So any job can be tried on the whole history without touching a standing warehouse.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -61,17 +62,18 @@ def scratch_warehouse(trips: DataFrame, zones: DataFrame | None = None) -> Wareh
     return warehouse
 
 
+@contextmanager
 def warehouse_and_landing(
     trips: DataFrame, delivered: DataFrame, zones: DataFrame | None = None
-) -> tuple[Warehouse, Location]:
-    """A :func:`scratch_warehouse`, and a landing folder in which the ``delivered`` files wait."""
-    landing = scratch_folder(trips.sparkSession)
-    warehouse, _ = together(
-        trips.sparkSession,
-        partial(scratch_warehouse, trips, zones),
-        partial(land_files, delivered, landing),
-    )
-    return warehouse, landing
+) -> Iterator[tuple[Warehouse, Location]]:
+    """A :func:`scratch_warehouse`, and for the block a landing folder with ``delivered`` files."""
+    with scratch_folder(trips.sparkSession) as landing:
+        warehouse, _ = together(
+            trips.sparkSession,
+            partial(scratch_warehouse, trips, zones),
+            partial(land_files, delivered, landing),
+        )
+        yield warehouse, landing
 
 
 def _transform_archived(delivered: DataFrame, cleaned: Location) -> list[Month]:
@@ -88,14 +90,13 @@ def _transformed(archive: Archive, table: str) -> DataFrame:
     return archive.spark.read.schema(ddl({**layout, **PARTITIONS})).parquet(str(cleaned))
 
 
-def _ready_to_load(archive: Archive) -> tuple[Warehouse, list[Month]]:
-    """A warehouse as earlier runs left it, and the months whose cleaned folders wait in it."""
-    warehouse = Warehouse.scratch(archive.spark)
-    *_, months = together(
+def _prepare_load(archive: Archive, cleaned: Location) -> tuple[Warehouse, list[Month]]:
+    """Write the cleaned folders; return a warehouse as earlier runs left it, and their months."""
+    warehouse, months, _ = together(
         archive.spark,
-        lambda: write_cleaned_history(archive.clean().drop("file_month"), warehouse.cleaned),
-        lambda: warehouse.trips.append(archive.table("loaded_trips")),
-        lambda: file_months(archive.table("raw_trips")),
+        partial(scratch_warehouse, archive.table("loaded_trips")),
+        partial(file_months, archive.table("raw_trips")),
+        partial(write_cleaned_history, archive.clean().drop("file_month"), cleaned),
     )
     return warehouse, months
 
@@ -112,8 +113,9 @@ def transform_drifted_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let each cleaned month replace that month of the trips table that earlier runs left."""
-    warehouse, months = _ready_to_load(Archive(spark, data_dir))
-    load_months(warehouse.trips, warehouse.cleaned, months)
+    with scratch_folder(spark) as folder:
+        warehouse, months = _prepare_load(Archive(spark, data_dir), folder / "cleaned")
+        load_months(warehouse.trips, folder / "cleaned", months)
     return warehouse.trips.read()
 
 
@@ -121,9 +123,10 @@ def append_months(
     spark: SparkSession, data_dir: str, again: Sequence[str] = ("2024-01",)
 ) -> DataFrame:
     """Append every cleaned month to the trips table, then some a second time, deleting nothing."""
-    warehouse, months = _ready_to_load(Archive(spark, data_dir))
-    for appended in (months, [Month.parse(month) for month in again]):
-        load_months(warehouse.trips, warehouse.cleaned, appended, append=True)
+    with scratch_folder(spark) as folder:
+        warehouse, months = _prepare_load(Archive(spark, data_dir), folder / "cleaned")
+        for appended in (months, [Month.parse(month) for month in again]):
+            load_months(warehouse.trips, folder / "cleaned", appended, append=True)
     return stock.trips_stock(warehouse)
 
 
@@ -216,17 +219,19 @@ def merge_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let each reissued month's newest edition replace that month of the trips table."""
     archive = Archive(spark, data_dir)
-    warehouse, landing = warehouse_and_landing(archive.clean(), archive.table("reissued_trips"))
-    ingest_new_editions(warehouse, landing)
+    reissued = archive.table("reissued_trips")
+    with warehouse_and_landing(archive.clean(), reissued) as (warehouse, landing):
+        ingest_new_editions(warehouse, landing)
     return warehouse.trips.read()
 
 
 def apply_sound_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply only the reissues that pass screening, so that a bad file cannot wipe out a month."""
     archive = Archive(spark, data_dir)
-    warehouse, landing = warehouse_and_landing(archive.clean(), archive.table("reissued_trips"))
-    warehouse.ledger.record(map(LandedFile, file_months(archive.landed())), finished=True)
-    ingest_new_editions(warehouse, landing, sound_editions(archive.editions(), warehouse.rules))
+    reissued = archive.table("reissued_trips")
+    with warehouse_and_landing(archive.clean(), reissued) as (warehouse, landing):
+        warehouse.ledger.record(map(LandedFile, file_months(archive.landed())), finished=True)
+        ingest_new_editions(warehouse, landing, sound_editions(archive.editions(), warehouse.rules))
     return stock.editions_stock(warehouse)
 
 
@@ -234,9 +239,9 @@ def refresh_changed_summary_months(spark: SparkSession, data_dir: str) -> DataFr
     """After reissued files, rebuild only their months of the fact and summary tables."""
     archive = Archive(spark, data_dir)
     reissued = archive.table("reissued_trips")
-    warehouse, landing = warehouse_and_landing(archive.clean(), reissued, archive.zones())
-    build_marts(warehouse)
-    changed = ingest_new_editions(warehouse, landing)
+    with warehouse_and_landing(archive.clean(), reissued, archive.zones()) as (warehouse, landing):
+        build_marts(warehouse)
+        changed = ingest_new_editions(warehouse, landing)
     build_marts(warehouse, changed)
     return warehouse.summary.read_partitions().select(
         *SUMMARY_KEYS, "trip_count", "total_revenue", in_partitions(changed).alias("rebuilt")
@@ -268,8 +273,9 @@ def restate_for_zone_revision(spark: SparkSession, data_dir: str) -> DataFrame:
 def evolve_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the district fee to the trips table, load the drifted files and report all months."""
     archive = Archive(spark, data_dir)
-    warehouse, landing = warehouse_and_landing(archive.clean(), archive.table("drifted_trips"))
-    warehouse.trips.add_column("district_fee", "double")
-    ingest_new_editions(warehouse, landing)
+    drifted = archive.table("drifted_trips")
+    with warehouse_and_landing(archive.clean(), drifted) as (warehouse, landing):
+        warehouse.trips.add_column("district_fee", "double")
+        ingest_new_editions(warehouse, landing)
     totals = {"congestion_total": "congestion_surcharge", "district_total": "district_fee"}
     return stock.charges_stock(warehouse, totals)

@@ -18,6 +18,7 @@ from cabledger.plans.publish import CheckReport, build_marts, check_marts
 from cabledger.plans.zones import replace_zones
 from cabledger.sources.files import Location
 from cabledger.sources.landing import LandedFile, landed_files, newest_editions, read_landed_files
+from cabledger.sources.partitions import Months
 from cabledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -71,16 +72,16 @@ def run_month(
     """The monthly run: load the newest file of ``day``'s month, rebuild the marts and check them.
 
     The file is loaded even if it was before, which picks up one that was corrected in place. Given
-    ``zones`` replace the lookup. With ``incremental`` only this month of the marts is rebuilt,
-    unless the lookup is replaced, which can change any month.
+    ``zones`` replace the lookup. With ``incremental`` only this month of the marts is rebuilt and
+    checked, unless the lookup is replaced, which can change any month.
     """
     month = Month.of(day)
     newest = newest_editions(landed_files(landing)).get(month, LandedFile(month))
     ingested = transform_and_load(warehouse, landing, newest)
     if zones is not None:
         replace_zones(warehouse, zones)
-    build_marts(warehouse, [month] if incremental and zones is None else None)
-    return RunReport([ingested], check_marts(warehouse))
+    months = [month] if incremental and zones is None else None
+    return RunReport([ingested], _build_and_check(warehouse, months))
 
 
 @logged
@@ -108,20 +109,18 @@ def backfill(
     ingested = []
     for start in range(0, len(due), months_per_step):
         ingested += ingest_files(warehouse, landing, due[start : start + months_per_step])
-    build_marts(warehouse)
-    return RunReport(ingested, check_marts(warehouse))
+    return RunReport(ingested, _build_and_check(warehouse))
 
 
 @logged
 def run_arrivals(warehouse: Warehouse, landing: Location, files: Sequence[LandedFile]) -> RunReport:
-    """Load those of the arrived ``files`` that are due, rebuild their months and check the marts.
+    """Load those of the arrived ``files`` that are due, then rebuild and check their months.
 
     The months of all the files are rebuilt, because an earlier attempt may have stopped between
     loading a file and building its marts.
     """
     ingested = ingest_files(warehouse, landing, warehouse.ledger.due(files))
-    build_marts(warehouse, {file.month for file in files})
-    return RunReport(ingested, check_marts(warehouse))
+    return RunReport(ingested, _build_and_check(warehouse, {file.month for file in files}))
 
 
 @logged
@@ -129,5 +128,9 @@ def rebuild(warehouse: Warehouse, zones: DataFrame | None = None) -> RunReport:
     """Rebuild and check all marts from the trips table as it stands, with any new ``zones``."""
     if zones is not None:
         replace_zones(warehouse, zones)
-    build_marts(warehouse)
-    return RunReport([], check_marts(warehouse))
+    return RunReport([], _build_and_check(warehouse))
+
+
+def _build_and_check(warehouse: Warehouse, months: Months | None = None) -> CheckReport:
+    build_marts(warehouse, months)
+    return check_marts(warehouse, months)

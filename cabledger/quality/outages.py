@@ -72,8 +72,10 @@ def outage_losses(clean: DataFrame, max_share: float = 0.5) -> DataFrame:
     """The days on which a vendor reported far too few trips, with the trips and revenue missing.
 
     A vendor is expected to have the other vendors' trips of that day, times its median ratio to
-    them in that month. So a storm, which keeps all cabs at home, is not taken for an outage. A day
-    is listed if it has under ``max_share`` of that, by more than three times the counting noise.
+    them in that month. So a storm, which keeps all cabs at home, is not taken for an outage. As the
+    others gain riders during an outage, no more is expected than the vendor's own median day.
+
+    A day is listed if it has under ``max_share`` of that, by over three times the counting noise.
     """
     days, calendar = with_calendar(
         clean.where("vendor_id IS NOT NULL")
@@ -84,11 +86,12 @@ def outage_losses(clean: DataFrame, max_share: float = 0.5) -> DataFrame:
     city_day = Window.partitionBy("pickup_date")
     vendor_month = Window.partitionBy("vendor_id", F.trunc("pickup_date", "month"))
     usual_ratio = F.median(F.try_divide("trips", "other_trips")).over(vendor_month)
+    usual_trips = F.median("trips").over(vendor_month)
     revenue, trips = (F.sum(name).over(vendor_month) for name in ("revenue", "trips"))
     return (
         fill_steps(days, ["vendor_id"], "pickup_date", calendar)
         .withColumn("other_trips", F.sum("trips").over(city_day) - F.col("trips"))
-        .withColumn("expected_trips", F.col("other_trips") * usual_ratio)
+        .withColumn("expected_trips", F.least(F.col("other_trips") * usual_ratio, usual_trips))
         .withColumn("missing_trips", F.col("expected_trips") - F.col("trips"))
         .withColumn("missing_revenue", F.col("missing_trips") * F.try_divide(revenue, trips))
         .where(f"trips < expected_trips * {max_share} AND missing_trips > 3 * sqrt(expected_trips)")

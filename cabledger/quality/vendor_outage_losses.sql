@@ -16,7 +16,8 @@ days AS (
     GROUP BY vendor_id, pickup_date
 )
 SELECT vendor_id, pickup_date, trips,
-       other_trips * median(trips / nullif(other_trips, 0)) OVER vendor_month AS expected_trips,
+       least(other_trips * median(trips / nullif(other_trips, 0)) OVER vendor_month,
+             median(trips) OVER vendor_month) AS expected_trips,
        expected_trips - trips AS missing_trips,
        missing_trips * sum(revenue) OVER vendor_month / sum(trips) OVER vendor_month
            AS missing_revenue

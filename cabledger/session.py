@@ -26,8 +26,9 @@ TUNING = {
 
 
 def session_builder(app_name: str = "cabledger") -> SparkSession.Builder:
-    """A builder with the recommended tuning; master and sizing are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=TUNING)
+    """A builder with the recommended tuning and no web page; master and sizing are left open."""
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map=TUNING).config("spark.ui.enabled", "false")
 
 
 def side_by_side(

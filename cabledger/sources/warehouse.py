@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabledger import schema
 from cabledger.operators.cleaning import Rules
-from cabledger.operators.marts import stage_trips_sql
+from cabledger.operators.marts import stage_trips, stage_trips_sql
 from cabledger.sources.files import Location
 from cabledger.sources.ledger import LoadLedger
+from cabledger.sources.partitions import Months
 from cabledger.sources.run_log import RunLog
 from cabledger.sources.scratch import scratch_folder
 from cabledger.sources.tables import MonthlyTable, Table
@@ -108,8 +109,13 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._staging_view} AS {query}")
         return self.spark.table(self._staging_view)
 
-    def staging(self) -> DataFrame:
-        """The staging view as it is published; a catalog that lacks it gets it first."""
+    def staging(self, months: Months | None = None) -> DataFrame:
+        """The rows of the staging view, which is published first if the catalog lacks it.
+
+        The view hides the partition columns, so single ``months`` are staged from the table itself.
+        """
+        if months is not None:
+            return stage_trips(self.trips.read(months), self.zones.read(), self.rules)
         if self.spark.catalog.tableExists(self._staging_view):
             return self.spark.table(self._staging_view)
         return self.publish_staging()

@@ -6,30 +6,42 @@ from pyspark.sql import functions as F
 from cabledger.schema import ZONES, ddl
 from cabledger.sources.files import Location
 
-_ID = "[0-9]{1,18}"
-_TEXT = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
-VALID_LINE = rf'\A(?:{_ID}|"{_ID}"),{_TEXT},{_TEXT}\z'
+HEADER = ["LocationID", "Borough", "Zone"]
+
+ID_FIELD = '(?:[0-9]{1,18}|"[0-9]{1,18}")'
+TEXT_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 # A quote is doubled inside a quoted field, and a backslash is ordinary text.
 CSV_OPTIONS = {"quote": '"', "escape": '"'}
 
 
-def parse_zone_lines(lines: DataFrame) -> DataFrame:
-    """One row for each line of text: its typed fields, and whether it ``is_valid``.
+def parse_zone_lines(lines: DataFrame, further_fields: int = 0) -> DataFrame:
+    """One row for each line of text: its three typed fields, and whether it ``is_valid``.
 
-    A valid line has exactly three fields, the first of them digits; headers and blank lines are
-    not valid. Empty fields are null, and all other text is kept as it stands.
+    A valid line has an id of digits, a borough, a name and exactly ``further_fields`` more, which
+    are dropped. Headers and blank lines are not valid. Empty fields are null, and all other text is
+    kept as it stands.
     """
-    fields = F.from_csv("line", ddl(ZONES), CSV_OPTIONS)
-    parsed = lines.toDF("line").withColumn("fields", fields)
-    return parsed.select("fields.*", F.col("line").rlike(VALID_LINE).alias("is_valid"))
+    layout = {**ZONES, **{f"further_{number}": "string" for number in range(further_fields)}}
+    valid_line = rf"\A{ID_FIELD}(?:,{TEXT_FIELD}){{{len(layout) - 1}}}\z"
+    parsed = lines.toDF("line").withColumn("fields", F.from_csv("line", ddl(layout), CSV_OPTIONS))
+    return parsed.select(
+        *(f"fields.{name}" for name in ZONES), F.col("line").rlike(valid_line).alias("is_valid")
+    )
 
 
 def read_zone_csv(csv: Location) -> DataFrame:
-    """Parse a file line by line. Spark's CSV source would drop blank lines and accept ``+7``."""
+    """Parse a file line by line. Spark's CSV source would drop blank lines and accept ``+7``.
+
+    If the header goes on after its first three names, the lines are expected to go on likewise.
+    """
     if not csv.exists():
         raise FileNotFoundError(f"{csv} does not exist")
-    return parse_zone_lines(csv.spark.read.text(str(csv)))
+    lines = csv.spark.read.text(str(csv))
+    first = lines.first()
+    names = first.value.replace('"', "").split(",") if first else []
+    is_header = names[: len(HEADER)] == HEADER
+    return parse_zone_lines(lines, len(names) - len(HEADER) if is_header else 0)
 
 
 def valid_zones(parsed: DataFrame) -> DataFrame:

@@ -185,7 +185,9 @@ def run_sql(archive, statement):
     tables = ("raw_trips", "reissued_trips", "drifted_trips", "loaded_trips", "taxi_zones")
     with duckdb.connect() as database:
         for name in (*tables, "zone_csv_lines"):
-            database.execute(f"CREATE VIEW {name} AS FROM '{archive}/{name}.parquet'")
+            # Parquet's statistics leave NaN out, and DuckDB would otherwise take it to be absent.
+            rows = f"read_parquet('{archive}/{name}.parquet', can_have_nan = true)"
+            database.execute(f"CREATE VIEW {name} AS FROM {rows}")
         return database.sql(statement).to_arrow_table()
 
 

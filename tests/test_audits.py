@@ -17,7 +17,7 @@ def test_an_outage_is_sized_and_a_storm_is_not_taken_for_one(spark):
     ]
     losses = outages.outage_losses(table_rows(spark, trips))
     found = values(losses, "vendor_id", "day(pickup_date)", "missing_trips", "missing_revenue")
-    assert found == [(1, 10, 48, 48 * 15), (1, 29, 20, 20 * 15)]
+    assert found == [(1, 10, 38, 38 * 15), (1, 29, 20, 20 * 15)]
 
 
 def test_gaps_inside_a_minute_are_found_and_ties_go_to_the_earlier(spark):

@@ -61,6 +61,7 @@ def test_a_tariff_needs_miles_and_minutes_that_vary_independently(spark):
     assert fitted((1.1, 5), (2.2, 10), (3.3, 15), (7.7, 35)) == (None,) * 4
     assert fitted((1.1, 5), (1.1, 10), (1.1, 17)) == (None,) * 4
     assert fitted((1.1, 5), (2.3, 20)) == (None,) * 4
+    assert fitted((99.97, 5), (99.98, 10), (99.99, 15)) == (None,) * 4
 
 
 def test_durations_beat_the_training_median(spark, sample_archive, split):

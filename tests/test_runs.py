@@ -7,7 +7,7 @@ import pytest
 from cabledger.months import Month
 from cabledger.plans import ingest, runs
 from cabledger.plans.compaction import compact
-from cabledger.plans.publish import build_facts, build_marts
+from cabledger.plans.publish import build_facts, build_marts, check_marts
 from cabledger.plans.staleness import build_stale_months, stale_months
 from cabledger.plans.stock import editions_stock, marts_stock
 from cabledger.sources.tables import MonthlyTable
@@ -87,6 +87,14 @@ def test_an_incremental_run_rebuilds_everything_only_for_a_new_lookup(spark, lan
     assert values(warehouse.summary.read(), "pu_borough") == ["Hill", "Hill"]
 
 
+def test_an_incremental_run_answers_only_for_its_own_month(spark, landing, warehouse):
+    warehouse.trips.append(table_rows(spark, [trip(total_amount=None)]))
+    build_marts(warehouse)
+    land(landing, FEBRUARY, trips_in(FEBRUARY, 1))
+    assert runs.run_month(warehouse, landing, FEBRUARY.start, incremental=True).passed
+    assert not check_marts(warehouse, [JANUARY]).passed and not check_marts(warehouse).passed
+
+
 def test_screening_falls_back_on_the_newest_sound_edition(landing, warehouse):
     every_day = [trip(f"{day} 09:00:00") for day in FEBRUARY.days]
     editions = {

@@ -41,3 +41,9 @@ def test_any_text_survives_the_way_through_a_csv_file(warehouse, folder):
     csv.writer(file, quoting=csv.QUOTE_ALL).writerows(zones[1::2])
     assert seed(warehouse, folder, "﻿" + file.getvalue()).invalid_lines == 0
     assert_same_rows(values(warehouse.zones.read(), "*"), zones)
+
+
+def test_columns_that_the_header_adds_are_dropped(warehouse, folder):
+    lines = ['"LocationID","Borough","Zone","area"', '1,"Hill","A","North, Upper"', "2,Dale,B"]
+    assert seed(warehouse, folder, "\r\n".join(lines)) == SeedReport(1, 2, repeated_ids=())
+    assert values(warehouse.zones.read(), "*") == [(1, "Hill", "A")]
