@@ -1,13 +1,14 @@
 """The command line: ``python -m cabledger COMMAND``.
 
-It ends with status 1 if a data check has failed, and with status 2 if its arguments or its input
-files are refused.
+It ends with status 1 if a data check has failed, 2 if its arguments or its input are refused, and 3
+after any other error. Only the last is worth a scheduler's retry.
 """
 
 import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from cabledger.cli import jobs, questions
@@ -16,7 +17,7 @@ from cabledger.session import session_builder
 
 log = logging.getLogger(__name__)
 
-SUCCEEDED, CHECK_FAILED, REFUSED = range(3)
+SUCCEEDED, CHECK_FAILED, REFUSED, ABORTED = range(4)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -34,10 +35,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cabledger").setLevel(logging.INFO)
     builder = session_builder().config(map=dict(args.conf))
-    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     try:
+        spark = SparkSession.getActiveSession() or builder.getOrCreate()
         passed = args.command(Invocation(spark, args))
-    except (ValueError, FileNotFoundError) as refusal:
+    except (ValueError, FileNotFoundError, AnalysisException) as refusal:
         log.error("%s", refusal)
         return REFUSED
+    except Exception:
+        log.exception("the command was aborted")
+        return ABORTED
     return CHECK_FAILED if passed is False else SUCCEEDED

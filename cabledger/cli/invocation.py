@@ -81,7 +81,16 @@ class Invocation:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.location("warehouse"), self.args.database)
+        """The named warehouse. A mistyped folder must not pass for an empty one."""
+        root = self.location("warehouse")
+        if not root.exists():
+            raise FileNotFoundError(f"there is no warehouse at {root}")
+        return Warehouse(root, self.args.database)
+
+    def open_or_start_warehouse(self) -> Warehouse:
+        """The named warehouse, for the commands that may be the first to fill it."""
+        self.location("warehouse").make_folder()
+        return self.warehouse
 
     @property
     def landing(self) -> Location | None:
@@ -124,4 +133,9 @@ def add_command(
 def add_described(commands: Any, name: str, about: Callable) -> argparse.ArgumentParser:
     """Add a subcommand that has nothing yet but its help."""
     description = inspect.getdoc(about).replace("``", "")
-    return commands.add_parser(name, help=description.splitlines()[0], description=description)
+    return commands.add_parser(
+        name,
+        help=description.splitlines()[0],
+        description=description,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )

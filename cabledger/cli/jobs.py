@@ -58,16 +58,17 @@ def transform(call: Invocation) -> None:
 
 def load(call: Invocation) -> None:
     """Replace one month of the trips table with its cleaned folder."""
-    cleaned = call.location("cleaned") or call.warehouse.cleaned
-    if call.args.append:
-        load_months(call.warehouse.trips, cleaned, [call.args.year_month], append=True)
+    args, warehouse = call.args, call.open_or_start_warehouse()
+    cleaned = call.location("cleaned") or warehouse.cleaned
+    if args.append:
+        load_months(warehouse.trips, cleaned, [args.year_month], append=True)
     else:
-        load_cleaned(call.warehouse, cleaned, LandedFile(call.args.year_month, call.args.revision))
+        load_cleaned(warehouse, cleaned, LandedFile(args.year_month, args.revision))
 
 
 def seed(call: Invocation) -> None:
     """Replace the zone lookup with a CSV file."""
-    seed_zones(call.warehouse, call.location("csv"))
+    seed_zones(call.open_or_start_warehouse(), call.location("csv"))
 
 
 def build(call: Invocation) -> None:
@@ -87,29 +88,29 @@ def check(call: Invocation) -> bool:
 
 def refresh(call: Invocation) -> bool:
     """Do the whole monthly run for a date: transform, load, build and check."""
-    args, csv = call.args, call.location("zones")
-    zones = valid_zones(read_zone_csv(csv)) if csv else None
-    return runs.run_month(call.warehouse, call.landing, args.date, zones, args.incremental).passed
+    args, warehouse = call.args, call.open_or_start_warehouse()
+    zones = valid_zones(read_zone_csv(call.location("zones"))) if args.zones else None
+    return runs.run_month(warehouse, call.landing, args.date, zones, args.incremental).passed
 
 
 def backfill(call: Invocation) -> bool:
     """Load a range of months, skipping those that are finished; then build and check."""
-    args = call.args
-    report = runs.backfill(call.warehouse, call.landing, args.first, args.last, screen=args.screen)
-    return report.passed
+    args, warehouse = call.args, call.open_or_start_warehouse()
+    return runs.backfill(warehouse, call.landing, args.first, args.last, screen=args.screen).passed
 
 
 def watch(call: Invocation) -> bool:
     """Refresh the month of each file that has arrived since the last run."""
-    call.run_stream(watch_landing(call.warehouse, call.landing))
-    return call.warehouse.check_results.read().where("NOT passed").isEmpty()
+    warehouse = call.open_or_start_warehouse()
+    call.run_stream(watch_landing(warehouse, call.landing))
+    return warehouse.check_results.read().where("NOT passed").isEmpty()
 
 
 def stream(call: Invocation) -> None:
     """Bring one of the live tables up to date with a feed of trip rows, and give its result."""
-    job = FEED_JOBS[call.args.job]
-    call.run_stream(job.track(call.warehouse, read_feed(call.location("feed"))))
-    call.deliver(job.result(call.warehouse))
+    job, warehouse = FEED_JOBS[call.args.job], call.open_or_start_warehouse()
+    call.run_stream(job.track(warehouse, read_feed(call.location("feed"))))
+    call.deliver(job.result(warehouse))
 
 
 def audit_load(call: Invocation) -> None:

@@ -83,7 +83,7 @@ class LayeredModel:
     def predict(self, effects: DataFrame, rows: DataFrame) -> DataFrame:
         """Add the column ``prediction``. Effects that were learnt from nothing give no rows."""
         overall = effects.where(F.col("group") == EVERYONE).select("effect").first()
-        scored = rows.withColumn("score", F.lit(overall and overall.effect).cast("double"))
+        scored = rows.withColumn("score", F.lit(overall.effect if overall else None).cast("double"))
         lookup = broadcast_if_small(effects)
         for key in self._groups().values():
             scored = _add_effect(scored, lookup, key)

@@ -68,16 +68,27 @@ def ingest_files(
     return [IngestReport(file, report, report.rows_kept) for file, report in zip(files, reports)]
 
 
-def ingest_new_editions(
-    warehouse: Warehouse, landing: Location, offered: Iterable[LandedFile] | None = None
-) -> list[Month]:
-    """Load each month's newest edition unless the table has it, and return the changed months.
+def ingest_due_files(
+    warehouse: Warehouse,
+    landing: Location,
+    offered: Iterable[LandedFile],
+    months_per_step: int = 12,
+) -> list[IngestReport]:
+    """Load each month's newest ``offered`` edition, unless the table has it or a newer one.
 
-    Looks at the whole landing folder unless given the ``offered`` files. Editions are never mixed,
-    and one that is older than the month's current edition is ignored.
+    Editions are never mixed. Progress is recorded after each step, so a restart skips the finished
+    months and loads again only those of the step that was under way.
     """
-    due = warehouse.ledger.due(landed_files(landing) if offered is None else offered)
-    return [report.file.month for report in ingest_files(warehouse, landing, due)]
+    due, reports = warehouse.ledger.due(offered), []
+    for start in range(0, len(due), months_per_step):
+        reports += ingest_files(warehouse, landing, due[start : start + months_per_step])
+    return reports
+
+
+def ingest_new_editions(warehouse: Warehouse, landing: Location) -> list[Month]:
+    """Load whatever is due in the whole landing folder, and return the months that changed."""
+    reports = ingest_due_files(warehouse, landing, landed_files(landing))
+    return [report.file.month for report in reports]
 
 
 def sound_editions(editions: DataFrame, rules: Rules) -> set[LandedFile]:

@@ -55,6 +55,8 @@ class CheckReport:
 
 def build_facts(warehouse: Warehouse, months: Months | None = None) -> None:
     """Publish the staging view and rebuild the fact table, in full or only for ``months``."""
+    if not warehouse.zones.location.holds("*.parquet"):
+        log.warning("no zone lookup has been loaded, so all zone names will be null")
     warehouse.trips.finish_rewrite()
     warehouse.publish_staging()
     rows = warehouse.facts.replace_months(fact_trips(warehouse.staging(months)), months)

@@ -16,7 +16,12 @@ from cabledger.months import Month
 from cabledger.operators.cleaning import clean_trips
 from cabledger.operators.marts import fact_trips, monthly_summary, stage_trips
 from cabledger.plans import stock
-from cabledger.plans.ingest import ingest_new_editions, sound_editions, unload_month
+from cabledger.plans.ingest import (
+    ingest_due_files,
+    ingest_new_editions,
+    sound_editions,
+    unload_month,
+)
 from cabledger.plans.load import load_months
 from cabledger.plans.publish import build_marts
 from cabledger.plans.rejects import merge_strays, quarantine_files
@@ -231,7 +236,7 @@ def apply_sound_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
     reissued = archive.table("reissued_trips")
     with warehouse_and_landing(archive.clean(), reissued) as (warehouse, landing):
         warehouse.ledger.record(map(LandedFile, file_months(archive.landed())), finished=True)
-        ingest_new_editions(warehouse, landing, sound_editions(archive.editions(), warehouse.rules))
+        ingest_due_files(warehouse, landing, sound_editions(archive.editions(), warehouse.rules))
     return stock.editions_stock(warehouse)
 
 

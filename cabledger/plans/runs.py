@@ -13,7 +13,12 @@ from functools import wraps
 from pyspark.sql import DataFrame
 
 from cabledger.months import Month
-from cabledger.plans.ingest import IngestReport, ingest_files, sound_editions, transform_and_load
+from cabledger.plans.ingest import (
+    IngestReport,
+    ingest_due_files,
+    sound_editions,
+    transform_and_load,
+)
 from cabledger.plans.publish import CheckReport, build_marts, check_marts
 from cabledger.plans.zones import replace_zones
 from cabledger.sources.files import Location
@@ -95,20 +100,18 @@ def backfill(
 ) -> RunReport:
     """Load every landed month from ``first`` to ``last``, then rebuild and check the marts.
 
-    Progress is recorded after each step. A restart skips the finished months and loads again those
-    of the step that was under way. Months that have not landed are left as they are. With
-    ``screen``, files that look misnamed or cut short are held back.
+    A restart skips the months of the steps that were finished. Months that have not landed are left
+    as they are. With ``screen``, files that look misnamed or cut short are held back.
     """
     wanted = set(first.through(last))
     offered = [file for file in landed_files(landing) if file.month in wanted]
     for month in sorted(wanted - {file.month for file in offered}):
         log.warning("%s has not landed", month)
     if screen:
-        offered = sound_editions(read_landed_files(landing, offered), warehouse.rules)
-    due = warehouse.ledger.due(offered)
-    ingested = []
-    for start in range(0, len(due), months_per_step):
-        ingested += ingest_files(warehouse, landing, due[start : start + months_per_step])
+        due_months = {file.month for file in warehouse.ledger.due(offered)}
+        editions = [file for file in offered if file.month in due_months]
+        offered = sound_editions(read_landed_files(landing, editions), warehouse.rules)
+    ingested = ingest_due_files(warehouse, landing, offered, months_per_step)
     return RunReport(ingested, _build_and_check(warehouse))
 
 
@@ -119,7 +122,7 @@ def run_arrivals(warehouse: Warehouse, landing: Location, files: Sequence[Landed
     The months of all the files are rebuilt, because an earlier attempt may have stopped between
     loading a file and building its marts.
     """
-    ingested = ingest_files(warehouse, landing, warehouse.ledger.due(files))
+    ingested = ingest_due_files(warehouse, landing, files)
     return RunReport(ingested, _build_and_check(warehouse, {file.month for file in files}))
 
 

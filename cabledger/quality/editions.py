@@ -74,11 +74,12 @@ def amendments(first: DataFrame, reissued: DataFrame) -> DataFrame:
     A trip that both loses and gains a row was ``amended``, in the columns in which those rows
     differ. Any other was ``withdrawn`` or ``added``, if only in one of its copies.
     """
-    differing = (
-        F.expr(f"IF(min({name}) < max({name}) OR count({name}) % count(*) > 0, '{name}', NULL)")
-        for name in TRIP_VALUES
-        if name not in SAME_TRIP
-    )
+
+    def name_if_it_varies(name: str) -> Column:
+        is_partly_null = F.count(name).between(1, F.count("*") - 1)
+        return F.when((F.min(name) < F.max(name)) | is_partly_null, F.lit(name))
+
+    differing = [name_if_it_varies(name) for name in TRIP_VALUES if name not in SAME_TRIP]
     change = "IF(max(gained) < 0, 'withdrawn', IF(min(gained) > 0, 'added', 'amended'))"
     return (
         edition_changes(first, reissued)

@@ -103,7 +103,7 @@ def land_files(rows: DataFrame, landing: Location) -> list[LandedFile]:
         for month, month_folder in _partitions(unpacked, "file_month").items():
             editions = _partitions(month_folder, "revision") if revised else {None: month_folder}
             for revision, folder in editions.items():
-                folders[LandedFile(Month.parse(month), revision and int(revision))] = folder
+                folders[LandedFile(Month.parse(month), int(revision) if revised else None)] = folder
         for file, folder in folders.items():
             folder.move_to(landing / file.name)
     return list(folders)

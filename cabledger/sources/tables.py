@@ -5,6 +5,7 @@ during a write may see some months before it and others after it.
 """
 
 import logging
+import secrets
 from collections.abc import Callable
 from typing import Any
 
@@ -29,6 +30,10 @@ from cabledger.sources.partitions import (
 
 log = logging.getLogger(__name__)
 
+# Hadoop commits all finished tasks that it finds under a write's attempt number, which Spark leaves
+# at 0. Without a number of its own, an append would also commit what a lost one has left behind.
+ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
+
 
 def _create_table(name: str, location: Location, schema: Schema, partitioning: str = "") -> None:
     """Enter a table in the catalog. Any files that earlier sessions have stored stay in place."""
@@ -63,7 +68,10 @@ class Table:
 
 
 class MonthlyTable:
-    """A table partitioned by the ``year`` and ``month`` of its ``month_column``."""
+    """A table partitioned by the ``year`` and ``month`` of its ``month_column``.
+
+    Its folders say what it holds. Opening it enters any months that the catalog lacks.
+    """
 
     def __init__(self, name: str, location: Location, schema: Schema, month_column: str):
         self.spark = location.spark
@@ -76,8 +84,8 @@ class MonthlyTable:
         if not self.spark.catalog.tableExists(name):
             columns = {**self.schema, **PARTITIONS}
             _create_table(name, location, columns, "PARTITIONED BY (year, month)")
-            if location.holds("year=*"):
-                self.spark.catalog.recoverPartitions(name)
+        if location.holds("year=*"):
+            self.spark.catalog.recoverPartitions(name)
 
     def read_partitions(self, months: Months | None = None) -> DataFrame:
         """The rows of some or all months, with the partition columns."""
@@ -96,7 +104,12 @@ class MonthlyTable:
     def append(self, rows: DataFrame) -> int:
         """Add rows, whether or not the table holds equal ones, and return their number."""
         self.finish_rewrite()
-        return self._insert(self._partitioned(rows), overwrite=False)[0]
+        written = Observation()
+        counted = self._partitioned(rows).observe(written, F.count("*").alias("rows"))
+        writer = parquet_writer(counted).option(ATTEMPT_OPTION, secrets.randbits(31))
+        writer.mode("append").partitionBy(*PARTITIONS).save(str(self.location))
+        self.spark.catalog.recoverPartitions(self.name)
+        return written.get["rows"]
 
     def replace_months(self, rows: DataFrame, months: Months | None) -> int:
         """Make ``rows`` the whole content of some or all months, and return their number.
@@ -172,7 +185,7 @@ class MonthlyTable:
         return reader.parquet(f"{self.location}/{rewrite['unfinished']}/rows")
 
     def _swap_in(self, partitioned: DataFrame, rewrite: dict[str, Any]) -> None:
-        self._insert(partitioned, overwrite=True)
+        self._overwrite_partitions(partitioned)
         self._last_rewrite.write_note({**rewrite, "unfinished": None})
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
@@ -180,18 +193,19 @@ class MonthlyTable:
 
     def _replace(self, partitioned: DataFrame, months: Months) -> int:
         self.finish_rewrite()
-        rows_written, months_written = self._insert(partitioned, overwrite=True)
+        rows_written, months_written = self._overwrite_partitions(partitioned)
         # Dynamic overwrite leaves a month as it was when no row falls into it.
         self.delete_months(set(months) - months_written)
         return rows_written
 
-    def _insert(self, partitioned: DataFrame, overwrite: bool) -> tuple[int, set[Month | None]]:
+    def _overwrite_partitions(self, partitioned: DataFrame) -> tuple[int, set[Month | None]]:
+        """Replace the months that have rows, and return the number of rows and those months."""
         written = Observation()
         partitioned.observe(
             written,
             F.count("*").alias("rows"),
             F.collect_set(F.expr(PARTITION_KEY)).alias("months"),
-        ).write.insertInto(self.name, overwrite=overwrite)
+        ).write.insertInto(self.name, overwrite=True)
         self.spark.catalog.refreshTable(self.name)
         figures = written.get
         return figures["rows"], {month_of_key(key) for key in figures["months"]}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import asdict, replace
 from functools import cached_property
+from threading import Lock
 from typing import Any
 from urllib.parse import unquote
 
@@ -26,6 +27,9 @@ STAGING_VIEW = "stg_yellow_trips"
 FACTS_TABLE = "fct_trips"
 SUMMARY_TABLE = "agg_trips_monthly"
 
+# All threads of a session share its current database.
+_CURRENT_DATABASE = Lock()
+
 
 class Warehouse:
     """The tables below ``root``, known to Spark's catalog under the name ``database``.
@@ -131,9 +135,10 @@ class Warehouse:
         self.run_log.read()
         for table in (self.facts, self.summary, self.quarantine, self.check_results):
             self.spark.catalog.refreshTable(table.name)
-        previous = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(self.database)
-        try:
-            return self.spark.sql(statement, args=dict(args or {}))
-        finally:
-            self.spark.catalog.setCurrentDatabase(previous)
+        with _CURRENT_DATABASE:
+            previous = self.spark.catalog.currentDatabase()
+            self.spark.catalog.setCurrentDatabase(self.database)
+            try:
+                return self.spark.sql(statement, args=dict(args or {}))
+            finally:
+                self.spark.catalog.setCurrentDatabase(previous)

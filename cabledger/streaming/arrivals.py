@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cabledger.plans.ingest import ingest_new_editions
+from cabledger.plans.ingest import ingest_due_files
 from cabledger.plans.runs import run_arrivals
 from cabledger.sources.files import Location
 from cabledger.sources.landing import FILE_NAME, LandedFile
@@ -38,7 +38,7 @@ def watch_landing(warehouse: Warehouse, landing: Location, marts: bool = True) -
     def load(names: DataFrame, _batch: int) -> None:
         files = [LandedFile.named(row.name) for row in names.distinct().collect()]
         if not marts:
-            ingest_new_editions(warehouse, landing, files)
+            ingest_due_files(warehouse, landing, files)
         elif files:
             run_arrivals(warehouse, landing, files)
 

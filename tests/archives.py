@@ -200,9 +200,14 @@ def listed_zones(archive):
     return run_sql(archive, "FROM taxi_zones ORDER BY LocationID").to_pandas()
 
 
+def _kinds(table):
+    """Each column's type, apart from its width."""
+    return {field.name: str(field.type).rstrip("0123456789") for field in table.schema}
+
+
 def assert_same_table(found, expected):
     columns = found.column_names
-    assert sorted(columns) == sorted(expected.column_names)
+    assert _kinds(found) == _kinds(expected)
     assert_same_rows(tuples(found, columns), tuples(expected, columns))
 
 

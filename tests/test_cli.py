@@ -1,5 +1,6 @@
 """The command line, with each command run as if in a new application."""
 
+from unittest.mock import patch
 from uuid import uuid4
 
 import pytest
@@ -88,6 +89,17 @@ def test_refused_input_gives_status_two_and_a_reason(run, landing, caplog):
     assert "yellow_tripdata_2024-05.parquet has not landed" in caplog.text
     assert run("predict", "duration") == 2
     assert "has not been trained" in caplog.text
+    assert run("sql", "SELECT nothing FROM fct_trips") == 2
+
+
+def test_a_mistyped_warehouse_is_refused_and_not_created(folder):
+    assert main(["check", "--warehouse", str(folder / "wharehouse")]) == 2
+    assert folder.names() == []
+
+
+def test_an_error_is_told_apart_from_a_failed_check(run):
+    with patch("cabledger.cli.jobs.check_marts", side_effect=OSError("disk gone")):
+        assert run("check") == 3
 
 
 def test_reports_take_settings_and_follow_the_rules(spark, run, result_of, warehouse, zone_csv):

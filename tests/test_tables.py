@@ -7,7 +7,7 @@ from cabledger.months import Month
 from cabledger.plans.compaction import compact, compact_trips
 from cabledger.schema import TRIPS
 from cabledger.sources.warehouse import Warehouse
-from tests.rows import at, data_files, table_rows, trip, values
+from tests.rows import at, data_files, local_path, table_rows, trip, values
 from tests.stops import stopped_while_swapping
 
 DECEMBER, JANUARY = Month(2023, 12), Month(2024, 1)
@@ -52,6 +52,24 @@ def test_appending_keeps_copies(spark, table):
     assert fares(table) == [1, 2, 2, 2, 3]
 
 
+def test_an_append_does_not_pick_up_the_finished_tasks_of_a_lost_one(spark, table):
+    (file,) = data_files(table, JANUARY.folder)
+    left_behind = local_path(table.location / f"_temporary/0/task_1_m_0/{JANUARY.folder}")
+    left_behind.mkdir(parents=True)
+    (left_behind / "part-lost.parquet").write_bytes(file.read_bytes())
+    table.append(table_rows(spark, [trip()]))
+    assert fares(table) == [1, 2, 3, 10]
+
+
+def test_reopening_finds_months_that_the_catalog_has_missed(spark, folder):
+    def opened_as(database):
+        return Warehouse(folder / "shared", database).trips
+
+    assert fares(opened_as("behind")) == []
+    opened_as("ahead").append(table_rows(spark, [trip()]))
+    assert fares(opened_as("behind")) == [10]
+
+
 def test_replacing_a_month_twice_doubles_nothing_and_touches_no_other(spark, table):
     december_files = data_files(table, DECEMBER.folder)
     for _ in range(2):
