@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cabledger.months import Month
+from cabledger.plans.checking import MART_CHECKS
 from cabledger.sources.files import Location
 from cabledger.sources.selection import Selection
 from cabledger.sources.warehouse import Warehouse
@@ -19,6 +20,18 @@ from cabledger.streaming.runner import drain
 MONTH = {"type": Month.parse, "metavar": "YYYY-MM"}
 SWITCH = {"action": "store_true"}
 
+# The formats in which a result can be saved, with the options that keep its texts unchanged.
+FORMATS = {
+    "parquet": {},
+    "json": {},
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
+}
+
 
 def spark_setting(text: str) -> tuple[str, str]:
     """Split ``NAME=VALUE``."""
@@ -47,10 +60,12 @@ OPTIONS = {
     "--stale": {**SWITCH, "help": "rebuild only the months that are found to be out of date"},
     "--screen": {**SWITCH, "help": "hold back files that look misnamed or cut short"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, for example every '10 minutes'"},
+    "--values": {"nargs": "+", "help": "the accepted values (default: any but null)"},
     "--max-distance": {"type": float, "metavar": "MILES"},
     "--max-minutes": {"type": float, "metavar": "MINUTES"},
     "--max-cost-per-mile": {"type": float, "metavar": "DOLLARS"},
-    "--save": {"metavar": "FOLDER", "help": "write the whole result to a new Parquet folder"},
+    "--save": {"metavar": "FOLDER", "help": "write the whole result to a new folder"},
+    "--format": {"choices": list(FORMATS), "default": "parquet", "help": "of the saved files"},
     "--show": {"type": int, "default": 50, "metavar": "ROWS", "help": "rows to print otherwise"},
     "--conf": {
         "type": spark_setting,
@@ -59,12 +74,13 @@ OPTIONS = {
         "metavar": "NAME=VALUE",
         "help": "a setting for the Spark session; may be repeated",
     },
-    "column": {"help": "name of the new column"},
+    "mart": {"choices": list(MART_CHECKS)},
+    "column": {"help": "name of the column"},
     "type": {"help": "a Spark SQL type, such as double"},
     "statement": {"help": "a Spark SQL statement"},
 }
 WAREHOUSE = ("--warehouse", "--database")
-RESULT = ("--save", "--show")
+RESULT = ("--save", "--format", "--show")
 
 
 class Invocation:
@@ -103,7 +119,7 @@ class Invocation:
     def deliver(self, result: DataFrame) -> None:
         """Save a whole result, or print its first rows."""
         if self.args.save:
-            result.write.parquet(self.args.save)
+            result.write.save(self.args.save, self.args.format, **FORMATS[self.args.format])
         else:
             result.show(self.args.show, truncate=False)
 

@@ -5,11 +5,12 @@ from dataclasses import fields
 from typing import Any
 
 from cabledger.cli.invocation import RESULT, WAREHOUSE, Invocation, add_command
+from cabledger.operators.checks import AcceptedValues, NotNull
 from cabledger.operators.cleaning import Rules
-from cabledger.plans import compaction, runs
+from cabledger.plans import checking, compaction, runs
 from cabledger.plans.ingest import load_cleaned, unload_month
 from cabledger.plans.load import audit_folders, load_months
-from cabledger.plans.publish import build_marts, check_marts
+from cabledger.plans.publish import build_marts
 from cabledger.plans.rejects import merge_strays, quarantine_files
 from cabledger.plans.staleness import build_stale_months
 from cabledger.plans.transform import transform_file
@@ -32,6 +33,8 @@ def add_commands(commands: Any) -> None:
         seed: ("--csv",),
         build: ("--months", "--stale"),
         check: ("--months",),
+        add_check: ("mart", "column", "--values"),
+        drop_checks: ("mart", "column"),
         refresh: ("--input", "--date", "--zones", "--incremental"),
         backfill: ("--input", "--first", "--last", "--screen"),
         watch: ("--input", "--every"),
@@ -82,8 +85,20 @@ def build(call: Invocation) -> None:
 
 
 def check(call: Invocation) -> bool:
-    """Run the ten data checks."""
-    return check_marts(call.warehouse, call.args.months).passed
+    """Run the data checks."""
+    return checking.check_marts(call.warehouse, call.args.months).passed
+
+
+def add_check(call: Invocation) -> None:
+    """From now on, also check that a column is never null or holds only some values."""
+    column, values = call.args.column, call.args.values
+    added = AcceptedValues(column, tuple(values)) if values else NotNull(column)
+    checking.add_check(call.warehouse, call.args.mart, added)
+
+
+def drop_checks(call: Invocation) -> None:
+    """Stop making the checks that were added on a column."""
+    checking.drop_checks(call.warehouse, call.args.mart, call.args.column)
 
 
 def refresh(call: Invocation) -> bool:

@@ -1,57 +1,13 @@
-"""Building the marts from the trips table, and checking what was built."""
+"""Building the marts from the trips table."""
 
 import logging
-from dataclasses import dataclass
 
-from pyspark.sql import Row
-
-from cabledger.functions.labels import PAYMENT_TYPES, UNKNOWN
-from cabledger.operators.checks import AcceptedValues, NotNull, run_checks
 from cabledger.operators.marts import fact_trips, monthly_summary
 from cabledger.sources.partitions import Months
-from cabledger.sources.warehouse import FACTS_TABLE, STAGING_VIEW, SUMMARY_TABLE, Warehouse
+from cabledger.sources.warehouse import FACTS_TABLE, SUMMARY_TABLE, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The ten checks that follow every build, by the table that they run on.
-MART_CHECKS = {
-    STAGING_VIEW: (
-        NotNull("pickup_datetime"),
-        NotNull("dropoff_datetime"),
-        NotNull("trip_distance"),
-        NotNull("fare_amount"),
-        AcceptedValues("payment_type_desc", (*PAYMENT_TYPES.labels.values(), UNKNOWN)),
-    ),
-    FACTS_TABLE: (NotNull("pickup_datetime"), NotNull("trip_distance"), NotNull("total_amount")),
-    SUMMARY_TABLE: (NotNull("trip_month"), NotNull("trip_count")),
-}
-
-
-@dataclass(frozen=True)
-class CheckReport:
-    """The rows of the ``check_results`` table: one for each check."""
-
-    results: tuple[Row, ...]
-
-    @property
-    def problems(self) -> list[str]:
-        """A line for each check that failed."""
-        return [
-            f"{row.check_name} on {row.table_name}.{row.column_name} ({row.failures} rows)"
-            for row in self.results
-            if not row.passed
-        ]
-
-    @property
-    def passed(self) -> bool:
-        return not self.problems
-
-    def __str__(self) -> str:
-        if self.passed:
-            return f"run passed all {len(self.results)} checks"
-        details = "; ".join(self.problems)
-        return f"run failed {len(self.problems)} of {len(self.results)} checks: {details}"
-
 
 def build_facts(warehouse: Warehouse, months: Months | None = None) -> None:
     """Publish the staging view and rebuild the fact table, in full or only for ``months``."""
@@ -77,16 +33,3 @@ def build_marts(warehouse: Warehouse, months: Months | None = None) -> None:
     """
     build_facts(warehouse, months)
     build_summary(warehouse, months)
-
-
-def check_marts(warehouse: Warehouse, months: Months | None = None) -> CheckReport:
-    """Run the ten checks on some or all months, and store their results as ``check_results``."""
-    published = {
-        STAGING_VIEW: warehouse.staging(months),
-        FACTS_TABLE: warehouse.facts.read(months),
-        SUMMARY_TABLE: warehouse.summary.read(months),
-    }
-    warehouse.check_results.overwrite(run_checks(published, MART_CHECKS))
-    report = CheckReport(tuple(sorted(warehouse.check_results.read().collect())))
-    log.log(logging.INFO if report.passed else logging.ERROR, "%s", report)
-    return report

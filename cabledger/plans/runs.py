@@ -1,4 +1,4 @@
-"""Whole runs, each of which ends with rebuilt marts and the ten checks.
+"""Whole runs, each of which ends with rebuilt marts and their checks.
 
 Every run is entered in the warehouse's run log, and is safe to start again after a stop. A failed
 check marks the run as failed but leaves all tables in place, so that the rows can be examined.
@@ -13,13 +13,14 @@ from functools import wraps
 from pyspark.sql import DataFrame
 
 from cabledger.months import Month
+from cabledger.plans.checking import CheckReport, check_marts
 from cabledger.plans.ingest import (
     IngestReport,
     ingest_due_files,
     sound_editions,
     transform_and_load,
 )
-from cabledger.plans.publish import CheckReport, build_marts, check_marts
+from cabledger.plans.publish import build_marts
 from cabledger.plans.zones import replace_zones
 from cabledger.sources.files import Location
 from cabledger.sources.landing import LandedFile, landed_files, newest_editions, read_landed_files

@@ -30,6 +30,11 @@ FEED_JOBS = {
         lambda warehouse: totals.reject_rates_table(warehouse).read(),
         (*REQUIRED_COLUMNS, "vendor_id"),
     ),
+    "vendor_freshness": FeedJob(
+        totals.track_last_pickups,
+        totals.vendor_freshness,
+        (*REQUIRED_COLUMNS, "vendor_id"),
+    ),
     "zone_demand_windows": FeedJob(
         demand.track_windows,
         lambda warehouse: demand.windows_table(warehouse).read(),

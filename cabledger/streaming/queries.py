@@ -59,6 +59,11 @@ def stream_reject_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(Archive(spark, data_dir), "reject_rate_alerts")
 
 
+def stream_vendor_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch how far each vendor's latest trip lags behind the others', to spot a failing feed."""
+    return _replayed(Archive(spark, data_dir), "vendor_freshness")
+
+
 def stream_zone_demand_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each zone's pickups and revenue in sliding one-hour windows."""
     return _replayed(Archive(spark, data_dir), "zone_demand_windows")

@@ -1,8 +1,10 @@
-"""Running monthly figures, few enough to be held as state and stored whole after each batch."""
+"""Running totals, few enough to be held as state and stored whole after each batch."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cabledger.functions.clock import SECONDS_PER_HOUR, epoch_seconds
 from cabledger.operators.cleaning import clean_trips, plausible_trips
 from cabledger.operators.labelling import PICKUP, with_labels, with_zones
 from cabledger.operators.marts import monthly_summary, with_tip_pct
@@ -23,6 +25,8 @@ REJECT_RATES = {
     "alert": "boolean",
 }
 
+LAST_PICKUPS = {"vendor_id": "int", "trips": "bigint", "last_pickup": "timestamp_ntz"}
+
 
 def live_summary_table(warehouse: Warehouse) -> Table:
     """The summary's groups with four of its measures, as of the latest batch."""
@@ -35,6 +39,11 @@ def reject_rates_table(warehouse: Warehouse) -> Table:
     return warehouse.table("reject_rates", REJECT_RATES)
 
 
+def last_pickups_table(warehouse: Warehouse) -> Table:
+    """Each vendor's number of clean rows and their latest pickup, as of the latest batch."""
+    return warehouse.table("last_pickups", LAST_PICKUPS)
+
+
 def track_summary(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
     """Keep the summary's counts, revenue and average fare current, by the warehouse's zones."""
     table = live_summary_table(warehouse)
@@ -55,6 +64,27 @@ def track_reject_rates(
     return _store_whole(rates, warehouse, "reject_rates", reject_rates_table(warehouse))
 
 
+def track_last_pickups(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
+    """Keep each vendor's latest pickup. Only clean rows count, so a wrong year cannot set it."""
+    latest = (
+        clean_trips(feed, rules=warehouse.rules)
+        .where("vendor_id IS NOT NULL")
+        .groupBy("vendor_id")
+        .agg(F.count("*").alias("trips"), F.max("pickup_datetime").alias("last_pickup"))
+    )
+    return _store_whole(latest, warehouse, "last_pickups", last_pickups_table(warehouse))
+
+
+def vendor_freshness(warehouse: Warehouse, max_hours: float = 6) -> DataFrame:
+    """How far each vendor lags behind the most recent one, and whether it has fallen silent.
+
+    The feed as a whole may be weeks behind the clock, so vendors are held against each other.
+    """
+    vendors, second = last_pickups_table(warehouse).read(), epoch_seconds("last_pickup")
+    behind = vendors.withColumn("seconds_behind", vendors.agg(F.max(second)).scalar() - second)
+    return behind.withColumn("is_silent", F.col("seconds_behind") > max_hours * SECONDS_PER_HOUR)
+
+
 def _store_whole(
     totals: DataFrame, warehouse: Warehouse, job: str, table: Table
 ) -> DataStreamWriter:

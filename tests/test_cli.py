@@ -1,5 +1,6 @@
 """The command line, with each command run as if in a new application."""
 
+import csv
 from unittest.mock import patch
 from uuid import uuid4
 
@@ -84,6 +85,25 @@ def test_a_failed_check_gives_status_one(spark, run, warehouse):
     assert (run("build"), run("check")) == (0, 1)
 
 
+def test_added_checks_count_until_they_are_dropped(spark, run, result_of, warehouse):
+    warehouse.trips.append(table_rows(spark, [trip(), trip(vendor_id=6), trip(vendor_id=None)]))
+    assert run("add-check", "stg_yellow_trips", "vendor_id") == 0
+    assert run("add-check", "stg_yellow_trips", "vendor_id", "--values", 1, 2) == 0
+    assert run("add-check", "stg_yellow_trips", "vendor") == 2
+    assert run("check") == 1
+    failed = result_of("sql", "SELECT check_name, failures FROM check_results WHERE NOT passed")
+    assert failed == [("accepted_values", 1), ("not_null", 1)]
+    assert run("drop-checks", "stg_yellow_trips", "vendor_id") == run("check") == 0
+
+
+def test_a_result_saved_as_csv_keeps_its_texts(run, folder):
+    statement = """SELECT ' The "Old" Gate, Upper ' AS zone"""
+    assert run("sql", statement, "--save", folder / "out", "--format", "csv") == 0
+    (file,) = local_path(folder / "out").glob("*.csv")
+    lines = file.read_text(encoding="utf-8").splitlines()
+    assert list(csv.reader(lines)) == [["zone"], [' The "Old" Gate, Upper ']]
+
+
 def test_refused_input_gives_status_two_and_a_reason(run, landing, caplog):
     assert run("refresh", "--input", landing, "--date", "2024-05-01") == 2
     assert "yellow_tripdata_2024-05.parquet has not landed" in caplog.text
@@ -98,7 +118,7 @@ def test_a_mistyped_warehouse_is_refused_and_not_created(folder):
 
 
 def test_an_error_is_told_apart_from_a_failed_check(run):
-    with patch("cabledger.cli.jobs.check_marts", side_effect=OSError("disk gone")):
+    with patch("cabledger.plans.checking.check_marts", side_effect=OSError("disk gone")):
         assert run("check") == 3
 
 

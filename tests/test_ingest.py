@@ -6,8 +6,9 @@ import pytest
 
 from cabledger.months import Month
 from cabledger.plans import ingest
+from cabledger.plans.checking import check_marts
 from cabledger.plans.load import LoadReport, audit_folders, load_months
-from cabledger.plans.publish import build_marts, check_marts
+from cabledger.plans.publish import build_marts
 from cabledger.plans.rejects import merge_strays, quarantine_files
 from cabledger.plans.transform import transform_file, transform_files
 from cabledger.schema import STAGING_COLUMNS

@@ -12,7 +12,7 @@ from cabledger.operators.checks import check_table
 from cabledger.operators.cleaning import clean_trips, rejected_trips
 from cabledger.operators.joins import BROADCAST_LIMIT_SETTING
 from cabledger.operators.marts import fact_trips, stage_trips
-from cabledger.plans.publish import MART_CHECKS
+from cabledger.plans.checking import MART_CHECKS
 from cabledger.quality import queries as audits
 from cabledger.reports import overview
 from cabledger.reports import queries as reports

@@ -6,8 +6,9 @@ import pytest
 
 from cabledger.months import Month
 from cabledger.plans import ingest, runs
+from cabledger.plans.checking import check_marts
 from cabledger.plans.compaction import compact
-from cabledger.plans.publish import build_facts, build_marts, check_marts
+from cabledger.plans.publish import build_facts, build_marts
 from cabledger.plans.staleness import build_stale_months, stale_months
 from cabledger.plans.stock import editions_stock, marts_stock
 from cabledger.sources.tables import MonthlyTable

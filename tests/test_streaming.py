@@ -33,6 +33,7 @@ from tests.stops import stopped_at, stopped_while_swapping
 LAST_WRITES = {
     "monthly_summary": (Table, "overwrite"),
     "reject_rate_alerts": (Table, "overwrite"),
+    "vendor_freshness": (Table, "overwrite"),
     "zone_demand_windows": (MonthlyTable, "rewrite_months"),
     "zone_busy_spells": (MonthlyTable, "rewrite_months"),
     "drop_resent_trips": (MonthlyTable, "append"),
@@ -99,6 +100,17 @@ def test_alerts_need_enough_rows_and_over_a_fifth_removed(landing, warehouse, go
     assert values(totals.reject_rates_table(warehouse).read(), "alert") == [alert]
 
 
+def test_a_vendor_is_silent_until_its_trips_catch_up(landing, warehouse):
+    def silent_after(*trips):
+        send(landing, list(trips))
+        drain(totals.track_last_pickups(warehouse, read_feed(landing)))
+        return values(totals.vendor_freshness(warehouse).where("is_silent"), "vendor_id")
+
+    wrong_year = trip("2087-01-15 10:00:00", file_month="2024-01")
+    assert silent_after(trip(), wrong_year, trip("2024-01-15 16:00:01", vendor_id=2)) == [1]
+    assert silent_after(trip("2024-01-15 10:00:01")) == []
+
+
 def test_a_file_that_was_written_long_before_it_arrives_is_still_read(landing, warehouse):
     send(landing, [trip()])
     drain(totals.track_reject_rates(warehouse, read_feed(landing)))
