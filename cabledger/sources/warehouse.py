@@ -34,8 +34,8 @@ _CURRENT_DATABASE = Lock()
 class Warehouse:
     """The tables below ``root``, known to Spark's catalog under the name ``database``.
 
-    All state lies in the folder, and each table is declared when it is first used. So a warehouse
-    works the same with a metastore and without one.
+    All state lies in the folder, and each table is declared when it is first used. So no metastore
+    is needed.
     """
 
     def __init__(self, root: Location, database: str = "taxi"):

@@ -7,7 +7,7 @@ WITH marked AS (
 SELECT pu_location_id, min(pickup_datetime) AS first_pickup, max(pickup_datetime) AS last_pickup,
        count(*) AS trips, sum(total_amount) AS revenue
 FROM (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY pu_location_id ORDER BY pickup_datetime)
+    SELECT *, sum(IF(opens, 1, 0)) OVER (PARTITION BY pu_location_id ORDER BY pickup_datetime)
                   AS spell
     FROM marked
 )
