@@ -15,6 +15,7 @@ from cabledger.plans.checking import MART_CHECKS
 from cabledger.sources.files import Location
 from cabledger.sources.selection import Selection
 from cabledger.sources.warehouse import Warehouse
+from cabledger.sources.zone_csv import read_zone_csv, valid_zones
 from cabledger.streaming.runner import drain
 
 MONTH = {"type": Month.parse, "metavar": "YYYY-MM"}
@@ -110,7 +111,18 @@ class Invocation:
 
     @property
     def landing(self) -> Location | None:
-        return self.location("input")
+        """The named landing folder, if any. A mistyped one must not pass for an empty one."""
+        folder = self.location("input")
+        if folder and not folder.exists():
+            raise FileNotFoundError(f"there is no landing folder at {folder}")
+        return folder
+
+    def zone_csv(self, option: str) -> Location:
+        """The named lookup file. One without a valid line would wipe out every zone name."""
+        csv = self.location(option)
+        if valid_zones(read_zone_csv(csv)).isEmpty():
+            raise ValueError(f"{csv} has no valid line")
+        return csv
 
     @property
     def selection(self) -> Selection:

@@ -63,6 +63,8 @@ def load(call: Invocation) -> None:
     """Replace one month of the trips table with its cleaned folder."""
     args, warehouse = call.args, call.open_or_start_warehouse()
     cleaned = call.location("cleaned") or warehouse.cleaned
+    if not (cleaned / args.year_month.folder).exists():
+        raise FileNotFoundError(f"{args.year_month} has not been transformed into {cleaned}")
     if args.append:
         load_months(warehouse.trips, cleaned, [args.year_month], append=True)
     else:
@@ -71,7 +73,7 @@ def load(call: Invocation) -> None:
 
 def seed(call: Invocation) -> None:
     """Replace the zone lookup with a CSV file."""
-    seed_zones(call.open_or_start_warehouse(), call.location("csv"))
+    seed_zones(call.open_or_start_warehouse(), call.zone_csv("csv"))
 
 
 def build(call: Invocation) -> None:
@@ -104,7 +106,7 @@ def drop_checks(call: Invocation) -> None:
 def refresh(call: Invocation) -> bool:
     """Do the whole monthly run for a date: transform, load, build and check."""
     args, warehouse = call.args, call.open_or_start_warehouse()
-    zones = valid_zones(read_zone_csv(call.location("zones"))) if args.zones else None
+    zones = valid_zones(read_zone_csv(call.zone_csv("zones"))) if args.zones else None
     return runs.run_month(warehouse, call.landing, args.date, zones, args.incremental).passed
 
 
@@ -151,7 +153,7 @@ def merge_late(call: Invocation) -> None:
 
 def restate(call: Invocation) -> None:
     """Adopt a new zone lookup, rebuild all marts and show how the boroughs' figures move."""
-    call.deliver(restate_zones(call.warehouse, call.location("csv")))
+    call.deliver(restate_zones(call.warehouse, call.zone_csv("csv")))
 
 
 def delete(call: Invocation) -> None:

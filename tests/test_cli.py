@@ -112,6 +112,15 @@ def test_refused_input_gives_status_two_and_a_reason(run, landing, caplog):
     assert run("sql", "SELECT nothing FROM fct_trips") == 2
 
 
+def test_mistaken_input_does_not_wipe_out_good_data(spark, run, result_of, warehouse, zone_csv):
+    warehouse.trips.append(table_rows(spark, [trip()]))
+    assert run("seed", "--csv", zone_csv) == 0
+    local_path(zone_csv).write_text("LocationID;Borough;Zone\n1;Shore;A\n")
+    assert run("seed", "--csv", zone_csv) == run("load", "--year-month", "2024-01") == 2
+    assert run("backfill", "--input", f"{zone_csv}s", "--first=2024-01", "--last=2024-01") == 2
+    assert result_of("sql", "SELECT pu_borough FROM stg_yellow_trips") == [("Hill",)]
+
+
 def test_a_mistyped_warehouse_is_refused_and_not_created(folder):
     assert main(["check", "--warehouse", str(folder / "wharehouse")]) == 2
     assert folder.names() == []
