@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cabledger.operators.joins import broadcast_limit, hash_table_bytes
-from cabledger.sources.files import parquet_writer
+from cabledger.sources.files import WorkFolder, parquet_writer
 from cabledger.sources.scratch import scratch_folder
 
 
@@ -26,6 +26,11 @@ class Saved:
     count: int
     fits_broadcast: bool
     figures: Mapping[str, Any]
+    folder: WorkFolder
+
+    def release(self) -> None:
+        """Delete the stored rows now, once nothing that is still to run reads them."""
+        self.folder.remove()
 
     def as_lookup(self) -> DataFrame:
         """The rows as the small side of a join: broadcast if they fit, and otherwise shuffled."""
@@ -39,16 +44,17 @@ class Saved:
 def save(rows: DataFrame, **aggregates: Column) -> Saved:
     """Store ``rows``. The ``aggregates`` over them cost no further job, and become ``figures``."""
     spark, measured = rows.sparkSession, Observation()
-    folder = str(scratch_folder(spark))
+    folder = scratch_folder(spark)
     aggregates.update(saved_rows=F.count("*"), saved_bytes=hash_table_bytes(rows))
     observed = rows.observe(measured, *(column.alias(name) for name, column in aggregates.items()))
-    parquet_writer(observed).mode("append").save(folder)
+    parquet_writer(observed).mode("append").save(str(folder))
     figures = measured.get
     return Saved(
-        rows=spark.read.schema(rows.schema).parquet(folder),
+        rows=spark.read.schema(rows.schema).parquet(str(folder)),
         count=figures.pop("saved_rows"),
         fits_broadcast=figures.pop("saved_bytes") <= broadcast_limit(spark),
         figures=figures,
+        folder=folder,
     )
 
 

@@ -84,11 +84,15 @@ class Location:
             stream.close()
 
     def write_note(self, note: dict[str, Any]) -> None:
-        """Store a JSON object in one step, so that a stop never leaves half of it."""
+        """Store a JSON object."""
+        self.write_bytes(json.dumps(note, indent=1).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Store a small file in one step, so that a stop never leaves half of it."""
         draft = self._path.suffix(f".{uuid4().hex}.tmp")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(note, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         rename = self._java("org.apache.hadoop.fs.Options$Rename")
