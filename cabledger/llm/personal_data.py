@@ -194,23 +194,25 @@ def _replacement(text: Column, one: Column, broader_terms: Mapping[str, str]) ->
     return F.when(one["kind"] == GENERALISED, term).otherwise(kind_label(one))
 
 
-def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The rows with ``text`` masked, and with the ``spans`` of the original text that were.
+def sanitise(docs: DataFrame, policy: Policy = Policy(), with_spans: bool = True) -> DataFrame:
+    """The rows with ``text`` masked and, if asked for, the ``spans`` of the original that were.
 
     Spans are ordered by kind (``ENTITY_KINDS``, then generalised and removed terms) and then by
     start. A term that reveals an entity near it is masked wherever that text has it. Texts without
     an entity stay as they are, null and empty ones too. Texts of any length are searched whole.
     Repeated rows repeat, and no rows give none. Only ``text`` is read; other columns are carried
-    along, except that one named ``spans`` is replaced.
+    along, except that new ``spans`` replace a column of that name.
     """
     verdicts = save(_verdicts(docs.select("text"), policy)).as_lookup()
     text, spans = F.col("text"), F.col("spans")
+    clean = masked(text, spans, lambda one: _replacement(text, one, policy.broader_terms))
+    columns = {name: F.col("row")[name] for name in docs.columns} | {"text": clean}
+    if with_spans:
+        columns["spans"] = spans
+    others = F.struct("*").withField("text", F.lit(""))
     return (
-        docs.drop("spans")
-        .select(F.struct("*").alias("row"), "text", _text_key().alias("text_key"))
+        docs.select(others.alias("row"), "text", _text_key().alias("text_key"))
         .join(verdicts, "text_key", "left")
-        .select("row.*", _all_spans(text_or_empty(), F.col("verdicts")).alias("spans"))
-        .withColumn(
-            "text", masked(text, spans, lambda one: _replacement(text, one, policy.broader_terms))
-        )
+        .withColumn("spans", _all_spans(text_or_empty(), F.col("verdicts")))
+        .select(*(column.alias(name) for name, column in columns.items()))
     )

@@ -2,13 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.llm import personal_data, secret_scan
+from cabledger.llm.decontamination import find_leaks
+from cabledger.llm.jaccard_join import jaccard_classes
+from cabledger.llm.license_scan import scan_licenses
 from cabledger.llm.mixing import mix_sources, tempered_weights
+from cabledger.llm.quality_classifier import fit_quality, score_quality
 from cabledger.llm.quality_rules import BASE_RULES, apply_rules
-from cabledger.llm.spans import listed, of_kinds
+from cabledger.llm.spans import listed, of_kinds, span
+from cabledger.llm.toxicity import fit_toxicity, score_toxicity
+from cabledger.llm.warc.pages import archive_pages, list_pages
+from cabledger.sources.scratch import scratch_folder
+
+GOOD_QUALITY_FROM = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,6 +35,72 @@ def _span_digest(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     )
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates: five-word shingles, similarity 0.8 or more."""
+    return jaccard_classes(read_table(spark, data_dir, "documents"))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences, with the span and the coverage of every match."""
+    matches = F.col("matches")
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size(matches).cast("long").alias("n_matches"),
+        F.array_join(F.sort_array(F.array_distinct(matches["license"])), ",").alias("licenses"),
+        listed(F.transform(matches, lambda one: span(one, one["license"]))).alias("spans"),
+        F.array_join(F.transform(matches, lambda one: F.round(one["coverage"], 3)), ",").alias(
+            "coverages"
+        ),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages to WARC files in the shared folder, and list what those then hold."""
+    folder = str(scratch_folder(spark))
+    archive_pages(read_table(spark, data_dir, "pages"), folder)
+    return list_pages(spark, folder)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of a held-out fifth."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, folds=5)
+    model = fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= GOOD_QUALITY_FROM).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, and where, as ``item_id:start:end``."""
+    docs = read_table(spark, data_dir, "documents")
+    spans = F.sort_array(F.collect_set(F.struct("start", "end", F.col("item_id").alias("kind"))))
+    leaks = (
+        find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+        .groupBy("doc_id")
+        .agg(spans.alias("spans"), F.max("coverage").alias("coverage"))
+    )
+    return docs.select("doc_id").join(leaks, "doc_id", "left").select(
+        "doc_id",
+        F.col("spans").isNotNull().alias("contaminated"),
+        F.zeroifnull(F.array_size("spans")).cast("long").alias("n_items"),
+        F.zeroifnull("coverage").alias("coverage"),
+        F.coalesce(listed(F.col("spans")), F.lit("")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of a held-out third."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, folds=3)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = F.col("toxic").cast("int").alias("predicted")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "language"
+    )
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, whether it breaks a base rule, and whether all rules keep it."""
     base_rules = F.lit([rule.name for rule in BASE_RULES])
