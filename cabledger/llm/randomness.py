@@ -1,8 +1,8 @@
 """A battery of randomness tests for tokens, as column expressions.
 
 A token is read as digits of the first alphabet that holds it. Three statistics then measure how
-far those digits are from independent and uniform: chi-squared over slices of the alphabet, the runs
-above and below its middle, and the correlation of neighbours.
+far those digits are from independent and uniform: chi-squared over the alphabet, the runs above
+and below its middle, and the correlation of neighbours.
 
 For a generated key their sum is about chi-squared, whatever its length. For words, names and paths
 it grows with every character. The p-value is for that second hypothesis, so a small one says that a
@@ -33,12 +33,9 @@ ALPHABETS = {
     "base64url": _LETTERS + digits + "-_",
 }
 
-SLICES = 8
-DEGREES_OF_FREEDOM = (SLICES - 1) + 1 + 1
-
-# The least that a character of ordinary text is taken to add to the sum of the statistics. Letters
-# of one case, read as "letters", add this much to the chi-squared statistic alone.
-ORDINARY_EXCESS = 1.0
+# What a character of ordinary text adds to the sum of the statistics. This is typical of mixed-case
+# names in source code, which come closest to random; words and paths add two to three.
+ORDINARY_EXCESS = 1.5
 
 
 def encoding_of(token: Column) -> Column:
@@ -49,15 +46,12 @@ def encoding_of(token: Column) -> Column:
 
 
 def uniformity(values: Column, base: Column) -> Column:
-    """Pearson's chi-squared for digits from 0 to ``base`` - 1, counted in ``SLICES`` ranges."""
-
-    def term(at: Column) -> Column:
-        low, high = (F.ceil(edge * base / SLICES) for edge in (at, at + 1))
-        seen = F.size(F.filter(values, lambda value: (value * SLICES / base).cast("int") == at))
-        expected = F.size(values) * (high - low) / base
-        return (seen - expected) ** 2 / expected
-
-    return total(F.transform(F.sequence(F.lit(0), F.lit(SLICES - 1)), term), "double")
+    """Pearson's chi-squared for how often each digit from 0 to ``base`` - 1 occurs."""
+    length = F.size(values)
+    squared_counts = F.transform(
+        F.array_distinct(values), lambda digit: (length - F.size(F.array_remove(values, digit))) ** 2
+    )
+    return base * total(squared_counts, "double") / length - length
 
 
 def _neighbour_score(standardised: Column) -> Column:
@@ -96,17 +90,19 @@ def normal_cdf(score: Column) -> Column:
 def ordinary_p_value(token: Column, encoding: Column) -> Column:
     """The chance that ordinary text of this length passes the battery as well as the token does.
 
-    The root of a noncentral chi-squared variable is about normal with unit variance.
+    For such text the sum is noncentral chi-squared, and its root is close to normal.
     """
 
-    def battery(values: Column, base: Column) -> Column:
+    def score(values: Column, base: Column) -> Column:
         ordering = runs(values, base) ** 2 + serial_correlation(values, base) ** 2
-        return uniformity(values, base) + ordering
+        degrees, excess = (base - 1) + 1 + 1, ORDINARY_EXCESS * F.size(values)
+        variance = (degrees + 2 * excess) / (2 * (degrees + excess))
+        usual = F.sqrt(degrees + excess - variance)
+        return (F.sqrt(uniformity(values, base) + ordering) - usual) / F.sqrt(variance)
 
-    def statistic(alphabet: Column) -> Column:
+    def in_alphabet(alphabet: Column) -> Column:
         values = F.transform(F.split(token, ""), lambda sign: F.position(sign, alphabet) - 1)
-        return let(F.length(alphabet), lambda base: let(values, lambda own: battery(own, base)))
+        return let(F.length(alphabet), lambda base: let(values, lambda own: score(own, base)))
 
     alphabets = F.create_map(*(F.lit(part) for entry in ALPHABETS.items() for part in entry))
-    ordinary = ORDINARY_EXCESS * F.length(token) + DEGREES_OF_FREEDOM - 1
-    return normal_cdf(F.sqrt(let(alphabets[encoding], statistic)) - F.sqrt(ordinary))
+    return normal_cdf(let(alphabets[encoding], in_alphabet))
