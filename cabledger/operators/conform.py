@@ -1,17 +1,20 @@
 """Bring files whose layout has drifted to the names and types that the tables use."""
 
+import json
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import EPOCH_SQL
-from cabledger.schema import FILE_LAYOUT, REQUIRED_TIMES, Schema, quoted
+from cabledger.schema import FILE_LAYOUT, REQUIRED_TIMES, Schema, ddl, quoted
 
 RENAMES = {column.landed_name: column.name for column in FILE_LAYOUT}
 
-NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
+INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+NUMBER_TYPES = (*INTEGER_TYPES, "float", "double")
 PLAIN_NUMBER = r"\A *-?[0-9]+(\.[0-9]+)? *\z"
 
 
@@ -49,11 +52,40 @@ def conform_by_name(rows: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
+def unite_layouts(parts: Sequence[DataFrame], known: Schema) -> DataFrame:
+    """The rows of all parts with the columns of all, matched by name whatever their case.
+
+    Where the parts disagree on a type, a ``known`` column takes its own, and any other one that
+    holds the values of all.
+    """
+    if len(parts) == 1:
+        return parts[0]
+    spellings, kinds = {}, {}
+    for name, kind in (column for part in parts for column in part.dtypes):
+        kinds.setdefault(spellings.setdefault(name.lower(), name), set()).add(kind)
+    schema = {name: _common_type(found, known.get(name)) for name, found in kinds.items()}
+    return reduce(DataFrame.union, (conform_by_name(part, schema) for part in parts))
+
+
+def _common_type(found: set[str], known: str | None) -> str:
+    if len(found) == 1:
+        return next(iter(found))
+    if found <= set(NUMBER_TYPES):
+        return known or ("bigint" if found <= set(INTEGER_TYPES) else "double")
+    return known or "string"
+
+
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return conform_by_name(spark.range(0).limit(0), schema)
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: Schema) -> DataFrame:
+    """A few rows of bookkeeping as a DataFrame that needs no Python on the executors."""
+    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{ddl(schema)}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def conversion_sql(name: str, found: str, wanted: str) -> str:
     """A column of type ``found`` as type ``wanted``. Text must be a plain decimal number."""
     column = quoted(name)

@@ -1,18 +1,16 @@
 """The cleaned folders, ``year=YYYY/month=M``, which hold clean rows in their file's own layout."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cabledger.months import Month
 from cabledger.operators.conform import conform_by_name, no_rows
 from cabledger.schema import Schema
-from cabledger.session import side_by_side
 from cabledger.sources.files import Location, parquet_writer
+from cabledger.sources.layouts import paths_by_layout
 from cabledger.sources.partitions import PARTITIONS, with_partitions
 
 DATA_FILES = "*.parquet"
@@ -37,23 +35,11 @@ def read_cleaned_months(cleaned: Location, months: Sequence[Month], schema: Sche
     """
     schema = {**schema, **PARTITIONS, "opens_file": "boolean"}
     folders = [cleaned / month.folder for month in sorted(set(months))]
-    by_layout = defaultdict(list)
-    for folder, layout in zip(folders, side_by_side(cleaned.spark, _layout, folders)):
-        if layout:
-            by_layout[layout].append(str(folder))
-
-    def scan(layout: StructType) -> DataFrame:
-        rows = _reader(cleaned).schema(layout).parquet(*by_layout[layout])
-        marked = rows.withColumn("opens_file", F.expr("_metadata.row_index = 0"))
-        return conform_by_name(marked, schema)
-
-    scans = [scan(layout) for layout in by_layout] or [no_rows(cleaned.spark, schema)]
-    return reduce(DataFrame.union, scans)
-
-
-def _reader(root: Location) -> DataFrameReader:
-    return root.spark.read.options(basePath=str(root), pathGlobFilter=DATA_FILES)
 
+    def scan(paths: list[str]) -> DataFrame:
+        reader = cleaned.spark.read.options(basePath=str(cleaned), pathGlobFilter=DATA_FILES)
+        marked = reader.parquet(*paths).withColumn("opens_file", F.expr("_metadata.row_index = 0"))
+        return conform_by_name(marked, schema)
 
-def _layout(folder: Location) -> StructType | None:
-    return _reader(folder).parquet(str(folder)).schema if folder.holds(DATA_FILES) else None
+    scans = [scan(paths) for paths in paths_by_layout(folders, DATA_FILES)]
+    return reduce(DataFrame.union, scans or [no_rows(cleaned.spark, schema)])

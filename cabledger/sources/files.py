@@ -16,8 +16,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 PARQUET_OPTIONS = {"compression": "snappy", "parquet.size.statistics.enabled": "false"}
 
 
+def write_microseconds(spark: SparkSession) -> None:
+    """Have zoned timestamps written as microseconds, not as INT96. Only the session can say so."""
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer with the options of all Parquet files that this library writes."""
+    write_microseconds(rows.sparkSession)
     return rows.write.format("parquet").options(**PARQUET_OPTIONS)
 
 
@@ -65,6 +71,21 @@ class Location:
         matching = self._java("org.apache.hadoop.fs.GlobFilter")(pattern)
         return self.exists() and len(self._files.listStatus(self._path, matching)) > 0
 
+    def parquet_schemas(self, pattern: str) -> dict[str, str]:
+        """The schema, as text, of this file or of each matching file in this folder, by path.
+
+        Only footers are read, several at a time. Hidden files are passed over, as Spark does.
+        """
+        visible = self._java("org.apache.hadoop.fs.GlobFilter")(f"[!_.]{pattern}")
+        entries = self._files.listStatus(self._path, visible) if self.exists() else []
+        files = [entry for entry in entries if entry.isFile()]
+        reader = self._java("org.apache.parquet.hadoop.ParquetFileReader")
+        footers = reader.readAllFootersInParallel(self._files.getConf(), files, True).toArray()
+        return {
+            str(footer.getFile()): str(footer.getParquetMetadata().getFileMetaData().getSchema())
+            for footer in footers
+        }
+
     def move_to(self, target: Location) -> None:
         """Give this file or folder a name that is not yet taken."""
         if target.exists():

@@ -2,7 +2,8 @@
 
 A month first arrives as ``yellow_tripdata_YYYY-MM.parquet``, and any later edition of it as
 ``yellow_tripdata_YYYY-MM_revN.parquet``. Each is a Parquet file or, for a month too large for
-one, a folder of Parquet files that is moved into place when it is complete.
+one, a folder of Parquet files that is moved into place when it is complete. The files of a folder
+may differ in layout.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampNTZType
 
 from cabledger.months import Month
-from cabledger.operators.conform import conform_by_name, no_rows, standardize_columns
+from cabledger.operators.conform import conform_by_name, no_rows, standardize_columns, unite_layouts
 from cabledger.schema import LANDED_NAMES, REQUIRED_COLUMNS, REQUIRED_TIMES, TRIP_VALUES
 from cabledger.session import side_by_side
 from cabledger.sources.files import Location, WorkFolder, parquet_writer
+from cabledger.sources.layouts import paths_by_layout
 
 FILE_NAME = r"yellow_tripdata_([0-9]{4}-(?:0[1-9]|1[0-2]))(?:_rev(0|-?[1-9][0-9]*))?\.parquet"
 
@@ -62,12 +64,24 @@ def newest_editions(files: Iterable[LandedFile]) -> dict[Month, LandedFile]:
     return {file.month: file for file in sorted(files, key=lambda file: (file.month, file.recency))}
 
 
-def read_landed_file(landing: Location, file: LandedFile) -> DataFrame:
-    """A file with the schema that it carries, its known columns under their names once loaded."""
+def read_as_delivered(landing: Location, file: LandedFile) -> list[DataFrame]:
+    """An edition's rows exactly as they came: one DataFrame for each layout among its parts."""
     source = landing / file.name
     if not source.exists():
         raise FileNotFoundError(f"{source} has not landed")
-    rows = standardize_columns(landing.spark.read.parquet(str(source)))
+    layouts = paths_by_layout([source])
+    if not layouts:
+        raise ValueError(f"{source} holds no Parquet file")
+    return [landing.spark.read.parquet(*paths) for paths in layouts]
+
+
+def read_landed_file(landing: Location, file: LandedFile) -> DataFrame:
+    """An edition with the columns of all its parts, known ones under their names once loaded."""
+    parts = map(standardize_columns, read_as_delivered(landing, file))
+    return unite_layouts([_usable(part, landing / file.name) for part in parts], TRIP_VALUES)
+
+
+def _usable(rows: DataFrame, source: Location) -> DataFrame:
     types = {field.name: field.dataType for field in rows.schema}
     for name in REQUIRED_COLUMNS:
         if name not in types:

@@ -1,13 +1,12 @@
 """Which edition of each month the trips table holds, remembered from run to run."""
 
-import json
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cabledger.months import Month
+from cabledger.operators.conform import literal_rows
 from cabledger.sources.files import Location
 from cabledger.sources.landing import LandedFile, newest_editions
 
@@ -41,15 +40,9 @@ class LoadLedger:
 
     def editions(self) -> DataFrame:
         """The entries as rows of ``file_month``, ``revision`` and ``finished``."""
-        entries = F.from_json(
-            F.lit(json.dumps(self._note.read_note())),
-            "map<string, struct<revision: int, finished: boolean>>",
-        )
-        return (
-            self._note.spark.range(1, numPartitions=1)
-            .select(F.explode(entries).alias("file_month", "entry"))
-            .select("file_month", "entry.*")
-        )
+        rows = [{"file_month": month, **entry} for month, entry in self._note.read_note().items()]
+        schema = {"file_month": "string", "revision": "int", "finished": "boolean"}
+        return literal_rows(self._note.spark, rows, schema)
 
     @contextmanager
     def loading(self, files: Sequence[LandedFile]) -> Iterator[None]:

@@ -11,10 +11,12 @@ from cabledger.plans.load import LoadReport, audit_folders, load_months
 from cabledger.plans.publish import build_marts
 from cabledger.plans.rejects import merge_strays, quarantine_files
 from cabledger.plans.transform import transform_file, transform_files
-from cabledger.schema import STAGING_COLUMNS
+from cabledger.schema import STAGING_COLUMNS, TRIP_VALUES
 from cabledger.sources.cleaned import write_cleaned_month
 from cabledger.sources.landing import LandedFile
 from tests.rows import (
+    arrow_table,
+    as_published,
     data_files,
     frame,
     land,
@@ -92,6 +94,35 @@ def test_months_of_different_layouts_load_together(landing, warehouse):
     assert values(warehouse.trips.read(), "passenger_count", "extra") == [(1.0, 1.0), (2.0, None)]
 
 
+def write_in_three_layouts(folder, table):
+    """Row 0 loses a column, row 1 has other names, order and types, and row 2 has one more."""
+    wide = table[1:2].set_column(3, "passenger_count", table["passenger_count"][1:2].cast("int64"))
+    parts = [
+        table[:1].drop_columns("congestion_surcharge"),
+        wide.rename_columns([name.upper() for name in wide.column_names]).select(range(18, -1, -1)),
+        table[2:].append_column("received_at", pa.array([1], pa.timestamp("us", "UTC"))),
+    ]
+    local_path(folder).mkdir(parents=True)
+    for number, part in enumerate(parts):
+        pq.write_table(part, local_path(folder) / f"part-{number}.parquet")
+
+
+@pytest.mark.parametrize("is_landed", [True, False])
+def test_a_folder_of_mixed_layouts_loses_no_value(landing, warehouse, is_landed):
+    trips = [trip(passenger_count=count, congestion_surcharge=2.5) for count in (1.0, 2.0, 3.0)]
+    table, file = arrow_table(trips, TRIP_VALUES), LandedFile(JANUARY)
+    if is_landed:
+        write_in_three_layouts(landing / file.name, as_published(table))
+        transform_file(landing, warehouse.cleaned, file)
+        for part in local_path(warehouse.cleaned / JANUARY.folder).glob("*.parquet"):
+            assert pq.read_schema(part).field("received_at").type == pa.timestamp("us", "UTC")
+    else:
+        write_in_three_layouts(warehouse.cleaned / JANUARY.folder, table)
+    load_months(warehouse.trips, warehouse.cleaned, [JANUARY])
+    found = values(warehouse.trips.read(), "int(passenger_count)", "congestion_surcharge")
+    assert found == [(1, None), (2, 2.5), (3, 2.5)]
+
+
 def test_files_that_are_ingested_in_one_write_are_counted_one_by_one(landing, warehouse):
     land(landing, JANUARY, [trip(), trip(), trip(fare_amount=None)])
     land(landing, FEBRUARY, [])
