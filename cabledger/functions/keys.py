@@ -1,15 +1,23 @@
-"""One number in place of several grouping columns, for models that look many groups up per trip."""
+"""Numbers in place of many columns: keys of groups, and fingerprints of whole rows."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FINGERPRINT = {"fingerprint_high": "bigint", "fingerprint_low": "bigint"}
 
-def group_key(grouping: int, columns: Sequence[str]) -> Column:
+
+def group_key(grouping: int, columns: Collection[str]) -> Column:
     """A 64-bit hash of a row's group in the numbered ``grouping``. Null is a value like any other.
 
     Keys of different groupings differ, so one table, broadcast once, can hold figures for them all.
     """
-    # The hash skips nulls, so the number goes before each column to hold its place.
-    return F.expr(f"xxhash64({', '.join(f'{grouping}, {column}' for column in columns)})")
+    # The hash skips nulls, so each column is announced by whether it has a value.
+    parts = [str(grouping), *(f"isnull({column}), {column}" for column in columns)]
+    return F.expr(f"xxhash64({', '.join(parts)})")
+
+
+def fingerprint(columns: Collection[str]) -> dict[str, Column]:
+    """128 bits that stand for a row when it is compared. Null equals null, and NaN equals NaN."""
+    return {name: group_key(half, columns) for half, name in enumerate(FINGERPRINT)}

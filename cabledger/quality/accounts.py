@@ -10,11 +10,10 @@ from cabledger.functions.clock import (
     month_text,
     named_month,
 )
+from cabledger.functions.keys import group_key
 from cabledger.functions.measures import total_gap_cents
 from cabledger.functions.money import money_sum_or_zero, whole_cents
 from cabledger.operators.cleaning import DEFAULT_RULES, Rules, all_met, with_measures
-from cabledger.operators.joins import sifted
-from cabledger.operators.saved import save
 from cabledger.schema import SAME_TRIP, TRIP_VALUES
 
 
@@ -39,13 +38,10 @@ def fare_reversals(landed: DataFrame) -> DataFrame:
     """Each trip and amount that has a reversal, with the charges that it cancels in any file.
 
     A reversal repeats a trip with a negated total. Both kinds are counted in one aggregation, so
-    that copies on the two sides never multiply as they would in a join. Trips that cannot have a
-    reversal are sifted out before that shuffle.
+    that copies on the two sides never multiply as they would in a join.
     """
-    reversed_trips = save(landed.where("total_amount < 0").select(*SAME_TRIP).distinct())
     return (
-        sifted(landed, reversed_trips.rows, reversed_trips.count, SAME_TRIP)
-        .withColumn("cents", whole_cents("total_amount"))
+        landed.withColumn("cents", whole_cents("total_amount"))
         .withColumn("file", month_number(named_month("file_month")))
         .where("pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL AND cents <> 0")
         .groupBy(*SAME_TRIP, F.abs("cents").alias("amount_cents"))
@@ -68,18 +64,20 @@ def net_revenue(landed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     The marts count every copy of a repeated row, and keep a charge whose reversal cleaning drops.
     The surplus copies are taken off first. Then each distinct reversal, whatever file it came in,
     cancels one of the remaining charges of the same trip and amount.
+
+    The trips are shuffled once, by ride and amount. The few different rows of such a group are told
+    apart by their hashes, and their copies are folded on the map side.
     """
-    is_reversal = F.col("total_amount") < 0
+    is_reversal, variant = F.col("total_amount") < 0, F.col("variant")
     rides = (
         with_measures(landed)
         .where(all_met(rules.in_order()) | is_reversal)
-        .groupBy(*TRIP_VALUES)
-        .count()
+        .withColumn("variant", group_key(0, TRIP_VALUES))
         .groupBy(*SAME_TRIP, F.abs(whole_cents("total_amount")).alias("cents"))
         .agg(
-            F.sum(F.when(~is_reversal, F.col("count"))).alias("copies"),
-            F.count_if(~is_reversal).alias("charges"),
-            F.count_if(is_reversal).alias("reversals"),
+            F.count_if(~is_reversal).alias("copies"),
+            F.size(F.collect_set(F.when(~is_reversal, variant))).alias("charges"),
+            F.size(F.collect_set(F.when(is_reversal, variant))).alias("reversals"),
         )
         .where("charges > 0")
     )
