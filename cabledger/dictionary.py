@@ -56,9 +56,15 @@ MEANINGS = {
 }
 
 
+def _comment(name: str) -> str:
+    return f" COMMENT '{MEANINGS[name]}'" if name in MEANINGS else ""
+
+
 def described_ddl(schema: Schema) -> str:
     """The column list of a ``CREATE TABLE``, with a comment on each column that has a meaning."""
-    return ", ".join(
-        ddl({name: kind}) + (f" COMMENT '{MEANINGS[name]}'" if name in MEANINGS else "")
-        for name, kind in schema.items()
-    )
+    return ", ".join(ddl({name: kind}) + _comment(name) for name, kind in schema.items())
+
+
+def described_names(schema: Schema) -> str:
+    """The same for a ``CREATE VIEW``, which takes no types."""
+    return ", ".join(name + _comment(name) for name in schema)

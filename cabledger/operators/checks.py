@@ -36,30 +36,40 @@ class AcceptedValues:
 Check = NotNull | AcceptedValues
 
 
-def check_table(rows: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFrame:
-    """One result per check, all from a single scan of ``rows``.
-
-    Only offending rows are asked for. They are picked before any join inside a view, and Parquet's
-    null counts let the not-null checks pass over a sound row group without reading it.
+def check_table(
+    rows: DataFrame, table_name: str, checks: Sequence[Check], by: Sequence[str] = ()
+) -> DataFrame:
+    """One result for each check and each group of the columns ``by``.
+
+    The rows are counted apart from the search for offending ones. Those are picked before any join
+    inside a view, and Parquet's null counts let the not-null checks pass over a sound row group
+    without reading it.
     """
+    offences = {f"offends_{number}": check.offends() for number, check in enumerate(checks)}
+    offending = rows.where(reduce(or_, offences.values())).withColumns(offences)
     results = [
         F.struct(
             F.lit(table_name).alias("table_name"),
             F.lit(check.column).alias("column_name"),
             F.lit(check.name).alias("check_name"),
-            F.count_if(check.offends()).alias("failures"),
+            F.count("is_counted").alias("checked_rows"),
+            F.count_if(offence).alias("failures"),
         )
-        for check in checks
+        for check, offence in zip(checks, offences)
     ]
     return (
-        rows.where(reduce(or_, (check.offends() for check in checks)))
+        rows.select(*by, F.lit(True).alias("is_counted"))
+        .unionByName(offending.select(*by, *offences), allowMissingColumns=True)
+        .groupBy(*by)
         .agg(F.array(*results).alias("results"))
-        .select(F.inline("results"))
+        .select(*by, F.inline("results"))
         .withColumn("passed", F.col("failures") == 0)
     )
 
 
-def run_checks(tables: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]) -> DataFrame:
+def run_checks(
+    tables: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]], by: Sequence[str] = ()
+) -> DataFrame:
     """Run the checks listed under each table's name."""
-    results = (check_table(tables[name], name, listed) for name, listed in checks.items())
+    results = (check_table(tables[name], name, listed, by) for name, listed in checks.items())
     return reduce(DataFrame.unionByName, results)

@@ -26,6 +26,7 @@ SUMMARY_MEANS = {
     "avg_total_amount": Mean("total_amount"),
     "avg_cost_per_mile": Mean("cost_per_mile"),
 }
+ROUNDED_MEASURES = ("total_revenue", *SUMMARY_MEANS)
 
 
 def stage_trips(trips: DataFrame, zones: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -33,12 +34,14 @@ def stage_trips(trips: DataFrame, zones: DataFrame, rules: Rules = DEFAULT_RULES
     return with_zones(with_labels(plausible_trips(trips, rules)), zones).select(*STAGING_COLUMNS)
 
 
-def stage_trips_sql(trips_table: str, zones_table: str, rules: Rules = DEFAULT_RULES) -> str:
+def stage_trips_sql(trips_table: str, zones_table: str, month_sql: str, rules: Rules) -> str:
     """:func:`stage_trips` as the text of a view, which follows later changes to both tables.
 
-    It holds no join hint: Spark checks the lookup's size each time the view is read.
+    ``month_sql`` gives ``trip_month`` from the table's partitions, so that filters on it prune
+    them. The text holds no join hint: Spark checks the lookup's size each time the view is read.
     """
-    columns = ", ".join(f"{LABELS_SQL.get(name, name)} AS {name}" for name in STAGING_COLUMNS)
+    derived = {**LABELS_SQL, "trip_month": month_sql}
+    columns = ", ".join(f"{derived.get(name, name)} AS {name}" for name in STAGING_COLUMNS)
     joins = " ".join(
         f"LEFT JOIN (SELECT {', '.join(zone_columns_sql(end))} FROM {zones_table})"
         f" USING ({end}_location_id)"
@@ -62,6 +65,11 @@ def monthly_summary(trips: DataFrame, zones: DataFrame | None = None) -> DataFra
 
     ``zones`` is needed only for trips that do not yet have their borough.
     """
+    return exact_summary(trips, zones).withColumns(rounded(*ROUNDED_MEASURES))
+
+
+def exact_summary(trips: DataFrame, zones: DataFrame | None = None) -> DataFrame:
+    """:func:`monthly_summary` before its measures are rounded."""
     totals = totals_by(
         trips,
         zones,
@@ -71,4 +79,4 @@ def monthly_summary(trips: DataFrame, zones: DataFrame | None = None) -> DataFra
         total_revenue=money_sum("total_amount"),
         **SUMMARY_MEANS,
     )
-    return totals.withColumns(rounded("total_revenue", *SUMMARY_MEANS)).select(*SUMMARY)
+    return totals.select(*SUMMARY)

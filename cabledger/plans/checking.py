@@ -1,18 +1,26 @@
 """Checking the marts: ten checks that every warehouse has, and any that its users add."""
 
 import logging
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Row
 
 from cabledger.functions.labels import PAYMENT_TYPES, UNKNOWN
+from cabledger.months import Month
 from cabledger.operators.checks import AcceptedValues, Check, NotNull, run_checks
+from cabledger.operators.conform import literal_rows
+from cabledger.schema import CHECK_HISTORY
+from cabledger.session import together
+from cabledger.sources.check_book import Findings
 from cabledger.sources.files import Location
 from cabledger.sources.partitions import Months
 from cabledger.sources.warehouse import FACTS_TABLE, STAGING_VIEW, SUMMARY_TABLE, Warehouse
 
 log = logging.getLogger(__name__)
 
+CHECK_NAME = "{} on {}.{}"
+
 # The ten checks that follow every build, by the table that they run on.
 MART_CHECKS = {
     STAGING_VIEW: (
@@ -29,7 +37,7 @@ MART_CHECKS = {
 
 @dataclass(frozen=True)
 class CheckReport:
-    """The rows of the ``check_results`` table: one for each check."""
+    """One row for each check, with its outcome over the whole table."""
 
     results: tuple[Row, ...]
 
@@ -53,15 +61,62 @@ class CheckReport:
         return f"run failed {len(self.problems)} of {len(self.results)} checks: {details}"
 
 
-def check_marts(warehouse: Warehouse, months: Months | None = None) -> CheckReport:
-    """Run the checks on some or all months, and store their results as ``check_results``."""
-    results = run_checks(_published(warehouse, months), checks_of(warehouse))
-    warehouse.check_results.overwrite(results)
-    report = CheckReport(tuple(sorted(warehouse.check_results.read().collect())))
+def check_marts(
+    warehouse: Warehouse, months: Months | None = None, run_month: Month | None = None
+) -> CheckReport:
+    """Store the outcome of the checks over the whole marts as ``check_results``.
+
+    With ``months``, only those are read, and any others that have changed since they were last
+    checked; the rest count with their earlier findings. With a ``run_month``, the outcome also
+    becomes that month's part of ``check_history``.
+    """
+    checks = checks_of(warehouse)
+    findings = _current_findings(warehouse, checks, months).values()
+    outcomes = sorted(_outcome(table, one, findings) for table in checks for one in checks[table])
+    history = [{"run_month": str(run_month), **outcome.asDict()} for outcome in outcomes]
+    rows = literal_rows(warehouse.spark, history, CHECK_HISTORY)
+    writes = [lambda: warehouse.check_results.overwrite(rows)]
+    if run_month:
+        writes.append(lambda: warehouse.check_history.replace_months(rows, [run_month]))
+    together(warehouse.spark, *writes)
+    report = CheckReport(tuple(outcomes))
     log.log(logging.INFO if report.passed else logging.ERROR, "%s", report)
     return report
 
 
+def _current_findings(
+    warehouse: Warehouse, checks: Mapping[str, Sequence[Check]], months: Months | None
+) -> dict[Month | None, Findings]:
+    findings, due = {}, None
+    if months is not None:
+        findings = warehouse.check_book.read()
+        tables = warehouse.trips, warehouse.facts, warehouse.summary
+        stored = {month for table in tables for month in table.stored_months()}
+        due = stored.difference(findings).union(months)
+        findings |= {month: {} for month in due}
+    results = run_checks(_published(warehouse, due), checks, by=["trip_month"])
+    for row in results.collect():
+        found = findings.setdefault(row.trip_month and Month.of(row.trip_month), {})
+        name = CHECK_NAME.format(row.check_name, row.table_name, row.column_name)
+        found[name] = row.checked_rows, row.failures
+    warehouse.check_book.write(findings)
+    return findings
+
+
+def _outcome(table: str, check: Check, findings: Collection[Findings]) -> Row:
+    by_month = [found.get(_name_of(table, check), (0, 0)) for found in findings]
+    failures = [offending for _, offending in by_month if offending]
+    return Row(
+        table_name=table,
+        column_name=check.column,
+        check_name=check.name,
+        checked_rows=sum(rows for rows, _ in by_month),
+        failures=sum(failures),
+        failing_months=len(failures),
+        passed=not failures,
+    )
+
+
 def checks_of(warehouse: Warehouse) -> dict[str, list[Check]]:
     """The ten checks and those that were added to this warehouse, by their table."""
     checks = {table: list(listed) for table, listed in MART_CHECKS.items()}
@@ -79,6 +134,7 @@ def add_check(warehouse: Warehouse, table: str, check: Check) -> None:
         raise ValueError(f"{table} has no column {check.column}")
     if name in [_name_of(table, fixed) for fixed in MART_CHECKS[table]]:
         raise ValueError(f"{name} is one of the ten fixed checks")
+    warehouse.check_book.forget(None)
     note.write_note({**note.read_note(), name: {"table": table, **asdict(check)}})
 
 
@@ -94,7 +150,7 @@ def drop_checks(warehouse: Warehouse, table: str, column: str) -> None:
 
 
 def _name_of(table: str, check: Check) -> str:
-    return f"{check.name} on {table}.{check.column}"
+    return CHECK_NAME.format(check.name, table, check.column)
 
 
 def _added_checks(warehouse: Warehouse) -> Location:

@@ -78,8 +78,9 @@ def run_month(
     """The monthly run: load the newest file of ``day``'s month, rebuild the marts and check them.
 
     The file is loaded even if it was before, which picks up one that was corrected in place. Given
-    ``zones`` replace the lookup. With ``incremental`` only this month of the marts is rebuilt and
-    checked, unless the lookup is replaced, which can change any month.
+    ``zones`` replace the lookup. With ``incremental`` only this month of the marts is rebuilt,
+    unless the lookup is replaced, which can change any month. Either way the checks answer for the
+    whole marts, and their outcome is kept in the history under this month.
     """
     month = Month.of(day)
     newest = newest_editions(landed_files(landing)).get(month, LandedFile(month))
@@ -87,7 +88,8 @@ def run_month(
     if zones is not None:
         replace_zones(warehouse, zones)
     months = [month] if incremental and zones is None else None
-    return RunReport([ingested], _build_and_check(warehouse, months))
+    build_marts(warehouse, months)
+    return RunReport([ingested], check_marts(warehouse, months, run_month=month))
 
 
 @logged
@@ -96,13 +98,14 @@ def backfill(
     landing: Location,
     first: Month,
     last: Month,
-    months_per_step: int = 4,
+    months_per_step: int = 1,
     screen: bool = False,
 ) -> RunReport:
     """Load every landed month from ``first`` to ``last``, then rebuild and check the marts.
 
-    A restart skips the months of the steps that were finished. Months that have not landed are left
-    as they are. With ``screen``, files that look misnamed or cut short are held back.
+    Each month is committed and recorded on its own, so a restart skips all finished ones. Months
+    that have not landed are left as they are. With ``screen``, files that look misnamed or cut
+    short are held back.
     """
     wanted = set(first.through(last))
     offered = [file for file in landed_files(landing) if file.month in wanted]
@@ -118,7 +121,7 @@ def backfill(
 
 @logged
 def run_arrivals(warehouse: Warehouse, landing: Location, files: Sequence[LandedFile]) -> RunReport:
-    """Load those of the arrived ``files`` that are due, then rebuild and check their months.
+    """Load those of the arrived ``files`` that are due, rebuild their months and check the marts.
 
     The months of all the files are rebuilt, because an earlier attempt may have stopped between
     loading a file and building its marts.

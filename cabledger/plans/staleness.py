@@ -1,37 +1,37 @@
 """Finding and rebuilding the months of the marts that no longer follow from the trips table.
 
 Loads, deletes, merged late trips and a new lookup all leave the marts behind until the next build.
-Rather than trust a record of such changes, this compares checksums of what the marts hold with
-those of what a build would give. That reads the tables, but neither shuffles nor writes any trips.
+Rather than trust a record of such changes, this compares what the marts hold with what a build
+would give: the facts by checksum, and the summary measure by measure. That reads the tables, but
+neither shuffles nor writes any trips.
 """
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.functions.keys import group_key
 from cabledger.months import Month
-from cabledger.operators.marts import fact_trips, monthly_summary
+from cabledger.operators.marts import ROUNDED_MEASURES, exact_summary, fact_trips
 from cabledger.plans.publish import build_marts
-from cabledger.schema import SUMMARY_KEYS
+from cabledger.schema import SUMMARY, SUMMARY_KEYS
 from cabledger.sources.partitions import rows_by_month
 from cabledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The summary's other measures depend, in their last bits, on the order in which rows are added.
-EXACT_SUMMARY_COLUMNS = [*SUMMARY_KEYS, "trip_count", "total_revenue"]
+HALF_A_CENT = 0.005
+
+# Sums of doubles depend, in their last bits, on the order in which rows are added.
+ABSOLUTE_NOISE, RELATIVE_NOISE = 1e-7, 1e-13
 
 
 def stale_months(warehouse: Warehouse) -> set[Month | None]:
     """The months whose facts differ from staging, or whose summary differs from the facts."""
     facts = warehouse.facts.read()
     stale_facts = _differing_months(facts, fact_trips(warehouse.publish_staging()))
-    stale_summary = _differing_months(
-        warehouse.summary.read().select(EXACT_SUMMARY_COLUMNS),
-        monthly_summary(facts).select(EXACT_SUMMARY_COLUMNS),
-    )
+    stale_summary = _misstated_months(warehouse.summary.read(), exact_summary(facts))
     return set(rows_by_month(stale_facts.union(stale_summary), "trip_month"))
 
 
@@ -57,4 +57,26 @@ def _differing_months(stored: DataFrame, expected: DataFrame) -> DataFrame:
         .groupBy("trip_month")
         .agg(F.sum("checksum").alias("difference"))
         .where("difference <> 0")
+        .select("trip_month")
+    )
+
+
+def _misstated_months(stored: DataFrame, exact: DataFrame) -> DataFrame:
+    """The months with a group that is not once on each side, or that differs beyond rounding."""
+
+    def agrees(measure: str) -> Column:
+        low, high = F.min(measure), F.max(measure)
+        rounding = HALF_A_CENT if measure in ROUNDED_MEASURES else 0
+        is_close = high - low <= rounding + ABSOLUTE_NOISE + RELATIVE_NOISE * F.abs(low)
+        return (F.count(measure) == 0) | ((F.count(measure) == 2) & ((low == high) | is_close))
+
+    measures = [name for name in SUMMARY if name not in SUMMARY_KEYS]
+    is_paired = (F.count("*") == 2) & (F.count_if("is_stored") == 1)
+    return (
+        stored.withColumn("is_stored", F.lit(True))
+        .unionByName(exact.withColumn("is_stored", F.lit(False)))
+        .groupBy(*SUMMARY_KEYS)
+        .agg(F.least(is_paired, *map(agrees, measures)).alias("is_current"))
+        .where("NOT is_current")
+        .select("trip_month")
     )

@@ -73,6 +73,14 @@ QUARANTINE: Schema = {"file_month": "string", "reason": "string", **TRIP_VALUES}
 
 ZONES: Schema = {"location_id": "bigint", "borough": "string", "zone_name": "string"}
 
+ZONE_HISTORY: Schema = {
+    "location_id": "bigint",
+    "valid_from": "timestamp_ntz",
+    "valid_to": "timestamp_ntz",
+    "borough": "string",
+    "zone_name": "string",
+}
+
 STAGING_COLUMNS = (
     "vendor_id",
     "pickup_datetime",
@@ -153,6 +161,17 @@ CHECK_RESULTS: Schema = {
     "passed": "boolean",
 }
 
+CHECK_HISTORY: Schema = {
+    "run_month": "string",
+    "table_name": "string",
+    "column_name": "string",
+    "check_name": "string",
+    "checked_rows": "bigint",
+    "failures": "bigint",
+    "failing_months": "bigint",
+    "passed": "boolean",
+}
+
 
 def quoted(name: str) -> str:
     """``name`` as a Spark SQL identifier, whatever characters it holds."""

@@ -14,6 +14,8 @@ PARTITIONS: Schema = {"year": "int", "month": "int"}
 # Both columns as one number, such as 202406. It is 0 for the rows that belong to no month.
 PARTITION_KEY = "coalesce(year * 100 + month, 0)"
 
+PARTITION_START = "CAST(make_date(year, month, 1) AS TIMESTAMP_NTZ)"
+
 # Where Spark puts the rows whose partition values are null.
 NO_MONTH_FOLDER = "year=__HIVE_DEFAULT_PARTITION__/month=__HIVE_DEFAULT_PARTITION__"
 
@@ -34,9 +36,16 @@ def rows_by_month(rows: DataFrame, month_column: str) -> dict[Month | None, int]
     return {month_of_key(key): count for key, count in counts.collect()}
 
 
+def on_days_of(rows: DataFrame, time_column: str) -> Column:
+    """A condition for the stored rows whose time lies on a day that ``rows`` have a time on."""
+    day = calendar_date(time_column)
+    days = [row[0] for row in rows.select(day).dropna().distinct().collect()]
+    return in_partitions({Month.of(one) for one in days}) & day.isin(days)
+
+
 def partition_start() -> Column:
     """The first instant of the month that the partition columns name."""
-    return F.expr("make_timestamp_ntz(year, month, 1, 0, 0, 0)")
+    return F.expr(PARTITION_START)
 
 
 def in_partitions(months: Months) -> Column:
@@ -44,6 +53,12 @@ def in_partitions(months: Months) -> Column:
     return F.expr(PARTITION_KEY).isin([_key_of_month(month) for month in months])
 
 
+def in_trip_months(months: Months) -> Column:
+    """:func:`in_partitions` for a view that shows the partition columns as ``trip_month``."""
+    key = F.expr("coalesce(year(trip_month) * 100 + month(trip_month), 0)")
+    return key.isin([_key_of_month(month) for month in months])
+
+
 def by_partition(numbers: Mapping[Month | None, int]) -> Column:
     """The number given for the month that the partition columns name."""
     pairs = ", ".join(f"{_key_of_month(month)}, {number}" for month, number in numbers.items())

@@ -6,7 +6,7 @@ during a write may see some months before it and others after it.
 
 import logging
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -16,7 +16,13 @@ from cabledger.dictionary import described_ddl
 from cabledger.months import Month
 from cabledger.operators.conform import conform_by_name, no_rows
 from cabledger.schema import Schema, ddl
-from cabledger.sources.files import PARQUET_OPTIONS, Location, WorkFolder, parquet_writer
+from cabledger.sources.files import (
+    PARQUET_OPTIONS,
+    Location,
+    WorkFolder,
+    parquet_writer,
+    write_microseconds,
+)
 from cabledger.sources.partitions import (
     PARTITION_KEY,
     PARTITIONS,
@@ -47,6 +53,12 @@ def _create_table(name: str, location: Location, schema: Schema, partitioning: s
     )
 
 
+def _insert(rows: DataFrame, table: "Table | MonthlyTable", overwrite: bool) -> None:
+    write_microseconds(rows.sparkSession)
+    rows.write.insertInto(table.name, overwrite)
+    table.spark.catalog.refreshTable(table.name)
+
+
 class Table:
     """A small table that is always replaced as a whole."""
 
@@ -63,17 +75,25 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        conform_by_name(rows, self.schema).write.insertInto(self.name, overwrite=True)
-        self.spark.catalog.refreshTable(self.name)
+        _insert(conform_by_name(rows, self.schema), self, overwrite=True)
 
 
 class MonthlyTable:
     """A table partitioned by the ``year`` and ``month`` of its ``month_column``.
 
     Its folders say what it holds. Opening it enters any months that the catalog lacks.
+    ``before_change`` is told which months a write is about to change, or None if any may.
     """
 
-    def __init__(self, name: str, location: Location, schema: Schema, month_column: str):
+    def __init__(
+        self,
+        name: str,
+        location: Location,
+        schema: Schema,
+        month_column: str,
+        before_change: Callable[[Months | None], None] = lambda months: None,
+    ):
+        self._before_change = before_change
         self.spark = location.spark
         self.name = name
         self.location = location
@@ -83,10 +103,13 @@ class MonthlyTable:
         self.schema = {**schema, **self._added_columns.read_note()}
         if not self.spark.catalog.tableExists(name):
             columns = {**self.schema, **PARTITIONS}
-            _create_table(name, location, columns, "PARTITIONED BY (year, month)")
+            _create_table(name, location, columns, self._layout_sql())
         if location.holds("year=*"):
             self.spark.catalog.recoverPartitions(name)
 
+    def _layout_sql(self) -> str:
+        return "PARTITIONED BY (year, month)"
+
     def read_partitions(self, months: Months | None = None) -> DataFrame:
         """The rows of some or all months, with the partition columns."""
         rows = self.spark.table(self.name)
@@ -104,12 +127,15 @@ class MonthlyTable:
     def append(self, rows: DataFrame) -> int:
         """Add rows, whether or not the table holds equal ones, and return their number."""
         self.finish_rewrite()
+        self._before_change(None)
         written = Observation()
-        counted = self._partitioned(rows).observe(written, F.count("*").alias("rows"))
-        writer = parquet_writer(counted).option(ATTEMPT_OPTION, secrets.randbits(31))
+        self._add_files(self._partitioned(rows).observe(written, F.count("*").alias("rows")))
+        return written.get["rows"]
+
+    def _add_files(self, partitioned: DataFrame) -> None:
+        writer = parquet_writer(partitioned).option(ATTEMPT_OPTION, secrets.randbits(31))
         writer.mode("append").partitionBy(*PARTITIONS).save(str(self.location))
         self.spark.catalog.recoverPartitions(self.name)
-        return written.get["rows"]
 
     def replace_months(self, rows: DataFrame, months: Months | None) -> int:
         """Make ``rows`` the whole content of some or all months, and return their number.
@@ -125,11 +151,13 @@ class MonthlyTable:
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole content of the table, and return their number."""
+        self._before_change(None)
         return self._replace(self._partitioned(rows), self.stored_months())
 
     def delete_months(self, months: Months) -> None:
         """Empty some months by overwriting them with no rows. Other months are not touched."""
         self.finish_rewrite()
+        self._before_change(months)
         for month in months:
             folder = self.location / folder_of_month(month)
             if folder.exists():
@@ -162,6 +190,7 @@ class MonthlyTable:
         self.finish_rewrite()
         if change_id and change_id == self._last_rewrite.read_note().get("change_id"):
             return
+        self._before_change(None)
         saved = WorkFolder(self.location, "_rewrite")
         parquet_writer(self._partitioned(rows)).save(str(saved / "rows"))
         rewrite = {"change_id": change_id, "unfinished": saved.name}
@@ -193,6 +222,7 @@ class MonthlyTable:
 
     def _replace(self, partitioned: DataFrame, months: Months) -> int:
         self.finish_rewrite()
+        self._before_change(months)
         rows_written, months_written = self._overwrite_partitions(partitioned)
         # Dynamic overwrite leaves a month as it was when no row falls into it.
         self.delete_months(set(months) - months_written)
@@ -201,11 +231,40 @@ class MonthlyTable:
     def _overwrite_partitions(self, partitioned: DataFrame) -> tuple[int, set[Month | None]]:
         """Replace the months that have rows, and return the number of rows and those months."""
         written = Observation()
-        partitioned.observe(
+        counted = partitioned.observe(
             written,
             F.count("*").alias("rows"),
             F.collect_set(F.expr(PARTITION_KEY)).alias("months"),
-        ).write.insertInto(self.name, overwrite=True)
-        self.spark.catalog.refreshTable(self.name)
+        )
+        _insert(counted, self, overwrite=True)
         figures = written.get
         return figures["rows"], {month_of_key(key) for key in figures["months"]}
+
+
+class BucketedTable(MonthlyTable):
+    """A monthly table, only ever appended to, that is joined on ``keys`` without being shuffled.
+
+    It keeps for good as many ``buckets`` as the session that starts it has shuffle partitions.
+    """
+
+    def __init__(
+        self, name: str, location: Location, schema: Schema, month_column: str, keys: Sequence[str]
+    ):
+        note = location / "_buckets.json"
+        if not note.exists():
+            if location.holds("year=*"):
+                raise ValueError(f"{location} was not written in buckets")
+            partitions = location.spark.conf.get("spark.sql.shuffle.partitions")
+            note.write_note({"buckets": int(partitions)})
+        self.keys, self.buckets = list(keys), note.read_note()["buckets"]
+        super().__init__(name, location, schema, month_column)
+
+    def _layout_sql(self) -> str:
+        clustering = f"CLUSTERED BY ({', '.join(self.keys)}) INTO {self.buckets} BUCKETS"
+        return f"{super()._layout_sql()} {clustering}"
+
+    def _add_files(self, partitioned: DataFrame) -> None:
+        attempt = f"'{ATTEMPT_OPTION}' = '{secrets.randbits(31)}'"
+        partitioned.sparkSession.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ({attempt})")
+        partitioned.sparkSession.catalog.refreshTable(self.name)
+        _insert(partitioned, self, overwrite=False)

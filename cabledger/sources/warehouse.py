@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import atexit
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from functools import cached_property
 from threading import Lock
@@ -12,24 +13,40 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from cabledger import schema
+from cabledger.dictionary import described_names
 from cabledger.operators.cleaning import Rules
-from cabledger.operators.marts import stage_trips, stage_trips_sql
+from cabledger.operators.marts import stage_trips_sql
+from cabledger.sources.check_book import CheckBook
 from cabledger.sources.files import Location
 from cabledger.sources.ledger import LoadLedger
-from cabledger.sources.partitions import Months
+from cabledger.sources.partitions import PARTITION_START, Months, in_trip_months
 from cabledger.sources.run_log import RunLog
 from cabledger.sources.scratch import scratch_folder
-from cabledger.sources.tables import MonthlyTable, Table
+from cabledger.sources.tables import BucketedTable, MonthlyTable, Table
 
 TRIPS_TABLE = "yellow_trips"
 ZONES_TABLE = "taxi_zone_lookup"
 STAGING_VIEW = "stg_yellow_trips"
 FACTS_TABLE = "fct_trips"
+FACTS_BY_MONTH = "fct_trips_by_month"
 SUMMARY_TABLE = "agg_trips_monthly"
 
 # All threads of a session share its current database.
 _CURRENT_DATABASE = Lock()
 
+_scratch_databases: list[str] = []
+
+
+@atexit.register
+def drop_scratch_warehouses() -> None:
+    """Take this application's scratch warehouses out of the catalog, and delete their folders.
+
+    That happens when Python ends. Call it yourself before you stop a session that has a metastore.
+    """
+    spark = SparkSession.getActiveSession() if _scratch_databases else None
+    while spark and _scratch_databases:
+        spark.sql(f"DROP DATABASE IF EXISTS {_scratch_databases.pop()} CASCADE")
+
 
 class Warehouse:
     """The tables below ``root``, known to Spark's catalog under the name ``database``.
@@ -44,10 +61,11 @@ class Warehouse:
         self.database = schema.quoted(database)
         self.cleaned = root / "cleaned"
         self.ledger = LoadLedger(root / "loaded_months.json")
-        self.run_log = RunLog(f"{self.database}.run_log", root / "run_log")
+        self.check_book = CheckBook(root / "checked_months.json")
+        self.run_log = RunLog(self._name("run_log"), root / "run_log")
         self._rules_note = root / "rules.json"
         self.rules = Rules(**self._rules_note.read_note())
-        self._staging_view = f"{self.database}.{STAGING_VIEW}"
+        self._staging_view = self._name(STAGING_VIEW)
         self._open_database()
 
     def _open_database(self) -> None:
@@ -67,12 +85,14 @@ class Warehouse:
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse that lasts as long as the application."""
         folder = scratch_folder(spark)
-        return cls(folder, folder.name)
+        warehouse = cls(folder, folder.name)
+        _scratch_databases.append(warehouse.database)
+        return warehouse
 
     @cached_property
     def trips(self) -> MonthlyTable:
         """The clean rows of every loaded month."""
-        return self.monthly_table(TRIPS_TABLE, schema.TRIPS, "pickup_datetime")
+        return self._checked_table(TRIPS_TABLE, TRIPS_TABLE, schema.TRIPS, "pickup_datetime")
 
     @cached_property
     def zones(self) -> Table:
@@ -81,13 +101,24 @@ class Warehouse:
 
     @cached_property
     def facts(self) -> MonthlyTable:
-        """One row for each plausible trip, with its labels, zone names and tip percentage."""
-        return self.monthly_table(FACTS_TABLE, schema.FACTS, "pickup_datetime")
+        """One row for each plausible trip, with its labels, zone names and tip percentage.
+
+        SQL reads the stored rows through a view that takes ``trip_month`` from their partitions, so
+        that a filter on it opens only the files of its months.
+        """
+        table = self._checked_table(FACTS_BY_MONTH, FACTS_TABLE, schema.FACTS, "pickup_datetime")
+        month = f"{PARTITION_START} AS trip_month"
+        values = (month if name == "trip_month" else name for name in schema.FACTS)
+        self.spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {self._name(FACTS_TABLE)} ({described_names(schema.FACTS)})"
+            f" AS SELECT {', '.join(values)} FROM {table.name}"
+        )
+        return table
 
     @cached_property
     def summary(self) -> MonthlyTable:
         """Ten measures by month, vendor, payment type and pickup borough."""
-        return self.monthly_table(SUMMARY_TABLE, schema.SUMMARY, "trip_month")
+        return self._checked_table(SUMMARY_TABLE, SUMMARY_TABLE, schema.SUMMARY, "trip_month")
 
     @cached_property
     def quarantine(self) -> MonthlyTable:
@@ -99,41 +130,63 @@ class Warehouse:
         """The outcome of the latest checks."""
         return self.table("check_results", schema.CHECK_RESULTS)
 
+    @cached_property
+    def check_history(self) -> MonthlyTable:
+        """The outcome of the checks after each month's latest run."""
+        return self.monthly_table("check_history", schema.CHECK_HISTORY, "run_month")
+
+    @cached_property
+    def zone_history(self) -> MonthlyTable:
+        """Every version that each zone has had, with the period in which it held."""
+        return self.monthly_table("zone_history", schema.ZONE_HISTORY, "valid_from")
+
+    def _checked_table(
+        self, name: str, folder: str, columns: schema.Schema, month_column: str
+    ) -> MonthlyTable:
+        forget = self.check_book.forget
+        return MonthlyTable(self._name(name), self.root / folder, columns, month_column, forget)
+
+    def _name(self, table: str) -> str:
+        return f"{self.database}.{table}"
+
     def table(self, name: str, columns: schema.Schema) -> Table:
         """Any small table of this warehouse, declared now if the catalog lacks it."""
-        return Table(f"{self.database}.{name}", self.root / name, columns)
+        return Table(self._name(name), self.root / name, columns)
 
     def monthly_table(self, name: str, columns: schema.Schema, month_column: str) -> MonthlyTable:
         """Any table of this warehouse that is partitioned by the month of ``month_column``."""
-        return MonthlyTable(f"{self.database}.{name}", self.root / name, columns, month_column)
+        return MonthlyTable(self._name(name), self.root / name, columns, month_column)
+
+    def bucketed_table(
+        self, name: str, columns: schema.Schema, month_column: str, keys: Sequence[str]
+    ) -> BucketedTable:
+        """A :meth:`monthly_table` whose months are also cut into buckets by ``keys``."""
+        return BucketedTable(self._name(name), self.root / name, columns, month_column, keys)
 
     def publish_staging(self) -> DataFrame:
         """Publish the staging view, which stores no rows of its own, and read it by name."""
-        query = stage_trips_sql(self.trips.name, self.zones.name, self.rules)
+        query = stage_trips_sql(self.trips.name, self.zones.name, PARTITION_START, self.rules)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._staging_view} AS {query}")
         return self.spark.table(self._staging_view)
 
     def staging(self, months: Months | None = None) -> DataFrame:
-        """The rows of the staging view, which is published first if the catalog lacks it.
-
-        The view hides the partition columns, so single ``months`` are staged from the table itself.
-        """
-        if months is not None:
-            return stage_trips(self.trips.read(months), self.zones.read(), self.rules)
-        if self.spark.catalog.tableExists(self._staging_view):
-            return self.spark.table(self._staging_view)
-        return self.publish_staging()
+        """Some or all months of the staging view, which is published if the catalog lacks it."""
+        is_published = self.spark.catalog.tableExists(self._staging_view)
+        rows = self.spark.table(self._staging_view) if is_published else self.publish_staging()
+        return rows if months is None else rows.where(in_trip_months(months))
 
     def change_rules(self, **limits: float) -> None:
         """Change some limits for all later loads and builds. Stored rows stay as they are."""
         self.rules = replace(self.rules, **limits)
+        self.check_book.forget(None)
         self._rules_note.write_note(asdict(self.rules))
 
     def sql(self, statement: str, args: Mapping[str, Any] | None = None) -> DataFrame:
         """Run a user's own Spark SQL, in which the tables and the view go by their bare names."""
         self.staging()
         self.run_log.read()
-        for table in (self.facts, self.summary, self.quarantine, self.check_results):
+        histories = self.check_history, self.zone_history
+        for table in (self.facts, self.summary, self.quarantine, self.check_results, *histories):
             self.spark.catalog.refreshTable(table.name)
         with _CURRENT_DATABASE:
             previous = self.spark.catalog.currentDatabase()

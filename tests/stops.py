@@ -1,6 +1,7 @@
 """Stopping a job at a chosen point, as the loss of its application would."""
 
 from contextlib import contextmanager
+from itertools import count
 from unittest.mock import patch
 
 import pytest
@@ -15,10 +16,13 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopped_at(owner, step, damage=lambda *args, **options: None):
+def stopped_at(owner, step, damage=lambda *args, **options: None, after_calls=0):
     """Expect the block to end when it reaches ``step`` of a class or module, after ``damage``."""
+    unbroken, calls = getattr(owner, step), count()
 
     def stop(*args, **options):
+        if next(calls) < after_calls:
+            return unbroken(*args, **options)
         damage(*args, **options)
         raise Stopped("stopped on purpose")
 

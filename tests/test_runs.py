@@ -3,14 +3,18 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabledger.months import Month
+from cabledger.operators.marts import monthly_summary
 from cabledger.plans import ingest, runs
 from cabledger.plans.checking import check_marts
 from cabledger.plans.compaction import compact
 from cabledger.plans.publish import build_facts, build_marts
 from cabledger.plans.staleness import build_stale_months, stale_months
 from cabledger.plans.stock import editions_stock, marts_stock
+from cabledger.schema import SUMMARY, SUMMARY_KEYS
+from cabledger.sources.landing import LandedFile
 from cabledger.sources.tables import MonthlyTable
 from tests.rows import at, data_files, land, ride, table_rows, trip, trips_in, values, zones_frame
 from tests.stops import stopped_at, stopped_while_swapping
@@ -44,14 +48,13 @@ def test_a_restarted_backfill_redoes_the_broken_month_and_skips_finished_ones(
 ):
     for month in (JANUARY, FEBRUARY, MARCH):
         land(landing, month, trips_in(month, 3))
-    runs.backfill(warehouse, landing, JANUARY, JANUARY)
-    finished_files = data_files(warehouse.trips)
 
     def load_a_part(table, *_):
         table.append(table_rows(spark, trips_in(FEBRUARY, 1)))
 
-    with stopped_at(MonthlyTable, "replace_months", load_a_part):
-        runs.backfill(warehouse, landing, JANUARY, MARCH, months_per_step=1)
+    with stopped_at(MonthlyTable, "replace_months", load_a_part, after_calls=1):
+        runs.backfill(warehouse, landing, JANUARY, MARCH)
+    finished_files = data_files(warehouse.trips, JANUARY.folder)
     restarted = open_warehouse()
     report = runs.backfill(restarted, landing, Month(2023, 12), MARCH)
     assert [done.file.month for done in report.ingested] == [FEBRUARY, MARCH]
@@ -88,12 +91,36 @@ def test_an_incremental_run_rebuilds_everything_only_for_a_new_lookup(spark, lan
     assert values(warehouse.summary.read(), "pu_borough") == ["Hill", "Hill"]
 
 
-def test_an_incremental_run_answers_only_for_its_own_month(spark, landing, warehouse):
+def test_an_old_failure_outlasts_a_sound_month_without_being_read_again(spark, landing, warehouse):
     warehouse.trips.append(table_rows(spark, [trip(total_amount=None)]))
-    build_marts(warehouse)
+    assert not runs.rebuild(warehouse).passed
+    for table in (warehouse.trips, warehouse.facts, warehouse.summary):
+        for file in data_files(table, JANUARY.folder):
+            # Made unreadable for the test, so that any second look at January fails.
+            file.write_bytes(b"not Parquet")
     land(landing, FEBRUARY, trips_in(FEBRUARY, 1))
-    assert runs.run_month(warehouse, landing, FEBRUARY.start, incremental=True).passed
-    assert not check_marts(warehouse, [JANUARY]).passed and not check_marts(warehouse).passed
+    report = runs.run_arrivals(warehouse, landing, [LandedFile(FEBRUARY)])
+    assert report.checks.problems == ["not_null on fct_trips.total_amount (1 rows)"]
+    assert values(warehouse.check_results.read().where("NOT passed"), "failures") == [1]
+
+
+def test_months_that_changed_since_their_checks_are_checked_again(spark, warehouse):
+    warehouse.trips.append(table_rows(spark, [trip()]))
+    assert runs.rebuild(warehouse).passed
+    warehouse.trips.replace_months(table_rows(spark, [trip(total_amount=None)]), [JANUARY])
+    build_marts(warehouse, [JANUARY])
+    assert not check_marts(warehouse, [FEBRUARY]).passed
+
+
+def test_a_repeated_run_replaces_only_its_own_part_of_the_history(spark, landing, warehouse):
+    warehouse.trips.append(table_rows(spark, [trip(total_amount=None)]))
+    build_marts(warehouse)
+    for month, count in ((FEBRUARY, 2), (JANUARY, 5), (JANUARY, 3)):
+        land(landing, month, trips_in(month, count))
+        runs.run_month(warehouse, landing, month.start, incremental=True)
+    totals = warehouse.sql("SELECT * FROM check_history WHERE column_name = 'total_amount'")
+    found = values(totals, "run_month", "checked_rows", "failures", "failing_months", "passed")
+    assert found == [("2024-01", 5, 0, 0, True), ("2024-02", 3, 1, 1, False)]
 
 
 def test_screening_falls_back_on_the_newest_sound_edition(landing, warehouse):
@@ -153,3 +180,18 @@ def test_only_stale_months_are_rebuilt_even_after_half_a_build(spark, built):
     assert build_stale_months(built) == {JANUARY, None}
     assert values(built.summary.read(), "pu_borough", "trip_count") == [("Dale", 1), ("Shore", 2)]
     assert data_files(built.facts, FEBRUARY.folder) == february_facts
+
+
+def test_a_cent_in_any_measure_makes_its_month_of_the_summary_stale(spark, warehouse):
+    year = JANUARY.through(Month(2024, 12))
+    rides = [trip(month.start, fare_amount=fare) for month in year for fare in (10.0, 10.01)]
+    warehouse.trips.append(table_rows(spark, rides))
+    build_facts(warehouse)
+    measures = [name for name in SUMMARY if name not in SUMMARY_KEYS]
+    nudged = {
+        name: F.col(name) + (F.month("trip_month") == month).cast("int") * step
+        for month, name in enumerate(measures, start=1)
+        for step in [1 if name == "trip_count" else 0.01]
+    }
+    warehouse.summary.overwrite(monthly_summary(warehouse.facts.read()).withColumns(nudged))
+    assert stale_months(warehouse) == set(year[:10])

@@ -1,12 +1,15 @@
 """Writing, replacing, evolving and compacting the months of a table."""
 
+import re
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from cabledger.months import Month
 from cabledger.plans.compaction import compact, compact_trips
 from cabledger.schema import TRIPS
-from cabledger.sources.warehouse import Warehouse
+from cabledger.sources.warehouse import Warehouse, drop_scratch_warehouses
 from tests.rows import at, data_files, local_path, table_rows, trip, values
 from tests.stops import stopped_while_swapping
 
@@ -61,6 +64,26 @@ def test_an_append_does_not_pick_up_the_finished_tasks_of_a_lost_one(spark, tabl
     assert fares(table) == [1, 2, 3, 10]
 
 
+def test_a_bucketed_append_does_not_pick_up_a_lost_one_either(spark, warehouse):
+    table = warehouse.bucketed_table("by_vendor", TRIPS, "pickup_datetime", ["vendor_id"])
+    for attempts in (1, 2):
+        table.append(table_rows(spark, [trip()]))
+        described = str(spark.sql(f"DESCRIBE EXTENDED {table.name}").collect())
+        for attempt in ("0", re.search(r"attempt\.id=(\d+)", described)[1]):
+            lost = local_path(table.location / f"_temporary/{attempt}/task_1_m_0/{JANUARY.folder}")
+            lost.mkdir(parents=True)
+            (lost / "part-lost_00000.parquet").write_bytes(data_files(table)[0].read_bytes())
+        assert table.read().count() == attempts
+
+
+def test_scratch_warehouses_leave_nothing_in_the_catalog(spark):
+    with patch("cabledger.sources.warehouse._scratch_databases", []):
+        warehouse = Warehouse.scratch(spark)
+        warehouse.trips.append(table_rows(spark, [trip()]))
+        drop_scratch_warehouses()
+    assert not spark.catalog.databaseExists(warehouse.database) and not warehouse.root.exists()
+
+
 def test_reopening_finds_months_that_the_catalog_has_missed(spark, folder):
     def opened_as(database):
         return Warehouse(folder / "shared", database).trips
