@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from cabledger.functions.keys import fingerprint
 from cabledger.schema import quoted
 
 BROADCAST_LIMIT_SETTING = "spark.cabledger.broadcastLimitBytes"
@@ -50,27 +51,10 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def rows_not_held(offered: DataFrame, held: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distinct ``offered`` rows that equal no ``held`` row; null equals null, and NaN NaN.
+    """The ``offered`` rows that equal no ``held`` row; null equals null, and NaN NaN.
 
-    One aggregation takes the place of an anti join, because it folds copies on the map side of both
-    inputs. Pass a large ``held`` through :func:`sifted` first.
+    Of the held rows only the fingerprints are shuffled, with copies folded on the map side.
     """
-    return (
-        held.select(*columns, F.lit(True).alias("is_held"))
-        .unionByName(offered.select(*columns, F.lit(False).alias("is_held")))
-        .groupBy(*columns)
-        .agg(F.bool_or("is_held").alias("is_held"))
-        .where("NOT is_held")
-        .drop("is_held")
-    )
-
-
-def sifted(rows: DataFrame, sought: DataFrame, count: int, columns: Sequence[str]) -> DataFrame:
-    """Spare a shuffle those ``rows`` that cannot equal any of the ``count`` rows ``sought``.
-
-    Only the hashes of the sought rows are broadcast. If even those are too many, all rows stay.
-    """
-    if count * (ROW_BYTES + FIELD_BYTES) > broadcast_limit(rows.sparkSession):
-        return rows
-    hashes = F.broadcast(sought.select(F.xxhash64(*columns).alias("sought_hash")))
-    return rows.join(hashes, F.xxhash64(*columns) == F.col("sought_hash"), "semi")
+    prints = fingerprint(columns)
+    known = held.withColumns(prints).select(*prints).distinct()
+    return offered.withColumns(prints).join(known, list(prints), "anti").drop(*prints)

@@ -10,10 +10,10 @@ from cabledger.functions.clock import month_start
 from cabledger.functions.money import money_sum_or_zero
 from cabledger.months import Month
 from cabledger.operators.cleaning import rejected_trips, stray_trips, with_measures
-from cabledger.operators.joins import rows_not_held, sifted
+from cabledger.operators.joins import rows_not_held
 from cabledger.operators.saved import save
 from cabledger.schema import TRIP_VALUES
-from cabledger.sources.partitions import in_partitions, with_partitions
+from cabledger.sources.partitions import in_partitions, on_days_of, with_partitions
 from cabledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ def merge_strays(warehouse: Warehouse, landed: DataFrame, months: Sequence[Month
     strays = save(
         strays.where(in_partitions(months)).groupBy(*TRIP_VALUES).agg(F.count("*").alias("copies"))
     )
-    held = sifted(table.read(months), strays.rows, strays.count, list(TRIP_VALUES))
+    held = table.read_partitions().where(on_days_of(strays.rows, "pickup_datetime"))
     missing = save(rows_not_held(strays.rows, held, list(TRIP_VALUES))).rows
     log.info("%d late trips inserted", table.append(with_measures(missing)))
 

@@ -45,9 +45,5 @@ FEED_JOBS = {
         demand.busy_spells,
         (*REQUIRED_COLUMNS, "pu_location_id"),
     ),
-    "drop_resent_trips": FeedJob(
-        resends.drop_resent,
-        lambda warehouse: resends.distinct_trips_table(warehouse).read(),
-        tuple(TRIP_VALUES),
-    ),
+    "drop_resent_trips": FeedJob(resends.drop_resent, resends.distinct_trips, tuple(TRIP_VALUES)),
 }

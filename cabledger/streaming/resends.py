@@ -1,37 +1,57 @@
 """Passing each trip row on once, although files repeat rows and send them again a month later."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cabledger.functions.keys import FINGERPRINT, fingerprint
 from cabledger.functions.measures import months_late
-from cabledger.operators.joins import rows_not_held, sifted
 from cabledger.schema import TRIP_VALUES
-from cabledger.sources.partitions import in_partitions, rows_by_month, with_partitions
-from cabledger.sources.tables import MonthlyTable
+from cabledger.sources.partitions import on_days_of
+from cabledger.sources.tables import BucketedTable
 from cabledger.sources.warehouse import Warehouse
 from cabledger.streaming.runner import for_each_batch
 
 
-def distinct_trips_table(warehouse: Warehouse) -> MonthlyTable:
-    """Each different row that the feed has brought, once."""
-    return warehouse.monthly_table("distinct_trips", TRIP_VALUES, "pickup_datetime")
+def distinct_trips_table(warehouse: Warehouse) -> BucketedTable:
+    """Each different row that the feed has brought, once, in buckets by its fingerprint."""
+    columns = {**TRIP_VALUES, **FINGERPRINT}
+    return warehouse.bucketed_table("distinct_trips", columns, "pickup_datetime", list(FINGERPRINT))
+
+
+def distinct_trips(warehouse: Warehouse) -> DataFrame:
+    """The rows that have been passed on."""
+    return distinct_trips_table(warehouse).read().select(*TRIP_VALUES)
+
+
+def unseen_rows(rows: DataFrame, table: BucketedTable) -> DataFrame:
+    """The different ``rows`` that the table lacks, dealt into its buckets.
+
+    Only these rows move. Of the table, just the fingerprints of their pickup days are compared.
+    """
+    held = table.read_partitions().where(on_days_of(rows, "pickup_datetime"))
+    marks = held.select(*table.keys, F.lit(True).alias("is_held"))
+    # Spark would move an anti join below the repartitioning, and then shuffle the table after all.
+    return (
+        rows.withColumns(fingerprint(TRIP_VALUES))
+        .dropDuplicates(table.keys)
+        .repartition(table.buckets, *table.keys)
+        .join(marks.hint("merge"), table.keys, "left")
+        .where("is_held IS NULL")
+        .drop("is_held")
+    )
 
 
 def drop_resent(warehouse: Warehouse, feed: DataFrame, max_late: int = 1) -> DataStreamWriter:
     """Append each new row whose pickup lies in its file's month or up to ``max_late`` before.
 
     The table itself is the memory of what was seen, as months of trips would not fit a state store.
-    That also makes a repeated batch harmless: it appends only what its first attempt did not. The
-    few late rows of a new file sift the stored month, which is then scanned but not shuffled.
+    That also makes a repeated batch harmless: it appends only what its first attempt did not.
     """
-    table, columns = distinct_trips_table(warehouse), list(TRIP_VALUES)
+    table = distinct_trips_table(warehouse)
 
     def append_new(rows: DataFrame, _batch: int) -> None:
-        offered = rows_by_month(rows, "pickup_datetime")
-        known = table.stored_months().intersection(offered)
-        suspects = with_partitions(rows, "pickup_datetime").where(in_partitions(known))
-        held = sifted(table.read(known), suspects, sum(offered[month] for month in known), columns)
-        table.append(rows_not_held(rows, held, columns))
+        table.append(unseen_rows(rows, table))
 
-    accepted = feed.where(months_late().between(0, max_late)).select(columns)
+    accepted = feed.where(months_late().between(0, max_late)).select(*TRIP_VALUES)
     return for_each_batch(accepted, warehouse, "resends", append_new)

@@ -13,13 +13,17 @@ from cabledger.operators.cleaning import clean_trips, rejected_trips
 from cabledger.operators.joins import BROADCAST_LIMIT_SETTING
 from cabledger.operators.marts import fact_trips, stage_trips
 from cabledger.plans.checking import MART_CHECKS
+from cabledger.plans.publish import build_facts
 from cabledger.quality import queries as audits
 from cabledger.reports import overview
 from cabledger.reports import queries as reports
+from cabledger.schema import FACTS, STAGING_COLUMNS
 from cabledger.sources.archive import Archive
 from cabledger.sources.scratch import shared_folder
-from cabledger.sources.warehouse import FACTS_TABLE
+from cabledger.sources.warehouse import FACTS_TABLE, STAGING_VIEW
+from cabledger.streaming import resends
 from tests.archives import assert_matches_sql
+from tests.rows import frame, table_rows, trip, trips_in, values
 
 JIT_METHOD_BYTES = 8000
 
@@ -60,6 +64,40 @@ def test_one_month_is_found_by_statistics_or_folders(spark, sample_archive, ware
     assert re.search(r"PartitionFilters: \[.*202406", plan_of(warehouse.trips.read([june])))
 
 
+@pytest.mark.parametrize(
+    ("mart", "columns"), [(STAGING_VIEW, STAGING_COLUMNS), (FACTS_TABLE, FACTS)]
+)
+def test_a_filter_on_the_month_prunes_the_marts(spark, warehouse, plan_of, mart, columns):
+    warehouse.trips.append(table_rows(spark, [trip(), *trips_in("2024-06", 2)]))
+    build_facts(warehouse)
+    june = warehouse.sql(f"SELECT * FROM {mart} WHERE trip_month = '2024-06-01'")
+    assert re.search(r"PartitionFilters: \[.*2024-06-01", plan_of(june))
+    assert june.columns == list(columns) and june.count() == 2
+
+
+def test_a_batch_of_resent_rows_does_not_shuffle_the_stored_month(
+    spark, warehouse, settings, plan_of
+):
+    table = resends.distinct_trips_table(warehouse)
+    table.append(resends.unseen_rows(frame(spark, [trip()] * 2), table))
+    for partitions, shuffles in ((table.buckets, 1), (50, 2)):
+        settings({"spark.sql.shuffle.partitions": partitions})
+        unseen = resends.unseen_rows(frame(spark, [trip(), trip(extra=1.0)]), table)
+        steps = operators(plan_of(unseen))
+        stored_side = steps[steps.index("Scan") : steps.index("SortMergeJoin")]
+        assert "Exchange" not in stored_side and steps.count("Exchange") == shuffles
+        assert values(unseen, "extra") == [1]
+
+
+@pytest.mark.parametrize(
+    ("query", "shuffles"), [(audits.match_fare_reversals, 1), (audits.net_revenue_bridge, 2)]
+)
+def test_rides_are_scanned_and_shuffled_once(spark, sample_archive, plan_of, query, shuffles):
+    plan = plan_of(query(spark, sample_archive))
+    assert (operators(plan).count("Scan"), operators(plan).count("Exchange")) == (1, shuffles)
+    assert plan.count("hashpartitioning(vendor_id") == 1
+
+
 def test_gaps_are_searched_day_by_day_in_one_scan(spark, sample_archive, plan_of):
     plan = plan_of(audits.vendor_reporting_gaps(spark, sample_archive))
     assert operators(plan).count("Scan") == 1
