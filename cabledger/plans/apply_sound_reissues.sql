@@ -1,16 +1,4 @@
-WITH editions AS (
-    SELECT file_month, revision, count(*) AS rows_read,
-           count(*) FILTER (is_clean) AS table_rows,
-           coalesce(sum(total_amount) FILTER (is_clean), 0) AS total_revenue,
-           count(DISTINCT pickup_datetime::DATE) FILTER (is_clean) AS days,
-           lag(table_rows, 1, 0) OVER (PARTITION BY file_month ORDER BY revision NULLS FIRST)
-               AS previous_rows
-    FROM judged WHERE source <> 'drifted'
-    GROUP BY file_month, revision
-)
-SELECT file_month, revision, table_rows, total_revenue
-FROM editions
-WHERE revision IS NULL
-   OR (table_rows * 2 >= rows_read AND table_rows * 10 >= previous_rows * 9
-       AND days = day(last_day((file_month || '-01')::DATE)))
+SELECT file_month, revision, clean_rows AS table_rows, total_revenue
+FROM screened
+WHERE revision IS NULL OR warning IS NULL
 QUALIFY row_number() OVER (PARTITION BY file_month ORDER BY revision DESC NULLS LAST) = 1

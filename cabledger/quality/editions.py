@@ -6,12 +6,37 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabledger.functions.clock import calendar_date, named_month
+from cabledger.functions.clock import named_month
 from cabledger.functions.money import whole_cents
 from cabledger.operators.cleaning import DEFAULT_RULES, Rules, all_met
 from cabledger.operators.conform import conversion_sql
 from cabledger.schema import FILE_LAYOUT, SAME_TRIP, TRIP_VALUES, quoted
 
+# A vendor with fewer rows than this can be absent from an edition by chance.
+REGULAR_ROWS = 20
+
+
+def _edition_figures(editions: DataFrame, rules: Rules) -> DataFrame:
+    is_clean = all_met(rules.cleaning())
+    day_bit = F.expr("shiftleft(1L, day(pickup_datetime))")
+    month_days = F.dayofmonth(F.last_day(named_month("file_month")))
+    return (
+        editions.groupBy("file_month", "revision", "vendor_id")
+        .agg(
+            F.count("*").alias("read"),
+            F.count_if(is_clean).alias("clean"),
+            F.bit_or(F.when(is_clean, day_bit).otherwise(0)).alias("days"),
+        )
+        .groupBy("file_month", "revision")
+        .agg(
+            F.sum("read").alias("rows_read"),
+            F.sum("clean").alias("clean_rows"),
+            (month_days - F.bit_count(F.bit_or("days"))).alias("empty_days"),
+            F.expr("collect_list(IF(clean > 0, vendor_id, NULL)) AS vendors"),
+            F.expr(f"collect_list(IF(clean >= {REGULAR_ROWS}, vendor_id, NULL)) AS regulars"),
+        )
+    )
+
 
 def screen_editions(
     editions: DataFrame,
@@ -22,28 +47,36 @@ def screen_editions(
     """Each delivered file with a ``warning`` if it should be looked at before it is loaded.
 
     A load replaces the whole month, so a file that is misnamed or cut short wipes out good trips.
-    Such a file is ``mostly_rejected`` by cleaning, has ``days_missing``, or has ``shrunk`` against
-    the edition before it. ``editions`` has a ``revision``, which is null for first deliveries.
+    Such a file is ``mostly_rejected`` by cleaning or has ``days_missing``; or, against the newest
+    earlier edition without a warning, it has a ``vendor_missing`` or has ``shrunk``. So a damaged
+    file never vouches for the next. ``editions`` has a ``revision``, null for first deliveries.
     """
-    clean_day = F.when(all_met(rules.cleaning()), calendar_date("pickup_datetime"))
-    month_days = F.dayofmonth(F.last_day(named_month("file_month")))
+
+    def warning(file: str, sound: str) -> str:
+        return f"""CASE
+            WHEN {file}.clean_rows < {file}.rows_read * {min_clean_share} THEN 'mostly_rejected'
+            WHEN {file}.empty_days > 0 THEN 'days_missing'
+            WHEN size(array_except({sound}.regulars, {file}.vendors)) > 0 THEN 'vendor_missing'
+            WHEN {file}.clean_rows < {sound}.clean_rows * {min_size_ratio} THEN 'shrunk'
+        END"""
+
     by_age = Window.partitionBy("file_month").orderBy(F.asc_nulls_first("revision"))
-    warning = f"""CASE
-        WHEN clean_rows < rows_read * {min_clean_share} THEN 'mostly_rejected'
-        WHEN empty_days > 0 THEN 'days_missing'
-        WHEN clean_rows < previous_clean_rows * {min_size_ratio} THEN 'shrunk'
-    END"""
+    earlier = F.collect_list("own").over(by_age.rowsBetween(Window.unboundedPreceding, -1))
+    keep_sound = f"(sound, next) -> IF({warning('next', 'sound')} IS NULL, next, sound)"
     return (
-        editions.groupBy("file_month", "revision", clean_day.alias("day"))
-        .count()
-        .groupBy("file_month", "revision")
-        .agg(
-            F.sum("count").alias("rows_read"),
-            F.expr("sum(IF(day IS NULL, 0, count))").alias("clean_rows"),
-            (month_days - F.count("day")).cast("int").alias("empty_days"),
+        _edition_figures(editions, rules)
+        .withColumn("own", F.struct("*"))
+        .withColumn("earlier", earlier)
+        .withColumn("baseline", F.expr(f"aggregate(earlier, get(earlier, -1), {keep_sound})"))
+        .selectExpr(
+            "file_month",
+            "revision",
+            "rows_read",
+            "clean_rows",
+            "empty_days",
+            "baseline.clean_rows AS previous_clean_rows",
+            f"{warning('own', 'baseline')} AS warning",
         )
-        .withColumn("previous_clean_rows", F.lag("clean_rows").over(by_age))
-        .withColumn("warning", F.expr(warning))
     )
 
 

@@ -1,6 +1,6 @@
 """Outages in a vendor's feed: when it fell silent, and how many trips went missing."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import (
@@ -68,14 +68,22 @@ def _seconds_with_pickups(clean: DataFrame) -> DataFrame:
     )
 
 
-def outage_losses(clean: DataFrame, max_share: float = 0.5) -> DataFrame:
+def _median(values: str) -> Column:
+    middle = (f"get({values}, int((size({values}) - {step}) DIV 2))" for step in (0, 1))
+    return F.expr(f"({' + '.join(middle)}) / 2")
+
+
+def outage_losses(clean: DataFrame, max_share: float = 0.5, baseline_days: int = 45) -> DataFrame:
     """The days on which a vendor reported far too few trips, with the trips and revenue missing.
 
     A vendor is expected to have the other vendors' trips of that day, times its median ratio to
-    them in that month. So a storm, which keeps all cabs at home, is not taken for an outage. As the
-    others gain riders during an outage, no more is expected than the vendor's own median day.
+    them. So a storm, which keeps all cabs at home, is not taken for an outage. As the others gain
+    riders during an outage, no more is expected than the vendor's own median day. Both medians are
+    over the nearest ``baseline_days`` on either side on which the vendor did report, so no outage
+    is long enough to become its own baseline.
 
     A day is listed if it has under ``max_share`` of that, by over three times the counting noise.
+    The months before a vendor's first trip are no outage.
     """
     days, calendar = with_calendar(
         clean.where("vendor_id IS NOT NULL")
@@ -83,17 +91,31 @@ def outage_losses(clean: DataFrame, max_share: float = 0.5) -> DataFrame:
         .agg(F.count("*").alias("trips"), money_sum("total_amount").alias("revenue")),
         "pickup_date",
     )
-    city_day = Window.partitionBy("pickup_date")
-    vendor_month = Window.partitionBy("vendor_id", F.trunc("pickup_date", "month"))
-    usual_ratio = F.median(F.try_divide("trips", "other_trips")).over(vendor_month)
-    usual_trips = F.median("trips").over(vendor_month)
-    revenue, trips = (F.sum(name).over(vendor_month) for name in ("revenue", "trips"))
+    city_day, vendor = Window.partitionBy("pickup_date"), Window.partitionBy("vendor_id")
+    nearby = vendor.orderBy("days_reported").rangeBetween(-baseline_days, baseline_days)
+    has_reported = F.col("trips") > 0
+
+    def usual(value: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(has_reported, value)).over(nearby))
+
+    first_day = F.min(F.when(has_reported, F.col("pickup_date"))).over(vendor)
+    expected = F.least(F.col("other_trips") * _median("ratios"), _median("counts"))
     return (
         fill_steps(days, ["vendor_id"], "pickup_date", calendar)
         .withColumn("other_trips", F.sum("trips").over(city_day) - F.col("trips"))
-        .withColumn("expected_trips", F.least(F.col("other_trips") * usual_ratio, usual_trips))
-        .withColumn("missing_trips", F.col("expected_trips") - F.col("trips"))
-        .withColumn("missing_revenue", F.col("missing_trips") * F.try_divide(revenue, trips))
+        .withColumn("days_reported", F.count_if(has_reported).over(vendor.orderBy("pickup_date")))
+        .withColumn("has_begun", F.col("pickup_date") >= F.trunc(first_day, "month"))
+        .withColumn("ratios", usual(F.try_divide("trips", "other_trips")))
+        .withColumn("counts", usual(F.col("trips")))
+        .withColumn("per_trip", F.sum("revenue").over(nearby) / F.sum("trips").over(nearby))
+        .where("has_begun")
+        .select(
+            "vendor_id",
+            "pickup_date",
+            "trips",
+            expected.alias("expected_trips"),
+            F.expr("expected_trips - trips AS missing_trips"),
+            F.expr("missing_trips * per_trip AS missing_revenue"),
+        )
         .where(f"trips < expected_trips * {max_share} AND missing_trips > 3 * sqrt(expected_trips)")
-        .drop("revenue", "other_trips")
     )

@@ -1,15 +1,2 @@
-SELECT *, CASE WHEN clean_rows * 2 < rows_read THEN 'mostly_rejected'
-               WHEN empty_days > 0 THEN 'days_missing'
-               WHEN clean_rows * 10 < previous_clean_rows * 9 THEN 'shrunk' END AS warning
-FROM (
-    SELECT *, lag(clean_rows) OVER (PARTITION BY file_month ORDER BY revision NULLS FIRST)
-                  AS previous_clean_rows
-    FROM (
-        SELECT file_month, revision, count(*) AS rows_read,
-               count(*) FILTER (is_clean) AS clean_rows,
-               (day(last_day((file_month || '-01')::DATE))
-                - count(DISTINCT pickup_datetime::DATE) FILTER (is_clean))::INTEGER AS empty_days
-        FROM judged WHERE source <> 'drifted'
-        GROUP BY file_month, revision
-    )
-)
+SELECT file_month, revision, rows_read, clean_rows, empty_days, previous_clean_rows, warning
+FROM screened

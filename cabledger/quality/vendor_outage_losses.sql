@@ -10,17 +10,21 @@ calendar AS (
 ),
 days AS (
     SELECT vendor_id, pickup_date, count(total_amount) AS trips, sum(total_amount) AS revenue,
-           sum(count(total_amount)) OVER (PARTITION BY pickup_date) - trips AS other_trips
+           sum(count(total_amount)) OVER (PARTITION BY pickup_date) - trips AS other_trips,
+           count_if(count(total_amount) > 0) OVER (PARTITION BY vendor_id ORDER BY pickup_date)
+               AS days_reported
     FROM (SELECT pickup_date, unnest(vendors) AS vendor_id FROM calendar)
     LEFT JOIN reported USING (vendor_id, pickup_date)
     GROUP BY vendor_id, pickup_date
 )
 SELECT vendor_id, pickup_date, trips,
-       least(other_trips * median(trips / nullif(other_trips, 0)) OVER vendor_month,
-             median(trips) OVER vendor_month) AS expected_trips,
+       least(other_trips * median(nullif(trips, 0) / nullif(other_trips, 0)) OVER nearby,
+             median(nullif(trips, 0)) OVER nearby) AS expected_trips,
        expected_trips - trips AS missing_trips,
-       missing_trips * sum(revenue) OVER vendor_month / sum(trips) OVER vendor_month
-           AS missing_revenue
+       missing_trips * sum(revenue) OVER nearby / sum(trips) OVER nearby AS missing_revenue
 FROM days
-WINDOW vendor_month AS (PARTITION BY vendor_id, date_trunc('month', pickup_date))
+WINDOW nearby AS (
+    PARTITION BY vendor_id ORDER BY days_reported RANGE BETWEEN 45 PRECEDING AND 45 FOLLOWING)
 QUALIFY trips < expected_trips / 2 AND missing_trips > 3 * sqrt(expected_trips)
+    AND pickup_date >= date_trunc(
+        'month', min(pickup_date) FILTER (trips > 0) OVER (PARTITION BY vendor_id))

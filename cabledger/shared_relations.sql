@@ -15,6 +15,8 @@ WITH delivered AS NOT MATERIALIZED (
         UNION ALL BY NAME
         SELECT 'reissued' AS source, * FROM reissued_trips
         UNION ALL BY NAME
+        SELECT 'redelivered' AS source, * FROM redelivered_trips
+        UNION ALL BY NAME
         SELECT 'drifted' AS source, * REPLACE (
             CASE WHEN regexp_full_match(tolls_amount, ' *-?[0-9]+(\.[0-9]+)? *')
                  THEN try_cast(tolls_amount AS DOUBLE) END AS tolls_amount)
@@ -48,13 +50,42 @@ clean AS NOT MATERIALIZED (
 ),
 current_editions AS NOT MATERIALIZED (
     SELECT file_month, max(revision) AS revision
-    FROM delivered WHERE source <> 'drifted' GROUP BY file_month
+    FROM delivered WHERE source IN ('raw', 'reissued') GROUP BY file_month
 ),
 current_clean AS NOT MATERIALIZED (
     SELECT j.* EXCLUDE (source, file_month, revision, district_fee, reason, is_clean)
     FROM judged j JOIN current_editions e
         ON j.file_month = e.file_month AND j.revision IS NOT DISTINCT FROM e.revision
-    WHERE source <> 'drifted' AND is_clean
+    WHERE source IN ('raw', 'reissued') AND is_clean
+),
+-- Each edition in turn is held against the newest earlier one that got no warning.
+screened AS NOT MATERIALIZED (
+    WITH RECURSIVE editions AS MATERIALIZED (
+        SELECT file_month, revision, count(*) AS rows_read, count(*) FILTER (is_clean) AS clean_rows,
+               coalesce(sum(total_amount) FILTER (is_clean), 0) AS total_revenue,
+               (day(last_day((file_month || '-01')::DATE))
+                - count(DISTINCT pickup_datetime::DATE) FILTER (is_clean))::INTEGER AS empty_days,
+               map_entries(histogram(vendor_id) FILTER (is_clean)) AS vendors,
+               row_number() OVER (PARTITION BY file_month ORDER BY revision NULLS FIRST) AS turn
+        FROM judged WHERE source <> 'drifted'
+        GROUP BY file_month, revision
+    ),
+    verdicts (file_month, turn, previous_clean_rows, warning, sound_turn) AS (
+        SELECT DISTINCT file_month, 0::BIGINT, NULL::BIGINT, NULL::VARCHAR, 0::BIGINT FROM editions
+        UNION ALL
+        SELECT own.file_month, own.turn, sound.clean_rows,
+               CASE WHEN own.clean_rows * 2 < own.rows_read THEN 'mostly_rejected'
+                    WHEN own.empty_days > 0 THEN 'days_missing'
+                    WHEN NOT list_has_all(coalesce([v.key FOR v IN own.vendors], []),
+                                          [v.key FOR v IN sound.vendors IF v.value >= 20])
+                        THEN 'vendor_missing'
+                    WHEN own.clean_rows * 10 < sound.clean_rows * 9 THEN 'shrunk' END AS fault,
+               IF(fault IS NULL, own.turn, sound_turn)
+        FROM verdicts last
+        JOIN editions own ON own.file_month = last.file_month AND own.turn = last.turn + 1
+        LEFT JOIN editions sound ON sound.file_month = last.file_month AND sound.turn = sound_turn
+    )
+    FROM editions JOIN verdicts USING (file_month, turn)
 ),
 -- The trips table as different runs leave it.
 stored AS NOT MATERIALIZED (
@@ -103,14 +134,16 @@ summary AS NOT MATERIALIZED (
 routed AS NOT MATERIALIZED (
     SELECT * FROM trips WHERE pu_location_id IS NOT NULL AND do_location_id IS NOT NULL
 ),
-revised_zones AS NOT MATERIALIZED (
-    SELECT fields[1]::BIGINT AS location_id, fields[2] AS borough, fields[3] AS zone_name
+revised_lines AS NOT MATERIALIZED (
+    SELECT line_no, fields[1]::BIGINT AS location_id, fields[2] AS borough, fields[3] AS zone_name
     FROM (
-        SELECT regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,"]*),', 1) AS written,
+        SELECT line_no,
+               regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,"]*),', 1) AS written,
                [nullif(CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
                 FOR f IN written] AS fields
         FROM zone_csv_lines
         WHERE array_to_string(written, ',') = line_text
     )
     WHERE len(fields) = 3 AND regexp_full_match(fields[1], '[0-9]{1,18}')
-)
+),
+revised_zones AS NOT MATERIALIZED (SELECT * EXCLUDE (line_no) FROM revised_lines)

@@ -20,6 +20,8 @@ from cabledger.sources.zone_csv import parse_zone_lines, valid_zones
 LAYOUTS = {
     "raw_trips": {"file_month": "string", **LANDED_VALUES},
     "reissued_trips": {"file_month": "string", "revision": "int", **LANDED_VALUES},
+    "redelivered_trips": {"file_month": "string", "revision": "int", **LANDED_VALUES},
+    "inspected_trips": {"file_month": "string", **LANDED_VALUES, "verdict": "string"},
     "loaded_trips": TRIPS,
     "taxi_zones": {"LocationID": "bigint", "Borough": "string", "Zone": "string"},
     "zone_csv_lines": {"line_no": "bigint", "line_text": "string"},
@@ -47,9 +49,14 @@ class Archive:
         """Every delivered row under the names once loaded, with its ``file_month``."""
         return standardize_columns(self.table(name))
 
+    def later_editions(self) -> DataFrame:
+        """The rows of all reissued and redelivered files, as they are stored."""
+        return self.table("reissued_trips").union(self.table("redelivered_trips"))
+
     def editions(self) -> DataFrame:
-        """The rows of all first deliveries, whose ``revision`` is null, and of all reissues."""
-        return self.landed().unionByName(self.landed("reissued_trips"), allowMissingColumns=True)
+        """The rows of all first deliveries, whose ``revision`` is null, and of all later files."""
+        later = standardize_columns(self.later_editions())
+        return self.landed().unionByName(later, allowMissingColumns=True)
 
     def clean(self) -> DataFrame:
         """The rows that belong in the trips table."""
@@ -69,7 +76,7 @@ class Archive:
 
     def revised_zones(self) -> DataFrame:
         """The next edition of the zone lookup."""
-        return valid_zones(parse_zone_lines(self.table("zone_csv_lines").select("line_text")))
+        return valid_zones(parse_zone_lines(self.table("zone_csv_lines")))
 
     def unpack_month(self, month: Month, landing: Location) -> None:
         """Write one month's first delivery as the file that it came in."""

@@ -16,7 +16,7 @@ CSV_OPTIONS = {"quote": '"', "escape": '"'}
 
 
 def parse_zone_lines(lines: DataFrame, further_fields: int = 0) -> DataFrame:
-    """One row for each line of text: its three typed fields, and whether it ``is_valid``.
+    """One row for each ``line_no`` and ``line_text``, with three typed fields and ``is_valid``.
 
     A valid line has an id of digits, a borough, a name and exactly ``further_fields`` more, which
     are dropped. Headers and blank lines are not valid. Empty fields are null, and all other text is
@@ -24,9 +24,10 @@ def parse_zone_lines(lines: DataFrame, further_fields: int = 0) -> DataFrame:
     """
     layout = {**ZONES, **{f"further_{number}": "string" for number in range(further_fields)}}
     valid_line = rf"\A{ID_FIELD}(?:,{TEXT_FIELD}){{{len(layout) - 1}}}\z"
-    parsed = lines.toDF("line").withColumn("fields", F.from_csv("line", ddl(layout), CSV_OPTIONS))
-    return parsed.select(
-        *(f"fields.{name}" for name in ZONES), F.col("line").rlike(valid_line).alias("is_valid")
+    return lines.withColumn("fields", F.from_csv("line_text", ddl(layout), CSV_OPTIONS)).select(
+        "line_no",
+        *(f"fields.{name}" for name in ZONES),
+        F.col("line_text").rlike(valid_line).alias("is_valid"),
     )
 
 
@@ -41,9 +42,18 @@ def read_zone_csv(csv: Location) -> DataFrame:
     first = lines.first()
     names = first.value.replace('"', "").split(",") if first else []
     is_header = names[: len(HEADER)] == HEADER
-    return parse_zone_lines(lines, len(names) - len(HEADER) if is_header else 0)
+    split = "_metadata.file_name", "_metadata.file_block_start"
+    place = F.struct(*split, F.monotonically_increasing_id())
+    numbered = lines.select(place.alias("line_no"), F.col("value").alias("line_text"))
+    return parse_zone_lines(numbered, len(names) - len(HEADER) if is_header else 0)
 
 
 def valid_zones(parsed: DataFrame) -> DataFrame:
     """The parsed lines that are entries of the lookup."""
     return parsed.where("is_valid").select(*ZONES)
+
+
+def last_entries(parsed: DataFrame) -> DataFrame:
+    """:func:`valid_zones` with one entry for each id: that of its last line."""
+    last = F.max_by(F.struct("borough", "zone_name"), "line_no").alias("last")
+    return parsed.where("is_valid").groupBy("location_id").agg(last).select("location_id", "last.*")

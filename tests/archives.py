@@ -60,6 +60,8 @@ def write_archive(folder, **tables):
     schemas = {
         "raw_trips": LANDED,
         "reissued_trips": {"file_month": "string", "revision": "int", **TRIP_VALUES},
+        "redelivered_trips": {"file_month": "string", "revision": "int", **TRIP_VALUES},
+        "inspected_trips": {**LANDED, "verdict": "string"},
         "drifted_trips": DRIFTED,
         "loaded_trips": TRIPS,
         "taxi_zones": {"LocationID": "bigint", "Borough": "string", "Zone": "string"},
@@ -68,7 +70,7 @@ def write_archive(folder, **tables):
     tables = {"taxi_zones": ZONES, **tables}
     for name, schema in schemas.items():
         table = arrow_table(tables.get(name, []), schema)
-        published = name in ("raw_trips", "reissued_trips")
+        published = name.startswith(("raw_", "reissued_", "redelivered_", "inspected_"))
         pq.write_table(as_published(table) if published else table, folder / f"{name}.parquet")
     return str(folder)
 
@@ -156,6 +158,12 @@ def awkward_tables(seed):
         ("2024-06", 0): some(100, "2024-01"),
         ("2024-09", -1): [trip("2024-09-09 09:00:00")],
     }
+    april = [
+        trip(f"2024-04-{day:02d} 09:00:00", vendor_id=vendor)
+        for vendor, copies in ((6, 1), (2, 12))
+        for day in range(1, 31)
+        for _ in range(copies)
+    ]
     stored_measures = [(15.0, 5.0)] * 9 + [(None, 5.0), (math.nan, 5.0), (480.0, 5.0), (15.0, None)]
     lines = io.StringIO()
     moved = [(1, "Dale", "Market"), (2, "", "New"), (999, "Shore", "Pier"), ("x", "Hill", "Bad")]
@@ -168,6 +176,11 @@ def awkward_tables(seed):
             for (month, revision), rows in editions.items()
             for row in rows
         ],
+        "redelivered_trips": [
+            {**row, "revision": revision}
+            for revision, rows in enumerate([april, april[::2], april[::2], april[30:], april[1:]])
+            for row in rows
+        ],
         "drifted_trips": [
             _drifted(row, chance)
             for row in some(900, "2024-12") + [trip("2025-01-05 10:00:00")] * 30
@@ -184,7 +197,7 @@ def run_sql(archive, statement):
     """A DuckDB statement's result over an archive's tables, as an Arrow table."""
     tables = ("raw_trips", "reissued_trips", "drifted_trips", "loaded_trips", "taxi_zones")
     with duckdb.connect() as database:
-        for name in (*tables, "zone_csv_lines"):
+        for name in (*tables, "zone_csv_lines", "redelivered_trips"):
             # Parquet's statistics leave NaN out, and DuckDB would otherwise take it to be absent.
             rows = f"read_parquet('{archive}/{name}.parquet', can_have_nan = true)"
             database.execute(f"CREATE VIEW {name} AS FROM {rows}")

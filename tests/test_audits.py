@@ -1,5 +1,7 @@
 """Audits and reports on small cities. The faults in them are made up for the tests."""
 
+import pytest
+
 from cabledger.months import Month
 from cabledger.quality import accounts, editions, outages, surcharges
 from cabledger.reports.release import publishable_flows
@@ -20,6 +22,31 @@ def test_an_outage_is_sized_and_a_storm_is_not_taken_for_one(spark):
     assert found == [(1, 10, 38, 38 * 15), (1, 29, 20, 20 * 15)]
 
 
+@pytest.mark.parametrize("silent_days", [20, 29])
+def test_an_outage_of_most_or_all_of_a_month_is_sized(spark, silent_days):
+    silent = Month(2024, 2).days[:silent_days]
+    trips = [
+        trip(f"{day} 12:00:00", vendor_id=vendor)
+        for month in Month(2024, 1).through(Month(2024, 3))
+        for day in month.days
+        for vendor in [2] * 10 + [1] * (0 if day in silent else 16)
+    ]
+    losses = outages.outage_losses(table_rows(spark, trips))
+    found = values(losses, "vendor_id", "pickup_date", "missing_trips", "missing_revenue")
+    assert found == [(1, day, 16, 16 * 15) for day in silent]
+
+
+def test_a_damaged_edition_never_vouches_for_the_next(spark):
+    every_day = [trip(f"{day} 09:00:00") for day in Month(2024, 2).days]
+    whole = every_day * 12 + [{**row, "vendor_id": 2} for row in every_day]
+    cut_short, misnamed = whole[-58:], [trip(file_month="2024-02")]
+    delivered = [whole, cut_short, cut_short, misnamed, cut_short, every_day * 12, whole]
+    rows = [{**row, "revision": number} for number, file in enumerate(delivered) for row in file]
+    screened = editions.screen_editions(frame(spark, rows, {**LANDED, "revision": "int"}))
+    found = [warning for _, warning in values(screened, "revision", "warning")]
+    assert found == [None, "shrunk", "shrunk", "mostly_rejected", "shrunk", "vendor_missing", None]
+
+
 def test_gaps_inside_a_minute_are_found_and_ties_go_to_the_earlier(spark):
     times = ["23:59:00", "23:59:00.900000", "23:59:21", "23:59:42", "23:59:59"]
     trips = [trip(f"2024-01-31 {time}") for time in times] + [trip("2024-02-01 00:00:19")]
