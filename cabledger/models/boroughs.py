@@ -1,7 +1,8 @@
-"""Inferring where a trip ended when its drop-off id is missing or not in the lookup.
+"""Inferring where a trip ended when its drop-off id gives no borough.
 
-Such trips fall into the null borough of every report. But the start, the distance, a toll and the
-congestion surcharge together nearly always give the borough away.
+The id is null, unlisted, or that of a placeholder zone. Such trips fall into the null borough of
+every report. But the start, the distance, a toll and the congestion surcharge together nearly
+always give the borough away.
 """
 
 from pyspark.sql import DataFrame

@@ -1,5 +1,6 @@
 """Scoring trips for meter faults and fraud, by how far each lies from trips like it."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -14,6 +15,8 @@ from cabledger.schema import CHARGES, ROUTE
 
 MIN_PEERS = 20
 SUSPECT_SCORE = 3
+FLAT_RATE_CODE = 2
+JOINS_PER_METHOD = 6
 
 # Values are compared on a logarithmic scale, in steps of about two percent.
 STEPS_PER_LOG = 50
@@ -27,6 +30,8 @@ SIGNALS = {
     "distance": "trip_distance",
     "duration": "trip_duration_minutes",
     "tip": "tip_amount",
+    "toll": "tolls_amount",
+    "rate": "flat_fare",
     "total": "total_gap",
 }
 FARE_BAND, DISTANCE_BAND, DURATION_BAND = (
@@ -35,24 +40,34 @@ FARE_BAND, DISTANCE_BAND, DURATION_BAND = (
 
 
 class Comparison(NamedTuple):
-    """A signal, what a trip's peers have in common, and the least spread in steps among them."""
+    """A signal, and what a trip's peers have in common."""
 
     signal: str
     peers: tuple[str, ...]
-    min_spread: int
 
 
-# A signal uses the first of its comparisons in which the trip has enough peers.
+BOROUGHS = ("pu_borough", "do_borough")
+
+# A signal uses the first of its comparisons in which the trip has enough peers, and failing those
+# compares it with all trips. So no code or place is rare enough to escape a signal.
 COMPARISONS = (
-    Comparison("fare", ("ratecode_id", DISTANCE_BAND, DURATION_BAND), 8),
-    Comparison("fare", ("ratecode_id", DISTANCE_BAND), 8),
-    Comparison("distance", ROUTE, 12),
-    Comparison("distance", ("pu_borough", "do_borough"), 12),
-    Comparison("duration", (DISTANCE_BAND,), 12),
-    Comparison("tip", ("payment_type", FARE_BAND), 20),
-    Comparison("total", ("vendor_id",), 25),
+    Comparison("fare", ("ratecode_id", DISTANCE_BAND, DURATION_BAND)),
+    Comparison("fare", ("ratecode_id", DISTANCE_BAND)),
+    Comparison("fare", (DISTANCE_BAND,)),
+    Comparison("distance", ROUTE),
+    Comparison("distance", BOROUGHS),
+    Comparison("duration", (DISTANCE_BAND,)),
+    Comparison("tip", ("payment_type", FARE_BAND)),
+    Comparison("tip", (FARE_BAND,)),
+    Comparison("toll", BOROUGHS),
+    Comparison("toll", (DISTANCE_BAND,)),
+    Comparison("rate", BOROUGHS),
+    Comparison("total", ("vendor_id",)),
 )
 
+# The least spread, in steps, that is granted to peers however much alike they are.
+MIN_SPREADS = dict(fare=8, distance=12, duration=12, tip=20, toll=25, rate=50, total=25)
+
 SHOWN = (
     "pickup_datetime",
     "vendor_id",
@@ -65,7 +80,13 @@ SHOWN = (
 )
 
 
-def _readings(trips: DataFrame) -> DataFrame:
+def _apart(rows: DataFrame) -> DataFrame:
+    # Spark would fuse scan, readings and joins into one method, too long for the JVM to compile.
+    # An observation parts the generated code without a shuffle.
+    return rows.observe(f"scored_trips_{uuid4().hex}", F.count("*"))
+
+
+def _readings(trips: DataFrame, shown: Sequence[str] = ()) -> DataFrame:
     """Each signal's value as ``<signal>_steps``, and each comparison's group as ``peers_<n>``."""
     charges = " + ".join(f"nanvl(nvl({charge}, 0D), 0D)" for charge in CHARGES)
     steps = {
@@ -73,49 +94,78 @@ def _readings(trips: DataFrame) -> DataFrame:
         for signal, value in SIGNALS.items()
     }
     peers = (group_key(n, each.peers).alias(f"peers_{n}") for n, each in enumerate(COMPARISONS))
-    return (
+    measured = (
         trips.withColumn("total_gap", F.expr(f"total_amount - ({charges})"))
+        .withColumn("flat_fare", F.expr(f"IF(ratecode_id = {FLAT_RATE_CODE}, fare_amount, 0)"))
         .withColumns({name: step.try_cast("int") for name, step in steps.items()})
-        .select(*SHOWN, *steps, *peers)
     )
+    return measured.select(*shown, *steps, *peers)
 
 
 def fit_norms(trips: DataFrame) -> DataFrame:
-    """The median and the middle nine tenths of each value, in every group with enough peers.
+    """The median and the middle nine tenths of each value, by ``signal`` and group of ``peers``.
 
-    Percentiles are not pulled by the faults that they are meant to find.
+    ``peers`` is null for all trips, and other groups need ``MIN_PEERS``. Percentiles are not pulled
+    by the faults that they are meant to find.
     """
-    pairs = ", ".join(f"peers_{n}, {each.signal}_steps" for n, each in enumerate(COMPARISONS))
-    readings = _readings(trips).selectExpr(f"stack({len(COMPARISONS)}, {pairs}) AS (peers, steps)")
-    norms = values_at_ranks(readings.where("steps IS NOT NULL"), ["peers"], "steps", USUAL_RANGE)
-    return save(norms.where(F.col("n") >= MIN_PEERS).drop("n")).rows
+    groups = [(each.signal, f"peers_{n}") for n, each in enumerate(COMPARISONS)]
+    groups += [(signal, "NULL") for signal in SIGNALS]
+    rows = ", ".join(f"'{signal}', {peers}, {signal}_steps" for signal, peers in groups)
+    readings = _apart(_readings(trips)).selectExpr(
+        f"stack({len(groups)}, {rows}) AS (signal, peers, steps)"
+    )
+    known = readings.where("steps IS NOT NULL")
+    norms = values_at_ranks(known, ["signal", "peers"], "steps", USUAL_RANGE)
+    return save(norms.where(f"n >= {MIN_PEERS} OR peers IS NULL").drop("n")).rows
+
+
+def _score_sql(signal: str, low: object, middle: object, high: object) -> str:
+    offset = f"{signal}_steps - ({middle})"
+    spread = f"IF({offset} > 0, {high} - ({middle}), {middle} - ({low}))"
+    return f"abs({offset}) / greatest({spread}, {MIN_SPREADS[signal]})"
 
 
-def score_trips(norms: DataFrame, trips: DataFrame) -> DataFrame:
+def score_trips(norms: DataFrame, trips: DataFrame, shown: Sequence[str] = SHOWN) -> DataFrame:
     """Every trip with its ``anomaly_score`` and the signal that gave it.
 
     A signal scores 0 at its peers' median and 1 at the edge of their usual range, on that side. A
-    trip takes its highest score, or 0 if it has no peers at all.
+    trip takes its highest score.
     """
-    norms = broadcast_if_small(norms)
-    # Spark would fuse scan, readings and joins into one method, too long for the JVM to compile.
-    # An observation parts the generated code without a shuffle.
-    scored = _readings(trips).observe(f"scored_trips_{uuid4().hex}", F.count("*"))
-    by_signal = {signal: [] for signal in SIGNALS}
+    of_groups = broadcast_if_small(norms.where("peers IS NOT NULL").drop("signal"))
+    scored, by_signal = _readings(trips, shown), {signal: ["NULL"] for signal in SIGNALS}
     for n, comparison in enumerate(COMPARISONS):
-        offset = f"{comparison.signal}_steps - middle"
-        spread = f"greatest(IF({offset} > 0, high - middle, middle - low), {comparison.min_spread})"
         scored = (
-            scored.join(norms, F.expr(f"peers_{n} = peers"), "left")
-            .withColumn(f"score_{n}", F.expr(f"abs({offset}) / {spread}"))
-            .drop("peers", *USUAL_RANGE)
+            (scored if n % JOINS_PER_METHOD else _apart(scored))
+            .join(of_groups, F.expr(f"peers_{n} = peers"), "left")
+            .withColumn(f"score_{n}", F.expr(_score_sql(comparison.signal, *USUAL_RANGE)))
+            .drop("peers", f"peers_{n}", *USUAL_RANGE)
         )
         by_signal[comparison.signal].append(f"score_{n}")
+    for signal, *usual in norms.where("peers IS NULL").select("signal", *USUAL_RANGE).collect():
+        by_signal[signal].append(_score_sql(signal, *usual))
     scores = {signal: f"coalesce({', '.join(names)})" for signal, names in by_signal.items()}
     highest = " ".join(f"WHEN {score} THEN '{signal}'" for signal, score in scores.items())
-    return scored.selectExpr(
-        *SHOWN,
-        f"greatest(0, {', '.join(scores.values())}) AS anomaly_score",
+    return _apart(scored).selectExpr(
+        *shown,
+        f"greatest(0D, {', '.join(scores.values())}) AS anomaly_score",
         f"CASE nullif(anomaly_score, 0) {highest} END AS main_signal",
         f"anomaly_score >= {SUSPECT_SCORE} AS is_suspect",
     )
+
+
+def compare_with_inspections(norms: DataFrame, inspected: DataFrame) -> DataFrame:
+    """For each ``verdict`` of the inspectors, how many of its trips the scores suspect, and why.
+
+    The share of suspects among ``sound`` trips is the rate of false alarms. Open cases have none.
+    """
+    return (
+        score_trips(norms, inspected, ["verdict"])
+        .groupBy("verdict")
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_if("is_suspect").alias("suspects"),
+            F.expr("count_if(is_suspect AND main_signal = verdict) AS same_reason"),
+            F.expr("count_if(is_suspect) / count(*) AS suspect_share"),
+            F.avg("anomaly_score").alias("avg_score"),
+        )
+    )

@@ -21,7 +21,8 @@ from cabledger.models import (
     zone_kinds,
 )
 from cabledger.months import Month
-from cabledger.operators.labelling import DROPOFF, PICKUP
+from cabledger.operators.cleaning import clean_trips, plausible_trips
+from cabledger.operators.labelling import DROPOFF, PICKUP, with_zones
 from cabledger.sources.archive import Archive
 
 HELD_OUT_FROM = datetime(2024, 11, 1)
@@ -64,7 +65,7 @@ def predict_dropoff_zones(
 
 
 def infer_dropoff_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the borough in which each trip ended whose drop-off id tells nothing."""
+    """Infer the borough in which each trip ended whose drop-off id gives none."""
     trips = Archive(spark, data_dir).trips(PICKUP, DROPOFF)
     return boroughs.infer_boroughs(boroughs.fit_boroughs(trips), trips)
 
@@ -84,3 +85,11 @@ def score_trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every trip for meter faults and fraud that the fixed limits let through."""
     trips = Archive(spark, data_dir).trips(PICKUP, DROPOFF)
     return oddities.score_trips(oddities.fit_norms(trips), trips)
+
+
+def check_scores_against_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many of the faults that inspectors found the anomaly scores also find."""
+    archive = Archive(spark, data_dir)
+    norms = oddities.fit_norms(archive.trips(PICKUP, DROPOFF))
+    inspected = plausible_trips(clean_trips(archive.landed("inspected_trips")))
+    return oddities.compare_with_inspections(norms, with_zones(inspected, archive.zones()))

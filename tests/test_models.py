@@ -1,5 +1,6 @@
 """The models against simple baselines on held-out months, and on inputs with a known answer."""
 
+from collections import Counter
 from datetime import timedelta
 
 import numpy as np
@@ -234,3 +235,42 @@ def test_every_trip_is_scored_and_few_are_suspect(spark, sample_archive, split):
     found = in_pandas(queries.score_trip_anomalies(spark, sample_archive))
     assert len(found) == sum(map(len, split)) and found.anomaly_score.between(0, 1e3).all()
     assert 0 < found.is_suspect.mean() < 0.02
+
+
+@pytest.mark.parametrize("rate_code", [42.0, 99.0, None])
+def test_a_tenfold_fare_is_suspect_under_any_rate_code(spark, sample_archive, norms, rate_code):
+    # The fault is made up for the test.
+    fault = {
+        "ratecode_id": F.lit(rate_code).cast("double"),
+        "fare_amount": F.expr("fare_amount * 10"),
+        "total_amount": F.expr("total_amount + fare_amount * 9"),
+    }
+    faulty = Archive(spark, sample_archive).trips(PICKUP, DROPOFF).withColumns(fault)
+    caught = "avg(IF(is_suspect AND main_signal = 'fare', 1, 0))"
+    assert oddities.score_trips(norms, faulty).selectExpr(caught).first()[0] >= 0.95
+
+
+def test_scores_set_faulty_trips_apart_from_sound_ones(spark, sample_archive):
+    found = queries.check_scores_against_inspections(spark, sample_archive).dropna()
+    shares = dict(values(found, "verdict", "suspect_share"))
+    false_alarms = shares.pop("sound")
+    assert false_alarms < 0.03 and min(shares.values()) > 3 * false_alarms
+
+
+def test_a_borough_is_inferred_for_every_id_that_gives_none(spark):
+    zones = [(1, "Hill", "A"), (2, "Dale", "B"), (3, None, "Unknown")]
+    trips = staged(spark, [ride(1, 2)] * 5 + [ride(1, end) for end in (3, 99, None)], zones)
+    inferred = boroughs.infer_boroughs(boroughs.fit_boroughs(trips), trips)
+    found = values(inferred, "do_location_id", "inferred_borough")
+    assert found == [(3, "Dale"), (99, "Dale"), (None, "Dale")]
+
+
+def test_on_few_trips_the_forecast_beats_repeating_the_last_week(spark, sample_archive):
+    trips = expected_trips(sample_archive).dropna(subset="pu_location_id")
+    week = trips[trips.pickup_datetime.between(at("2024-11-24"), at("2024-12-01"), "left")]
+    pickups = week.pickup_datetime.dt
+    counts = Counter(zip(week.pu_location_id, pickups.weekday, pickups.hour))
+    found = in_pandas(queries.forecast_zone_demand(spark, sample_archive))
+    hours = zip(found.location_id, found.hour_start.dt.weekday, found.hour_start.dt.hour)
+    baseline = ((found.actual_trips - [counts[hour] for hour in hours]) ** 2).sum()
+    assert ((found.actual_trips - found.forecast_trips) ** 2).sum() <= baseline
