@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabledger.operators.marts import monthly_summary
-from cabledger.reports import demand, fleet, overview, payments, release, revenue, traffic
+from cabledger.reports import demand, fleet, overview, payments, release, revenue, shifts, traffic
 from cabledger.sources.archive import Archive
 
 
@@ -146,3 +146,8 @@ def wait_to_next_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
 def poolable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the trips that could have shared a cab with another on the same route."""
     return fleet.poolable_trips(Archive(spark, data_dir).trips())
+
+
+def chain_trips_into_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain the trips into the shifts that cabs could have driven."""
+    return shifts.chain_shifts(Archive(spark, data_dir).trips())

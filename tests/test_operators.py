@@ -2,15 +2,18 @@
 
 import math
 import random
+import re
 from itertools import accumulate
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cabledger.functions.keys import group_key
 from cabledger.operators import order_statistics
+from cabledger.operators.chains import chain_heads, running_clamp
 from cabledger.operators.checks import AcceptedValues, NotNull, run_checks
-from cabledger.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, rows_not_held, sifted
+from cabledger.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, rows_not_held
 from cabledger.operators.running import running_totals
 from tests.rows import assert_same_rows, frame, values
 
@@ -68,15 +71,34 @@ def test_the_broadcast_check_weighs_texts(spark, settings):
     assert not fits_broadcast(spark.range(1000))
 
 
-@pytest.mark.parametrize(("limit", "compared"), [(0, 5), (1_000_000, 4)])
-def test_new_rows_are_found_with_and_without_sifting(spark, settings, limit, compared):
-    settings({BROADCAST_LIMIT_SETTING: limit})
+def test_new_rows_are_found_by_shuffling_only_fingerprints(spark, settings, plan_of):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     held = frame(spark, [(1, math.nan), (None, 0.0), (2, None), (2, None), (9, 9.0)], KEYED)
-    offered = [(1, math.nan), (None, -0.0), (2, None), (2, 0.0), (2, 0.0), (None, None)]
-    held = sifted(held, frame(spark, offered, KEYED), len(offered), list(KEYED))
-    assert held.count() == compared
+    offered = [(1, math.nan), (None, -0.0), (2, None), (2, 0.0), (None, None)]
     new = rows_not_held(frame(spark, offered, KEYED), held, list(KEYED))
     assert values(new, "*") == [(2, 0.0), (None, None)]
+    assert re.search(r"Exchange\nInput \[2\]: \[fingerprint_high", plan_of(new))
+
+
+@pytest.mark.parametrize("grouping", [0, 1])
+def test_a_null_is_never_confused_with_a_value_in_a_key(spark, grouping):
+    flags = "VALUES (true), (false), (NULL)"
+    rows = spark.sql(f"SELECT * FROM ({flags}) one (a), ({flags}) other (b)")
+    assert rows.select(group_key(grouping, ["a", "b"])).distinct().count() == 9
+
+
+def test_a_running_clamp_crosses_blocks_of_blocks(spark):
+    chance = random.Random(8)
+    limits = [(place, chance.randrange(-9, 4), chance.randrange(-3, 9)) for place in range(90)]
+    rows = frame(spark, limits, dict.fromkeys(["place", "low", "high"], "bigint"))
+    expected = accumulate(limits, lambda value, row: min(max(value, row[1]), row[2]), initial=0)
+    found = running_clamp(rows, len(limits), block_rows=5)
+    assert values(found, "place", "before") == list(enumerate(expected))[:-1]
+
+
+def test_every_link_of_a_long_chain_finds_its_head(spark):
+    links = spark.range(100).where("id % 40 > 0").selectExpr("id", "id - 1 AS previous")
+    assert values(chain_heads(links), "*") == [(n, n - n % 40) for n in range(100) if n % 40]
 
 
 def test_checks_count_offending_rows(spark):
@@ -85,8 +107,8 @@ def test_checks_count_offending_rows(spark):
     checks = [NotNull("fare"), AcceptedValues("label", ("Cash", "Dispute"))]
     results = run_checks({"full": rows, "empty": rows.limit(0)}, {"full": checks, "empty": checks})
     assert values(results, "*") == [
-        ("empty", "fare", "not_null", 0, True),
-        ("empty", "label", "accepted_values", 0, True),
-        ("full", "fare", "not_null", 1, False),
-        ("full", "label", "accepted_values", 2, False),
+        ("empty", "fare", "not_null", 0, 0, True),
+        ("empty", "label", "accepted_values", 0, 0, True),
+        ("full", "fare", "not_null", 4, 1, False),
+        ("full", "label", "accepted_values", 4, 2, False),
     ]
