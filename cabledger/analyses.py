@@ -10,7 +10,7 @@ from cabledger.estimates import sample, sketches
 from cabledger.models import demand as forecast
 from cabledger.models import tariff, zone_kinds
 from cabledger.network import balance, communities, paths, rank, regions
-from cabledger.plans import stock
+from cabledger.plans import stock, zone_history
 from cabledger.quality import (
     accounts,
     anomalies,
@@ -20,7 +20,7 @@ from cabledger.quality import (
     outages,
     surcharges,
 )
-from cabledger.reports import demand, fleet, overview, payments, release, revenue, traffic
+from cabledger.reports import demand, fleet, overview, payments, release, revenue, shifts, traffic
 from cabledger.sources.selection import Selection
 
 
@@ -73,6 +73,8 @@ ANALYSES = {
     "peak_concurrent_trips": Analysis(fleet.peak_concurrent_trips, "trips"),
     "wait_to_next_pickup": Analysis(fleet.wait_to_next_pickup, "trips"),
     "poolable_trips": Analysis(fleet.poolable_trips, "trips"),
+    "chain_trips_into_shifts": Analysis(shifts.chain_shifts, "trips"),
+    "trips_by_zone_version": Analysis(zone_history.trips_by_version, "trips", "zone_history"),
     # Audits of the landed files
     "cleaning_audit": Analysis(landed_files.cleaning_counts, "landed", "rules"),
     "cleaning_rule_impact": Analysis(landed_files.rule_impact, "landed", "rules"),

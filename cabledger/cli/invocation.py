@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 from functools import cached_property
 from typing import Any
 
@@ -56,8 +56,13 @@ OPTIONS = {
     "--last": {**MONTH, "required": True},
     "--months": {**MONTH, "nargs": "+", "help": "only these months (default: all)"},
     "--date": {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    "--valid-from": {
+        "type": datetime.fromisoformat,
+        "metavar": "TIME",
+        "help": "when the edition came into force (default, for the first one: always)",
+    },
     "--append": {**SWITCH, "help": "add to the month instead of replacing it"},
-    "--incremental": {**SWITCH, "help": "rebuild and check only this month of the marts"},
+    "--incremental": {**SWITCH, "help": "rebuild only this month of the marts"},
     "--stale": {**SWITCH, "help": "rebuild only the months that are found to be out of date"},
     "--screen": {**SWITCH, "help": "hold back files that look misnamed or cut short"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, for example every '10 minutes'"},

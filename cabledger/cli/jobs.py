@@ -14,9 +14,10 @@ from cabledger.plans.publish import build_marts
 from cabledger.plans.rejects import merge_strays, quarantine_files
 from cabledger.plans.staleness import build_stale_months
 from cabledger.plans.transform import transform_file
+from cabledger.plans.zone_history import record_edition
 from cabledger.plans.zones import restate_zones, seed_zones
 from cabledger.sources.landing import LandedFile, read_landed_files
-from cabledger.sources.zone_csv import read_zone_csv, valid_zones
+from cabledger.sources.zone_csv import last_entries, read_zone_csv, valid_zones
 from cabledger.streaming.arrivals import watch_landing
 from cabledger.streaming.feeds import FEED_JOBS
 from cabledger.streaming.runner import read_feed
@@ -42,6 +43,7 @@ def add_commands(commands: Any) -> None:
         quarantine: ("--input", "--months"),
         merge_late: ("--input", *RESULT),
         restate: ("--csv", *RESULT),
+        record_zones: ("--csv", "--valid-from"),
         delete: ("--year-month",),
         add_column: ("column", "type"),
         compact: (),
@@ -87,7 +89,7 @@ def build(call: Invocation) -> None:
 
 
 def check(call: Invocation) -> bool:
-    """Run the data checks."""
+    """Run the data checks. Months that are not named count with their last findings, if current."""
     return checking.check_marts(call.warehouse, call.args.months).passed
 
 
@@ -156,6 +158,12 @@ def restate(call: Invocation) -> None:
     call.deliver(restate_zones(call.warehouse, call.zone_csv("csv")))
 
 
+def record_zones(call: Invocation) -> None:
+    """Enter an edition of the zone lookup in the zone history, without restating the marts."""
+    edition = last_entries(read_zone_csv(call.zone_csv("csv")))
+    record_edition(call.open_or_start_warehouse(), edition, call.args.valid_from)
+
+
 def delete(call: Invocation) -> None:
     """Remove one pickup month from the trips table."""
     unload_month(call.warehouse, call.args.year_month)

@@ -6,7 +6,7 @@ stored. So any job can be tried on the whole history without touching a standing
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,16 +28,18 @@ from cabledger.plans.rejects import merge_strays, quarantine_files
 from cabledger.plans.runs import rebuild, run_month
 from cabledger.plans.staleness import build_stale_months
 from cabledger.plans.transform import transform_files
+from cabledger.plans.zone_history import record_edition, trips_by_version
 from cabledger.plans.zones import restate_zones, seed_zones
 from cabledger.schema import SUMMARY_KEYS, ddl
 from cabledger.session import together
 from cabledger.sources.archive import Archive, file_months
 from cabledger.sources.cleaned import write_cleaned_history
 from cabledger.sources.files import Location
-from cabledger.sources.landing import LandedFile, land_files
+from cabledger.sources.landing import LandedFile, land_files, landed_files
 from cabledger.sources.partitions import PARTITIONS, in_partitions, with_partitions
 from cabledger.sources.scratch import scratch_folder
 from cabledger.sources.warehouse import Warehouse
+from cabledger.sources.zone_csv import last_entries, parse_zone_lines
 
 # Uses all five relations: how many loaded rows of each borough reach each later layer.
 ROWS_PER_LAYER_SQL = """
@@ -198,6 +200,17 @@ def refresh_month(spark: SparkSession, data_dir: str, day: str = "2024-06-01") -
     return warehouse.summary.read().select(*SUMMARY_KEYS, "trip_count", "total_revenue")
 
 
+def track_checks_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the monthly run for each file in turn, and return the history of the checks after each."""
+    archive = Archive(spark, data_dir)
+    held, delivered = archive.table("loaded_trips"), archive.table("raw_trips")
+    with warehouse_and_landing(held, delivered, archive.zones()) as (warehouse, landing):
+        build_marts(warehouse)
+        for month in sorted(file.month for file in landed_files(landing)):
+            run_month(warehouse, landing, month.start, incremental=True)
+    return warehouse.check_history.read()
+
+
 def adhoc_sql_over_marts(
     spark: SparkSession, data_dir: str, statement: str = ROWS_PER_LAYER_SQL
 ) -> DataFrame:
@@ -233,8 +246,7 @@ def apply_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_sound_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply only the reissues that pass screening, so that a bad file cannot wipe out a month."""
     archive = Archive(spark, data_dir)
-    reissued = archive.table("reissued_trips")
-    with warehouse_and_landing(archive.clean(), reissued) as (warehouse, landing):
+    with warehouse_and_landing(archive.clean(), archive.later_editions()) as (warehouse, landing):
         warehouse.ledger.record(map(LandedFile, file_months(archive.landed())), finished=True)
         ingest_due_files(warehouse, landing, sound_editions(archive.editions(), warehouse.rules))
     return stock.editions_stock(warehouse)
@@ -275,6 +287,17 @@ def restate_for_zone_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     return restate_zones(warehouse, csv)
 
 
+def keep_zone_history(
+    spark: SparkSession, data_dir: str, revised_from: datetime = datetime(2024, 7, 1)
+) -> DataFrame:
+    """Record both editions of the lookup, and credit each trip to the versions then in force."""
+    archive, warehouse = Archive(spark, data_dir), Warehouse.scratch(spark)
+    record_edition(warehouse, archive.zones(), valid_from=None)
+    revised = last_entries(parse_zone_lines(archive.table("zone_csv_lines")))
+    record_edition(warehouse, revised, revised_from)
+    return trips_by_version(archive.trips(), warehouse.zone_history.read())
+
+
 def evolve_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the district fee to the trips table, load the drifted files and report all months."""
     archive = Archive(spark, data_dir)

@@ -6,7 +6,9 @@ SELECT trip_month, pu_borough,
 FROM (
     SELECT 'before' AS side, trip_month, pu_borough, total_amount FROM trips
     UNION ALL
-    SELECT 'after', trip_month, borough, total_amount
-    FROM trips LEFT JOIN revised_zones ON location_id = pu_location_id
+    SELECT 'after', trip_month, origin.borough, total_amount
+    FROM trips
+    LEFT JOIN revised_zones origin ON origin.location_id = pu_location_id
+    LEFT JOIN revised_zones destination ON destination.location_id = do_location_id
 )
 GROUP BY ALL

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from cabledger.functions.clock import month_start
 from cabledger.functions.money import money_sum, money_sum_or_zero
 from cabledger.operators.cleaning import plausible_trips
-from cabledger.operators.labelling import PICKUP, join_zones
+from cabledger.operators.labelling import join_zones
 from cabledger.operators.saved import save
 from cabledger.plans.publish import build_marts
+from cabledger.schema import ROUTE
 from cabledger.sources.files import Location
 from cabledger.sources.warehouse import Warehouse
 from cabledger.sources.zone_csv import read_zone_csv, valid_zones
@@ -36,6 +37,7 @@ def replace_zones(warehouse: Warehouse, zones: DataFrame) -> tuple[int, ...]:
 
     Those are kept but warned of, because their trips will count once for each entry.
     """
+    warehouse.check_book.forget(None)
     warehouse.zones.overwrite(zones)
     repeated = warehouse.zones.read().groupBy("location_id").count().where("count > 1").collect()
     repeated_ids = tuple(sorted(row.location_id for row in repeated))
@@ -59,19 +61,19 @@ def seed_zones(warehouse: Warehouse, csv: Location) -> SeedReport:
 def restate_zones(warehouse: Warehouse, csv: Location) -> DataFrame:
     """Adopt a new lookup, rebuild all marts, and show each borough's months before and after.
 
-    The figures count a trip once for each entry of its pickup id. They are not taken from the
-    facts, in which a repeated drop-off id multiplies trips as well.
+    As in the marts, a trip counts once for each pair of entries of its pickup and drop-off id. The
+    figures come from the trips table, because the old marts need not have been up to date.
     """
     old_zones = save(warehouse.zones.read()).rows
     seed_zones(warehouse, csv)
     build_marts(warehouse)
-    pickups = save(
+    routes = save(
         plausible_trips(warehouse.trips.read(), warehouse.rules)
-        .groupBy(month_start("pickup_datetime").alias("trip_month"), "pu_location_id")
+        .groupBy(month_start("pickup_datetime").alias("trip_month"), *ROUTE)
         .agg(F.count("*").alias("trips"), money_sum("total_amount").alias("revenue"))
     )
     before, after = (
-        join_zones(pickups.rows, zones, [PICKUP]).withColumnsRenamed(
+        join_zones(routes.rows, zones).withColumnsRenamed(
             {"trips": f"trips_{side}", "revenue": f"revenue_{side}"}
         )
         for side, zones in (("before", old_zones), ("after", warehouse.zones.read()))

@@ -12,7 +12,13 @@ from cabledger.operators.cleaning import Rules, all_met, clean_trips, plausible_
 from cabledger.operators.labelling import with_labels, with_zones
 from cabledger.operators.marts import with_tip_pct
 from cabledger.sources.files import Location
-from cabledger.sources.landing import LandedFile, landed_files, newest_editions, read_landed_files
+from cabledger.sources.landing import (
+    LandedFile,
+    landed_files,
+    newest_editions,
+    read_as_delivered,
+    read_landed_files,
+)
 from cabledger.sources.warehouse import Warehouse
 from cabledger.sources.zone_csv import read_zone_csv, valid_zones
 
@@ -41,6 +47,10 @@ class Selection:
     def zones(self) -> DataFrame:
         return self.warehouse.zones.read()
 
+    @property
+    def zone_history(self) -> DataFrame:
+        return self.warehouse.zone_history.read()
+
     @property
     def trips_table(self) -> DataFrame:
         return self.warehouse.trips.read(self.months)
@@ -99,11 +109,11 @@ class Selection:
 
     @property
     def delivered_files(self) -> list[DataFrame]:
-        """Each month's newest file in its own layout, with its ``file_month``."""
-        read = self.warehouse.spark.read.parquet
+        """Each month's newest file in each of its own layouts, with its ``file_month``."""
         return [
-            read(str(self.landing / file.name)).withColumn("file_month", F.lit(str(month)))
+            part.withColumn("file_month", F.lit(str(month)))
             for month, file in newest_editions(self._files()).items()
+            for part in read_as_delivered(self.landing, file)
         ]
 
     def _files(self) -> list[LandedFile]:

@@ -8,6 +8,7 @@ from cabledger import duckdb_sql
 from cabledger.analyses import ANALYSES
 from cabledger.months import Month
 from cabledger.plans.runs import backfill
+from cabledger.plans.zone_history import record_edition
 from cabledger.sources.archive import Archive
 from cabledger.sources.landing import land_files
 from cabledger.sources.selection import Selection
@@ -21,7 +22,7 @@ STATEMENTS = duckdb_sql.statements()
 # The archive's tables that each landing folder holds.
 LANDINGS = {
     "first": ["raw_trips"],
-    "reissued": ["raw_trips", "reissued_trips"],
+    "reissued": ["raw_trips", "reissued_trips", "redelivered_trips"],
     "drifted": ["drifted_trips"],
 }
 REQUIRED_SETTINGS = {
@@ -38,6 +39,7 @@ def select(spark, awkward_archive):
             land_files(archive.table(table), warehouse.root / landing)
     csv = archive.unpack_zone_csv(warehouse.root)
     warehouse.zones.overwrite(archive.zones())
+    record_edition(warehouse, archive.zones(), valid_from=None)
     backfill(warehouse, warehouse.root / "first", Month(2023, 1), Month(2025, 12))
     return lambda landing, months=None: Selection(warehouse, months, warehouse.root / landing, csv)
 

@@ -1,11 +1,15 @@
-"""Reading the zone lookup from its CSV file."""
+"""Reading the zone lookup from its CSV file, and keeping its history."""
 
 import csv
 import io
 import random
 
+import pytest
+
+from cabledger.plans.zone_history import record_edition, trips_by_version
 from cabledger.plans.zones import SeedReport, seed_zones
-from tests.rows import assert_same_rows, local_path, values
+from cabledger.sources.zone_csv import last_entries, read_zone_csv
+from tests.rows import assert_same_rows, at, local_path, ride, table_rows, values, zones_frame
 
 
 def seed(warehouse, folder, text):
@@ -47,3 +51,37 @@ def test_columns_that_the_header_adds_are_dropped(warehouse, folder):
     lines = ['"LocationID","Borough","Zone","area"', '1,"Hill","A","North, Upper"', "2,Dale,B"]
     assert seed(warehouse, folder, "\r\n".join(lines)) == SeedReport(1, 2, repeated_ids=())
     assert values(warehouse.zones.read(), "*") == [(1, "Hill", "A")]
+
+
+JULY, OCTOBER = at("2024-07-01"), at("2024-10-01")
+FIRST_EDITION = [(1, "Hill", None), (2, "Dale", "B"), (3, "Dale", "C")]
+SECOND_EDITION = [(1, "Hill", None), (2, "Hill", "B"), (4, "Shore", "D")]
+
+
+def test_the_history_keeps_each_version_and_ignores_a_repeated_edition(spark, warehouse):
+    def record(zones, valid_from):
+        return record_edition(warehouse, zones_frame(spark, zones), valid_from)
+
+    editions = [(FIRST_EDITION, None), (SECOND_EDITION, JULY), (FIRST_EDITION[:2], OCTOBER)]
+    assert [record(*edition) for edition in editions + editions[1:]] == [3, 4, 3, 0, 0]
+    with pytest.raises(ValueError, match="already reaches"):
+        record(FIRST_EDITION, JULY)
+    with pytest.raises(ValueError, match="each id once"):
+        record(FIRST_EDITION * 2, at("2025-01-01"))
+
+    rides = [ride(2, 2, "2024-06-30 23:45:00"), ride(2, 3, JULY), ride(4, 1, OCTOBER)]
+    credited = trips_by_version(table_rows(spark, rides), warehouse.zone_history.read())
+    assert values(credited.drop("zone_name"), "*") == [
+        (1, None, None, "Hill", 0, 1, 0),
+        (2, JULY, OCTOBER, "Hill", 1, 1, 15),
+        (2, OCTOBER, None, "Dale", 0, 0, 0),
+        (2, None, JULY, "Dale", 1, 0, 15),
+        (3, None, JULY, "Dale", 0, 0, 0),
+        (4, JULY, OCTOBER, "Shore", 0, 0, 0),
+    ]
+
+
+def test_the_last_line_of_a_repeated_id_enters_the_history(folder):
+    local_path(folder / "zones.csv").write_text("1,Hill,A\n2,Dale,B\n1,,A\n1,Shore\n")
+    entries = last_entries(read_zone_csv(folder / "zones.csv"))
+    assert values(entries, "*") == [(1, None, "A"), (2, "Dale", "B")]
