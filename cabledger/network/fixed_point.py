@@ -39,8 +39,10 @@ def fixed_point(start: DataFrame, step: Step, steps_per_pass: int, tolerance: fl
         if attempt.figures["largest_error"] <= tolerance:
             return attempt.rows.selectExpr("zone", "results[0] AS value")
         if len(weights) == 1 or _squared_error(attempt) <= _squared_error(state):
+            state.release()
             state, trusted = attempt, trusted + 1
         else:
+            attempt.release()
             trusted = 1
     raise RuntimeError(f"the values did not settle within {MAX_PASSES} passes")
 
