@@ -130,7 +130,9 @@ class AdditiveModel:
         self.terms += terms
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, plan: Boosting = Boosting()) -> AdditiveModel:
+    def fit(
+        cls, rows: np.ndarray, labels: np.ndarray, plan: Boosting = Boosting()
+    ) -> AdditiveModel:
         """Fit the single features, and then the pairs that best explain what those leave over.
 
         Without examples of both labels, the model is its intercept.

@@ -136,7 +136,8 @@ class PassageIndex:
         # A band is two strips of diagonals wide, so each hit counts in two bands.
         shift = len(self.codes) // self.band + 2
         strip = np.repeat((at - offset) // self.band + shift, counts)
-        shape = len(texts.bounds), len(self.passage_starts), len(texts.codes) // self.band + shift + 1
+        strips = len(texts.codes) // self.band + shift + 1
+        shape = len(texts.bounds), len(self.passage_starts), strips
         keys = np.ravel_multi_index((np.repeat(text, counts), ranges(first, counts), strip), shape)
         keys, hits = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
         text, passage, strip = np.unravel_index(keys, shape)

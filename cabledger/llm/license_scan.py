@@ -29,10 +29,11 @@ LEAST_FINGERPRINT_SHARE = 0.1
 BAND = 12
 MATCH_SCORE, EDIT_COST = 2, 1
 SIEVE_BITS = 18
+MATCH_FIELDS = "start long, end long, license string, words int, coverage double"
 
 
 class Match(NamedTuple):
-    """An occurrence: its code points, and how many and what share of the template's words it has."""
+    """An occurrence: its code points, and the number and share of its template's words in it."""
 
     start: int
     end: int
@@ -42,7 +43,7 @@ class Match(NamedTuple):
 
 
 def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
-    """The positions that hold the least hash of some ``window`` neighbours; the last among equals."""
+    """The positions of the least hash of any ``window`` neighbours; the last among equals."""
     backwards = np.lib.stride_tricks.sliding_window_view(hashes, window)[:, ::-1]
     return np.unique(np.arange(len(backwards)) + window - 1 - backwards.argmin(axis=1))
 
@@ -138,7 +139,9 @@ class LicenseIndex:
 
     def __init__(self, templates: Mapping[str, Sequence[str]], min_coverage: float):
         self.min_coverage = min_coverage
-        self.templates = [_Template.parse(name, one) for name in templates for one in templates[name]]
+        self.templates = [
+            _Template.parse(name, wording) for name in templates for wording in templates[name]
+        ]
         self.places = defaultdict(list)
         for number, template in enumerate(self.templates):
             for offset, fingerprint in template.fingerprints.items():
@@ -174,9 +177,9 @@ class LicenseIndex:
                 matched = align(template.words, nearby, low - first, high - first)
                 coverage = len(matched) / length
                 if coverage >= self.min_coverage and template.has_key_phrases(matched):
-                    start = words.starts[first + min(matched.values())] - words.text_starts[text]
-                    stop = words.ends[first + max(matched.values())] - words.text_starts[text]
-                    yield text, Match(int(start), int(stop), template.license, len(matched), coverage)
+                    at = [first + position for position in matched.values()]
+                    span = (words.starts[min(at)], words.ends[max(at)]) - words.text_starts[text]
+                    yield text, Match(*span.tolist(), template.license, len(matched), coverage)
 
     def scan(self, texts: Sequence[str]) -> list[list[Match]]:
         """The matches in each text, by start."""
@@ -198,5 +201,5 @@ def scan_licenses(
     if not 0 < min_coverage <= 1:
         raise ValueError("the least coverage lies above 0 and up to 1")
     index = docs.sparkSession.sparkContext.broadcast(LicenseIndex(templates, min_coverage))
-    schema = "matches array<struct<start long, end long, license string, words int, coverage double>>"
+    schema = f"matches array<struct<{MATCH_FIELDS}>>"
     return map_texts(docs.select("doc_id", "text"), lambda texts: [index.value.scan(texts)], schema)

@@ -43,7 +43,7 @@ def _stream() -> Column:
 
 
 def _turns(weights: DataFrame, period: int) -> DataFrame:
-    """For each ``offset`` of one period: the ``stream`` that gets it, and which ``turn`` that is."""
+    """For each ``offset`` of one period: the ``stream`` that gets it, and its ``turn``."""
     streams = F.col("streams")
 
     def give_slot(state: Column, slot: Column) -> Column:
@@ -90,11 +90,8 @@ def _ranked(docs: DataFrame, count: int, seed: int) -> DataFrame:
     )
     stream = Window.partitionBy("stream")
     earlier = F.sum("count").over(stream.orderBy("shard")) - F.col("count")
-    shards = (
-        rows.groupBy("stream", "shard")
-        .count()
-        .select("stream", "shard", earlier.alias("earlier"), F.sum("count").over(stream).alias("size"))
-    )
+    figures = earlier.alias("earlier"), F.sum("count").over(stream).alias("size")
+    shards = rows.groupBy("stream", "shard").count().select("stream", "shard", *figures)
     within = F.row_number().over(Window.partitionBy("stream", "shard").orderBy("order"))
     return rows.join(save(shards).as_lookup(), ["stream", "shard"]).select(
         "row", "stream", "size", (F.col("earlier") + within - 1).alias("rank")
@@ -110,15 +107,16 @@ def mix_sources(
 ) -> DataFrame:
     """A mixture of ``length`` documents, by default as many as there are, one row for each draw.
 
-    ``weights`` has ``source`` and an integer ``weight``. A source with more documents than its share
-    gives a random part of them, and one with fewer is gone through again. To the documents' columns
-    this adds, replacing any of the same name: ``position`` in the mixture, the ``slot`` of the block
-    in the mixture, the ``block`` and ``epoch`` within the source, all from 0, and ``target_share``.
+    ``weights`` has ``source`` and an integer ``weight``. A source with more documents than its
+    share gives a random part of them, and one with fewer is gone through again. To the documents'
+    columns this adds, replacing any of the same name: ``position`` in the mixture, the ``slot`` of
+    the block in the mixture, the ``block`` and ``epoch`` within the source, all from 0, and
+    ``target_share``.
 
-    A null source is a source like any other. Sources without a positive weight are left out, weights
-    without documents are ignored, and repeated weights add up. Equal deadlines go to the first
-    source by name. Rows with the same or a null id are separate documents, next to each other in
-    any order. Texts are not looked at, and no rows give none.
+    A null source is a source like any other. Sources without a positive weight are left out,
+    weights without documents are ignored, and repeated weights add up. Equal deadlines go to the
+    first source by name. Rows with the same or a null id are separate documents, next to each other
+    in any order. Texts are not looked at, and no rows give none.
     """
     if block_size < 1:
         raise ValueError("a block holds at least one document")

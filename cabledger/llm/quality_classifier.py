@@ -23,7 +23,7 @@ from cabledger.llm.tokens import (
 )
 from cabledger.llm.training import SampleBound, labelled_sample, sigmoid
 
-CHARACTER_CLASSES = ("symbols", "capitals", "small_letters", "digits", "pauses", "outcries", "spaces")
+CHARACTER_CLASSES = ("symbols", "capitals", "letters", "digits", "pauses", "outcries", "spaces")
 
 # All but the first three are shares: of the characters, words, five-word runs or lines.
 FEATURES = (
@@ -44,7 +44,7 @@ FEATURES = (
 def _character_class(sign: str) -> str:
     category = unicodedata.category(sign)
     if category[0] in "LM":
-        return "capitals" if category == "Lu" else "small_letters"
+        return "capitals" if category == "Lu" else "letters"
     if category[0] == "N":
         return "digits"
     if sign in ".,;:!?":

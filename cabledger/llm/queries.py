@@ -47,14 +47,13 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licences, with the span and the coverage of every match."""
     matches = F.col("matches")
+    coverages = F.transform(matches, lambda one: F.round(one["coverage"], 3))
     return scan_licenses(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.size(matches).cast("long").alias("n_matches"),
         F.array_join(F.sort_array(F.array_distinct(matches["license"])), ",").alias("licenses"),
         listed(F.transform(matches, lambda one: span(one, one["license"]))).alias("spans"),
-        F.array_join(F.transform(matches, lambda one: F.round(one["coverage"], 3)), ",").alias(
-            "coverages"
-        ),
+        F.array_join(coverages, ",").alias("coverages"),
     )
 
 
@@ -70,7 +69,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, folds=5)
     model = fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= GOOD_QUALITY_FROM).cast("int").alias("predicted")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("doc_id")
         .agg(spans.alias("spans"), F.max("coverage").alias("coverage"))
     )
-    return docs.select("doc_id").join(leaks, "doc_id", "left").select(
+    judged = docs.select("doc_id").join(leaks, "doc_id", "left")
+    return judged.select(
         "doc_id",
         F.col("spans").isNotNull().alias("contaminated"),
         F.zeroifnull(F.array_size("spans")).cast("long").alias("n_items"),

@@ -48,10 +48,12 @@ def encoding_of(token: Column) -> Column:
 def uniformity(values: Column, base: Column) -> Column:
     """Pearson's chi-squared for how often each digit from 0 to ``base`` - 1 occurs."""
     length = F.size(values)
-    squared_counts = F.transform(
-        F.array_distinct(values), lambda digit: (length - F.size(F.array_remove(values, digit))) ** 2
-    )
-    return base * total(squared_counts, "double") / length - length
+
+    def squared_count(digit: Column) -> Column:
+        return (length - F.size(F.array_remove(values, digit))) ** 2
+
+    squares = total(F.transform(F.array_distinct(values), squared_count), "double")
+    return base * squares / length - length
 
 
 def _neighbour_score(standardised: Column) -> Column:

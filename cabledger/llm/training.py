@@ -12,13 +12,15 @@ from cabledger.operators.saved import save
 
 @dataclass(frozen=True)
 class SampleBound:
-    """A classifier is fitted on at most so many labelled documents, of so many characters in all."""
+    """A classifier is fitted on at most so many labelled documents and so many characters."""
 
     rows: int = 12_000
     chars: int = 30_000_000
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound
+) -> DataFrame:
     """``text`` and a ``label`` of 0 or 1, with a ``draw`` that puts the rows in a fixed order.
 
     Documents are drawn by a hash of their id and taken whole. Null labels are left out. An id or a

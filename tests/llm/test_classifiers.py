@@ -94,7 +94,9 @@ def test_insults_are_found_in_each_language_and_anywhere_in_a_text(spark):
     assert [(row.language, row.toxic) for row in scored[300:]] == cases[300:]
 
 
-@pytest.mark.parametrize(("fit", "score"), [(fit_quality, score_quality), (fit_toxicity, score_toxicity)])
+@pytest.mark.parametrize(
+    ("fit", "score"), [(fit_quality, score_quality), (fit_toxicity, score_toxicity)]
+)
 def test_without_labels_all_texts_score_alike(spark, fit, score):
     docs = documents(spark, [prose(0), "", None])
     scores = {row.score for row in score(docs, fit(docs, labels(spark, "y", []), "y")).collect()}
@@ -111,10 +113,14 @@ def test_the_sample_keeps_its_bounds_and_whole_texts(spark):
 
 @pytest.mark.parametrize(
     ("query", "label", "share", "accuracy"),
-    [(queries.quality_scores, "quality", 1 / 5, 0.99), (queries.toxicity_scores, "toxic", 1 / 3, 0.97)],
+    [
+        (queries.quality_scores, "quality", 1 / 5, 0.99),
+        (queries.toxicity_scores, "toxic", 1 / 3, 0.97),
+    ],
 )
 def test_held_out_accuracy_on_the_large_sample(spark, large_archive, query, label, share, accuracy):
     found = query(spark, large_archive).toArrow().to_pandas()
-    assert found.score.between(0, 1).all() and found.held_out.mean() == pytest.approx(share, abs=0.02)
+    assert found.score.between(0, 1).all()
+    assert found.held_out.mean() == pytest.approx(share, abs=0.02)
     judged = found[found.held_out].merge(pd.read_parquet(f"{large_archive}/labels.parquet"))
     assert (judged.predicted == judged[label]).mean() >= accuracy

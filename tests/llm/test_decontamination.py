@@ -21,8 +21,8 @@ def fewest_edits(passage, text):
 
 
 def benchmark(spark, texts):
-    table = {"item_id": pa.array(range(len(texts)), pa.int64()), "text": pa.array(texts, pa.string())}
-    return spark.createDataFrame(pa.table(table))
+    columns = [pa.array(range(len(texts)), pa.int64()), pa.array(texts, pa.string())]
+    return spark.createDataFrame(pa.table(columns, ["item_id", "text"]))
 
 
 @pytest.mark.parametrize("hits_at_once", [50, 1_000_000])

@@ -32,8 +32,8 @@ def entity_spans(text):
 
 def test_entities_are_found_exactly(spark):
     chance = random.Random(0)
-    pieces = ["a@b.c", "_x", "@", "1.2.", "0255.", "256", "4111 1111 1111 1111", "+1 (555) ", "0100"]
-    pieces += [" ", "-", "😀", "٣", "\n"]
+    pieces = ["a@b.c", "_x", "@", "1.2.", "0255.", "256", "4111 1111 1111 1111"]
+    pieces += ["+1 (555) ", "0100", " ", "-", "😀", "٣", "\n"]
     texts = ["".join(chance.choices(pieces, k=at % 25)) for at in range(600)] + [None]
     very_long = ["a" * 200_000 + " x@example.org", "1 " * 100_000, "a@" + "b." * 100_000 + "c"]
     found = by_id(sanitise(documents(spark, texts + very_long)))

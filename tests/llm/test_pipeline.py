@@ -23,7 +23,7 @@ def write_tables(folder, marks):
 
 def test_each_stage_acts_on_its_own_cases_and_on_no_others(spark, tmp_path):
     marks = [int(at % 4 == 0) for at in range(200)]
-    texts = [f"{prose(at, 40)} {'blockhead ' * mark}{prose(at + 500)}" for at, mark in enumerate(marks)]
+    texts = [f"{prose(at, 40)} {'blockhead ' * marks[at]}{prose(at + 500)}" for at in range(200)]
     texts += [f"blockhead {prose(1000)}", texts[1].upper(), f"{texts[2]} and more", None, "", None]
     texts += [f"{prose(1001)} {ITEM}", f"{prose(1002, 20_000)} x@example.org"]
     docs = documents(spark, [*texts, texts[3], prose(1003)], [*range(208), 3, None])

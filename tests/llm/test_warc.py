@@ -17,7 +17,8 @@ from cabledger.llm.warc.source import WarcReader, WarcWriter
 from tests.llm.corpus import run_sql
 
 NESTED = encode_record({"WARC-Type": "response"}, b"inner")
-BLOCKS = [b"", b"\r\n\r\n", NESTED, gzip_member(NESTED, 1), random.Random(0).randbytes(300_000), b"z"]
+NOISE = random.Random(0).randbytes(300_000)
+BLOCKS = [b"", b"\r\n\r\n", NESTED, gzip_member(NESTED, 1), NOISE, b"z"]
 RECORDS = [encode_record({"Number": str(at)}, block) for at, block in enumerate(BLOCKS)]
 PACKINGS = {
     "plain": b"".join(RECORDS),
@@ -87,7 +88,7 @@ def test_only_committed_files_are_planned_and_conditions_follow_sql(tmp_path):
 def test_equal_payloads_are_stored_once_from_100_bytes(spark, tmp_path, plan_of):
     small, large, long = "é" * 49 + "x", "é" * 50, "<p>\r\n\r\nWARC/1.1" * 100_000
     htmls = [None, "", small, small, large, large, large, long, long]
-    rows = [(at, f"http://example.org/{at}\n" if at else None, html) for at, html in enumerate(htmls)]
+    rows = [(at, "http://example.org/\n" if at else None, html) for at, html in enumerate(htmls)]
     archive_pages(pages(spark, rows[::-1] + rows[4:6]), str(tmp_path))
     refers_to = {5: 4, 6: 4, 8: 7}
     expected = [
