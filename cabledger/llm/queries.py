@@ -134,3 +134,17 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the entities, and all spans."""
     found = personal_data.sanitise(read_table(spark, data_dir, "documents"))
     return _span_digest(found, personal_data.ENTITY_KINDS)
+
+
+QUERIES = (
+    near_duplicate_classes,
+    license_findings,
+    archived_pages,
+    quality_scores,
+    benchmark_leaks,
+    rule_verdicts,
+    toxicity_scores,
+    source_mixture,
+    secret_findings,
+    personal_data_findings,
+)

@@ -41,6 +41,7 @@ def labelled_sample(
         .groupBy("text")
         .agg(F.max("label").alias("label"), F.min("draw").alias("draw"))
         .withColumn("chars", F.length("text"))
+        .where(F.col("chars") <= bound.chars)
     ).rows
     so_far = F.sum("chars").over(Window.orderBy("draw")).alias("so_far")
     last = texts.select("draw", so_far).where(F.col("so_far") <= bound.chars).agg(F.max("draw"))

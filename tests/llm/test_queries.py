@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from cabledger.llm import queries
+from cabledger.llm.__main__ import main
 from tests.llm.corpus import by_id
 from tests.llm.test_personal_data import entity_spans
 from tests.llm.test_quality_rules import counted
@@ -38,8 +39,9 @@ def test_base_rules_overrule_the_others(spark, sample_archive, texts):
         assert row.base_failed == (row.n_words < 10 or 100 * row.n_repeat_words > 20 * row.n_words)
 
 
-def test_documents_with_a_notice_have_its_licence(spark, sample_archive, texts):
-    found = by_id(queries.license_findings(spark, sample_archive))
+def test_documents_with_a_notice_have_its_licence(spark, sample_archive, texts, tmp_path):
+    main(["license_findings", "--data", sample_archive, "--save", str(tmp_path / "found")])
+    found = by_id(spark.read.parquet(str(tmp_path / "found")))
     expected = {doc_id for doc_id, text in texts.items() if "the MIT License" in text}
     assert {doc_id for doc_id, row in found.items() if "MIT" in row.licenses} == expected != set()
 
