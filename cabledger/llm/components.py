@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from cabledger.operators.saved import Saved, save
 
+LINKS_PER_TASK = 100_000
 
-def _least_parents(links: DataFrame) -> Saved:
+
+def _least_parents(links: DataFrame, tasks: int) -> Saved:
     """Each child's least parent, and the number of nodes that keep the links from being stars."""
     nodes = (
         links.select(F.col("child").alias("node"), "parent", F.lit(False).alias("is_parent"))
@@ -22,33 +24,34 @@ def _least_parents(links: DataFrame) -> Saved:
         )
         .where(F.col("least").isNotNull())
     )
-    return save(nodes, unsettled=F.count_if("is_unsettled"))
+    return save(nodes.coalesce(tasks), unsettled=F.count_if("is_unsettled"))
 
 
 def _large_star(links: DataFrame, parents: Saved) -> DataFrame:
     """Link each child to its parent's least parent instead."""
-    joined = links.join(parents.as_lookup(), F.col("parent") == F.col("node"), "left")
+    joined = links.join(parents.rows, F.col("parent") == F.col("node"), "left")
     return joined.select("child", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame, parents: Saved) -> DataFrame:
     """Link each child, and all its other parents, to its least parent."""
-    joined = links.join(parents.as_lookup(), F.col("child") == F.col("node"))
+    joined = links.join(parents.rows, F.col("child") == F.col("node"))
     moved = F.when(F.col("parent") == F.col("least"), F.col("child")).otherwise(F.col("parent"))
     return joined.select(moved.alias("child"), F.col("least").alias("parent"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, count: int) -> DataFrame:
     """``node`` and ``root``, the least node that it reaches, for the nodes that are not roots.
 
     ``edges`` has two columns of one orderable type. Their direction, repeats and loops are ignored.
+    Their ``count`` sizes the passes, which are many and far smaller than the job around them.
     """
     ends = edges.toDF("one", "other").where(F.col("one") != F.col("other"))
     links = ends.select(F.greatest("one", "other"), F.least("one", "other")).toDF("child", "parent")
     step, next_step = _small_star, _large_star
-    superseded = []
-    while (parents := _least_parents(links)).figures["unsettled"]:
-        moved = save(step(links, parents).distinct())
+    tasks, superseded = count // LINKS_PER_TASK + 2, []
+    while (parents := _least_parents(links, tasks)).figures["unsettled"]:
+        moved = save(step(links, parents).distinct().coalesce(tasks))
         for stored in (*superseded, parents):
             stored.release()
         links, superseded, step, next_step = moved.rows, [moved], next_step, step

@@ -3,9 +3,9 @@
 1. Documents with equal shingle sets are folded into one set.
 2. The PartEnum signatures of all sets are shuffled once, to find those that sets share.
 3. Only a set that shares enough of them is read again. Its rarest signatures become its probes.
-4. Sets are put into blocks of bounded size, and two blocks make a *tile* if they share a probe.
-   A task intersects a tile's sets and returns a row for each set, never for each pair. A pair lies
-   in one tile only, and a large group of near copies is spread over many.
+4. Sets that probes connect are put into blocks of bounded size, and two blocks make a *tile* if
+   they share a probe. A task intersects a tile's sets and returns a row for each set, never for
+   each pair. A pair lies in one tile only, and a large group of near copies is spread over many.
 5. Connected components are taken over what the tiles found.
 
 Shingles are compared by 64-bit hashes and sets by 128-bit digests.
@@ -13,7 +13,6 @@ Shingles are compared by 64-bit hashes and sets by 128-bit digests.
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from functools import partial
 from hashlib import blake2b
 from itertools import pairwise
 
@@ -73,7 +72,7 @@ def _candidates(sets: DataFrame, shared: DataFrame) -> Saved:
     frequent = save(shared.groupBy("signature").count().where(F.col("count") > 2))
     frequency = F.coalesce("count", F.lit(2)).alias("frequency")
     lists = (
-        shared.join(frequent.as_lookup(), "signature", "left")
+        shared.join(frequent.rows, "signature", "left")
         .groupBy("tag")
         .agg(F.collect_set(F.struct("signature", frequency)).alias("shared"))
     )
@@ -110,38 +109,35 @@ def _probing_sets(texts: DataFrame, candidates: DataFrame, scheme: PartEnum, wid
     )
 
 
-def _blocks(probing: DataFrame) -> Saved:
-    """Each set's ``block``. Sets gather by the first holder of their most widely held probe."""
-    load = (F.col("n_shingles") + SET_LOAD).alias("load")
-    held = probing.select("doc_id", load, F.explode("probes").alias("probe"))
-    crowds = save(
-        held.groupBy("probe")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("anchor"))
-        .where(F.col("holders") > 1)
-    )
-    anchor = F.min_by("anchor", F.struct(-F.col("holders"), "anchor")).alias("anchor")
-    anchored = save(
-        held.join(crowds.as_lookup(), "probe").groupBy("doc_id").agg(anchor, F.max("load").alias("load"))
+def _blocks(probing: DataFrame, held: DataFrame) -> DataFrame:
+    """Each set's ``block``: sets that probes connect stay together, unless they are too many."""
+    edges = save(held.select("doc_id", "first_holder").distinct())
+    roots = connected_components(edges.rows, edges.count).toDF("doc_id", "root")
+    families = probing.join(roots, "doc_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("family")
     )
-    crowds.release()
-    parts = F.ceil(F.sum("load") / BLOCK_LOAD).alias("parts")
-    crowded = save(anchored.rows.groupBy("anchor").agg(parts).where(F.col("parts") > 1))
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    joined = anchored.rows.join(crowded.as_lookup(), "anchor", "left")
-    return save(joined.select("doc_id", F.xxhash64("anchor", part).alias("block")))
+    parts = F.ceil(F.sum(F.col("n_shingles") + SET_LOAD) / BLOCK_LOAD).alias("parts")
+    crowded = save(families.groupBy("family").agg(parts).where(F.col("parts") > 1))
+    block = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).alias("block")
+    return families.join(crowded.as_lookup(), "family", "left").select("doc_id", block)
 
 
-def _tiles(placed: DataFrame) -> DataFrame:
-    """``first`` and ``second`` for blocks that share a probe, once for each ``block`` of the two."""
-    held = placed.select("block", F.explode("probes").alias("probe")).distinct()
-    return (
-        held.toDF("first", "probe")
-        .join(held.toDF("second", "probe"), "probe")
-        .where(F.col("first") <= F.col("second"))
-        .select("first", "second")
-        .distinct()
-        .withColumn("block", F.explode(F.array_distinct(F.array("first", "second"))))
+def _tiles(probing: DataFrame) -> DataFrame:
+    """Each set with its ``block``, once for each tile of a ``first`` and a ``second`` block.
+
+    A set goes only to the tiles whose other block holds one of its probes.
+    """
+    probes = probing.select("doc_id", F.explode("probes").alias("probe"))
+    contested = save(
+        probes.groupBy("probe")
+        .agg(F.min("doc_id").alias("first_holder"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
     )
+    held = probes.join(contested.rows, "probe")
+    placed = save(held.select("doc_id", "probe").join(_blocks(probing, held), "doc_id")).rows
+    others = placed.select("probe", F.col("block").alias("other")).distinct()
+    ends = F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")
+    return placed.join(save(others).rows, "probe").select("doc_id", "block", *ends).distinct()
 
 
 def intersection_sizes(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -175,7 +171,7 @@ def _least_connected(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarr
     return roots
 
 
-def _link_tile(threshold, tile):
+def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """For each linked set of a tile: the documents that it links to, and its least relative here."""
     rows = sorted({row["digest"]: row for row in tile.to_pylist()}.items())
     digests = pa.array([digest for digest, _ in rows], pa.binary())
@@ -198,20 +194,20 @@ def _link_tile(threshold, tile):
 
 
 def _links(probing: DataFrame, threshold: Fraction) -> DataFrame:
-    placed = probing.join(_blocks(probing).as_lookup(), "doc_id")
-    link_tile = partial(_link_tile, threshold)
+    schema = "digest binary, relative binary, links long"
     return (
-        placed.select("block", "digest", "copies", "shingles")
-        .join(save(_tiles(placed)).as_lookup(), "block")
+        probing.select("doc_id", "digest", "copies", "shingles")
+        .join(_tiles(probing), "doc_id")
         .groupBy("first", "second")
-        .applyInArrow(lambda tile: link_tile(tile), "digest binary, relative binary, links long")
+        .applyInArrow(lambda tile: _link_tile(tile, threshold), schema)
     )
 
 
-def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
+def _classes(sets: DataFrame, links: Saved) -> DataFrame:
     """``component_id`` and ``n_links`` for each ``digest`` that has copies or links."""
-    roots = connected_components(links.select("digest", "relative")).toDF("digest", "root")
-    counts = links.groupBy("digest").agg(F.sum("links").alias("links"))
+    edges = links.rows.select("digest", "relative")
+    roots = connected_components(edges, links.count).toDF("digest", "root")
+    counts = links.rows.groupBy("digest").agg(F.sum("links").alias("links"))
     n_links = F.zeroifnull("links") + F.col("copies") - 1
     related = save(
         sets.join(counts, "digest", "left")
@@ -220,7 +216,7 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
         .where(F.col("n_links") > 0)
     ).rows
     firsts = save(related.groupBy("root").agg(F.min("doc_id").alias("component_id")))
-    return related.join(firsts.as_lookup(), "root").select("digest", "component_id", "n_links")
+    return related.join(firsts.rows, "root").select("digest", "component_id", "n_links")
 
 
 def jaccard_classes(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -255,8 +251,7 @@ def jaccard_classes(docs: DataFrame, threshold: float = 0.8, width: int = 5) ->
     links = save(_links(probing.rows, exact))
     probing.release()
 
-    classes = save(_classes(sets, links.rows))
-    return members.rows.join(classes.as_lookup(), "digest", "left").select(
+    return members.rows.join(_classes(sets, links), "digest", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),

@@ -71,7 +71,8 @@ def test_shared_keys_are_found_without_one_task_getting_a_hot_one(spark):
 def test_components_of_a_shuffled_path_and_a_hub(spark):
     path = random.Random(1).sample(range(24), 24)
     edges = [*zip(path, path[1:]), *((99, leaf) for leaf in range(50, 70)), (80, 80), (99, 50)]
-    found = connected_components(spark.createDataFrame(pa.table(list(zip(*edges)), ["a", "b"])))
+    table = pa.table(list(zip(*edges)), ["one", "other"])
+    found = connected_components(spark.createDataFrame(table), len(edges))
     expected = dict.fromkeys(range(1, 24), 0) | dict.fromkeys([*range(51, 70), 99], 50)
     assert dict(found.collect()) == expected
 
