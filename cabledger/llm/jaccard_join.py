@@ -85,7 +85,9 @@ def _candidates(sets: DataFrame, shared: DataFrame) -> Saved:
     return candidates
 
 
-def _probing_sets(texts: DataFrame, candidates: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
+def _probing_sets(
+    texts: DataFrame, candidates: DataFrame, scheme: PartEnum, width: int
+) -> DataFrame:
     """The candidates with their ``shingles`` and those ``probes`` that another set may have."""
 
     def choose(chunk: list[str], shared: pa.ListArray) -> tuple:
@@ -172,14 +174,13 @@ def _least_connected(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarr
 
 
 def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """For each linked set of a tile: the documents that it links to, and its least relative here."""
+    """For each linked set of a tile: how many documents it links to, and its least relative."""
     rows = sorted({row["digest"]: row for row in tile.to_pylist()}.items())
     digests = pa.array([digest for digest, _ in rows], pa.binary())
     sets = [np.frombuffer(row["shingles"], np.uint64) for _, row in rows]
     sizes, copies = np.array([*map(len, sets)]), np.array([row["copies"] for _, row in rows])
-    left, right = (
-        np.flatnonzero([row["block"] == row[side] for _, row in rows]) for side in ("first", "second")
-    )
+    left = np.flatnonzero([row["block"] == row["first"] for _, row in rows])
+    right = np.flatnonzero([row["block"] == row["second"] for _, row in rows])
     common = intersection_sizes([sets[at] for at in left], [sets[at] for at in right])
     union = sizes[left, None] + sizes[right] - common
     linked = common * threshold.denominator >= union * threshold.numerator
@@ -229,7 +230,7 @@ def jaccard_classes(docs: DataFrame, threshold: float = 0.8, width: int = 5) ->
 
     A null text, or one without words, has an empty set and no links. Texts of any length are used
     whole. Rows without an id are left out, rows with the same id and set are one document, and no
-    rows give none. Other columns are not read.
+    rows give none. Other columns are not read. The texts are read three times, so pass stored ones.
     """
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold lies above 0 and up to 1, and a shingle has words")

@@ -82,7 +82,7 @@ def pack(pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBa
         yield from _packing(waiting)
 
 
-def _shared(packed):
+def _shared(packed: pa.Table) -> pa.Table:
     low_bits, holders = (packed[name].to_pylist() for name in ("low_bits", "owners"))
     keys = np.repeat(packed["bucket"].to_numpy() << LOW_BITS, [len(row) // 4 for row in low_bits])
     keys |= np.frombuffer(b"".join(low_bits), np.uint32)

@@ -122,7 +122,7 @@ def _parse_head(head: bytes) -> dict[str, str]:
 def read_records(
     file: BinaryIO, is_wanted: Callable[[dict[str, str]], bool], with_blocks: bool
 ) -> Iterator[tuple[dict[str, str], bytes | None]]:
-    """The headers of the wanted records, and their blocks if asked for. Other blocks are skipped."""
+    """The headers of the wanted records, and their blocks if asked for. All else is skipped."""
     size = file.seek(0, io.SEEK_END)
     file.seek(0)
     source = (_GzipBytes if file.read(2) == GZIP_MAGIC else _PlainBytes)(file, size)

@@ -26,7 +26,7 @@ def brute_force(texts):
 
     sets = [shingles(text) for text in texts]
     links = [
-        [at for at, other in enumerate(sets) if own and 5 * len(own & other) >= 4 * len(own | other)]
+        [at for at, its in enumerate(sets) if own and 5 * len(own & its) >= 4 * len(own | its)]
         for own in sets
     ]
     least = list(range(len(sets)))
@@ -58,7 +58,8 @@ def test_sets_on_the_threshold_share_a_probe_in_any_order(threshold, common, spl
 
 def test_shared_keys_are_found_without_one_task_getting_a_hot_one(spark):
     packings = [
-        (np.array([7] * 50 + [1 << 35, 100 + task]), np.arange(52) + 100 * task) for task in range(4)
+        (np.array([7] * 50 + [1 << 35, 100 + task]), np.arange(52) + 100 * task)
+        for task in range(4)
     ]
     packings += [(np.array([7, 9, 9]), np.array([1000, 5, 5]))]
     packed = pa.Table.from_batches([rows for own in packings for rows in shared_keys.pack([own])])
