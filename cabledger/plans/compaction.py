@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cabledger.functions.money import money_sum_or_zero, without_nan
 from cabledger.months import Month
+from cabledger.operators.conform import conform_by_name
 from cabledger.sources.partitions import (
     PARTITION_KEY,
     PARTITIONS,
@@ -25,17 +26,28 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 class MonthFiles(NamedTuple):
-    """A month's files that hold rows. Small ones are below a quarter of the target size."""
+    """A month's files. Small ones are below a quarter of the target size."""
 
     files: int
     small_files: int
     files_needed: int
 
+    @property
+    def is_fragmented(self) -> bool:
+        return self.files > self.files_needed or self.small_files > 1
+
 
 def count_files(table: MonthlyTable, target_bytes: int) -> dict[Month | None, MonthFiles]:
-    """Each month's files, and how many it would need at ``target_bytes`` each."""
-    rows = table.read_partitions()
+    """The files with rows of each month that looks fragmented in a listing. No other is opened."""
+    listing = table.spark.read.load(str(table.location), "binaryFile", pathGlobFilter="*.parquet")
+    sizes = conform_by_name(listing, {**PARTITIONS, "length": "bigint"})
+    listed = _by_month(sizes.withColumnRenamed("length", "file_size"), target_bytes)
+    rows = table.read_partitions([month for month in listed if listed[month].is_fragmented])
     files = rows.select(*PARTITIONS, "_metadata.file_name", "_metadata.file_size").distinct()
+    return _by_month(files, target_bytes)
+
+
+def _by_month(files: DataFrame, target_bytes: int) -> dict[Month | None, MonthFiles]:
     months = files.groupBy(F.expr(PARTITION_KEY).alias("key")).agg(
         F.count("*").alias("files"),
         F.count_if(F.col("file_size") < target_bytes / 4).alias("small_files"),
@@ -52,14 +64,14 @@ def count_files(table: MonthlyTable, target_bytes: int) -> dict[Month | None, Mo
 def compact(table: MonthlyTable, target_bytes: int = TARGET_FILE_BYTES) -> dict[Month | None, int]:
     """Rewrite the months that lie in too many or too small files, and leave the others alone.
 
-    Returns each month's number of files beforehand. After a stop, run it again.
+    Returns how many files the months that were opened had beforehand. After a stop, run it again.
     """
     table.finish_rewrite()
     before = count_files(table, target_bytes)
     wanted = {
         month: min(held.files, held.files_needed)
         for month, held in before.items()
-        if held.files > held.files_needed or held.small_files > 1
+        if held.is_fragmented
     }
     while wanted:
         log.info("compacting %d months of %s", len(wanted), table.name)
@@ -98,7 +110,7 @@ def _deal_into_files(
 
 def compact_trips(table: MonthlyTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact the trips table and report each month's rows, revenue and files as now stored."""
-    files_before = compact(table, target_bytes)
+    files_before, files_now = compact(table, target_bytes), F.count_distinct("_metadata.file_name")
     return (
         table.read_partitions()
         .groupBy(*PARTITIONS)
@@ -106,8 +118,8 @@ def compact_trips(table: MonthlyTable, target_bytes: int = TARGET_FILE_BYTES) ->
             partition_start().alias("trip_month"),
             F.count("*").alias("table_rows"),
             money_sum_or_zero(without_nan("total_amount")).alias("total_revenue"),
-            by_partition(files_before).alias("files_before"),
-            F.count_distinct("_metadata.file_name").alias("files_after"),
+            F.coalesce(by_partition(files_before), files_now).alias("files_before"),
+            files_now.alias("files_after"),
         )
         .drop(*PARTITIONS)
     )
