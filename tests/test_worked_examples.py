@@ -1,11 +1,12 @@
 """Reports and audits on a few trips, with every expected row worked out by hand."""
 
 from datetime import date, timedelta
-from math import log
+from math import log, nan, sqrt
 
 import pytest
 
 from cabledger.ready_made import QUERIES
+from cabledger.schema import TRIP_VALUES
 from tests.ahead import run_ahead
 from tests.archives import write_archive
 from tests.rows import assert_same_rows, at, ride, trip
@@ -30,7 +31,19 @@ WEEKS = [
     for week, count in enumerate([30, 40, 50, 90, 20, 70])
     for _ in range(count)
 ]
-CITIES = {"city": CITY, "fares": FARES, "weeks": WEEKS, "shift": [trip(), trip(FEB, minutes=30)]}
+FAULTY = ride(9, None, vendor_id=7, store_and_fwd_flag="y", extra=nan, fare_amount=20.0)
+CITIES = {
+    "city": CITY,
+    "fares": FARES,
+    "weeks": WEEKS,
+    "slower": [trip(), trip(FEB, minutes=30)],
+    "faults": [trip(), FAULTY],
+}
+OTHER_TABLES = {
+    "taxi_zones": ZONES,
+    "loaded_trips": [trip(), trip(FEB)],
+    "reissued_trips": [trip(revision=1), trip(revision=2), trip(revision=2)],
+}
 
 IN_ORDER = {
     "trips_per_month": [(JAN, 4), (FEB, 2)],
@@ -102,18 +115,99 @@ IN_ANY_ORDER = {
         ("Hill", date(2024, 2, 5), 70, 45.0, "spike"),
     ],
     # Two bins swap shares of 1.5 and 0.5 in 11.5.
-    ("monthly_distribution_drift", "shift"): [
+    ("monthly_distribution_drift", "slower"): [
         (FEB, "distance", 1, 1, 0.0),
         (FEB, "fare", 1, 1, 0.0),
         (FEB, "minutes", 1, 1, 2 * log(3) / 11.5),
     ],
+    ("monthly_summary_subtotals", "city"): [
+        (0, None, None, None, None, 5, 88.01, 12.0),
+        (1, JAN, None, None, None, 4, 69.01, 12.5),
+        (2, JAN, CMT, None, None, 3, 54.01, 40 / 3),
+        (3, JAN, CMT, CARD, None, 3, 54.01, 40 / 3),
+        (4, JAN, CMT, CARD, "Dale", 1, 24.01, 20.0),
+        (4, JAN, CMT, CARD, "Hill", 2, 30.0, 10.0),
+        (2, JAN, VERIFONE, None, None, 1, 15.0, 10.0),
+        (3, JAN, VERIFONE, "Cash", None, 1, 15.0, 10.0),
+        (4, JAN, VERIFONE, "Cash", "Dale", 1, 15.0, 10.0),
+        (1, FEB, None, None, None, 1, 19.0, 10.0),
+        (2, FEB, CMT, None, None, 1, 19.0, 10.0),
+        (3, FEB, CMT, CARD, None, 1, 19.0, 10.0),
+        (4, FEB, CMT, CARD, "Hill", 1, 19.0, 10.0),
+    ],
+    ("borough_monthly_growth", "city"): [
+        ("Hill", JAN, 2, 30.0, None, None, 30.0),
+        ("Hill", FEB, 1, 19.0, 0.5, 19 / 30, 49.0),
+        ("Dale", JAN, 2, 39.01, None, None, 39.01),
+        ("Dale", FEB, 0, 0.0, 0.0, 0.0, 39.01),
+    ],
+    ("zone_rolling_revenue", "city"): [
+        (1, date(2024, 1, 15), 2, 30.0, 2, 30.0, 2, 30.0),
+        (1, date(2024, 2, 5), 1, 19.0, 1, 19.0, 3, 49.0),
+        (2, date(2024, 1, 15), 1, 24.01, 1, 24.01, 1, 24.01),
+        (3, date(2024, 1, 16), 1, 15.0, 1, 15.0, 1, 15.0),
+    ],
+    ("route_revenue_concentration", "city"): [
+        (1, 3, 2, 3000, 1, 3000 / 6901, True),
+        (2, 3, 1, 2401, 2, 5401 / 6901, True),
+        (3, 1, 1, 1500, 3, 1.0, True),
+    ],
+    ("rate_code_report", "city"): [
+        (JAN, "Standard Rate", 4, 1.0, 69.01, 50 / 8, 15.0, 0),
+        (FEB, "Standard Rate", 1, 1.0, 19.0, 5.0, 15.0, 0),
+    ],
+    ("route_duration_percentiles", "slower"): [(1, 2, False, 2, 22.5, 28.5, 29.25)],
+    ("hourly_congestion_index", "slower"): [("Hill", 10, 1, 8.0, 1.0), ("Hill", 0, 1, 4.0, 2.0)],
+    ("cleaning_audit", "city"): [("2024-01", 4, 4, 0), ("2024-02", 3, 2, 1)],
+    ("out_of_month_report", "city"): [("2024-02", JAN, 1, 1, 0, 0.0)],
+    ("repeated_trips_report", "city"): [
+        ("2024-01", 1, 3, 2, 1, 2, 15.0),
+        ("2024-01", 2, 1, 1, 0, 1, 0.0),
+        ("2024-02", 1, 2, 2, 0, 1, 0.0),
+    ],
+    ("total_amount_mismatches", "city"): [
+        ("2024-01", 1, 300, 2, 2 / 3),
+        ("2024-01", 1, 301, 1, 1 / 3),
+        ("2024-01", 2, 500, 1, 1.0),
+        ("2024-02", 1, 300, 2, 1.0),
+    ],
+    ("landing_accepted_values", "faults"): [
+        ("2024-01", "VendorID", 7.0, None, 1),
+        ("2024-01", "store_and_fwd_flag", None, "y", 1),
+    ],
+    ("zone_reference_check", "faults"): [("pickup", 9, 1, "2024-01", "2024-01")],
+    ("reconcile_table_with_files", "faults"): [
+        (date(2024, 1, 15), 2, 1, 3000, 1500, "differs"),
+        (date(2024, 2, 1), 0, 1, 0, 1500, "no_file"),
+    ],
+    ("diff_reissued_files", "slower"): [("2024-01", *map(trip().get, TRIP_VALUES), 1, 2)],
+}
+
+# The number of rows, and some of them.
+AMONG_THE_ROWS = {
+    "landing_null_checks": (
+        19,
+        ("2024-01", "DOLocationID", 1, 0, False, False),
+        ("2024-01", "extra", 0, 1, False, True),
+        ("2024-01", "fare_amount", 0, 0, True, True),
+    ),
+    "profile_monthly_files": (
+        11,
+        ("2024-01", "extra", 1, 1, 0, 0.0, 0.0, 0.0, None),
+        ("2024-01", "fare_amount", 2, 2, 0, 10.0, 20.0, 15.0, pytest.approx(sqrt(50))),
+    ),
+    "revenue_by_charge": (
+        16,
+        (JAN, "Hill", "tip_amount", 2.0, 1, 0, 2 / 15),
+        (JAN, None, "extra", 0.0, 0, 1, 0.0),
+    ),
 }
 
 
 @pytest.fixture(scope="module")
 def answers(request, spark, tmp_path_factory):
     archives = {
-        city: write_archive(tmp_path_factory.mktemp(city), raw_trips=trips, taxi_zones=ZONES)
+        city: write_archive(tmp_path_factory.mktemp(city), raw_trips=trips, **OTHER_TABLES)
         for city, trips in CITIES.items()
     }
 
@@ -133,6 +227,13 @@ def test_rows(answers, name, city):
     assert_same_rows(answers(name=name, city=city), IN_ANY_ORDER[name, city])
 
 
+@pytest.mark.parametrize("name", AMONG_THE_ROWS)
+@pytest.mark.parametrize("city", ["faults"])
+def test_some_rows_of_many(answers, name, city):
+    (count, *expected), found = AMONG_THE_ROWS[name], answers(name=name, city=city)
+    assert len(found) == count and [row for row in expected if row not in found] == []
+
+
 @pytest.mark.parametrize("name", ["revenue_by_payment"])
 def test_revenue_is_sorted_by_month_and_payment_type(answers, name):
     keys = [row[:2] for row in answers(name=name)]
