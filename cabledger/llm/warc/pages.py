@@ -1,6 +1,6 @@
 """Storing web pages in WARC files with each payload only once, and listing them again."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +25,17 @@ def register(spark: SparkSession) -> None:
         spark.conf.set(REGISTERED_SETTING, "true")
 
 
-def read_warc(spark: SparkSession, path: str, columns: Iterable[str] = COLUMNS) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, columns: Collection[str] = COLUMNS) -> DataFrame:
     """The records of a file, or of all archives below a folder.
 
-    Call this anew for each query: Spark 4.1 keeps the filters last pushed into a Python source,
-    and applies them to a later query on the same DataFrame that has none of its own.
+    Spark 4.1 remembers only the filters last pushed into a Python source. A condition that always
+    holds makes each query push its own, but one query that uses the records twice, as in a union or
+    a self-join, must call this twice.
     """
     register(spark)
-    return spark.read.format("warc").schema(schema_of(columns)).load(path)
+    schema = schema_of(dict.fromkeys([*columns, "content_length"]))
+    records = spark.read.format("warc").schema(schema).load(path)
+    return records.where("content_length >= 0").select(*columns)
 
 
 def _record_id(page_id: Column, digest: Column) -> Column:
@@ -61,7 +64,7 @@ def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 100) -
         .where(F.col("first") < F.col("last"))
     )
     is_revisit = page_id > F.col("first")
-    own_headers = {
+    extras = {
         PAGE_ID_HEADER: page_id.cast("string"),
         "WARC-Profile": F.when(is_revisit, REVISIT_PROFILE),
     }
@@ -72,7 +75,7 @@ def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 100) -
         F.when(is_revisit, _record_id(F.col("first"), digest)).alias("refers_to"),
         F.concat(F.lit("sha256:"), digest).alias("payload_digest"),
         F.lit(HTTP_RESPONSE).alias("content_type"),
-        F.map_from_arrays(F.lit(list(own_headers)), F.array(*own_headers.values())).alias("headers"),
+        F.map_from_arrays(F.lit(list(extras)), F.array(*extras.values())).alias("headers"),
         F.format_string(HTTP_HEAD, size).cast("binary").alias("http_head"),
         F.when(is_revisit, None).otherwise(F.col("payload")).alias("payload"),
     )
@@ -97,11 +100,11 @@ def list_pages(spark: SparkSession, folder: str) -> DataFrame:
             "record_id",
         )
     ).rows
-    originals = save(responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct())
+    originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
     revisits = (
         read_warc(spark, folder, ["record_type", "refers_to", "headers"])
         .where(F.col("record_type") == "revisit")
         .select(page_id, "record_type", F.col("refers_to").alias("record_id"))
-        .join(originals.as_lookup(), "record_id", "left")
+        .join(save(originals).as_lookup(), "record_id", "left")
     )
     return responses.unionByName(revisits, allowMissingColumns=True).drop("record_id")

@@ -3,6 +3,7 @@
 import gzip
 import io
 import random
+from collections import Counter
 from hashlib import sha256
 
 import pyarrow as pa
@@ -89,18 +90,21 @@ def test_equal_payloads_are_stored_once_from_100_bytes(spark, tmp_path, plan_of)
     small, large, long = "é" * 49 + "x", "é" * 50, "<p>\r\n\r\nWARC/1.1" * 100_000
     htmls = [None, "", small, small, large, large, large, long, long]
     rows = [(at, "http://example.org/\n" if at else None, html) for at, html in enumerate(htmls)]
-    archive_pages(pages(spark, rows[::-1] + rows[4:6]), str(tmp_path))
+    rows += [*rows[4:6], (None, None, large)]
+    archive_pages(pages(spark, rows[::-1]), str(tmp_path))
     refers_to = {5: 4, 6: 4, 8: 7}
     expected = [
         (at, len(payload), sha256(payload).hexdigest(), kind, refers_to.get(at))
-        for at, _, html in rows + rows[4:6]
+        for at, _, html in rows
         for payload, kind in [((html or "").encode(), "revisit" if at in refers_to else "response")]
     ]
-    assert sorted(map(tuple, list_pages(spark, str(tmp_path)).collect())) == sorted(expected)
+    assert Counter(map(tuple, list_pages(spark, str(tmp_path)).collect())) == Counter(expected)
 
-    revisits = read_warc(spark, str(tmp_path)).where("record_type = 'revisit'")
+    records = read_warc(spark, str(tmp_path))
+    revisits = records.where("record_type = 'revisit'")
     assert ") Filter" not in plan_of(revisits)
     assert [row.payload for row in revisits.collect()] == [b""] * 4
+    assert records.count() == len(rows)
 
 
 def test_no_pages_leave_an_empty_archive(spark, tmp_path):
