@@ -22,7 +22,8 @@ STATEMENTS = duckdb_sql.statements()
 # The archive's tables that each landing folder holds.
 LANDINGS = {
     "first": ["raw_trips"],
-    "reissued": ["raw_trips", "reissued_trips", "redelivered_trips"],
+    "reissued": ["raw_trips", "reissued_trips"],
+    "redelivered": ["raw_trips", "reissued_trips", "redelivered_trips"],
     "drifted": ["drifted_trips"],
 }
 REQUIRED_SETTINGS = {
@@ -48,7 +49,9 @@ def select(spark, awkward_archive):
 def warehouse_answer(request, select):
     def answer(name):
         analysis, landing = ANALYSES[name], "first"
-        if {"editions", "reissues"} & set(analysis.inputs):
+        if "editions" in analysis.inputs:
+            landing = "redelivered"
+        elif "reissues" in analysis.inputs:
             landing = "reissued"
         elif "delivered_files" in analysis.inputs:
             landing = "drifted"
