@@ -32,7 +32,7 @@ from cabledger.operators.saved import Saved, save
 # A block holds about so many shingles. Each set counts as some more, which bounds their number too.
 BLOCK_LOAD = 500_000
 SET_LOAD = 1000
-MATRIX_CELLS = 4_000_000
+MATRIX_CELLS = 1_000_000
 
 
 class _ShingleSets:

@@ -15,7 +15,7 @@ from cabledger.llm.tokens import owners, run_starts
 PACKED = "route long, bucket long, low_bits binary, owners binary"
 LOW_BITS = 32
 KEYS_PER_BUCKET = 1_000_000
-KEYS_PER_PACKING = 500_000
+KEYS_PER_PACKING = 200_000
 MIN_BUCKETS = 256
 
 

@@ -25,12 +25,17 @@ PACKAGE = Path(__file__).parents[1]
 # The arrays made from so much text stay in the processor's cache.
 CHUNK_BYTES = 128 * 1024
 
+# A batch on its way to Python is held three times outside the JVM's heap. Spark allows it 64 MB.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1024 * 1024
+
 _equipped: WeakSet = WeakSet()
 _equipping = Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, once for each application."""
+def prepare_executors(spark: SparkSession) -> None:
+    """Make this package importable on the executors, and their batches small unless set already."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
     context = spark.sparkContext
     with _equipping:
         if context in _equipped or not PACKAGE.is_dir():
@@ -69,7 +74,7 @@ def map_texts(
 
     The columns named in ``also`` are replaced too, and passed to ``work`` as Arrow arrays.
     """
-    ship_package(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     kept = [field for field in rows.schema if field.name not in ("text", *also)]
     added = StructType.fromDDL(schema).fields
     result = StructType(kept + added)

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.llm.tasks import ship_package
+from cabledger.llm.tasks import prepare_executors
 from cabledger.llm.warc.source import COLUMNS, WarcDataSource, schema_of
 from cabledger.operators.saved import save
 
@@ -18,7 +18,7 @@ REGISTERED_SETTING = "spark.cabledger.warcRegistered"
 
 def register(spark: SparkSession) -> None:
     """Make the format ``warc`` known to a session, and let Spark push filters down to it."""
-    ship_package(spark)
+    prepare_executors(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     if not spark.conf.get(REGISTERED_SETTING, None):
         spark.dataSource.register(WarcDataSource)
