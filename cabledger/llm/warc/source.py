@@ -8,6 +8,7 @@ and ``http_head`` to skip all blocks. Paths may be local or any URI that Arrow's
 import io
 import operator
 import os
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -152,7 +153,7 @@ class WarcReader(api.DataSourceReader):
                 try:
                     for headers, block in read_records(file, self._is_wanted, with_blocks):
                         yield _row(path, headers, block)
-                except DamagedArchive as damage:
+                except (DamagedArchive, zlib.error) as damage:
                     raise DamagedArchive(f"{path}: {damage}") from damage
 
     def _batch(self, rows: list[dict]) -> pa.RecordBatch:

@@ -64,6 +64,14 @@ def test_members_are_ordinary_gzip_and_unwanted_ones_are_not_inflated():
     assert len(read(corrupted, lambda headers: headers["number"] != "4")) == len(BLOCKS) - 1
 
 
+def test_a_damaged_file_is_named(tmp_path):
+    # The last checksum is zeroed on purpose.
+    (tmp_path / "broken.warc.gz").write_bytes(PACKINGS["members"][:-8] + bytes(8))
+    reader = WarcReader({"path": str(tmp_path)}, ["payload"])
+    with pytest.raises(DamagedArchive, match="broken.warc.gz"):
+        list(reader.read(*reader.partitions()))
+
+
 def test_headers_may_be_folded_and_repeated_but_not_injected():
     ((headers, _),) = read(b"WARC/1.0\r\nA: 1\r\n 2\r\na: 3\r\ncontent-length: 0\r\n\r\n\r\n\r\n")
     assert headers["a"] == "1 2, 3"
