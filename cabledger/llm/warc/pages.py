@@ -105,6 +105,6 @@ def list_pages(spark: SparkSession, folder: str) -> DataFrame:
         read_warc(spark, folder, ["record_type", "refers_to", "headers"])
         .where(F.col("record_type") == "revisit")
         .select(page_id, "record_type", F.col("refers_to").alias("record_id"))
-        .join(save(originals).as_lookup(), "record_id", "left")
+        .join(save(originals).rows, "record_id", "left")
     )
     return responses.unionByName(revisits, allowMissingColumns=True).drop("record_id")
