@@ -40,3 +40,20 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.aggregate(F.sequence(F.lit(0), last_power), items, widen)
 
     return let(values, scan)
+
+
+def last_up_to(ordered: Column, value: Column) -> Column:
+    """The last position in an ascending array whose element is at most ``value``, or -1.
+
+    This is a binary search. Spark's own lookups, in arrays and in maps, read from the start.
+    """
+
+    def search(sought: Column) -> Column:
+        def advance(at: Column, power: Column) -> Column:
+            further = at + F.pow(F.lit(2), power).cast("int")
+            return F.when(F.get(ordered, further) <= sought, further).otherwise(at)
+
+        first_power = F.ceil(F.log2(F.size(ordered) + 1))
+        return F.aggregate(F.sequence(first_power, F.lit(0)), F.lit(-1), advance)
+
+    return let(value, search)

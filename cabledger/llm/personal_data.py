@@ -13,12 +13,23 @@ near each other, which keeps the work linear even in a directory of thousands of
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.llm.expressions import let, text_or_empty, total
-from cabledger.llm.spans import Detector, kind_label, masked, matches, not_within, span
+from cabledger.llm.expressions import last_up_to, let, text_or_empty, total
+from cabledger.llm.spans import (
+    Detector,
+    Excerpt,
+    kind_label,
+    masked,
+    matches,
+    not_within,
+    of_kinds,
+    span,
+    with_excerpts,
+)
 from cabledger.operators.saved import save
 
 TERM_SIGNS = r"\p{L}\p{M}\p{N}"
@@ -81,10 +92,6 @@ def entity_spans(text: Column) -> Column:
     return F.when(text.rlike("[0-9@]"), found).otherwise(F.array())
 
 
-def _covered_text(text: Column, one: Column) -> Column:
-    return F.substring(text, one["start"] + 1, one["end"] - one["start"])
-
-
 def _distinct_terms(text: Column) -> Column:
     spellings = F.array_distinct(F.regexp_extract_all(text, F.lit(f"[{TERM_SIGNS}]+"), 0))
     return F.array_distinct(F.transform(spellings, lambda spelling: F.lower(spelling)))
@@ -98,14 +105,14 @@ def _mentions(docs: DataFrame, reach: int) -> DataFrame:
     """One row for each different text and entity in it: its ``copies`` and the ``terms`` nearby."""
     text = text_or_empty()
 
-    def mention(one: Column) -> Column:
-        spelling = F.lower(_covered_text(text, one))
+    def mention(one: Column, excerpt: Excerpt) -> Column:
+        spelling = F.lower(excerpt(one["start"], one["end"]))
         is_number = one["kind"].isin("card", "phone")
         value = F.when(is_number, F.regexp_replace(spelling, "[^0-9]", "")).otherwise(spelling)
         # One character more on either side shows whether the outermost term is cut.
-        first = F.greatest(one["start"] - reach, F.lit(1))
-        before = F.lpad(F.substring(text, first, one["start"] + 1 - first), reach + 1, " ")
-        after = F.rpad(F.substring(text, one["end"] + 1, reach + 1), reach + 1, " ")
+        first = F.greatest(one["start"] - reach - 1, F.lit(0))
+        before = F.lpad(excerpt(first, one["start"]), reach + 1, " ")
+        after = F.rpad(excerpt(one["end"], one["end"] + reach + 1), reach + 1, " ")
         nearby = F.concat_ws(" ", before, after)
         whole_terms = F.regexp_replace(nearby, rf"^[{TERM_SIGNS}]++|[{TERM_SIGNS}]++\z", "")
         return F.struct(
@@ -114,7 +121,13 @@ def _mentions(docs: DataFrame, reach: int) -> DataFrame:
             one["start"].alias("start"),
         )
 
-    found = F.inline(F.transform(entity_spans(text), mention))
+    def mentions(entities: Column) -> Column:
+        def each(excerpt: Excerpt) -> Column:
+            return F.transform(entities, lambda one: mention(one, excerpt))
+
+        return F.when(F.size(entities) > 0, with_excerpts(text, each))
+
+    found = F.inline(let(entity_spans(text), mentions))
     return (
         docs.select("text", _text_key().alias("text_key"))
         .select("text_key", found)
@@ -154,7 +167,7 @@ def _disclosures(docs: DataFrame, mentions: DataFrame, min_texts: int) -> DataFr
 
 
 def _verdicts(docs: DataFrame, policy: Policy) -> DataFrame:
-    """For each ``text_key`` with revealing terms, ``verdicts`` maps them to what is to be done."""
+    """For each ``text_key`` with revealing terms, the ``verdicts`` on them, sorted by term."""
     mentions = save(_mentions(docs, policy.reach)).rows
     revealing = _disclosures(docs, mentions, policy.min_texts).where(
         F.col("disclosure") >= min(policy.generalise_from, policy.remove_from)
@@ -166,32 +179,38 @@ def _verdicts(docs: DataFrame, policy: Policy) -> DataFrame:
         .groupBy("text_key", "term")
         .agg(verdict.alias("verdict"))
         .groupBy("text_key")
-        .agg(F.map_from_entries(F.collect_list(F.struct("term", "verdict"))).alias("verdicts"))
+        .agg(F.sort_array(F.collect_list(F.struct("term", "verdict"))).alias("verdicts"))
     )
 
 
 def _all_spans(text: Column, verdicts: Column) -> Column:
-    def term_spans(kind: str) -> Column:
+    def verdict_on(term: Column, listed: Column) -> Column:
+        nearest = F.get(verdicts, last_up_to(listed, term))
+        return let(nearest, lambda entry: F.when(entry["term"] == term, entry["verdict"]))
+
+    def judged(listed: Column) -> Column:
         terms = matches(text, f"[{TERM_SIGNS}]+")
-        chosen = F.filter(terms, lambda term: verdicts[F.lower(term["value"])] == kind)
-        return F.transform(chosen, lambda term: span(term, F.lit(kind)))
+        return F.transform(terms, lambda one: span(one, verdict_on(F.lower(one["value"]), listed)))
+
+    def revealing(terms: Column) -> Column:
+        return F.concat(of_kinds(terms, GENERALISED), of_kinds(terms, REMOVED))
 
     def with_terms(entities: Column) -> Column:
-        terms = not_within(F.concat(term_spans(GENERALISED), term_spans(REMOVED)), entities)
+        terms = not_within(let(let(verdicts["term"], judged), revealing), entities)
         return F.when(verdicts.isNull(), entities).otherwise(F.concat(entities, terms))
 
     return let(entity_spans(text), with_terms)
 
 
-def _replacement(text: Column, one: Column, broader_terms: Mapping[str, str]) -> Column:
+def _replacement(broader_terms: Mapping[str, str], kind: Column, covered: Column) -> Column:
     broader = F.create_map(*(F.lit(part) for entry in broader_terms.items() for part in entry))
 
     def generalised(term: Column) -> Column:
         shape = F.when(term.rlike(r"\p{N}"), "[NUMBER]").when(term.rlike(r"^\p{Lu}"), "[NAME]")
         return F.coalesce(broader.cast("map<string,string>")[F.lower(term)], shape, F.lit("[TERM]"))
 
-    term = let(_covered_text(text, one), generalised)
-    return F.when(one["kind"] == GENERALISED, term).otherwise(kind_label(one))
+    term = let(covered, generalised)
+    return F.when(kind == GENERALISED, term).otherwise(kind_label(kind, covered))
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy(), with_spans: bool = True) -> DataFrame:
@@ -205,7 +224,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), with_spans: bool = True
     """
     verdicts = save(_verdicts(docs.select("text"), policy)).as_lookup()
     text, spans = F.col("text"), F.col("spans")
-    clean = masked(text, spans, lambda one: _replacement(text, one, policy.broader_terms))
+    clean = masked(text, spans, partial(_replacement, policy.broader_terms))
     columns = {name: F.col("row")[name] for name in docs.columns} | {"text": clean}
     if with_spans:
         columns["spans"] = spans

@@ -7,12 +7,17 @@ end is exclusive.
 import operator
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cabledger.llm.expressions import let, running
+from cabledger.llm.expressions import last_up_to, let, running
+
+PIECE_CHARS = 256
+
+Excerpt = Callable[[Column, Column], Column]
+"""Gives the stretch of one text from a start to an end."""
 
 
 def span(match: Column, kind: Column) -> Column:
@@ -70,12 +75,36 @@ def of_kinds(spans: Column, *kinds: str) -> Column:
 def not_within(spans: Column, others: Column) -> Column:
     """The spans that no span of ``others`` contains."""
 
-    def is_contained(one: Column) -> Column:
-        return F.exists(
-            others, lambda other: (other["start"] <= one["start"]) & (one["end"] <= other["end"])
-        )
+    def indexed(ordered: Column) -> Column:
+        reach = running(ordered["end"], F.greatest)
+        return F.struct(ordered["start"].alias("starts"), reach.alias("reach"))
+
+    def outside(index: Column) -> Column:
+        def sticks_out(one: Column) -> Column:
+            reach = F.get(index["reach"], last_up_to(index["starts"], one["start"]))
+            return F.coalesce(reach < one["end"], F.lit(True))
 
-    return F.filter(spans, lambda one: ~is_contained(one))
+        return F.filter(spans, sticks_out)
+
+    return let(let(F.sort_array(others), indexed), outside)
+
+
+def with_excerpts(text: Column, body: Callable[[Excerpt], Column]) -> Column:
+    """``body(excerpt)``, where an excerpt takes time by its own length wherever it lies.
+
+    ``substring`` counts code points from the start of its text, which is too slow to do for each of
+    thousands of spans. So the text is cut once, into pieces of equal length.
+    """
+
+    def using(pieces: Column) -> Column:
+        def excerpt(start: Column, end: Column) -> Column:
+            first, last = ((offset / PIECE_CHARS).cast("int") for offset in (start, end))
+            around = F.transform(F.sequence(first, last), lambda at: F.get(pieces, at))
+            return F.substring(F.array_join(around, ""), start % PIECE_CHARS + 1, end - start)
+
+        return body(excerpt)
+
+    return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), 0), using)
 
 
 def listed(spans: Column) -> Column:
@@ -84,24 +113,32 @@ def listed(spans: Column) -> Column:
     return F.array_join(each, ",")
 
 
-def kind_label(one: Column) -> Column:
-    """What stands for a masked span unless told otherwise, such as ``[EMAIL]``."""
-    return F.concat(F.lit("["), F.upper(one["kind"]), F.lit("]"))
+def kind_label(kind: Column, covered: Column) -> Column:
+    """What stands for a masked span unless told otherwise: only its kind, such as ``[EMAIL]``."""
+    return F.concat(F.lit("["), F.upper(kind), F.lit("]"))
 
 
-def masked(text: Column, spans: Column, label: Callable[[Column], Column] = kind_label) -> Column:
-    """The text with each span replaced by its label. Overlapping spans get the first one's."""
+def masked(
+    text: Column, spans: Column, label: Callable[[Column, Column], Column] = kind_label
+) -> Column:
+    """The text with each span replaced by the ``label`` for its kind and the text that it covers.
 
-    def rewrite(ordered: Column, reach: Column) -> Column:
+    Overlapping spans get the first one's.
+    """
+
+    def rewrite(ordered: Column, reach: Column, excerpt: Excerpt) -> Column:
         def piece(one: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reach, at - 1), F.lit(0))
-            gap = F.substring(text, done + 1, one["start"] - done)
-            return F.when(one["start"] >= done, F.concat(gap, label(one)))
+            stand_in = label(one["kind"], excerpt(one["start"], one["end"]))
+            return F.when(one["start"] >= done, F.concat(excerpt(done, one["start"]), stand_in))
 
         rest = F.substr(text, F.element_at(reach, -1) + 1)
         return F.concat(F.array_join(F.transform(ordered, piece), ""), rest)
 
     def in_order(ordered: Column) -> Column:
-        return let(running(ordered["end"], F.greatest), lambda reach: rewrite(ordered, reach))
+        return let(
+            running(ordered["end"], F.greatest),
+            lambda reach: with_excerpts(text, partial(rewrite, ordered, reach)),
+        )
 
     return F.when(F.size(spans) > 0, let(F.sort_array(spans), in_order)).otherwise(text)

@@ -58,3 +58,11 @@ def test_terms_go_by_how_much_they_disclose(spark):
     assert [found[at].text for at in (3, 5, 9)] == [texts[3], "ask Zed at [IP]", "[PHONE] overlaps"]
     assert [row.text for row in found[10:]] == texts[10:]
     assert result.columns == docs.columns and found[0].spans == "extra"
+
+
+def test_a_directory_of_thousands_of_addresses_is_masked_throughout(spark):
+    people = 4000
+    directory = "".join(f"Zoë{at} at user{at}@example.org\n" for at in range(people))
+    found = by_id(sanitise(documents(spark, [directory, directory + "!", *["at home"] * 20])))
+    assert found[0].text == "[REMOVED] at [EMAIL]\n" * people
+    assert [one.kind for one in found[1].spans] == ["email"] * people + ["removed"] * people
