@@ -1,8 +1,9 @@
 """A convolutional text classifier (Kim, 2014) over hashed words, in numpy.
 
-A word's vector is the sum of two rows of a hashed table, one for the word and one for its stem.
-Filters of several widths slide over the vectors, each keeps its greatest response, and a linear
-layer turns the rectified responses into log odds.
+A word's vector is a sum of rows of a hashed table: one for the word, and one for each of its stems,
+through which an unseen form of a known word is understood. Filters of several widths slide over the
+vectors, each keeps its greatest response, and a linear layer turns the rectified responses into log
+odds.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ class Design:
     """The shape of the network and its training. A small sample is seen for more ``epochs``."""
 
     table_rows: int = 1 << 19
-    stem_letters: int = 5
+    stem_letters: tuple[int, ...] = (3, 4, 5, 6)
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
@@ -36,9 +37,14 @@ class Design:
     embedding_rate: float = 0.3
     seed: int = 0
 
+    @property
+    def rows_per_word(self) -> int:
+        return 1 + len(self.stem_letters)
+
     def tokens(self, words: Words) -> np.ndarray:
-        """The two rows of the table for each word."""
-        hashes = np.column_stack([words.hashes(), words.hashes(self.stem_letters) >> np.uint64(32)])
+        """The rows of the table for each word. A short word's stems get rows of their own."""
+        stems = (words.hashes(letters) >> np.uint64(letters) for letters in self.stem_letters)
+        hashes = np.column_stack([words.hashes(), *stems])
         return (hashes.astype(np.uint32) % np.uint32(self.table_rows - 1) + 1).astype(np.int32)
 
 
@@ -92,9 +98,9 @@ class ConvNet:
 
     def _windows(self, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The padded tokens, the vectors within reach of each position, and the texts' bounds."""
-        padding = np.full((self.reach, 2), PADDING, np.int32)
+        padding = np.full((self.reach, self.design.rows_per_word), PADDING, np.int32)
         tokens = np.concatenate([*(part for text in texts for part in (text, padding)), padding])
-        vectors = self.table.take(tokens[:, 0], axis=0) + self.table.take(tokens[:, 1], axis=0)
+        vectors = sum(self.table.take(rows, axis=0) for rows in tokens.T)
         sliding = np.lib.stride_tricks.sliding_window_view(vectors.ravel(), self.live.shape[1])
         bounds = bounds_of([len(text) + self.reach for text in texts])
         return tokens, np.ascontiguousarray(sliding[:: self.design.dimensions][:-1]), bounds
@@ -117,7 +123,7 @@ class ConvNet:
         dense = for_filters, at_peaks.sum(axis=0), error @ pooled, error.sum(keepdims=True)
         rows = tokens[peaks[:, :, None] + np.arange(self.reach)].ravel()
         for_words = (at_peaks[:, :, None] * self.filters).reshape(-1, self.design.dimensions)
-        return dense, rows, np.repeat(for_words, 2, axis=0)
+        return dense, rows, np.repeat(for_words, self.design.rows_per_word, axis=0)
 
     def dense_weights(self) -> tuple[np.ndarray, ...]:
         """All weights but the table."""

@@ -71,6 +71,15 @@ def test_wide_filters_learn_the_order_of_words():
     assert ((net.logits(texts[500:]) > 0) == marks[500:]).mean() > 0.95
 
 
+def test_unseen_forms_of_a_word_are_known_by_their_stem():
+    # Every form occurs once. The two stems differ only in their sixth letter.
+    stems = ["blockb", "blockh"]
+    texts = tokens(f"{prose(at, 10)} {stems[at % 2]}{at}" for at in range(300))
+    marks = np.arange(300) % 2
+    net = ConvNet.fit(texts[:200], marks[:200], SMALL)
+    assert ((net.logits(texts[200:]) > 0) == marks[200:]).mean() > 0.95
+
+
 def test_a_threshold_moves_only_as_far_as_the_evidence_goes():
     logits, marks = np.array([-9.0, -6.0, -2.0, 3.0]), np.array([0, 0, 1, 1])
     assert best_threshold(logits, marks, default=-4) == -4
