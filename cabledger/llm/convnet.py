@@ -70,10 +70,11 @@ def _leaning(texts: Sequence[np.ndarray], labels: np.ndarray, rows: int) -> np.n
     Max pooling passes gradients only to the words that already stand out, so training starts with
     this in the vectors. It is Wilson's lower bound, which rare words cannot raise by luck.
     """
-    present = [np.unique(tokens) for tokens in texts]
-    weights = np.repeat(labels, [len(own) for own in present])
-    seen = np.bincount(np.concatenate(present), minlength=rows)
-    marked = np.bincount(np.concatenate(present), weights, rows)
+    seen, marked = np.zeros(rows), np.zeros(rows)
+    for tokens, label in zip(texts, labels):
+        # An index that repeats is still added to only once.
+        seen[tokens] += 1
+        marked[tokens] += label
     z = 3
     spread = z * np.sqrt(marked * (seen - marked) / np.maximum(seen, 1) + z * z / 4)
     return np.maximum((marked + z * z / 2 - spread) / (seen + z * z) - labels.mean(), 0)
