@@ -1,31 +1,42 @@
 """Finding benchmark items in documents, also when they are edited or only partly quoted.
 
 Texts are compared in lower case, with every run of other signs than letters and digits read as one
-space. Items are cut into overlapping *passages*, and a document leaks an item if some stretch of it
-is within a few edits of a passage.
+space. A *passage* starts at every character of an item, and a document leaks an item if some
+stretch of it is within a few edits of a passage.
 
 By the q-gram lemma, a passage of m characters shares at least m + 1 - q (k + 1) of its q-grams with
 a stretch that is k edits away, and these lie on at most k + 1 neighbouring diagonals of the dot
-plot. So shared q-grams are counted in overlapping bands of diagonals, and only a band that reaches
-this bound is aligned (Rasmussen, Stoye and Myers, 2006). The filter loses no match.
+plot. So shared q-grams are counted in a window that slides along overlapping bands of diagonals,
+and only a passage that reaches this bound is aligned (Rasmussen, Stoye and Myers, 2006). The same
+bound for shorter grams first rules out those that just share a phrase. The filter loses no match.
 
 The benchmark is broadcast in blocks of bounded size, and the documents are read once for each.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.llm.tasks import map_texts, slices
-from cabledger.llm.tokens import SEPARATOR, bounds_of, code_points, owners, plain_words, ranges
+from cabledger.llm.tokens import (
+    SEPARATOR,
+    bounds_of,
+    code_points,
+    owners,
+    plain_words,
+    ranges,
+    run_starts,
+)
 
 GRAM_RADIX = np.uint32(0x9E3779B1)
+SHORT_Q = 3
 HITS_AT_ONCE = 1_000_000
+CHARS_AT_ONCE = 100_000
 ALIGNMENTS_AT_ONCE = 4096
 
 
@@ -89,14 +100,6 @@ class PassageIndex:
         self.least_hits = self.width + 1 - q * (self.budget + 1)
         self.band = max(int(tolerance.edits(tolerance.passage_chars)), 1)
 
-        self.stride = max(tolerance.passage_chars // 4, 1)
-        room = self.item_chars - self.width
-        counts = np.where(usable, -(-room // self.stride) + 1, 0)
-        self.passage_bounds = bounds_of(counts)
-        self.passage_item = item = owners(self.passage_bounds)
-        within = np.minimum(ranges(0, counts) * self.stride, room[item])
-        self.passage_starts = self.item_starts[item] + within
-
         grams = np.where(usable, self.item_chars - q + 1, 0)
         offsets = ranges(self.item_starts, grams)
         self.bits = min((32 * len(offsets) + 1).bit_length(), 23)
@@ -126,66 +129,101 @@ class PassageIndex:
         beside = np.maximum(counts[counter - 1], counts[(counter + 1) & mask])
         return counts[counter] + beside >= self.least_hits[item]
 
-    def _regions(self, texts: _Folded, at: np.ndarray, entry: np.ndarray) -> np.ndarray:
-        """Rows of text, passage and lowest diagonal, for the bands that meet the lemma's bound."""
+    def _runs(self, texts: _Folded, at: np.ndarray, entry: np.ndarray) -> np.ndarray:
+        """The runs of neighbouring passages that meet the lemma's bound in a band.
+
+        Rows of text, item, the band's lowest diagonal, the first start and the number of starts.
+        """
         item, offset = self.gram_items[entry], self.gram_offsets[entry]
-        first = np.searchsorted(self.passage_starts, offset + self.q - self.width[item])
-        first = np.maximum(first, self.passage_bounds[item])
-        counts = np.searchsorted(self.passage_starts, offset, side="right") - first
         text = np.searchsorted(texts.bounds, at, side="right") - 1
+        strip = (at - offset) // self.band
         # A band is two strips of diagonals wide, so each hit counts in two bands.
-        shift = len(self.codes) // self.band + 2
-        strip = np.repeat((at - offset) // self.band + shift, counts)
-        strips = len(texts.codes) // self.band + shift + 1
-        shape = len(texts.bounds), len(self.passage_starts), strips
-        keys = np.ravel_multi_index((np.repeat(text, counts), ranges(first, counts), strip), shape)
-        keys, hits = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
-        text, passage, strip = np.unravel_index(keys, shape)
-        regions = np.column_stack([text, passage, (strip - shift) * self.band])
-        return regions[hits >= self.least_hits[self.passage_item[passage]]]
+        hits = np.hstack([[offset, strip - lower, text, item] for lower in (0, 1)])
+        offset, strip, text, item = hits[:, np.lexsort(hits[:3])]
+        band = np.cumsum(run_starts(text, strip, item))
+
+        # The passages that hold a hit and enough of those after it start from first up to end.
+        last = np.arange(len(band)) + self.least_hits[item] - 1
+        lowest, width = self.item_starts[item], self.width[item]
+        first = np.maximum(offset.take(last, mode="clip") + self.q - width, lowest)
+        end = np.minimum(offset, lowest + self.item_chars[item] - width) + 1
+        in_band = (last < len(band)) & (band.take(last, mode="clip") == band)
+        kept = np.flatnonzero(in_band & (first < end))
+
+        fresh = run_starts(band[kept])
+        fresh[1:] |= first[kept[1:]] > end[kept[:-1]]
+        opens, closes = kept[fresh], kept[np.roll(fresh, -1)]
+        starts = first[opens], end[closes] - first[opens]
+        return np.column_stack([text[opens], item[opens], strip[opens] * self.band, *starts])
+
+    def _with_short_grams(self, texts: _Folded, runs: np.ndarray) -> np.ndarray:
+        """Rows of text, item, diagonal and start, for passages that share enough short grams."""
+        _, item, diagonal, first, counts = runs.T
+        q, sizes = min(SHORT_Q, self.q), counts + self.width[item] - 1
+        offsets = ranges(first, sizes)
+        codes, at = self.codes[offsets], offsets + np.repeat(diagonal, sizes)
+        shared = np.zeros(len(codes) - q + 1, bool)
+        for lane in range(2 * self.band):
+            same = texts.codes.take(at + lane, mode="clip") == codes
+            shared |= reduce(np.logical_and, (same[step : step + len(shared)] for step in range(q)))
+
+        run, before = owners(bounds_of(counts)), bounds_of(shared)
+        window, grams = ranges(bounds_of(sizes)[:-1], counts), self.width[item[run]] - q + 1
+        kept = before[window + grams] - before[window] >= grams - q * self.budget[item[run]]
+        return np.column_stack([runs[run[kept], :3], offsets[window[kept]]])
+
+    def _regions(self, texts: _Folded) -> Iterator[np.ndarray]:
+        """The passages and bands that have to be aligned, in portions of bounded size."""
+        for at, entry in self._hits(texts):
+            dense = self._in_dense_bands(at, entry)
+            runs = self._runs(texts, at[dense], entry[dense])
+            for first, end in slices(runs[:, -1] + self.width.max(), CHARS_AT_ONCE):
+                regions = self._with_short_grams(texts, runs[first:end])
+                for done in range(0, len(regions), ALIGNMENTS_AT_ONCE):
+                    yield regions[done : done + ALIGNMENTS_AT_ONCE]
 
     def _align(self, texts: _Folded, regions: np.ndarray) -> np.ndarray:
-        """Rows of text, passage, start, end and edits, for the regions that are within budget."""
-        text, passage, diagonal = regions.T
-        item, start = self.passage_item[passage], self.passage_starts[passage]
-        width, lanes = self.width[item], 4 * self.band
-        origin = start + diagonal - self.band
+        """Rows of text, item, passage, edits, start and end, for the regions within budget."""
+        text, item, diagonal, passage = regions.T
+        width, lanes, origin = self.width[item], 2 * self.band, passage + diagonal
         at = origin + np.arange(width.max() + lanes)[:, None]
         inside = (at >= texts.bounds[text]) & (at < texts.bounds[text + 1] - 1)
         seen = np.where(inside, texts.codes.take(at, mode="clip"), np.iinfo(np.uint32).max)
 
-        lane = np.arange(lanes, dtype=np.int32)[:, None]
-        costs = np.zeros((lanes, len(regions)), np.int32)
+        gaps = [1 << power for power in range((lanes - 1).bit_length())]
+        costs = np.zeros((lanes, len(regions)), np.min_scalar_type(width.max() + lanes))
         for row in range(width.max()):
-            step = costs + (seen[row : row + lanes] != self.codes.take(start + row, mode="clip"))
+            step = costs + (seen[row : row + lanes] != self.codes.take(passage + row, mode="clip"))
             np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
-            np.copyto(costs, np.minimum.accumulate(step - lane) + lane, where=row < width)
+            for gap in gaps:
+                np.minimum(step[gap:], step[:-gap] + gap, out=step[gap:])
+            np.copyto(costs, step, where=row < width)
         edits, end = costs.min(axis=0), origin + width + costs.argmin(axis=0)
         span = texts.origins(text, end - width), texts.origins(text, end)
-        return np.column_stack([text, passage, *span, edits])[edits <= self.budget[item]]
+        return np.column_stack([text, item, passage, edits, *span])[edits <= self.budget[item]]
 
     def search(self, texts: Sequence[str]) -> list[list[tuple]]:
         """For each text, its leaks as item number, start, end, edits and coverage."""
         folded = _Folded(texts)
-        matches = defaultdict(list)
-        for at, entry in self._hits(folded):
-            dense = self._in_dense_bands(at, entry)
-            regions = self._regions(folded, at[dense], entry[dense])
-            for first in range(0, len(regions), ALIGNMENTS_AT_ONCE):
-                aligned = self._align(folded, regions[first : first + ALIGNMENTS_AT_ONCE])
-                for text, passage, start, end, edits in aligned.tolist():
-                    matches[text, self.passage_item[passage]].append((passage, edits, start, end))
+        found = [_best_matches(self._align(folded, regions)) for regions in self._regions(folded)]
+        best = _best_matches(np.concatenate([np.empty((0, 6), np.int64), *found]))
+        firsts = np.flatnonzero(run_starts(best[:, 0], best[:, 1]))
         leaks = [[] for _ in texts]
-        for (text, item), found in sorted(matches.items()):
-            best = {passage: rest for passage, *rest in sorted(found, reverse=True)}
-            edits, starts, ends = zip(*best.values())
-            steps = np.diff(self.passage_starts[sorted(best)])
-            covered = self.width[item] + np.minimum(steps, self.width[item]).sum()
-            coverage = covered / self.item_chars[item]
-            leaks[text].append((item, min(starts), max(ends), min(edits), coverage))
+        for first, end in pairwise([*firsts, len(best)]):
+            text, item = best[first, :2]
+            passages, edits, starts, ends = best[first:end, 2:].T
+            covered = self.width[item] + np.minimum(np.diff(passages), self.width[item]).sum()
+            span = int(starts.min()), int(ends.max())
+            leaks[text].append((item, *span, int(edits.min()), covered / self.item_chars[item]))
         return leaks
 
 
+def _best_matches(matches: np.ndarray) -> np.ndarray:
+    """For each text, item and passage in order, the first of its matches with the fewest edits."""
+    ordered = matches[np.lexsort(matches.T[::-1])]
+    return ordered[run_starts(*ordered.T[:3])]
+
+
 def _search_block(texts: DataFrame, items: DataFrame, tolerance: Tolerance) -> DataFrame:
     block = items.collect()
     index = PassageIndex([item.text for item in block], tolerance)

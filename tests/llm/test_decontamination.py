@@ -45,7 +45,7 @@ def test_the_filter_loses_no_match(monkeypatch, tolerance, hits_at_once):
     expected = {}
     for number, item in enumerate(items):
         width = min(len(item), tolerance.passage_chars)
-        starts = {*range(0, len(item) - width, tolerance.passage_chars // 4), len(item) - width}
+        starts = range(len(item) - width + 1)
         for at, text in enumerate(texts):
             edits = min(fewest_edits(item[start : start + width], text) for start in starts)
             if edits <= tolerance.edits(width):
@@ -55,6 +55,20 @@ def test_the_filter_loses_no_match(monkeypatch, tolerance, hits_at_once):
     assert 10 < len({at for at, _ in expected}) and len(set(expected.values())) > 3
 
 
+@pytest.mark.parametrize("edit", ["0", "", "{}0"])
+@pytest.mark.parametrize("edits", [0, 4, 8, 9])
+def test_a_quote_is_found_wherever_in_the_item_it_starts(edit, edits):
+    # The item and its corrupted quotes are made up for the test.
+    item = "".join(random.Random(2).choices("abcdefghijklmnopqrstuvwxyz", k=200))
+    edited = range(7, 8 * edits, 8)
+    quotes = [
+        "".join(edit.format(sign) if at in edited else sign for at, sign in enumerate(passage))
+        for passage in (item[start : start + 80] for start in range(121))
+    ]
+    found = PassageIndex([item], Tolerance()).search(quotes)
+    assert [[leak[3] for leak in own] for own in found] == [[edits] if edits <= 8 else []] * 121
+
+
 def test_disguised_partial_and_late_quotes_are_found_in_any_block(spark):
     items = [prose(seed, 40) for seed in range(3)] + [None, "", "Yes."]
     long = "😀 " + prose(10, 50_000)
