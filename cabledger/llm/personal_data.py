@@ -7,8 +7,10 @@ entity's information content that the term conveys::
 
     disclosure = PMI(entity; term) / IC(entity) = log(P(entity | term) / P(entity)) / -log P(entity)
 
-Probabilities are shares of all documents. A term and an entity co-occur in a document if they stand
-near each other, which keeps the work linear even in a directory of thousands of addresses.
+Probabilities are shares of all documents. A term and an entity co-occur in a document that holds
+both, however far apart. Two things keep the pairs few and lose none: entities that stand in just
+the same texts, like the addresses of a directory, are judged as one, and no term is paired with an
+entity that it is too frequent to reveal.
 """
 
 from collections.abc import Mapping
@@ -74,14 +76,13 @@ GENERALISED, REMOVED = "generalised", "removed"
 class Policy:
     """From which disclosure a term is generalised, and from which it is removed.
 
-    A term must stand within ``reach`` characters of the entity in ``min_texts`` different texts:
-    one meeting, however often it is copied, is no evidence. ``broader_terms`` says what replaces a
-    lower-cased term; any other is generalised to ``[NUMBER]``, ``[NAME]`` or ``[TERM]``.
+    A term must occur with the entity in ``min_texts`` different texts: one meeting, however often
+    it is copied, is no evidence. ``broader_terms`` says what replaces a lower-cased term; any other
+    is generalised to ``[NUMBER]``, ``[NAME]`` or ``[TERM]``.
     """
 
     generalise_from: float = 0.8
     remove_from: float = 0.95
-    reach: int = 100
     min_texts: int = 2
     broader_terms: Mapping[str, str] = field(default_factory=dict)
 
@@ -101,81 +102,92 @@ def _text_key() -> Column:
     return F.unhex(F.md5(text_or_empty()))
 
 
-def _mentions(docs: DataFrame, reach: int) -> DataFrame:
-    """One row for each different text and entity in it: its ``copies`` and the ``terms`` nearby."""
+def _mentions(docs: DataFrame) -> DataFrame:
+    """One row for each different text and ``entity`` in it, with the text's ``copies``."""
     text = text_or_empty()
 
-    def mention(one: Column, excerpt: Excerpt) -> Column:
+    def name(one: Column, excerpt: Excerpt) -> Column:
         spelling = F.lower(excerpt(one["start"], one["end"]))
         is_number = one["kind"].isin("card", "phone")
         value = F.when(is_number, F.regexp_replace(spelling, "[^0-9]", "")).otherwise(spelling)
-        # One character more on either side shows whether the outermost term is cut.
-        first = F.greatest(one["start"] - reach - 1, F.lit(0))
-        before = F.lpad(excerpt(first, one["start"]), reach + 1, " ")
-        after = F.rpad(excerpt(one["end"], one["end"] + reach + 1), reach + 1, " ")
-        nearby = F.concat_ws(" ", before, after)
-        whole_terms = F.regexp_replace(nearby, rf"^[{TERM_SIGNS}]++|[{TERM_SIGNS}]++\z", "")
-        return F.struct(
-            F.concat_ws(":", one["kind"], value).alias("entity"),
-            _distinct_terms(whole_terms).alias("terms"),
-            one["start"].alias("start"),
-        )
-
-    def mentions(entities: Column) -> Column:
+        return F.concat_ws(":", one["kind"], value)
+
+    def names(entities: Column) -> Column:
         def each(excerpt: Excerpt) -> Column:
-            return F.transform(entities, lambda one: mention(one, excerpt))
+            return F.array_distinct(F.transform(entities, lambda one: name(one, excerpt)))
 
         return F.when(F.size(entities) > 0, with_excerpts(text, each))
 
-    found = F.inline(let(entity_spans(text), mentions))
     return (
         docs.select("text", _text_key().alias("text_key"))
-        .select("text_key", found)
-        .groupBy("text_key", "entity", "start", "terms")
-        .count()
+        .select("text_key", F.explode(let(entity_spans(text), names)).alias("entity"))
         .groupBy("text_key", "entity")
-        .agg(
-            F.max("count").alias("copies"),
-            F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"),
-        )
+        .agg(F.count("*").alias("copies"))
     )
 
 
-def _disclosures(docs: DataFrame, mentions: DataFrame, min_texts: int) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure`` for the pairs that enough different texts hold."""
-    pairs = (
-        mentions.select("entity", "copies", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+def _recurring(mentions: DataFrame, min_texts: int) -> DataFrame:
+    """The mentions of entities in enough texts, with their number of documents, ``with_entity``.
+
+    One entity stands for all that are in the same texts, going by a 128-bit digest of those.
+    """
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "text_key")) for half in range(2)))
+    entities = (
+        mentions.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"), digest.alias("set"))
         .where(F.col("texts") >= min_texts)
+        .groupBy("set", "with_entity")
+        .agg(F.min("entity").alias("entity"))
+        .drop("set")
     )
-    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    terms = (
-        docs.select(F.explode(_distinct_terms(text_or_empty())).alias("term"))
+    return mentions.join(save(entities).as_lookup(), "entity")
+
+
+def _disclosure(with_both: Column, documents: int) -> Column:
+    # One document more keeps the content above zero if an entity is in every document.
+    content = F.log((documents + 1) / F.col("with_entity"))
+    return 1 + F.log(with_both / F.col("with_term")) / content
+
+
+def _meetings(docs: DataFrame, min_texts: int, may_reveal: Column) -> DataFrame:
+    """One row for each different text, recurring ``entity`` and ``term`` that may reveal it."""
+    mentions = save(_recurring(save(_mentions(docs)).rows, min_texts))
+    term = F.explode(_distinct_terms(text_or_empty())).alias("term")
+    frequencies = (
+        docs.select(term)
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
+        .where(F.col("with_term") >= min_texts)
     )
-    # One document more keeps the content above zero if an entity is in every document.
-    content = F.log((docs.count() + 1) / F.col("with_entity"))
-    disclosure = 1 + F.log(F.col("with_both") / F.col("with_term")) / content
-    return (
-        save(pairs)
-        .rows.join(save(entities).rows, "entity")
-        .join(save(terms).rows, "term")
-        .select("entity", "term", disclosure.alias("disclosure"))
+    # A term that is too frequent for a text's most frequent entity is so for the others too.
+    texts = mentions.rows.groupBy("text_key").agg(F.max("with_entity").alias("with_entity"))
+    terms = (
+        docs.select("text", _text_key().alias("text_key"))
+        .join(save(texts).as_lookup(), "text_key")
+        .select("text_key", "with_entity", term)
+        .join(save(frequencies).as_lookup(), "term")
+        .where(may_reveal)
+        .select("text_key", "term", "with_term")
+        .distinct()
     )
+    return save(terms).rows.join(mentions.as_lookup(), "text_key").where(may_reveal)
 
 
 def _verdicts(docs: DataFrame, policy: Policy) -> DataFrame:
     """For each ``text_key`` with revealing terms, the ``verdicts`` on them, sorted by term."""
-    mentions = save(_mentions(docs, policy.reach)).rows
-    revealing = _disclosures(docs, mentions, policy.min_texts).where(
-        F.col("disclosure") >= min(policy.generalise_from, policy.remove_from)
+    documents, least = docs.count(), min(policy.generalise_from, policy.remove_from)
+    at_most = _disclosure(F.least("with_entity", "with_term"), documents)
+    meetings = _meetings(docs, policy.min_texts, at_most >= least)
+    revealing = (
+        meetings.groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= policy.min_texts)
+        .select("entity", "term", _disclosure(F.col("with_both"), documents).alias("disclosure"))
+        .where(F.col("disclosure") >= least)
     )
     verdict = F.when(F.max("disclosure") >= policy.remove_from, REMOVED).otherwise(GENERALISED)
     return (
-        mentions.select("text_key", "entity", F.explode("terms").alias("term"))
-        .join(save(revealing).as_lookup(), ["entity", "term"])
+        meetings.join(save(revealing).as_lookup(), ["entity", "term"])
         .groupBy("text_key", "term")
         .agg(verdict.alias("verdict"))
         .groupBy("text_key")
@@ -217,7 +229,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), with_spans: bool = True
     """The rows with ``text`` masked and, if asked for, the ``spans`` of the original that were.
 
     Spans are ordered by kind (``ENTITY_KINDS``, then generalised and removed terms) and then by
-    start. A term that reveals an entity near it is masked wherever that text has it. Texts without
+    start. A term that reveals an entity is masked throughout every text with both. Texts without
     an entity stay as they are, null and empty ones too. Texts of any length are searched whole.
     Repeated rows repeat, and no rows give none. Only ``text`` is read; other columns are carried
     along, except that new ``spans`` replace a column of that name.

@@ -1,5 +1,6 @@
 """Masking personal data. All people, addresses and numbers are made up for the tests."""
 
+import math
 import random
 import re
 
@@ -60,6 +61,46 @@ def test_terms_go_by_how_much_they_disclose(spark):
     assert result.columns == docs.columns and found[0].spans == "extra"
 
 
+def test_a_term_discloses_an_entity_from_any_distance(spark):
+    filler = "and so on " * 30
+    near = [f"Quill q@example.org {filler}{number}" for number in range(2)]
+    far = [f"Quill {filler}q@example.org {number}" for number in range(2, 10)]
+    texts = near + far + [f"{filler}{number}" for number in range(90)]
+    found = by_id(sanitise(documents(spark, texts)))
+    assert [found[at].text for at in range(100)] == [
+        text.replace("Quill", "[REMOVED]").replace("q@example.org", "[EMAIL]") for text in texts
+    ]
+
+
+def test_verdicts_equal_those_from_counting_every_pair(spark):
+    chance = random.Random(3)
+    rows = []
+    for number in range(150):
+        people = chance.sample(range(30), chance.randrange(3))
+        names = [f"name{one}" for one in people if chance.random() < 0.9]
+        names += [f"name{chance.randrange(30)}"] * (chance.random() < 0.4)
+        emails = [f"{box}{one}@example.org" for one in people for box in "ab"[: 1 + one % 2]]
+        rows += [(*names, "." * 200, *emails, str(number))] * chance.choice([1, 1, 3])
+
+    def disclosure(term, entity):
+        both = [row for row in rows if term in row and entity in row]
+        if len(set(both)) < 2:
+            return 0
+        with_term, with_entity = (sum(word in row for row in rows) for word in (term, entity))
+        return 1 + math.log(len(both) / with_term) / math.log((len(rows) + 1) / with_entity)
+
+    def shown(word, row):
+        if "@" in word:
+            return "[EMAIL]"
+        most = max((disclosure(word, other) for other in row if "@" in other), default=0)
+        return "[REMOVED]" if most >= 0.95 else "[NUMBER]" if most >= 0.8 else word
+
+    expected = [" ".join(shown(word, row) for word in row) for row in rows]
+    found = by_id(sanitise(documents(spark, [" ".join(row) for row in rows])))
+    assert [found[at].text for at in range(len(rows))] == expected
+    assert all(word in " ".join(expected) for word in ("[REMOVED]", "[NUMBER]", "name"))
+
+
 def test_a_directory_of_thousands_of_addresses_is_masked_throughout(spark):
     people = 4000
     directory = "".join(f"Zoë{at} at user{at}@example.org\n" for at in range(people))
