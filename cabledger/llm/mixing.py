@@ -6,31 +6,43 @@ slot floor(j / w) and is due before slot ceil((j + 1) / w). Each slot goes to th
 with the earliest deadline, so no source is ever a whole block ahead or behind.
 
 Weights are integers, so the turns repeat after as many slots as they sum to. Only that one period
-is worked out in sequence; each document then finds its position by arithmetic.
+is worked out in sequence, from the weights alone and no further than the mixture goes; each
+document then finds its position by arithmetic.
 """
 
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from heapq import heappop, heappush
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabledger.llm.expressions import let
 from cabledger.operators.saved import save
 
-MAX_PERIOD = 50_000
+LEAST_WEIGHT = 100
+SLOTS_AT_ONCE = 100_000
 ROWS_PER_SHARD = 250_000
 MIN_SHARDS = 1024
 ADDED_COLUMNS = ("position", "slot", "block", "epoch", "target_share")
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, resolution: int = 1000) -> DataFrame:
+def tempered_weights(
+    docs: DataFrame, exponent: float = 0.5, resolution: int | None = None
+) -> DataFrame:
     """``source`` and ``weight``, in proportion to a power of the source's number of documents.
 
-    An exponent of 1 keeps the shares as they are and 0 makes them equal. The weights sum to about
-    ``resolution``, and each is at least 1.
+    An exponent of 1 keeps the shares as they are and 0 makes them equal. The lightest source gets
+    ``LEAST_WEIGHT``, so rounding moves no weight by more than 0.5%, however many there are. Given a
+    ``resolution``, the weights sum to about that instead, or to more if the lightest would be
+    below 1.
     """
     sizes = docs.groupBy("source").agg((F.count("*") ** exponent).alias("size"))
-    saved = save(sizes, whole=F.sum("size"))
-    weight = F.round(F.col("size") * resolution / F.lit(saved.figures["whole"]))
-    return saved.rows.select("source", F.greatest(weight, F.lit(1)).cast("long").alias("weight"))
+    saved = save(sizes, whole=F.sum("size"), least=F.min("size"))
+    whole, least = saved.figures["whole"] or 1, saved.figures["least"] or 1
+    scale = LEAST_WEIGHT / least if resolution is None else max(resolution / whole, 1 / least)
+    return saved.rows.select("source", F.round(F.col("size") * scale).cast("long").alias("weight"))
 
 
 def _div(dividend: Column, divisor: Column | int) -> Column:
@@ -42,37 +54,33 @@ def _stream() -> Column:
     return F.struct(F.col("source").cast("string").alias("source")).alias("stream")
 
 
-def _turns(weights: DataFrame, period: int) -> DataFrame:
-    """For each ``offset`` of one period: the ``stream`` that gets it, and its ``turn``."""
-    streams = F.col("streams")
-
-    def give_slot(state: Column, slot: Column) -> Column:
-        def urgency(taken: Column, at: Column) -> Column:
-            weight = streams[at]["weight"]
-            release = _div(taken * period, weight)
-            deadline = _div((taken + 1) * period + weight - 1, weight)
-            return F.struct(release > slot, deadline, at.alias("at"))
-
-        def advance(winner: Column) -> Column:
-            taken = F.transform(state["taken"], lambda own, at: own + (at == winner).cast("long"))
-            winners = F.concat(state["winners"], F.array(winner))
-            return F.struct(taken.alias("taken"), winners.alias("winners"))
-
-        return let(F.array_min(F.transform(state["taken"], urgency))["at"], advance)
-
-    untouched = F.struct(
-        F.array_repeat(F.lit(0).cast("long"), F.size(streams)).alias("taken"),
-        F.array().cast("array<int>").alias("winners"),
-    )
-    winners = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), untouched, give_slot)["winners"]
-    turn = F.row_number().over(Window.partitionBy("stream").orderBy("offset")) - 1
-    return (
-        weights.agg(F.sort_array(F.collect_list(F.struct("stream", "weight"))).alias("streams"))
-        .where(F.size(streams) > 0)
-        .select(F.posexplode(F.transform(winners, lambda at: streams[at]["stream"])))
-        .toDF("offset", "stream")
-        .withColumn("turn", turn)
-    )
+def _schedule(weights: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+    """For each slot of one period: its offset, the number of its source, and that one's turn."""
+    period = sum(weights)
+    waiting, released = [(0, source, 0) for source in range(len(weights))], []
+    for offset in range(period):
+        while waiting and waiting[0][0] <= offset:
+            _, source, turn = heappop(waiting)
+            deadline = -(-(turn + 1) * period // weights[source])
+            heappush(released, (deadline, source, turn))
+        _, source, turn = heappop(released)
+        heappush(waiting, ((turn + 1) * period // weights[source], source, turn + 1))
+        yield offset, source, turn
+
+
+def _turns(weights: DataFrame, slots: int) -> DataFrame:
+    """For each ``offset`` of one period below ``slots``: its ``stream`` and that one's ``turn``."""
+    spark = weights.sparkSession
+    sources = weights.select("stream.source", "weight").orderBy("source").toArrow()
+    schedule = islice(_schedule(sources["weight"].to_pylist()), slots)
+    schema = pa.schema({"offset": pa.int64(), "source": pa.string(), "turn": pa.int64()})
+    pieces = [spark.createDataFrame(schema.empty_table())]
+    while piece := list(islice(schedule, SLOTS_AT_ONCE)):
+        offsets, numbers, turns = map(pa.array, zip(*piece))
+        table = pa.table([offsets, sources["source"].take(numbers), turns], schema=schema)
+        pieces.append(save(spark.createDataFrame(table)).rows)
+    turns = reduce(lambda so_far, more: so_far.union(more), pieces)
+    return turns.select("offset", _stream(), "turn")
 
 
 def _ranked(docs: DataFrame, count: int, seed: int) -> DataFrame:
@@ -131,12 +139,11 @@ def mix_sources(
         raise ValueError("weights must be integers")
     usable = save(wanted, period=F.sum("weight"))
     period, count = usable.figures["period"] or 1, present.figures["documents"] or 0
-    if period > MAX_PERIOD:
-        raise ValueError(f"the weights sum to {period}; scale them down to at most {MAX_PERIOD}")
     length = count if length is None else length
+    slots = max(-(-length // block_size), 0)
 
     weight, size, block = F.col("weight"), F.col("size"), F.col("block")
-    most_draws = weight * block_size * (length // (period * block_size) + 1)
+    most_draws = (F.ceil(weight / period * slots) + 1) * block_size
     draw = F.col("epoch") * size + F.col("rank")
     return (
         _ranked(docs.drop(*ADDED_COLUMNS), count, seed)
@@ -144,7 +151,7 @@ def mix_sources(
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), _div(most_draws, size))))
         .withColumn("block", _div(draw, block_size))
         .withColumn("turn", block % weight)
-        .join(save(_turns(usable.rows, period)).as_lookup(), ["stream", "turn"])
+        .join(save(_turns(usable.rows, slots)).as_lookup(), ["stream", "turn"])
         .withColumn("slot", _div(block, weight) * period + F.col("offset"))
         .withColumn("position", F.col("slot") * block_size + draw % block_size)
         .withColumn("target_share", weight / period)

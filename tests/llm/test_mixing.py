@@ -7,6 +7,7 @@ from math import ceil, floor
 import pyarrow as pa
 import pytest
 
+from cabledger.llm import mixing
 from cabledger.llm.mixing import mix_sources, tempered_weights
 from tests.llm.corpus import documents
 
@@ -60,7 +61,26 @@ def test_tempering_lifts_small_sources(spark):
     assert dict(weights.collect()) == {"a": 9, None: 1}
 
 
-@pytest.mark.parametrize(("weight", "reason"), [(0.5, "integers"), (10**9, "scale them down")])
-def test_weights_without_a_short_period_are_refused(spark, weight, reason):
-    with pytest.raises(ValueError, match=reason):
-        mix_sources(corpus(spark, {"a": 1}), weights_of(spark, [("a", weight)]))
+def test_a_large_source_keeps_its_share_beside_thousands_of_small_ones(spark):
+    docs = corpus(spark, {"large": 2500} | {f"small {number}": 1 for number in range(5000)})
+    draws = mix_sources(docs, tempered_weights(docs), block_size=1).collect()
+    large, share = [draw for draw in draws if draw.source == "large"], 50 / 5050
+    assert sorted(draw.position for draw in draws) == list(range(7500))
+    assert abs(len(large) - 7500 * share) < 1 and large[0].target_share == pytest.approx(share)
+
+
+def test_a_period_of_billions_is_kept_to_within_one_block(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SLOTS_AT_ONCE", 70)
+    weights = {"a": 10**9, "b": 3 * 10**9 + 1, "c": 10**8 + 7, "d": 1}
+    docs, period = corpus(spark, dict.fromkeys(weights, 2)), sum(weights.values())
+    mixture = mix_sources(docs, weights_of(spark, weights.items()), block_size=1, length=200)
+    draws, taken = sorted(mixture.select("position", "source").collect()), Counter()
+    assert [position for position, _ in draws] == list(range(200))
+    for position, source in draws:
+        taken[source] += 1
+        assert all(abs(taken[one] - (position + 1) * weights[one] / period) < 1 for one in weights)
+
+
+def test_weights_that_are_no_integers_are_refused(spark):
+    with pytest.raises(ValueError, match="integers"):
+        mix_sources(corpus(spark, {"a": 1}), weights_of(spark, [("a", 0.5)]))
