@@ -1,9 +1,10 @@
 """Finding keys and passwords: known shapes, and any token that tests as random.
 
-The tests of ``randomness`` give each long token a p-value. The Benjamini-Hochberg procedure then
-sets a cut-off over the whole corpus, separately for each encoding and band of lengths, so that a
-mass of long words does not drown the few keys of another length. It works on a histogram of the
-p-values, which tasks sum on their own; no text is shuffled.
+The tests of ``randomness`` give each token of 12 or more characters a p-value; the shortest known
+shape has as many. The Benjamini-Hochberg procedure then sets a cut-off over the whole corpus,
+separately for each encoding and band of lengths, so that a mass of long words does not drown the
+few keys of another length. It works on a histogram of the p-values, which tasks sum on their own;
+no text is shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,9 +31,12 @@ DETECTORS = (
 KNOWN_KINDS = tuple(detector.kind for detector in DETECTORS)
 RANDOM_KIND = "random"
 
-CANDIDATE = r"[\w+/-]{20,}"
+CANDIDATE = r"[\w+/-]{12,}"
 BANDS_PER_DOUBLING = 2
 
+# Words are far more common below this length, so the band around it is split there.
+LONG_FROM = 20
+
 # P-values are rounded up to a grid of so many grades per halving, which can only be stricter.
 GRADES_PER_HALVING = 8
 TOP_GRADE = 64 * GRADES_PER_HALVING
@@ -45,7 +49,7 @@ def _tested_tokens(text: Column) -> Column:
         p_value = ordinary_p_value(token["value"], token["encoding"])
         band = F.floor(F.log2(F.length(token["value"])) * BANDS_PER_DOUBLING)
         grade = F.least(F.floor(-F.log2(p_value) * GRADES_PER_HALVING), F.lit(TOP_GRADE))
-        stratum = F.concat_ws("/", token["encoding"], band)
+        stratum = F.concat_ws("/", token["encoding"], band, F.length(token["value"]) >= LONG_FROM)
         return token.withField("stratum", stratum).withField("grade", grade)
 
     encoded = F.transform(

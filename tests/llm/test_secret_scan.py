@@ -1,9 +1,12 @@
 """The secret scan against Python's regular expressions. All keys are made up for the tests."""
 
+import math
 import random
 import re
+from collections import defaultdict
 from statistics import NormalDist
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +28,26 @@ def known_spans(text):
     return [(start, end, KNOWN_KINDS[number]) for start, number, end in sorted(found)]
 
 
+def discoveries(tokens):
+    """The battery and the Benjamini-Hochberg procedure, worked out without Spark."""
+    strata, found = defaultdict(list), set()
+    for token in tokens:
+        signs = next(signs for signs in randomness.ALPHABETS.values() if set(token) <= set(signs))
+        values, base, size = np.array([*map(signs.index, token)]), len(signs), len(token)
+        scores = (values - (base - 1) / 2) / math.sqrt((base**2 - 1) / 12)
+        total = base * (np.bincount(values) ** 2).sum() / size - size
+        total += sum((own[1:] @ own[:-1]) ** 2 / (size - 1) for own in (scores, np.sign(scores)))
+        mean = base + 1 + randomness.ORDINARY_EXCESS * size
+        variance = 1 - (base + 1) / (2 * mean)
+        p_value = NormalDist((mean - variance) ** 0.5, variance**0.5).cdf(total**0.5)
+        rounded = 2 ** (math.ceil(8 * math.log2(p_value)) / 8)
+        strata[signs, int(2 * math.log2(size)), size < 20].append((rounded, token))
+    for tested in map(sorted, strata.values()):
+        ranks = [at for at, one in enumerate(tested, 1) if one[0] <= 0.05 * at / len(tested)]
+        found |= {token for _, token in tested[: max(ranks, default=0)]}
+    return found
+
+
 def test_known_shapes_are_found_exactly(spark):
     chance = random.Random(0)
     pieces = ["Token=", "API_key' : \"", "ſecret:", "AKIA", "ABCDEF1", "0123abcd", " ", "😀", "-"]
@@ -49,6 +72,21 @@ def test_random_keys_are_told_from_long_ordinary_tokens(spark):
     assert sum(is_found[len(keys) :]) <= 0.05 * sum(is_found)
 
 
+def test_short_keys_are_tested_and_short_words_drown_no_longer_key(spark):
+    chance = random.Random(2)
+    shapes = [(name, size) for name in ("upper_hex", "base32", "base62") for size in range(12, 20)]
+    shapes = shapes * 10 + [("letters", 21)] * 20
+    keys = ["".join(chance.choices(randomness.ALPHABETS[name], k=size)) for name, size in shapes]
+    words = ["".join(prose(at, 12).split())[: 12 + at % 8] for at in range(3000)]
+    found = by_id(scan_secrets(documents(spark, keys + words)))
+    is_found = [found[at].masked_text == "[RANDOM]" for at in range(len(found))]
+    tokens = keys + words
+    assert {token for token, hit in zip(tokens, is_found) if hit} == discoveries(tokens)
+    assert {len(key) for key, hit in zip(keys, is_found) if hit} == {*range(12, 20), 21}
+    assert {key for key, hit in zip(keys[240:], is_found[240:]) if hit} == discoveries(keys[240:])
+    assert sum(is_found[len(keys) :]) <= 0.05 * sum(is_found)
+
+
 def test_the_statistics_of_worked_examples(spark):
     def of(statistic, digits):
         return statistic(F.lit(digits), F.lit(16))
