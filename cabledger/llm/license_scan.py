@@ -29,6 +29,7 @@ LEAST_FINGERPRINT_SHARE = 0.1
 BAND = 12
 MATCH_SCORE, EDIT_COST = 2, 1
 SIEVE_BITS = 18
+OPENING_END = "¶"
 MATCH_FIELDS = "start long, end long, license string, words int, coverage double"
 
 
@@ -79,9 +80,10 @@ class _Template:
     words: list[int]
     key_phrases: list[range]
     fingerprints: dict[int, int]
+    whole_words: int
 
     @classmethod
-    def parse(cls, name: str, wording: str) -> _Template:
+    def parse(cls, name: str, wording: str, whole: str) -> _Template:
         words = Words.of([wording], plain_words())
         if len(words.starts) < GRAM_WORDS:
             raise ValueError(f"a template of {name} has fewer than {GRAM_WORDS} words")
@@ -94,6 +96,7 @@ class _Template:
             words=words.hashes().tolist(),
             key_phrases=[range(*np.searchsorted(words.starts, span)) for span in marked],
             fingerprints=dict(zip(chosen.tolist(), grams[chosen].tolist())),
+            whole_words=len(Words.of([whole], plain_words()).starts),
         )
 
     def has_key_phrases(self, matched: Mapping[int, int]) -> bool:
@@ -140,7 +143,10 @@ class LicenseIndex:
     def __init__(self, templates: Mapping[str, Sequence[str]], min_coverage: float):
         self.min_coverage = min_coverage
         self.templates = [
-            _Template.parse(name, wording) for name in templates for wording in templates[name]
+            _Template.parse(name, wording, whole)
+            for name in templates
+            for whole in templates[name]
+            for wording in sorted({whole, whole.partition(OPENING_END)[0]})
         ]
         self.places = defaultdict(list)
         for number, template in enumerate(self.templates):
@@ -175,8 +181,8 @@ class LicenseIndex:
                 first, end = np.clip([low, high + length], *words.bounds[text : text + 2]).tolist()
                 nearby = hashes[first:end].tolist()
                 matched = align(template.words, nearby, low - first, high - first)
-                coverage = len(matched) / length
-                if coverage >= self.min_coverage and template.has_key_phrases(matched):
+                if len(matched) / length >= self.min_coverage and template.has_key_phrases(matched):
+                    coverage = len(matched) / template.whole_words
                     at = [first + position for position in matched.values()]
                     span = (words.starts[min(at)], words.ends[max(at)]) - words.text_starts[text]
                     yield text, Match(*span.tolist(), template.license, len(matched), coverage)
@@ -194,6 +200,9 @@ def scan_licenses(
 ) -> DataFrame:
     """For each row: ``doc_id`` and its ``matches`` by start, with the fields of :class:`Match`.
 
+    A match holds ``min_coverage`` of a template, or of its opening up to ``OPENING_END``. Its
+    ``coverage`` is always the share of the whole template, and so is lower for a bare opening.
+
     Equally good matches that overlap go to the first by start and then by licence. Null and empty
     texts have none, and texts of any length are searched whole. Repeated rows repeat, a null id is
     carried along, and no rows give none. Other columns are not read, and nothing is shuffled.

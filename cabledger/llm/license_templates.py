@@ -1,6 +1,7 @@
 """The wording of common licences and of their notices, by SPDX identifier.
 
 Braces mark the phrases that tell one licence from its look-alikes; a match must have them intact.
+A pilcrow ends an opening that is enough to name a licence, also where the rest was left out.
 """
 
 _MIT = """Permission is hereby granted, {free of charge}, to any person obtaining a copy of this
@@ -8,11 +9,22 @@ software and associated documentation files (the "Software"), to deal in the Sof
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
 distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
 Software is furnished to do so, subject to the following conditions: The above copyright notice and
-this permission notice shall be included in all copies or substantial portions of the Software."""
+this permission notice shall be included in all copies or substantial portions of the Software. ¶
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose {with or
 without fee} is hereby granted, {provided that} the above copyright notice and this permission
-notice appear in all copies."""
+notice appear in all copies. ¶
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE."""
 
 _BSD_2 = """Redistribution and use in {source and binary forms}, with or without modification, are
 permitted provided that the following conditions are met: 1. Redistributions of source code must
@@ -25,6 +37,16 @@ _BSD_THIRD_CLAUSE = """ 3. Neither the name of the copyright holder nor the name
 contributors may be used to {endorse or promote} products derived from this software without
 specific prior written permission."""
 
+_BSD_DISCLAIMER = """ ¶
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF
+THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
 _APACHE = """Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this
 file except in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
@@ -39,7 +61,18 @@ https://mozilla.org/MPL/2.0/."""
 _UNLICENSE = """This is free and {unencumbered software} released into the public domain. Anyone is
 free to copy, modify, publish, use, compile, sell, or distribute this software, either in source
 code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
-means."""
+means. ¶
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any
+and all copyright interest in the software to the public domain. We make this dedication for the
+benefit of the public at large and to the detriment of our heirs and successors. We intend this
+dedication to be an overt act of relinquishment in perpetuity of all present and future rights to
+this software under copyright law.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
+WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+For more information, please refer to https://unlicense.org/"""
 
 
 def _notices(*names: str) -> list[str]:
@@ -65,8 +98,11 @@ def _creative_commons(short: str, long: str) -> list[str]:
 TEMPLATES = {
     "AGPL-3.0": _gnu("GNU Affero General Public License", "3"),
     "Apache-2.0": [_APACHE, *_notices("the {Apache License, Version 2.0}", "the {Apache 2.0}")],
-    "BSD-2-Clause": [_BSD_2, *_notices("the {BSD 2-Clause} License")],
-    "BSD-3-Clause": [_BSD_2 + _BSD_THIRD_CLAUSE, *_notices("the {BSD 3-Clause} License")],
+    "BSD-2-Clause": [_BSD_2 + _BSD_DISCLAIMER, *_notices("the {BSD 2-Clause} License")],
+    "BSD-3-Clause": [
+        _BSD_2 + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER,
+        *_notices("the {BSD 3-Clause} License"),
+    ],
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),

@@ -49,6 +49,24 @@ def test_coverage_is_the_share_of_words_that_are_left():
     assert (match.words, match.coverage) == (whole.words - 5, (whole.words - 5) / whole.words)
 
 
+@pytest.mark.parametrize(
+    ("name", "last_words"),
+    [
+        ("MIT", "OTHER DEALINGS IN THE SOFTWARE"),
+        ("ISC", "PERFORMANCE OF THIS SOFTWARE"),
+        ("BSD-2-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+        ("BSD-3-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+        ("Unlicense", "unlicense.org"),
+    ],
+)
+def test_span_and_coverage_refer_to_the_whole_licence(name, last_words):
+    opening, _, rest = " ".join(wording(name).split()).partition("¶")
+    (whole,), (part,) = INDEX.scan([opening + rest, opening])
+    assert (opening + rest)[: whole.end].endswith(last_words)
+    assert (whole.license, whole.start, whole.coverage) == (name, 0, 1)
+    assert part.license == name and part.coverage == part.words / whole.words < 0.6
+
+
 def test_other_names_and_loose_phrases_are_no_licence():
     assert found_in("Licensed under the Acme License. All rights are reserved.") == []
     assert found_in(" ".join(wording("MIT").split()[:25])) == []
