@@ -11,7 +11,13 @@ from cabledger.llm.additive_model import AdditiveModel, Boosting
 from cabledger.llm.convnet import ConvNet, Design
 from cabledger.llm.quality_classifier import FEATURES, fit_quality, score_quality, text_features
 from cabledger.llm.tokens import Words, plain_words
-from cabledger.llm.toxicity import best_threshold, fit_toxicity, score_toxicity
+from cabledger.llm.toxicity import (
+    CALIBRATION_SHARE,
+    REJECT_FROM,
+    best_threshold,
+    fit_toxicity,
+    score_toxicity,
+)
 from cabledger.llm.training import SampleBound, labelled_sample
 from tests.llm.corpus import documents, labels, prose
 
@@ -103,6 +109,36 @@ def test_insults_are_found_in_each_language_and_anywhere_in_a_text(spark):
     assert [(row.language, row.toxic) for row in scored[300:]] == cases[300:]
 
 
+def test_every_labelled_text_trains_or_calibrates(spark):
+    count = 20_000
+    texts = [f"w{at}" for at in range(count)]
+    known = labels(spark, "toxic", [at % 2 for at in range(count)])
+    design = Design(table_rows=1 << 20, stem_letters=(), dimensions=2, learning_rate=0.0)
+    net = fit_toxicity(documents(spark, texts), known, design=design).net
+    rows = design.tokens(Words.of(texts, plain_words())).ravel()
+    is_learnt = net.table[rows, 1] != ConvNet(design, 0).table[rows, 1]
+    assert is_learnt.mean() == pytest.approx(1 - 1 / CALIBRATION_SHARE, abs=0.015)
+
+
+def test_shards_learn_one_network_however_the_texts_are_partitioned(spark):
+    marks = [int(at % 4 == 0) for at in range(700)]
+    texts = [f"{prose(at, 20)} {'blockhead' * mark}" for at, mark in enumerate(marks)]
+    docs, known = documents(spark, texts), labels(spark, "toxic", marks[:600])
+    first, second = (
+        fit_toxicity(rows, known, design=SMALL, shard_chars=20_000).score(texts[600:])[0]
+        for rows in (docs, docs.repartition(5))
+    )
+    np.testing.assert_allclose(first, second, atol=1e-6)
+    assert list(first >= REJECT_FROM) == marks[600:]
+
+
+def test_a_weight_counts_as_so_many_examples_for_a_threshold():
+    logits, marks = np.array([-9.0, -6.0, -4.0, -2.0, 3.0]), np.array([0, 1, 0, 1, 1])
+    for copies in ([9, 1, 30, 5, 5], [9, 30, 1, 5, 5]):
+        repeated = best_threshold(np.repeat(logits, copies), np.repeat(marks, copies), default=0)
+        assert best_threshold(logits, marks, 0, np.array(copies)) == repeated
+
+
 @pytest.mark.parametrize(
     ("fit", "score"), [(fit_quality, score_quality), (fit_toxicity, score_toxicity)]
 )
