@@ -1,11 +1,14 @@
 """Two computations that look sequential, done in parallel over any number of rows."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.operators.saved import save
+from cabledger.operators.saved import Saved, save
 
 BLOCK_ROWS = 256
+STRETCH_IDS = 1 << 18
 
 
 def running_clamp(limits: DataFrame, count: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -38,11 +41,38 @@ def running_clamp(limits: DataFrame, count: int, block_rows: int = BLOCK_ROWS) -
     )
 
 
-def chain_heads(links: DataFrame) -> DataFrame:
+def chain_heads(links: DataFrame, stretch_ids: int = STRETCH_IDS) -> DataFrame:
     """For each ``id`` that follows a ``previous`` one, the ``head`` with which its chain begins.
 
-    Every pass doubles how far back an id points, so a chain of n ids takes about log2(n) passes.
+    Chains are first followed within each stretch of ``stretch_ids`` consecutive ids. Only the ids
+    that another stretch points to take part in further passes: few, if linked ids are mostly close.
     """
+
+    def follow(stretch: pa.Table) -> pa.Table:
+        ids, heads = map(np.asarray, stretch.sort_by("id").select(["id", "previous"]).columns)
+        nearest = np.searchsorted(ids[:-1], heads)
+        earliest = np.where(ids[nearest] == heads, nearest, np.arange(len(ids)))
+        for _ in range(len(ids).bit_length()):
+            earliest = earliest[earliest]
+        return pa.table({"id": ids, "head": heads[earliest]})
+
+    near = save(
+        links.selectExpr("bigint(id)", "bigint(previous)", f"id DIV {stretch_ids}")
+        .toDF("id", "previous", "stretch")
+        .groupBy("stretch")
+        .applyInArrow(follow, "id bigint, head bigint")
+    ).rows
+    leaving = near.where(f"id DIV {stretch_ids} <> head DIV {stretch_ids}")
+    targets = save(leaving.selectExpr("head AS id").distinct())
+    if not targets.count:
+        return near
+    crossings = near.join(targets.as_lookup(), "id", "semi").toDF("id", "previous")
+    far = _heads_by_doubling(crossings).as_lookup().selectExpr("id AS head", "head AS further")
+    return near.join(far, "head", "left").selectExpr("id", "coalesce(further, head) AS head")
+
+
+def _heads_by_doubling(links: DataFrame) -> Saved:
+    """Every pass doubles how far back an id points, so a chain of n ids takes about log2(n)."""
     unsettled = F.expr("count_if(NOT is_settled)")
     state = save(links.selectExpr("id", "previous AS head", "false AS is_settled"), open=unsettled)
     while state.figures["open"]:
@@ -55,4 +85,4 @@ def chain_heads(links: DataFrame) -> DataFrame:
         superseded = state
         state = save(state.rows.where("is_settled").union(jumped), open=unsettled)
         superseded.release()
-    return state.rows.select("id", "head")
+    return state

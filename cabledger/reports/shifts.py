@@ -3,15 +3,20 @@
 Each zone is a queue. A cab joins it when it drops off, and leaves with the zone's next pickup or
 when it has waited too long; the longest waiting goes first. Number the drop-offs in order, and the
 whole state of the queue is how many cabs have gone. A pickup lifts that to at least those that have
-given up, adds one, and caps it at those that have arrived. Such steps can be taken in parallel, so
-no zone or busy hour has to fit into one task, and trips are never paired up.
+given up, adds one, and caps it at those that have arrived. A block of such steps acts like a single
+one, so blocks are played in parallel: no zone or busy hour has to fit into one task, and trips are
+never paired up.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.money import money_sum
-from cabledger.operators.chains import chain_heads, running_clamp
+from cabledger.operators.chains import STRETCH_IDS, chain_heads, running_clamp
 from cabledger.operators.running import running_totals
 from cabledger.operators.saved import save
 from cabledger.schema import ROUTE
@@ -20,61 +25,125 @@ TRIP_ORDER = ("pickup_datetime", "dropoff_datetime", *ROUTE, "total_amount")
 
 # In this order at one instant, so that waits of zero and of exactly the limit both count.
 ARRIVAL, PICKUP, GIVING_UP = range(3)
+COUNTS = ("arrivals", "pickups", "givings_up")
+
+BLOCK_EVENTS = 2000
 
 
-def _numbered_events(trips: DataFrame, max_wait_minutes: int) -> DataFrame:
-    """Arrivals and pickups, each with the number of events of each kind up to it.
+def _event_blocks(trips: DataFrame, max_wait_minutes: int, block_events: int) -> DataFrame:
+    """All events in order, packed into blocks, with the ids of the ``cabs`` and ``fares`` in each.
 
     The zones follow each other in one sequence, as a zone's queue is empty after its last event.
     """
-    order = [F.asc_nulls_last(name) for name in ("zone", "time", "kind", *TRIP_ORDER, "id")]
-    events = (
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            positions, kinds, ids = map(np.asarray, batch.columns)
+            parts = [slice(at, at + block_events) for at in range(0, len(ids), block_events)]
+            yield pa.record_batch(
+                {
+                    "position": positions[::block_events],
+                    "kinds": [kinds[part].tobytes() for part in parts],
+                    "cabs": [ids[part][kinds[part] == ARRIVAL] for part in parts],
+                    "fares": [ids[part][kinds[part] == PICKUP] for part in parts],
+                }
+            )
+
+    limit = f"dropoff_datetime + INTERVAL {max_wait_minutes} MINUTES"
+    return (
         trips.selectExpr(
-            "*",
             f"""stack(3,
-                do_location_id, dropoff_datetime, {ARRIVAL},
-                pu_location_id, pickup_datetime, {PICKUP},
-                do_location_id, dropoff_datetime + INTERVAL {max_wait_minutes} MINUTES, {GIVING_UP}
-            ) AS (zone, time, kind)""",
+                do_location_id, dropoff_datetime, {ARRIVAL}, id,
+                pu_location_id, pickup_datetime, {PICKUP}, id,
+                do_location_id, {limit}, {GIVING_UP}, id
+            ) AS (zone, time, kind, id)""",
         )
         .where("zone IS NOT NULL")
-        .orderBy(order)
-        .select("id", "kind", F.monotonically_increasing_id().alias("position"))
+        .orderBy(*map(F.asc_nulls_last, ("zone", "time", "kind", "id")))
+        .select(F.monotonically_increasing_id().alias("position"), F.col("kind").cast("byte"), "id")
+        .mapInArrow(pack, "position bigint, kinds binary, cabs array<bigint>, fares array<bigint>")
     )
-    kinds = {"arrived": ARRIVAL, "pickups": PICKUP, "given_up": GIVING_UP}
-    counts = {name: (F.col("kind") == kind).cast("long") for name, kind in kinds.items()}
-    numbered = running_totals(events, F.spark_partition_id(), ["position"], counts)
-    so_far = (f"running_{name} AS {name}" for name in kinds)
-    return numbered.where(F.col("kind") != GIVING_UP).selectExpr("id", "kind", *so_far)
 
 
-def _continuations(trips: DataFrame, max_wait_minutes: int) -> DataFrame:
+def _numbered(blocks: DataFrame) -> DataFrame:
+    """Add each block's ``place`` from 0, and the number of events of each kind before it."""
+    sizes = blocks.selectExpr(
+        "position", "size(cabs)", "size(fares)", "length(kinds) - size(cabs) - size(fares)", "1"
+    ).toDF("position", *COUNTS, "place")
+    amounts = {name: F.col(name) for name in (*COUNTS, "place")}
+    totals = running_totals(sizes, F.shiftright("position", 26), ["position"], amounts)
+    before = totals.selectExpr("position", *(f"running_{n} - {n} AS {n}" for n in amounts))
+    return blocks.join(save(before).as_lookup(), "position")
+
+
+def _continuations(trips: DataFrame, max_wait_minutes: int, block_events: int) -> DataFrame:
     """The ``id`` of each trip that continues a shift, and of its ``previous`` trip."""
-    is_pickup = F.col("kind") == PICKUP
-    events = save(_numbered_events(trips, max_wait_minutes), pickups=F.count_if(is_pickup))
-    # The clamped value is the cabs that have gone, less the pickups so far.
-    limits = events.rows.where(is_pickup).selectExpr(
-        "pickups - 1 AS place", "given_up + 1 - pickups AS low", "arrived - pickups AS high", "id"
-    )
+
+    @F.udf("gone bigint, taken array<bigint>")
+    def play(kinds, arrived, given_up, gone):
+        """The cabs gone after a block, and the number of any cab that each pickup takes."""
+        taken = []
+        for kind in kinds:
+            if kind == ARRIVAL:
+                arrived += 1
+            elif kind == GIVING_UP:
+                given_up += 1
+                gone = max(gone, given_up)
+            elif gone < arrived:
+                gone += 1
+                taken.append(gone)
+            else:
+                taken.append(None)
+        return gone, taken
+
+    def played(gone: str) -> Column:
+        return play("kinds", "arrivals", "givings_up", F.expr(gone))
+
+    stored = save(_event_blocks(trips, max_wait_minutes, block_events))
+    blocks = _numbered(stored.rows)
+    # The clamped value is the cabs that have gone, less the pickups so far. Its limits after a
+    # block are what becomes of the fullest queue that could enter it, and of an empty one.
+    pickups = F.expr("pickups + size(fares)")
+    extremes = (played(gone)["gone"] - pickups for gone in ("givings_up", "arrivals"))
+    limits = blocks.select("place", *extremes).toDF("place", "low", "high")
+    openings = save(running_clamp(limits, stored.count).select("place", "before"))
     served = (
-        running_clamp(limits, events.figures["pickups"])
-        .where("greatest(before, low) <= high")
-        .selectExpr("id", "greatest(before, low) + place + 1 AS arrived")
+        blocks.join(openings.as_lookup(), "place")
+        .select("fares", played("before + pickups")["taken"].alias("taken"))
+        .selectExpr("inline(arrays_zip(fares, taken)) AS (id, cab)")
     )
-    cabs = events.rows.where(~is_pickup).selectExpr("id AS previous", "arrived")
-    return served.join(cabs, "arrived").select("id", "previous")
+    cabs = blocks.selectExpr("arrivals", "posexplode(cabs) AS (turn, previous)")
+    cabs = cabs.selectExpr("previous", "arrivals + turn + 1 AS cab")
+    return served.join(cabs, "cab").select("id", "previous")
+
+
+def _with_shifts(trips: DataFrame, heads: DataFrame) -> DataFrame:
+    """Add each trip's ``shift``: its head if it has one, and otherwise its own id.
+
+    A join would scatter a shift's trips. In stretches they stay together, and fold on the map side.
+    """
+    stretch = Window.partitionBy(F.expr(f"id DIV {STRETCH_IDS}"))
+    own_head = F.lag("head").over(stretch.orderBy("id", F.asc_nulls_last("head")))
+    both = trips.unionByName(heads, allowMissingColumns=True)
+    return both.withColumn("shift", F.coalesce(own_head, "id")).where("head IS NULL")
 
 
-def chain_shifts(trips: DataFrame, max_wait_minutes: int = 30) -> DataFrame:
+def chain_shifts(
+    trips: DataFrame, max_wait_minutes: int = 30, block_events: int = BLOCK_EVENTS
+) -> DataFrame:
     """One row for each shift: where and when it starts and ends, its trips and its revenue.
 
     A trip continues the shift that has waited longest in its pickup zone, for ``max_wait_minutes``
     at most, and otherwise starts one. Ties go by ``TRIP_ORDER``, and a null id matches nothing.
     """
-    trips = save(trips.select(*TRIP_ORDER, F.monotonically_increasing_id().alias("id"))).rows
+    # Ids in this order settle all ties between events, and lie close together within a shift.
+    # Sorting by the source last spreads a mass of equal trips over tasks.
+    sourced = trips.select(*TRIP_ORDER, F.spark_partition_id().alias("source"))
+    in_order = sourced.orderBy(*map(F.asc_nulls_last, sourced.columns))
+    trips = save(in_order.select(*TRIP_ORDER, F.monotonically_increasing_id().alias("id"))).rows
     return (
-        trips.join(chain_heads(_continuations(trips, max_wait_minutes)), "id", "left")
-        .groupBy(F.coalesce("head", "id").alias("shift"))
+        _with_shifts(trips, chain_heads(_continuations(trips, max_wait_minutes, block_events)))
+        .groupBy("shift")
         .agg(
             F.min("pickup_datetime").alias("shift_start"),
             F.min_by("pu_location_id", "pickup_datetime").alias("start_location_id"),

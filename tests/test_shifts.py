@@ -1,9 +1,12 @@
 """Chaining trips into shifts, against a dispatcher that takes one trip at a time."""
 
+import random
 from collections import defaultdict
 from datetime import timedelta
 
 from cabledger import duckdb_sql
+from cabledger.operators import chains, running
+from cabledger.operators.saved import save
 from cabledger.reports.queries import chain_trips_into_shifts
 from cabledger.reports.shifts import TRIP_ORDER, chain_shifts
 from tests.archives import run_sql
@@ -46,3 +49,52 @@ def test_a_cab_waits_from_no_time_up_to_exactly_half_an_hour(spark):
         (at("2024-02-01 01:15:00.000001"), 1, 15),
         (at("2024-02-01 01:30:00"), 1, 15),
     ]
+
+
+def crowded_rides(count):
+    """Rides between three zones at whole minutes, so that queues are long and ties are common."""
+    chance, start = random.Random(0), at("2024-01-10 08:00:00")
+    return [
+        ride(
+            *chance.choices([1, 2, 3, None], [5, 3, 2, 1], k=2),
+            start + timedelta(minutes=chance.randrange(300)),
+            minutes=chance.randint(1, 9),
+            total_amount=float(chance.randrange(3)),
+        )
+        for _ in range(count)
+    ]
+
+
+def record_saves(monkeypatch):
+    """A list that receives the number of rows of each intermediate result."""
+    counts = []
+
+    def recording(rows, **aggregates):
+        stored = save(rows, **aggregates)
+        counts.append(stored.count)
+        return stored
+
+    for module in (chains.__name__, running.__name__, chain_shifts.__module__):
+        monkeypatch.setattr(f"{module}.save", recording)
+    return counts
+
+
+def test_queues_carry_over_from_block_to_block(spark):
+    rides = crowded_rides(900) + crowded_rides(100)
+    found = chain_shifts(table_rows(spark, rides), block_events=7).toArrow()
+    expected = dispatched([[one[name] for name in TRIP_ORDER] for one in rides])
+    assert_same_rows(tuples(found, found.column_names), expected)
+
+
+def test_trips_and_links_are_stored_once(spark, monkeypatch):
+    counts = record_saves(monkeypatch)
+    chain_shifts(table_rows(spark, crowded_rides(1000)))
+    assert sum(counts) < 2 * 1000
+
+
+def test_only_links_between_stretches_take_further_passes(spark, monkeypatch):
+    counts = record_saves(monkeypatch)
+    links = spark.range(1000).where("id % 430 > 1").selectExpr("id", "id - 2 AS previous")
+    found = values(chains.chain_heads(links, stretch_ids=50), "*")
+    assert found == [(n, n - n % 430 + n % 2) for n in range(1000) if n % 430 > 1]
+    assert max(counts[1:]) <= 2 * 1000 / 50
