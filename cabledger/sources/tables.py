@@ -21,7 +21,7 @@ from cabledger.sources.files import (
     Location,
     WorkFolder,
     parquet_writer,
-    write_microseconds,
+    prepare_writes,
 )
 from cabledger.sources.partitions import (
     PARTITION_KEY,
@@ -54,7 +54,7 @@ def _create_table(name: str, location: Location, schema: Schema, partitioning: s
 
 
 def _insert(rows: DataFrame, table: "Table | MonthlyTable", overwrite: bool) -> None:
-    write_microseconds(rows.sparkSession)
+    prepare_writes(rows.sparkSession)
     rows.write.insertInto(table.name, overwrite)
     table.spark.catalog.refreshTable(table.name)
 
