@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from cabledger.ready_made import QUERIES
+from cabledger.sources.archive import Archive
+from cabledger.sources.cleaned import write_cleaned_history
 from tests.archives import write_archive
 from tests.rows import table_rows, trip
 
@@ -55,3 +57,10 @@ def test_rows_are_sorted_by_month_only_if_the_session_asks(spark, warehouse, own
 )
 def test_a_year_of_months_is_written_without_a_sort(open_files_of, name):
     assert open_files_of(QUERIES[name]) > 12
+
+
+def test_cleaned_folders_are_written_without_a_sort(open_files_of, folder):
+    def write(session, archive):
+        write_cleaned_history(Archive(session, archive).clean(), folder / "cleaned")
+
+    assert open_files_of(write) > 12
