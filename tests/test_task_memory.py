@@ -54,6 +54,7 @@ def test_rows_are_sorted_by_month_only_if_the_session_asks(spark, warehouse, own
         "apply_sound_reissues",
         "evolve_trips_table",
         "publish_staging_view",
+        "stream_reissued_files",
     ],
 )
 def test_a_year_of_months_is_written_without_a_sort(open_files_of, name):
