@@ -10,7 +10,7 @@ from cabledger.functions.clock import (
     month_text,
     named_month,
 )
-from cabledger.functions.keys import group_key
+from cabledger.functions.keys import FINGERPRINT, fingerprint, group_key
 from cabledger.functions.measures import total_gap_cents
 from cabledger.functions.money import money_sum_or_zero, whole_cents
 from cabledger.operators.cleaning import DEFAULT_RULES, Rules, all_met, with_measures
@@ -18,10 +18,14 @@ from cabledger.schema import SAME_TRIP, TRIP_VALUES
 
 
 def repeated_trips(clean: DataFrame) -> DataFrame:
-    """By file and vendor, how many rows are exact copies and how much revenue the copies add."""
+    """By file and vendor, how many rows are exact copies and how much revenue the copies add.
+
+    Nearly every row is a group of its own, so rows are held and shuffled as their fingerprints.
+    """
     surplus = F.expr("IF(copies > 1, (copies - 1) * total_amount, NULL)")
     return (
-        clean.groupBy("file_month", *TRIP_VALUES)
+        clean.withColumns(fingerprint(TRIP_VALUES))
+        .groupBy("file_month", "vendor_id", "total_amount", *FINGERPRINT)
         .agg(F.count("*").alias("copies"))
         .groupBy("file_month", "vendor_id")
         .agg(

@@ -98,6 +98,11 @@ def test_rides_are_scanned_and_shuffled_once(spark, sample_archive, plan_of, que
     assert plan.count("hashpartitioning(vendor_id") == 1
 
 
+def test_repeated_rows_are_grouped_by_a_narrow_key(spark, awkward_archive, plan_of):
+    plan = plan_of(audits.repeated_trips_report(spark, awkward_archive))
+    assert max(map(int, re.findall(r"Keys \[(\d+)\]", plan))) == 5
+
+
 def test_gaps_are_searched_day_by_day_in_one_scan(spark, sample_archive, plan_of):
     plan = plan_of(audits.vendor_reporting_gaps(spark, sample_archive))
     assert operators(plan).count("Scan") == 1
