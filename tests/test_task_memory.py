@@ -61,6 +61,7 @@ def test_rows_are_sorted_by_month_only_if_the_session_asks(spark, warehouse, own
         "stream_drop_resent_trips",
         "build_fact_trips",
         "stream_ingest_new_months",
+        "track_checks_across_runs",
     ],
 )
 def test_a_year_of_months_is_written_without_a_sort(open_files_of, name):
