@@ -1,17 +1,27 @@
 """Passing each trip row on once, although files repeat rows and send them again a month later."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cabledger.functions.clock import calendar_date
 from cabledger.functions.keys import FINGERPRINT, fingerprint
 from cabledger.functions.measures import months_late
 from cabledger.schema import TRIP_VALUES
+from cabledger.sources.files import WorkFolder, parquet_writer
 from cabledger.sources.partitions import on_days_of
 from cabledger.sources.tables import BucketedTable
 from cabledger.sources.warehouse import Warehouse
 from cabledger.streaming.runner import for_each_batch
 
+# A task sorts its rows to drop their copies, at some 250 bytes a row.
+ROWS_PER_TASK = 500_000
+
+# Tasks cannot share a row group, so only small ones spread a span evenly over them.
+SMALL_ROW_GROUPS = {"parquet.block.size": 2 * 1024**2}
+
 
 def distinct_trips_table(warehouse: Warehouse) -> BucketedTable:
     """Each different row that the feed has brought, once, in buckets by its fingerprint."""
@@ -34,7 +44,9 @@ def unseen_rows(rows: DataFrame, table: BucketedTable) -> DataFrame:
     # Spark would move an anti join below the repartitioning, and then shuffle the table after all.
     return (
         rows.withColumns(fingerprint(TRIP_VALUES))
+        .select(F.struct(*rows.columns).alias("trip"), *table.keys)
         .dropDuplicates(table.keys)
+        .select("trip.*", *table.keys)
         .repartition(table.buckets, *table.keys)
         .join(marks.hint("merge"), table.keys, "left")
         .where("is_held IS NULL")
@@ -42,6 +54,40 @@ def unseen_rows(rows: DataFrame, table: BucketedTable) -> DataFrame:
     )
 
 
+def _span_starts(rows_by_day: Iterable[tuple[int, int]], max_rows: int) -> list[int]:
+    """The first day of each span. A span is a single day, or has at most ``max_rows`` rows."""
+    starts, taken = [], 0
+    for day, rows in sorted(rows_by_day):
+        if not starts or taken + rows > max_rows:
+            starts.append(day)
+            taken = 0
+        taken += rows
+    return starts
+
+
+def _append_unseen(rows: DataFrame, table: BucketedTable) -> None:
+    """Append the :func:`unseen_rows`, in spans of pickup days that the tasks can sort in memory.
+
+    Copies share their pickup, so each span can be judged alone. Several spans are first written
+    apart, which spares each of them a scan of all the rows.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(spark.sparkContext.defaultParallelism, partitions, table.buckets)
+    day = F.unix_date(calendar_date("pickup_datetime"))
+    starts = _span_starts(rows.groupBy(day).count().collect(), tasks * ROWS_PER_TASK)
+    if len(starts) <= 1:
+        table.append(unseen_rows(rows, table))
+        return
+    span = F.coalesce(*(F.when(day >= start, start) for start in reversed(starts)))
+    with WorkFolder(table.location, "_batch") as saved:
+        writer = parquet_writer(rows.withColumn("span", span)).options(**SMALL_ROW_GROUPS)
+        writer.mode("append").partitionBy("span").save(str(saved))
+        for start in starts:
+            part = spark.read.schema(rows.schema).parquet(str(saved / f"span={start}"))
+            table.append(unseen_rows(part, table))
+
+
 def drop_resent(warehouse: Warehouse, feed: DataFrame, max_late: int = 1) -> DataStreamWriter:
     """Append each new row whose pickup lies in its file's month or up to ``max_late`` before.
 
@@ -51,7 +97,7 @@ def drop_resent(warehouse: Warehouse, feed: DataFrame, max_late: int = 1) -> Dat
     table = distinct_trips_table(warehouse)
 
     def append_new(rows: DataFrame, _batch: int) -> None:
-        table.append(unseen_rows(rows, table))
+        _append_unseen(rows, table)
 
     accepted = feed.where(months_late().between(0, max_late)).select(*TRIP_VALUES)
     return for_each_batch(accepted, warehouse, "resends", append_new)

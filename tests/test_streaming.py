@@ -12,7 +12,7 @@ from cabledger.plans import runs
 from cabledger.plans.stock import editions_stock, marts_stock
 from cabledger.sources.archive import Archive
 from cabledger.sources.tables import MonthlyTable, Table
-from cabledger.streaming import arrivals, demand, totals
+from cabledger.streaming import arrivals, demand, resends, totals
 from cabledger.streaming.feeds import FEED_JOBS
 from cabledger.streaming.runner import drain, read_feed
 from tests.archives import assert_matches_sql
@@ -66,6 +66,47 @@ def test_order_batches_and_a_repeated_batch_do_not_change_the_result(
     assert_matches_sql(job.result(warehouse), awkward_archive, statement)
 
 
+@pytest.fixture
+def large_batch(landing, settings, monkeypatch):
+    """Sends 15 rows of six days to a single task that may sort four, and gives their pickups."""
+    settings({"spark.sql.shuffle.partitions": 1})
+    monkeypatch.setattr(resends, "ROWS_PER_TASK", 4, raising=False)
+    copies = {
+        "2024-01-30 10:00:00": 2,
+        "2024-01-31 23:59:59.999999": 1,
+        "2024-02-01 00:00:00": 2,
+        "2024-02-02 10:00:00": 6,
+        "2024-02-03 10:00:00": 1,
+        "2024-03-01 10:00:00": 2,
+    }
+    rows = [trip(pickup) for pickup, count in copies.items() for _ in range(count)]
+    send(landing, [*rows, trip("2024-01-31 23:59:59.999999", file_month="2024-02")])
+    return list(map(at, copies))
+
+
+def test_a_large_batch_is_sorted_a_few_days_at_a_time(large_batch, landing, warehouse, monkeypatch):
+    sizes, unseen_rows = [], resends.unseen_rows
+
+    def counting(rows, table):
+        sizes.append(rows.count())
+        return unseen_rows(rows, table)
+
+    monkeypatch.setattr(resends, "unseen_rows", counting)
+    drain(resends.drop_resent(warehouse, read_feed(landing)))
+    assert sizes == [4, 2, 6, 3]
+    assert values(resends.distinct_trips(warehouse), "pickup_datetime") == large_batch
+    assert not resends.distinct_trips_table(warehouse).location.holds("_batch*")
+
+
+def test_a_stop_between_the_days_of_a_batch_doubles_no_row(large_batch, landing, open_warehouse):
+    with stopped_at(MonthlyTable, "append", after_calls=2):
+        drain(resends.drop_resent(open_warehouse(), read_feed(landing)))
+    warehouse = open_warehouse()
+    assert values(resends.distinct_trips(warehouse), "pickup_datetime") == large_batch[:3]
+    drain(resends.drop_resent(warehouse, read_feed(landing)))
+    assert values(resends.distinct_trips(warehouse), "pickup_datetime") == large_batch
+
+
 def test_a_stop_in_the_middle_of_a_merge_loses_no_earlier_windows(landing, open_warehouse):
     def run():
         warehouse = open_warehouse()
